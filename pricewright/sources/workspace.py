@@ -1,0 +1,55 @@
+"""Where jobs put intermediate data, and their output if the caller names no folder."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pricewright.session import is_local
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in `spark.checkpoint.dir`, which every executor reaches and outlives.
+
+    Only a local session may leave it unset. It then gets a temporary folder of its own.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not is_local(spark):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = _temporary_folder()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The caller's folder, or else a new one inside the shared folder."""
+    return output_dir or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows computed once and kept in the shared folder, where they survive a lost executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that several actions of a block read. Lost partitions are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _temporary_folder() -> str:
+    made_here = tempfile.mkdtemp(prefix="pricewright-")
+    atexit.register(shutil.rmtree, made_here, ignore_errors=True)
+    return made_here

@@ -25,7 +25,7 @@ def chart_data(html: ColumnOrName, chart_id: str) -> Column:
 
 def _member(name: str) -> str:
     """An object literal from its opening brace up to the value of its own member `name`."""
-    label = rf"""['"]?\b{name}['"]?\s*+:\s*+"""
+    label = rf"""(?:'{name}'|"{name}"|\b{name})\s*+:\s*+"""
     return rf"\{{(?:(?!{label}){_token(_OBJECT_NESTING)})*+{label}"
 
 

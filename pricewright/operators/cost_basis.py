@@ -48,11 +48,21 @@ def _with_units(steps: DataFrame) -> DataFrame:
     """Add the units held before and after each trade."""
     in_order = Window.partitionBy(*_STRETCH).orderBy(*TRADE_ORDER)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walk = steps.select(
-        "*",
-        F.row_number().over(in_order).alias("step_no"),
-        F.sum("signed_amount").over(so_far).alias("net"),
-    ).withColumn("from_none", F.col("net") - F.least(F.min("net").over(so_far), F.lit(0.0)))
+    bought = F.sum(F.greatest("signed_amount", F.lit(0.0))).over(so_far)
+    # No more can be sold than was bought. Leaving out the excess keeps a mistyped amount from
+    # swallowing the digits of the trades after it.
+    level = F.sum(F.greatest("signed_amount", -F.col("bought"))).over(so_far)
+    walk = (
+        steps.withColumns(
+            {
+                "step_no": F.row_number().over(in_order),
+                "net": F.sum("signed_amount").over(so_far),
+                "bought": bought,
+            }
+        )
+        .withColumn("level", level)
+        .withColumn("from_none", F.col("level") - F.least(F.min("level").over(so_far), F.lit(0.0)))
+    )
 
     effects = walk.groupBy(*_STRETCH).agg(
         *(F.max_by(name, "step_no").alias(name) for name in ("net", "from_none"))

@@ -1,12 +1,15 @@
 """Training examples for the price model: each price with the roughness of the window before it."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import as_double
-from pricewright.operators.series import by_date
+from pricewright.functions.columns import as_double, once
+from pricewright.operators.series import by_date, spread_assets
 
 HOLDOUT_ROWS = 40
 
@@ -28,28 +31,26 @@ class Fractal:
         if self.window_size <= self.scales:
             raise ValueError("The window must hold more prices than there are scales")
 
-    def sql(self, window: str) -> str:
-        """SQL for the features of the array `window`; one whose logarithm is undefined is null.
+    def mean_square_sql(self, window: Sequence[str]) -> str:
+        return f"({' + '.join(f'{price} * {price}' for price in window)}) / {len(window)}"
 
-        The terms are spelled out, as loops over arrays would fall out of generated code.
+    def features_sql(self, window: Sequence[str], mean_square: str) -> str:
+        """SQL for the array of features, given SQL for each price, oldest first.
+
+        A feature whose logarithm is undefined is null. The terms are spelled out, as loops over
+        arrays would fall out of Spark's generated code.
         """
         size = self.window_size
-        squares = " + ".join(f"{window}[{i}] * {window}[{i}]" for i in range(size))
+        blocks = [window[start : start + self.scales] for start in range(0, size, self.scales)]
         weight = (size - 1) / ((size - self.scales) * self.scales * 2 * (size // self.scales))
-        unit = f"{weight!r}D / (({squares}) / {size} + {self.epsilon!r}D)"
-        features = (
-            f"ln(({self._path_length(window, k)}) * ({unit})) / ln({k + 1})"
-            for k in range(1, self.scales + 1)
-        )
+        features = []
+        for k in range(1, self.scales + 1):
+            sums = [f"({' + '.join(block[:k])})" for block in blocks]
+            path = " + ".join(f"abs({to} - {at})" for at, to in pairwise([*sums, "0D"]))
+            ratio = f"({path}) * {weight / k!r}D / ({mean_square} + {self.epsilon!r}D)"
+            features.append(f"ln({ratio}) * {1 / math.log(k + 1)!r}D")
         return f"array({', '.join(features)})"
 
-    def _path_length(self, window: str, k: int) -> str:
-        levels = []
-        for start in range(0, self.window_size, self.scales):
-            block = range(start, min(start + k, self.window_size))
-            levels.append(f"({' + '.join(f'{window}[{i}]' for i in block)}) / {k}")
-        return " + ".join(f"abs({to} - {at})" for at, to in zip(levels, [*levels[1:], "0"]))
-
 
 FRACTAL = Fractal()
 
@@ -57,26 +58,30 @@ FRACTAL = Fractal()
 def examples(
     prices: DataFrame, fractal: Fractal = FRACTAL, holdout_rows: int = HOLDOUT_ROWS
 ) -> DataFrame:
-    """One row per price: its `label`, the price before it and the `features` of its window.
+    """One row per price with a full window before it: its `label`, `last_price` and `features`.
 
-    `features` is null until the asset has a full window. `is_test` marks its last rows.
+    `is_test` marks the asset's last `holdout_rows` prices.
     """
     series = by_date()
-    window = F.array(*(F.lag("label", n).over(series) for n in range(fractal.window_size, 0, -1)))
-    is_test = F.isnull(F.lead("price_date", holdout_rows).over(series))
+    lags = {f"lag_{n}": F.lag("label", n, 0.0).over(series) for n in range(fractal.window_size, 0, -1)}
     return (
-        prices.select("asset", "price_date", as_double("open_price").alias("label"))
-        .select("*", is_test.alias("is_test"), window.alias("window"))
+        spread_assets(prices.select("asset", "price_date", as_double("open_price")))
+        # Declared never null, the price needs no checks in the long formulas below.
+        .withColumn("label", F.zeroifnull("open_price"))
         .withColumns(
             {
-                "last_price": F.element_at("window", -1),
-                "features": F.expr(f"IF(window[0] IS NULL, NULL, {fractal.sql('window')})"),
+                "earlier_rows": F.row_number().over(series) - 1,
+                "is_test": F.isnull(F.lead("price_date", holdout_rows).over(series)),
+                **lags,
             }
         )
-        .drop("window")
+        .where(F.col("earlier_rows") >= fractal.window_size)
+        .withColumn("mean_square", F.expr(fractal.mean_square_sql(list(lags))))
+        .withColumn("features", once(F.expr(fractal.features_sql(list(lags), "mean_square"))))
+        .selectExpr("asset", "price_date", "label", "is_test", "lag_1 AS last_price", "features")
     )
 
 
 def has_features() -> Column:
-    """Whether all of an example's features are defined."""
-    return F.coalesce(F.forall("features", F.isnotnull), F.lit(False))
+    """Whether all of an example's features are defined; sorting puts an undefined one first."""
+    return F.isnotnull(F.get(F.sort_array("features"), 0))

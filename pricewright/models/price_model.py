@@ -103,27 +103,22 @@ def anchored_forecast(
     eye, but uses a test price: `holdout_errors` is the measure of accuracy.
     """
     series = by_date()
+    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     anchor_row = fractal.window_size + 1
-
-    def at_row(row: int, name: str) -> Column:
-        return F.max(F.when(F.col("row") == row, F.col(name))).over(Window.partitionBy("asset"))
-
-    test_rows = examples(_last_rows(prices, holdout_rows), fractal, holdout_rows=1)
-    extra_days = F.sequence(F.lit(0), F.col("is_test").cast("int"))
-    growth = F.try_divide(F.lag("prediction", 2).over(series), at_row(anchor_row - 1, "prediction"))
-    return (
-        predict(test_rows, models)
-        .withColumn("extra", F.explode(extra_days))
-        .select(
-            "asset",
-            F.date_add("price_date", "extra").alias("price_date"),
-            F.when(F.col("extra") == 0, F.col("label")).alias("actual"),
-            "prediction",
-        )
-        .withColumn("row", F.row_number().over(series) - 1)
-        .select(
-            "asset", "price_date", "actual", (growth * at_row(anchor_row, "actual")).alias("forecast")
-        )
+    first_prediction = F.nth_value("prediction", anchor_row).over(whole_series)
+    anchor = F.nth_value("actual", anchor_row + 1).over(whole_series)
+    forecast = F.try_divide(F.lag("prediction", 2).over(series), first_prediction) * anchor
+
+    test_prices = _last_rows(prices, holdout_rows)
+    predictions = predict(examples(test_prices, fractal), models)
+    extra_days = F.sequence(F.lit(0), (F.col("age") == 1).cast("int"))
+    days = test_prices.withColumn("extra", F.explode(extra_days)).select(
+        "asset",
+        F.date_add("price_date", "extra").alias("price_date"),
+        F.when(F.col("extra") == 0, F.col("open_price")).alias("actual"),
+    )
+    return days.join(predictions, ["asset", "price_date"], "left").select(
+        "asset", "price_date", "actual", forecast.alias("forecast")
     )
 
 
@@ -138,24 +133,23 @@ def recursive_forecast(
         .groupBy("asset")
         .agg(F.max("price_date").alias("last_date"), days["open_price"].alias("known"))
     )
-    following = f"transform(array(slice(path, {-size}, {size})), w -> {_prediction_sql(fractal.sql('w'))})"
-    extended = F.expr(f"aggregate(sequence(1, {steps}), known, (path, _) -> concat(path, {following}))")
-    step = F.col("pos") + 1
+    window = [f"path[done + {at}]" for at in range(size)]
+    following = _prediction_sql(fractal.features_sql(window, fractal.mean_square_sql(window)))
+    extend = f"(path, done) -> array_append(path, {following})"
+    path = F.expr(f"aggregate(sequence(0, {steps - 1}), known, {extend})")
     return (
         endings.join(models, "asset")
-        .select("*", F.posexplode(F.slice(extended, size + 1, steps)).alias("pos", "forecast"))
-        .select(
-            "asset", step.alias("step"), F.date_add("last_date", step).alias("target_date"), "forecast"
-        )
+        .select("*", F.posexplode(F.slice(path, size + 1, steps)).alias("pos", "forecast"))
+        .withColumn("step", F.col("pos") + 1)
+        .select("asset", "step", F.date_add("last_date", "step").alias("target_date"), "forecast")
     )
 
 
 def _last_rows(prices: DataFrame, count: int) -> DataFrame:
-    newest_first = Window.partitionBy("asset").orderBy(F.desc("price_date"))
-    ranked = prices.select(
-        "asset", "price_date", as_double("open_price"), F.row_number().over(newest_first).alias("age")
-    )
-    return ranked.where(F.col("age") <= count).drop("age")
+    """Each asset's newest rows, with their `age` in rows counted from 1."""
+    age = F.row_number().over(Window.partitionBy("asset").orderBy(F.desc("price_date")))
+    opens = prices.select("asset", "price_date", as_double("open_price"))
+    return opens.withColumn("age", age).where(F.col("age") <= count)
 
 
 def _prediction_sql(features: str) -> str:

@@ -19,7 +19,7 @@ from pricewright.sources.workspace import cached, checkpointed, output_folder
 def fractal_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the price model's training table: each price, its window's features and its role."""
     features = (F.col("features")[at].alias(f"f{at + 1}") for at in range(FRACTAL.scales))
-    rows = examples(_prices(spark, data_dir)).where(F.isnotnull("features"))
+    rows = examples(_prices(spark, data_dir))
     return rows.select("asset", "price_date", "label", "is_test", *features)
 
 

@@ -1,10 +1,10 @@
-"""Streams over fetched responses and pages. Each function returns a writer that is ready to start
-on any streaming source; batch boundaries, restarts and repeated payloads do not change its output.
+"""Streams over fetched responses and pages, from any streaming source of payload rows.
+
+Batch boundaries, restarts and repeated payloads do not change what they write.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from pricewright.functions.columns import all_but_last, any_of, http_failed, once
 from pricewright.functions.dates import utc_hour
@@ -18,6 +18,7 @@ from pricewright.sources.inputs import no_rows
 from pricewright.sources.lake import Lake
 from pricewright.sources.quarantine import Quarantine
 from pricewright.sources.workspace import cached
+from pricewright.streaming.flow import Flow
 from pricewright.streaming.marks import follow_marks
 from pricewright.streaming.sinks import AppendSink, UpsertSink
 
@@ -69,7 +70,7 @@ PROVIDER_HEALTH = TableSpec(
 )
 
 
-def ingest_into_lake(payloads: DataFrame, folder: str, coin_symbols: DataFrame) -> DataStreamWriter:
+def ingest_into_lake(payloads: DataFrame, folder: str, coin_symbols: DataFrame) -> Flow:
     """Merge crypto and stock responses into `<folder>/lake`; the first to bring a date wins it.
 
     There is no watermark, since a late response may fill a gap of any age. Merges and the
@@ -89,12 +90,12 @@ def ingest_into_lake(payloads: DataFrame, folder: str, coin_symbols: DataFrame)
             winners = keep_first(ranked.drop("point_time"), lake_rows.KEY, [*ARRIVAL, "last_first"])
             Lake(spark, f"{folder}/lake").merge(winners)
 
-    return payloads.writeStream.foreachBatch(process)
+    return Flow(payloads, process)
 
 
 def pass_new_prices(
     payloads: DataFrame, folder: str, coin_symbols: DataFrame, stored: DataFrame
-) -> DataStreamWriter:
+) -> Flow:
     """Pass on the daily opens that are dated after everything seen for their coin so far."""
 
     def is_complete(point: Column) -> Column:
@@ -116,7 +117,7 @@ def pass_new_prices(
     return follow_marks(events, first_marks, points_after_mark, output, folder)
 
 
-def pass_new_publications(payloads: DataFrame, folder: str, stored: DataFrame) -> DataStreamWriter:
+def pass_new_publications(payloads: DataFrame, folder: str, stored: DataFrame) -> Flow:
     """Pass on the blog pages that were issued after everything seen for their coin so far."""
     priced = pages.with_metrics(pages.usable(pages.dated_pages(payloads, "blog")), ["price"])
     events = priced.select(*NEW_PUBLICATIONS.columns, F.col("issued_at").alias("level"))
@@ -125,7 +126,7 @@ def pass_new_publications(payloads: DataFrame, folder: str, stored: DataFrame) -
     return follow_marks(events, first_marks, lambda advances: advances, output, folder)
 
 
-def alert_on_moves(payloads: DataFrame, folder: str, coin_symbols: DataFrame) -> DataStreamWriter:
+def alert_on_moves(payloads: DataFrame, folder: str, coin_symbols: DataFrame) -> Flow:
     """Raise an alert for each live quote that is a large move from the coin's previous one."""
 
     def large_moves(advances: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def alert_on_moves(payloads: DataFrame, folder: str, coin_symbols: DataFrame) ->
     return follow_marks(events, no_quotes, large_moves, output, folder)
 
 
-def count_provider_faults(payloads: DataFrame, folder: str) -> DataStreamWriter:
+def count_provider_faults(payloads: DataFrame, folder: str) -> Flow:
     """Keep hourly counts of responses, failures and refusals per provider, however late they come.
 
     Payloads must arrive in id order. The highest id counted then identifies every repeat, where
@@ -166,7 +167,7 @@ def count_provider_faults(payloads: DataFrame, folder: str) -> DataStreamWriter:
         )
         hours.write(totals.where("is_changed"), batch_id)
 
-    return _fault_counts(payloads).writeStream.foreachBatch(process)
+    return Flow(_fault_counts(payloads), process)
 
 
 def _fault_counts(payloads: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from pricewright.operators.dedupe import keep_first, keep_last
 from pricewright.operators.increments import union_batches
 from pricewright.operators.ordered import greatest_before
 from pricewright.schemas import ARRIVAL, TableSpec
 from pricewright.sources.workspace import cached
+from pricewright.streaming.flow import Flow
 from pricewright.streaming.sinks import AppendSink, UpsertSink
 
 Transformation = Callable[[DataFrame], DataFrame]
@@ -22,7 +22,7 @@ Transformation = Callable[[DataFrame], DataFrame]
 
 def follow_marks(
     events: DataFrame, first_marks: DataFrame, emit: Transformation, output: AppendSink, folder: str
-) -> DataStreamWriter:
+) -> Flow:
     """Append to `output` what `emit` makes of each event that passes its asset's mark.
 
     An event has an `asset`, the columns of its arrival and a `level`. Marks have `asset`, `level`
@@ -42,7 +42,7 @@ def follow_marks(
                 output.write(emit(advances), batch_id)
                 marks.write(keep_last(advances.select(*spec.columns), spec.key, ["level"]), batch_id)
 
-    return events.writeStream.foreachBatch(process)
+    return Flow(events, process)
 
 
 def _advances(events: DataFrame, marks: DataFrame) -> DataFrame:

@@ -1,51 +1,54 @@
-"""Streams read from an inbox folder, and stored tables replayed through one."""
+"""Stored tables replayed as streams, to backfill a streaming job's tables and state."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from pricewright.sources import files
 from pricewright.sources.commits import CommitLog
+from pricewright.streaming.flow import Flow
 
 DELIVERIES = 3
 
-# From a stream and the folder for its tables to a writer that is ready to start.
-StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 
-
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, as a stream."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
-
-
-def run_available(writer: DataStreamWriter, folder: str) -> None:
-    """Resume a stream from its checkpoint in the folder, process what has arrived and stop."""
-    writer.option("checkpointLocation", f"{folder}/checkpoint")
-    writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def replay(rows: DataFrame, arrival: Column, job: StreamJob, folder: str, deliveries: int) -> None:
+def replay(
+    rows: DataFrame,
+    arrival: Column,
+    job: Callable[[DataFrame, str], Flow],
+    folder: str,
+    deliveries: int,
+) -> None:
     """Feed a table to a streaming job in deliveries of rising numeric `arrival`.
 
-    A delivery may be many files. The job runs only once all of them are in the inbox, so it never
-    sees a row before an earlier one. Called again after a stop, this carries on where it left off.
+    A delivery may be many files. They are moved into the stream's inbox at the end of a batch,
+    while the stream is not looking, so it never sees a row before an earlier one. Called again
+    after a stop, this carries on where it left off.
     """
     spark, inbox = rows.sparkSession, f"{folder}/inbox"
+    staging = _stage(rows, arrival, f"{folder}/staging", deliveries)
+    pending = (name for name in files.children(spark, staging) if name.startswith("delivery="))
 
-    def catch_up() -> None:
-        run_available(job(read_inbox(spark, inbox, rows.schema), folder), folder)
+    def deliver_next() -> None:
+        for delivery in pending:
+            names = files.children(spark, f"{staging}/{delivery}")
+            for name in names:
+                files.move(spark, f"{staging}/{delivery}/{name}", f"{inbox}/{delivery}-{name}")
+            if names:
+                return
+
+    def write_and_deliver(batch: DataFrame, batch_id: int) -> None:
+        flow.write_batch(batch, batch_id)
+        deliver_next()
 
-    staging = _stage(rows, arrival, f"{folder}/staging", deliveries)
     files.make_folder(spark, inbox)
-    if files.children(spark, inbox):
-        catch_up()
-    for name in files.children(spark, staging):
-        if name.startswith("delivery="):
-            files.move(spark, f"{staging}/{name}", f"{inbox}/{name}")
-            catch_up()
+    flow = job(spark.readStream.schema(rows.schema).parquet(inbox), folder)
+    deliver_next()
+    query = Flow(flow.rows, write_and_deliver).writer(folder).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def _stage(rows: DataFrame, arrival: Column, path: str, deliveries: int) -> str:

@@ -5,11 +5,11 @@ per summary row, and each batch upserts just the rows that it changes.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from pricewright.operators.candles import candles_from_opens
 from pricewright.operators.ledger import monthly_totals
 from pricewright.schemas import CRYPTO_DAILY, TableSpec
+from pricewright.streaming.flow import Flow
 from pricewright.streaming.sinks import UpsertSink
 
 _CANDLE_PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -39,14 +39,14 @@ LIVE_TRADE_TOTALS = TableSpec(
 )
 
 
-def keep_candles(prices: DataFrame, folder: str) -> DataStreamWriter:
+def keep_candles(prices: DataFrame, folder: str) -> Flow:
     return _upsert(candles_from_opens(prices), folder, LIVE_CANDLES)
 
 
-def keep_trade_totals(trades: DataFrame, folder: str) -> DataStreamWriter:
+def keep_trade_totals(trades: DataFrame, folder: str) -> Flow:
     return _upsert(monthly_totals(trades, by_asset=True), folder, LIVE_TRADE_TOTALS)
 
 
-def _upsert(summary: DataFrame, folder: str, spec: TableSpec) -> DataStreamWriter:
+def _upsert(summary: DataFrame, folder: str, spec: TableSpec) -> Flow:
     sink = UpsertSink(summary.sparkSession, folder, spec)
-    return summary.writeStream.outputMode("update").foreachBatch(sink.write)
+    return Flow(summary, sink.write)

@@ -42,12 +42,12 @@ def has_element(html: ColumnOrName, tag: str) -> Column:
 
 
 def elements(html: ColumnOrName, tag: str, *classes: str) -> Column:
-    """The HTML of each `tag` element that has all the classes, in page order."""
-    return F.regexp_extract_all(html, F.lit(_element(tag, classes)), 0)
+    """The inner HTML of each `tag` element that has all the classes, in page order."""
+    return F.regexp_extract_all(html, F.lit(_element(tag, classes)), 1)
 
 
 def first_element(html: ColumnOrName, tag: str, *classes: str) -> Column:
-    """The HTML of the first `tag` element that has all the classes; null if there is none."""
+    """The first `tag` element that has all the classes, with its tags; null if there is none."""
     return F.regexp_substr(html, F.lit(_element(tag, classes)))
 
 
@@ -59,7 +59,7 @@ def attribute(element: ColumnOrName, name: str) -> Column:
 
 def element_texts(found: Column) -> Column:
     """For an array of elements, each one's content without tags, entities and outer white space."""
-    bare = F.transform(found, lambda element: F.regexp_replace(element, _ANY_TAG, ""))
+    bare = F.transform(found, _without_tags)
     return F.transform(bare, lambda text: F.btrim(_decode_entities(text), F.lit(_WHITE_SPACE)))
 
 
@@ -95,10 +95,14 @@ def _has_class(name: str) -> str:
 def _element(tag: str, classes: Sequence[str]) -> str:
     other_content = rf"[^<]++|<(?!/?(?i:{tag})[\s/>])"
     closing = rf"(?:</(?i:{tag})\s*+>)?"
-    rest = f"{_TAG_END}(?:{other_content})*+{closing}"
+    content = f"(?:{other_content})*+"
     for _ in range(_NESTING.get(tag, 0)):
-        rest = f"{_TAG_END}(?:{other_content}|{_opening(tag)}{rest})*+{closing}"
-    return _opening(tag) + "".join(map(_has_class, classes)) + rest
+        content = f"(?:{other_content}|{_opening(tag)}{_TAG_END}{content}{closing})*+"
+    return f"{_opening(tag)}{''.join(map(_has_class, classes))}{_TAG_END}({content}){closing}"
+
+
+def _without_tags(html: Column) -> Column:
+    return F.when(html.contains("<"), F.regexp_replace(html, _ANY_TAG, "")).otherwise(html)
 
 
 def _decode_entities(text: Column) -> Column:

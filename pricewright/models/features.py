@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import as_double, once
-from pricewright.operators.series import by_date, spread_assets
+from pricewright.operators.series import by_date
+from pricewright.operators.skew import spread
 
 HOLDOUT_ROWS = 40
 
@@ -63,9 +64,10 @@ def examples(
     `is_test` marks the asset's last `holdout_rows` prices.
     """
     series = by_date()
-    lags = {f"lag_{n}": F.lag("label", n, 0.0).over(series) for n in range(fractal.window_size, 0, -1)}
+    oldest_first = range(fractal.window_size, 0, -1)
+    lags = {f"lag_{n}": F.lag("label", n, 0.0).over(series) for n in oldest_first}
     return (
-        spread_assets(prices.select("asset", "price_date", as_double("open_price")))
+        spread(prices.select("asset", "price_date", as_double("open_price")), "asset")
         # Declared never null, the price needs no checks in the long formulas below.
         .withColumn("label", F.zeroifnull("open_price"))
         .withColumns(

@@ -60,9 +60,8 @@ def move_probability(weights: np.ndarray | None) -> Column:
 
 
 def _log_odds(weights: np.ndarray) -> Column:
-    """The weights travel as one array, so every step reuses the same generated code."""
-    held = F.lit(weights.tolist())
-    return sum((held[at] * F.col(name) for at, name in enumerate(_FEATURES, 1)), held[0])
+    intercept, *slopes = weights.tolist()
+    return sum((slope * F.col(name) for slope, name in zip(slopes, _FEATURES)), intercept)
 
 
 def _loss_surface(training: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

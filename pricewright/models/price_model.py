@@ -71,7 +71,8 @@ def monthly_backtest(rows: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> Data
         group = group.sort_by("price_date")
         matrix = example_matrix(group)
         naive_errors = group["last_price"].to_numpy() - matrix[:, -1]
-        _, starts, sizes = np.unique(group["month"].to_numpy(), return_index=True, return_counts=True)
+        months = group["month"].to_numpy()
+        _, starts, sizes = np.unique(months, return_index=True, return_counts=True)
         history, errors = LeastSquares(matrix[0]), []
         for month in np.split(matrix, starts[1:]):
             errors.append(rmse(month, *history.solve()) if history.count >= min_rows else None)
@@ -110,16 +111,14 @@ def anchored_forecast(
     forecast = F.try_divide(F.lag("prediction", 2).over(series), first_prediction) * anchor
 
     test_prices = _last_rows(prices, holdout_rows)
-    predictions = predict(examples(test_prices, fractal), models)
     extra_days = F.sequence(F.lit(0), (F.col("age") == 1).cast("int"))
     days = test_prices.withColumn("extra", F.explode(extra_days)).select(
         "asset",
         F.date_add("price_date", "extra").alias("price_date"),
         F.when(F.col("extra") == 0, F.col("open_price")).alias("actual"),
     )
-    return days.join(predictions, ["asset", "price_date"], "left").select(
-        "asset", "price_date", "actual", forecast.alias("forecast")
-    )
+    rows = days.join(examples(test_prices, fractal), ["asset", "price_date"], "left")
+    return predict(rows, models).select("asset", "price_date", "actual", forecast.alias("forecast"))
 
 
 def recursive_forecast(

@@ -21,7 +21,7 @@ class Checked(NamedTuple):
 def check_rows(rows: DataFrame, spec: TableSpec) -> Checked:
     """Split rows by whether the table could store them.
 
-    Numbers may come as doubles or as text; either way they round half-up to the stored scale.
+    Numbers may come as doubles or as text; both are rounded half-up to the stored scale.
     Columns that the table lacks pass through.
     """
     flags = faults(rows, spec)

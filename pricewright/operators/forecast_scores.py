@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricewright.functions.columns import as_double, normal_label
 from pricewright.functions.dates import utc_date
 from pricewright.functions.prices import BAND_PRICES, percent_change
+from pricewright.operators.skew import balanced_join
 
 
 def daily_accuracy(forecasts: DataFrame, prices: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def band_coverage(bands: DataFrame, prices: DataFrame) -> DataFrame:
     )
     price, low, high = F.col("open_price"), F.col("low"), F.col("high")
     return (
-        limits.join(days, ["asset", "horizon", "period"])
+        balanced_join(limits, days, ["asset", "horizon", "period"], spread_by=["issued_at"])
         .where(F.col("price_date") > F.col("issue_date"))
         .groupBy("asset", "issued_at", "horizon", "target_date")
         .agg(
@@ -64,20 +65,28 @@ def band_coverage(bands: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def sentiment_outcomes(snapshots: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per asset and sentiment: the mean return over the next week, and how often the seven-day
-    prediction pointed the right way."""
+    """Per asset and sentiment, the next week's mean return and how often its sign was predicted.
+
+    Snapshots are counted per day before they meet the prices, which flattens a busy day.
+    """
+    calls = snapshots.groupBy(
+        "asset",
+        utc_date("issued_at").alias("day"),
+        normal_label("sentiment").alias("sentiment"),
+        F.signum(F.col("price_pred_7d") - F.col("price")).alias("predicted"),
+    ).count()
     positive = prices.where("open_price > 0")
-    starts = positive.selectExpr("asset", "price_date", "open_price AS start")
-    ends = positive.selectExpr("asset", "date_sub(price_date, 7) AS price_date", "open_price AS end")
-    predicted = F.signum(F.col("price_pred_7d") - F.col("price"))
+    starts = positive.selectExpr("asset", "price_date AS day", "open_price AS start")
+    ends = positive.selectExpr("asset", "date_sub(price_date, 7) AS day", "open_price AS end")
+    count = F.col("count")
+    is_hit = F.col("predicted") == F.signum(F.col("end") - F.col("start"))
     return (
-        snapshots.withColumn("price_date", utc_date("issued_at"))
-        .join(starts, ["asset", "price_date"])
-        .join(ends, ["asset", "price_date"])
-        .groupBy("asset", normal_label("sentiment").alias("sentiment"))
+        calls.join(starts, ["asset", "day"])
+        .join(ends, ["asset", "day"])
+        .groupBy("asset", "sentiment")
         .agg(
-            F.count("*").alias("n_snapshots"),
-            F.avg(percent_change("start", "end")).alias("mean_return_pct"),
-            F.count_if(predicted == F.signum(F.col("end") - F.col("start"))).alias("n_hits"),
+            F.sum(count).alias("n_snapshots"),
+            (F.sum(count * percent_change("start", "end")) / F.sum(count)).alias("mean_return_pct"),
+            F.sum(count * is_hit.cast("int")).alias("n_hits"),
         )
     )

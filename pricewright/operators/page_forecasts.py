@@ -63,14 +63,15 @@ def daily_forecasts(pages: DataFrame, layout: BlogLayout = BLOG_LAYOUT) -> DataF
 
 def active_year_bands(pages: DataFrame) -> DataFrame:
     """The monthly bands of the year that a blog's widget shows, as published."""
-    return _bands(_one_row_each(pages, _widget_rows()), parse_month_text(F.get("cells", 0)))
+    months = _one_row_each(_with_widget(pages), F.col("widget"))
+    return _bands(months, parse_month_text(F.get("cells", 0)))
 
 
 def monthly_bands(pages: DataFrame, layout: BlogLayout = BLOG_LAYOUT) -> DataFrame:
     """A blog's widget months and then its monthly tables, with mislabelled prices put in order."""
-    rows = F.concat(_widget_rows(), _table_rows(layout.monthly, ("Month", *_BAND_HEADERS)))
-    bands = _bands(_one_row_each(pages, rows), parse_month_text(F.get("cells", 0)))
-    return bands.withColumns(repaired_band())
+    rows = F.concat("widget", _table_rows(layout.monthly, ("Month", *_BAND_HEADERS)))
+    months = _one_row_each(_with_widget(pages), rows)
+    return _bands(months, parse_month_text(F.get("cells", 0))).withColumns(repaired_band())
 
 
 def yearly_bands(pages: DataFrame, layout: BlogLayout = BLOG_LAYOUT) -> DataFrame:
@@ -101,9 +102,9 @@ def rating_bands(pages: DataFrame) -> DataFrame:
         .select("*", F.inline(F.array(horizon("month", "Month"), horizon("year", "Year"))))
     )
     is_monthly = F.col("horizon") == "month"
-    target_date = F.when(is_monthly, F.add_months(parse_month_text("first_label"), "pos")).otherwise(
-        F.add_months(parse_year_text("first_label"), F.col("pos") * 12)
-    )
+    month = F.add_months(parse_month_text("first_label"), "pos")
+    year = F.add_months(parse_year_text("first_label"), F.col("pos") * 12)
+    target_date = F.when(is_monthly, month).otherwise(year)
     prices = (
         F.when(is_monthly, repaired).otherwise(F.col(name)).alias(name)
         for name, repaired in repaired_band().items()
@@ -114,7 +115,8 @@ def rating_bands(pages: DataFrame) -> DataFrame:
 
 def with_chart(pages: DataFrame, chart_id: str = "price24") -> DataFrame:
     """Add `chart`: the pairs of the first series of that chart in the page's scripts."""
-    return pages.withColumn("chart", once(parse_document(chart_data("body", chart_id), TIME_SERIES)))
+    pairs = parse_document(chart_data("body", chart_id), TIME_SERIES)
+    return pages.withColumn("chart", once(pairs))
 
 
 def hourly_forecasts(charts: DataFrame, *kept: str) -> DataFrame:
@@ -140,23 +142,23 @@ def _body_rows(grids: Column, headers: Sequence[str]) -> Column:
     return F.flatten(F.transform(grids, lambda grid: columns_by_header(grid, headers)))
 
 
-def _widget_rows() -> Column:
-    """The widget's rows but its closing total, with the active year added to each month name."""
-    tab = first_element("markup", "figure", "prediction-table__prediction-tab-item", "active")
-    body = first_element("markup", "tbody", "prediction-table__table-body")
-    rows = F.transform(
-        elements(F.coalesce(body, F.lit("")), "tr", "prediction-table__body-row"),
-        lambda row: element_texts(F.array(*(first_element(row, "td", c) for c in _WIDGET_CELLS))),
-    )
+def _with_widget(pages: DataFrame) -> DataFrame:
+    """Add `widget`: its rows but the closing total, with the active year after each month name."""
 
-    def dated(found: Column, year: Column) -> Column:
-        return F.transform(
-            all_but_last(found),
-            lambda cells: F.array_prepend(all_but_first(cells), F.concat(cells[0], F.lit(" "), year)),
-        )
+    def cell_texts(row: Column) -> Column:
+        return element_texts(F.array(*(first_element(row, "td", name) for name in _WIDGET_CELLS)))
 
-    year = F.trim(attribute(tab, "data-prediction-tab"))
-    return F.flatten(F.zip_with(F.array(rows), F.array(year), dated))
+    def with_year(cells: Column) -> Column:
+        return F.array_prepend(all_but_first(cells), F.concat(cells[0], F.lit(" "), "active_year"))
+
+    tab = first_element("markup", "figure", "prediction-table__prediction-tab-item", "active")
+    body = F.coalesce(first_element("markup", "tbody", "prediction-table__table-body"), F.lit(""))
+    rows = F.transform(all_but_last("widget"), cell_texts)
+    return (
+        pages.withColumn("active_year", once(F.trim(attribute(tab, "data-prediction-tab"))))
+        .withColumn("widget", once(elements(body, "tr", "prediction-table__body-row")))
+        .withColumn("widget", F.transform(rows, with_year))
+    )
 
 
 def _one_row_each(pages: DataFrame, rows: Column) -> DataFrame:

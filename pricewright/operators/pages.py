@@ -77,23 +77,35 @@ def usable(pages: DataFrame) -> DataFrame:
     return pages.where(F.isnull("error"))
 
 
-def failed_pages(pages: DataFrame) -> DataFrame:
+def failures(pages: DataFrame) -> DataFrame:
     """The pages that cannot be used, with their error as the reason."""
     failed = pages.where(F.isnotnull("error"))
     return failed.select(*ARRIVAL, "source", "asset", F.array("error").alias("reasons"))
 
 
 def first_fetches(pages: DataFrame, *content: str) -> DataFrame:
-    """Each publication once, with the `content` columns of its first usable fetch."""
-    return keep_first(usable(pages).select(*PUBLICATION, *ARRIVAL, *content), PUBLICATION, ARRIVAL)
+    """Each publication once, with the `content` of its first fetch, and each failed page once.
+
+    Keeping both lets a load sort out its input in a single pass over the bodies.
+    """
+    is_usable = F.isnull("error")
+    fetches = pages.select(
+        *PUBLICATION,
+        *ARRIVAL,
+        "source",
+        "error",
+        F.when(~is_usable, F.col("payload_id")).alias("failure"),
+        *(F.when(is_usable, F.col(name)).alias(name) for name in content),
+    )
+    return keep_first(fetches, [*PUBLICATION, "failure"], ARRIVAL).drop("failure")
 
 
 def page_tables(pages: DataFrame) -> DataFrame:
     """One row per table with its `grid` of texts. A rating page's last table only repeats one."""
-    tables = elements("markup", "table")
+    own_tables = F.when(_is_rating(), all_but_last("tables")).otherwise(F.col("tables"))
     return (
-        pages.withColumn("tables", tables)
-        .withColumn("tables", F.when(_is_rating(), all_but_last("tables")).otherwise(F.col("tables")))
+        pages.withColumn("tables", elements("markup", "table"))
+        .withColumn("tables", own_tables)
         .select("payload_id", "source", F.posexplode("tables").alias("table_idx", "table"))
         .select("payload_id", "source", "table_idx", table_grid(F.col("table")).alias("grid"))
     )

@@ -20,7 +20,7 @@ from pricewright.functions.json_text import (
 )
 from pricewright.functions.numbers import number_text, parse_number
 from pricewright.operators.symbols import with_ticker
-from pricewright.schemas import ARRIVAL
+from pricewright.schemas import ARRIVAL, CRYPTO, Market
 
 # The members of the providers' responses that hold each of our columns.
 _CHART_LISTS = {"open_price": "prices", "volume": "total_volumes", "market_cap": "market_caps"}
@@ -40,6 +40,17 @@ _IDENTITY = ("payload_id", "source", "asset_id", "fetched_at")
 _LAST_NUMBER_OF_A_LIST = r",\s*+(-?\d[\d.]*+(?:[eE][+-]?\d{1,3})?)\s*+\]"
 
 
+def market_responses(payloads: DataFrame, market: Market, *, as_written: bool = False) -> DataFrame:
+    """The parsed responses of the market's provider."""
+    parse = chart_responses if market == CRYPTO else bar_responses
+    return parse(payloads, as_written=as_written)
+
+
+def market_prices(responses: DataFrame, market: Market, coin_symbols: DataFrame) -> DataFrame:
+    """The daily prices in the market's parsed responses, each with its arrival and its `pos`."""
+    return daily_points(responses, coin_symbols) if market == CRYPTO else daily_bars(responses)
+
+
 def chart_responses(payloads: DataFrame, *, as_written: bool = False) -> DataFrame:
     """One row per delivered chart payload, with its `status` and, if usable, its `points`.
 
@@ -119,8 +130,9 @@ def bar_responses(payloads: DataFrame, *, as_written: bool = False) -> DataFrame
 
 def daily_bars(responses: DataFrame) -> DataFrame:
     """One row per bar; an unreadable date or value is null. The provider does not adjust closes."""
-    bars = responses.select(*ARRIVAL, F.col("asset_id").alias("asset"), F.inline("bars"))
-    return bars.withColumn("adj_close_price", F.col("close_price"))
+    return responses.select("*", F.posexplode("bars").alias("pos", "bar")).selectExpr(
+        *ARRIVAL, "asset_id AS asset", "pos", "bar.*", "bar.close_price AS adj_close_price"
+    )
 
 
 def is_refusal() -> Column:
@@ -132,7 +144,7 @@ def once_per_payload(parsed: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(["payload_id"])
 
 
-def failed_responses(responses: DataFrame) -> DataFrame:
+def failures(responses: DataFrame) -> DataFrame:
     """The responses that give no prices, with their status as the reason."""
     failed = responses.where(F.col("status") != "ok")
     return failed.withColumn("reasons", F.array("status")).drop("status", "points", "bars")

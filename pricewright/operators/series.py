@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import year_month
-from pricewright.session import shuffle_partitions
 
 
 def by_date(*key: str) -> WindowSpec:
@@ -19,15 +18,6 @@ def to_date_inclusive() -> WindowSpec:
     return by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def spread_assets(prices: DataFrame) -> DataFrame:
-    """Partition by asset for work that is heavy for the size of its input.
-
-    This replaces the shuffle that a window over assets needs anyway, with one that adaptive
-    execution does not shrink to a few tasks for having few bytes.
-    """
-    return prices.repartition(shuffle_partitions(prices.sparkSession), "asset")
-
-
 def period_start_rows(prices: DataFrame, period: str) -> DataFrame:
     """The rows dated exactly on the first day of a 'month' or 'year'."""
     return prices.where(F.col("price_date") == F.trunc("price_date", period))
@@ -44,7 +34,8 @@ def positions_in_month(prices: DataFrame) -> DataFrame:
     month = by_date("month")
     whole_month = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     row_num = F.row_number().over(month)
-    return prices.select("asset", "price_date", F.trunc("price_date", "month").alias("month")).select(
+    days = prices.select("asset", "price_date", F.trunc("price_date", "month").alias("month"))
+    return days.select(
         "*",
         year_month("month").alias("year_month"),
         row_num.alias("row_num"),

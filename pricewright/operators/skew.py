@@ -1,13 +1,23 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping all tasks busy, also when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.session import shuffle_partitions
+
 SALTS = 16
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by a key without hot values, ahead of work that is heavy for the size of its input.
+
+    Adaptive execution would merge the partitions of an ordinary shuffle for having few bytes.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
+
 def salted_lookup(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -21,6 +31,26 @@ def salted_lookup(
     return salted.join(copies, [*key, "salt"], "left").drop("salt")
 
 
+def balanced_join(
+    rows: DataFrame, matches: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Inner-join a table with several rows per key, splitting the hot keys of `rows`.
+
+    A key is hot if it holds more than one partition's share of the rows, so there are fewer hot
+    keys than partitions. Each gets as many salts as it has shares; only its matches are copied.
+    """
+    share = rows.agg(F.count("*")).scalar() / shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(*key).count()
+    hot = sizes.select(*key, F.ceil(F.col("count") / share).alias("salts")).where("salts > 1")
+    salts = F.coalesce("salts", F.lit(1)).cast("int")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), list(key), "left").withColumn("salt", salt).drop("salts")
+
+    copies = salted(matches, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, _salt(spread_by, salts)).join(copies, [*key, "salt"]).drop("salt")
+
+
 def with_key_count(
     rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], name: str
 ) -> DataFrame:
@@ -41,6 +71,6 @@ def with_key_count(
     return counted.select(*rows.columns, F.coalesce(name, F.lit(1)).alias(name))
 
 
-def _salt(spread_by: Sequence[str]) -> Column:
+def _salt(spread_by: Sequence[str], salts: Column | int = SALTS) -> Column:
     """Derived from the row rather than drawn at random, so that a retried task repeats it."""
-    return F.pmod(F.xxhash64(*spread_by), SALTS).cast("int")
+    return F.pmod(F.xxhash64(*spread_by), salts).cast("int")

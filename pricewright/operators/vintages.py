@@ -36,6 +36,16 @@ def changed_vintages(bands: DataFrame) -> DataFrame:
     )
 
 
+def without_repeated_years(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Incoming bands, less the yearly vintages that equal the stored or incoming one before."""
+    is_yearly = F.col("horizon") == "year"
+    history = union_batches(stored, incoming).where(is_yearly)
+    distinct = history.select("asset", "issued_at", "target_date", *BAND_PRICES).distinct()
+    changed = changed_vintages(distinct).select("asset", "issued_at")
+    kept = incoming.where(is_yearly).join(changed, changed.columns, "left_semi")
+    return incoming.where(~is_yearly).unionByName(kept)
+
+
 def revisions(daily: DataFrame) -> DataFrame:
     """Each daily forecast beside the one that it replaced for the same target date."""
     forecasts = daily.select("asset", "target_date", "issued_at", "close_price")

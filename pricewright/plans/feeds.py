@@ -13,7 +13,6 @@ from pricewright.schemas import (
     COIN_SYMBOLS,
     CRYPTO,
     CRYPTO_DAILY,
-    LAKE_ROWS,
     LEDGER_TRADES,
     MARKET_SNAPSHOT,
     PRICE_PAYLOADS,
@@ -22,6 +21,7 @@ from pricewright.schemas import (
     WATCHLISTS,
 )
 from pricewright.sources.inputs import read_documents, read_table
+from pricewright.sources.lake import read_inventory
 
 
 def chart_payload_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every stock response as usable, failed, throttled, over quota or without a series."""
+    """Classify every stock response as usable, failed, throttled, over quota or without bars."""
     return _bars(spark, data_dir).select("payload_id", "asset_id", "status", "message").distinct()
 
 
@@ -94,8 +94,7 @@ def crypto_fetch_plan(
     """Work out how many days to request per watched coin, for the table and for the lake."""
     watched = symbols.watched_symbols(read_table(spark, data_dir, WATCHLISTS), "crypto", "coin_id")
     coins = symbols.with_ticker(watched, read_table(spark, data_dir, COIN_SYMBOLS), "coin_id")
-    inventory = lake_rows.dated(read_table(spark, data_dir, LAKE_ROWS), [CRYPTO])
-    lake = lake_rows.complete_rows(inventory, [CRYPTO])
+    lake = lake_rows.complete_rows(read_inventory(spark, data_dir, CRYPTO), CRYPTO)
     return fetch_plans.coin_requests(coins, read_table(spark, data_dir, CRYPTO_DAILY), lake, as_of)
 
 

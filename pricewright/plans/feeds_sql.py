@@ -49,7 +49,8 @@ SELECT market, symbol, count(*) AS n_lists FROM {shared.WATCHLIST_ENTRIES} GROUP
 HIGH_WATER_MARKS = """
 SELECT table_name, asset, max(mark) AS mark, max(id) AS max_id, count(*) AS n_rows
 FROM (
-    SELECT 'crypto_daily' AS table_name, asset, price_date::TIMESTAMPTZ AS mark, id FROM crypto_daily
+    SELECT 'crypto_daily' AS table_name, asset, price_date::TIMESTAMPTZ AS mark, id
+    FROM crypto_daily
     UNION ALL SELECT 'stock_daily', asset, price_date::TIMESTAMPTZ, id FROM stock_daily
     UNION ALL SELECT 'market_snapshot', asset, issued_at, id FROM market_snapshot
     UNION ALL SELECT 'ledger_trades', asset, ts, id FROM ledger_trades

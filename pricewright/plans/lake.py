@@ -1,11 +1,11 @@
 """Upkeep of the price lake: merging responses into it, reading, checking and compacting it.
 
-The input table `lake_rows` lists an existing lake file by file. The first run of a job builds the
-lake in `<output_dir>/lake` from it.
+The input is the lake in `data_dir` or, if there is none, the table `lake_rows`, which lists a
+lake file by file. A job that changes the lake builds its own from that in `output_dir` first.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,15 @@ from pricewright.schemas import (
     ARRIVAL,
     COIN_SYMBOLS,
     CRYPTO,
-    LAKE_ROWS,
+    LAKE_MEASURES,
     MARKETS,
     PRICE_PAYLOADS,
     STOCK,
     Market,
 )
+from pricewright.session import side_by_side
 from pricewright.sources.inputs import read_documents, read_table
-from pricewright.sources.lake import Lake
+from pricewright.sources.lake import Lake, read_inventory
 from pricewright.sources.quarantine import Quarantine
 from pricewright.sources.tables import replace_table
 from pricewright.sources.workspace import cached, output_folder
@@ -35,12 +36,7 @@ def crypto_lake_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the dates that the crypto lake lacks from chart responses, and return the whole lake."""
-    folder = output_folder(spark, output_dir)
-    payloads = read_documents(spark, data_dir, PRICE_PAYLOADS)
-    with cached(responses.chart_responses(payloads)) as charts:
-        Quarantine(spark, folder, "chart_responses").add(responses.failed_responses(charts))
-        points = responses.daily_points(charts, read_table(spark, data_dir, COIN_SYMBOLS))
-        return _merge(points, [*ARRIVAL, "pos"], CRYPTO, data_dir, folder)
+    return _merge(spark, data_dir, output_folder(spark, output_dir), CRYPTO)
 
 
 def stock_lake_merge(
@@ -48,25 +44,22 @@ def stock_lake_merge(
 ) -> DataFrame:
     """Add the dates that the stock lake lacks from stock responses, and return the whole lake.
 
-    Refusals are quarantined with the reason 'throttled' or 'daily_limit' and their message.
+    Refusals are quarantined with their message, for the reason 'throttled' or 'daily_limit'.
     """
-    folder = output_folder(spark, output_dir)
-    payloads = read_documents(spark, data_dir, PRICE_PAYLOADS)
-    with cached(responses.bar_responses(payloads)) as triaged:
-        Quarantine(spark, folder, "bar_responses").add(responses.failed_responses(triaged))
-        return _merge(responses.daily_bars(triaged), ARRIVAL, STOCK, data_dir, folder)
+    return _merge(spark, data_dir, output_folder(spark, output_dir), STOCK)
 
 
 def lake_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per year how many rows the merges would add, without writing anything."""
     payloads = read_documents(spark, data_dir, PRICE_PAYLOADS)
     coin_symbols = read_table(spark, data_dir, COIN_SYMBOLS)
-    points = responses.daily_points(responses.chart_responses(payloads), coin_symbols)
-    bars = responses.daily_bars(responses.bar_responses(payloads))
-    incoming = union_batches(lake_rows.in_market(points, CRYPTO), lake_rows.in_market(bars, STOCK))
-    return lake_rows.merge_preview(
-        lake_rows.complete_rows(incoming), lake_rows.complete_rows(_inventory(spark, data_dir))
-    )
+
+    def preview(market: Market) -> DataFrame:
+        parsed = responses.market_responses(payloads, market)
+        incoming = responses.market_prices(parsed, market, coin_symbols)
+        return lake_rows.merge_preview(incoming, read_inventory(spark, data_dir, market), market)
+
+    return _for_each_market(spark, preview)
 
 
 def lake_year_read(
@@ -76,19 +69,33 @@ def lake_year_read(
     *,
     years: Sequence[int] = (2024, 2025, 2026),
 ) -> DataFrame:
-    """Read some year folders of a lake whose files differ in layout into one clean table."""
-    lake = Lake(spark, f"{output_folder(spark, output_dir)}/lake")
-    if not lake.exists():
-        lake.restore(read_table(spark, data_dir, LAKE_ROWS))
-    return lake.read(years)
+    """Read some year folders of a lake whose files differ in layout into one clean table.
+
+    A lake that is only listed is first laid out as files, in `<output_dir>/as_listed`.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def read(market: Market) -> DataFrame:
+        lake = Lake(spark, data_dir, market)
+        if not lake.exists():
+            lake = Lake(spark, f"{folder}/as_listed", market)
+            lake.restore(read_inventory(spark, data_dir, market))
+        return lake.read(years)
+
+    return _for_each_market(spark, read).select("market", *lake_rows.KEY, *LAKE_MEASURES)
 
 
 def lake_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the lake's overlapping files into clean year folders, and report each folder."""
-    lake = Lake(spark, f"{output_folder(spark, output_dir)}/lake")
-    before = lake.inventory() if lake.exists() else _inventory(spark, data_dir)
-    lake.rebuild(before)
-    return lake_rows.compaction_report(before, lake.scan())
+    folder = output_folder(spark, output_dir)
+
+    def compact(market: Market) -> DataFrame:
+        lake = Lake(spark, folder, market)
+        before = lake.inventory() if lake.exists() else read_inventory(spark, data_dir, market)
+        lake.rebuild(before)
+        return lake_rows.compaction_report(before, lake.inventory(), market)
+
+    return _for_each_market(spark, compact)
 
 
 def lake_row_validation(
@@ -96,47 +103,54 @@ def lake_row_validation(
 ) -> DataFrame:
     """Check the lake's rows against the price tables' rules; store or quarantine each one."""
     folder = output_folder(spark, output_dir)
-    checked = replace_table(lake_rows.with_faults(_inventory(spark, data_dir)), f"{folder}/checked")
-    for market in MARKETS:
-        valid = checked.where(F.col("valid") & (F.col("market") == market.name))
-        typed = valid.select(*stored_types(market.table).values())
-        replace_table(typed, f"{folder}/valid_{market.table.name}")
-    faults = reasons({name: F.col(name) for name in lake_rows.FAULTS})
-    rejected = checked.withColumn("reasons", faults).drop(*lake_rows.FAULTS, "valid")
-    Quarantine(spark, folder, "lake_rows").add(rejected)
-    return checked.select(*lake_rows.WRITE_ORDER, *lake_rows.FAULTS, "valid")
+    flags = [*lake_rows.FAULTS, "valid"]
+
+    def validate(market: Market) -> DataFrame:
+        flagged = lake_rows.with_faults(read_inventory(spark, data_dir, market), market)
+        checked = replace_table(flagged, f"{folder}/{market.name}_lake_checked")
+        valid = checked.where("valid").select(*stored_types(market.table).values())
+        replace_table(valid, f"{folder}/{market.name}_lake_valid")
+        faults = reasons({name: F.col(name) for name in lake_rows.FAULTS})
+        rejected = checked.where("NOT valid").withColumn("reasons", faults).drop(*flags)
+        Quarantine(spark, folder, f"{market.name}_lake_rows").add(rejected)
+        return checked
+
+    return _for_each_market(spark, validate).select(*lake_rows.WRITE_ORDER, *flags)
 
 
 def lake_table_reconciliation(
     spark: SparkSession, data_dir: str, *, tolerance: float = 1e-9
 ) -> DataFrame:
     """Reconcile the crypto lake with the crypto price table, which separate loaders fill."""
-    lake = lake_rows.current_rows(_inventory(spark, data_dir, [CRYPTO]), [CRYPTO])
-    return lake_rows.reconcile(lake, read_table(spark, data_dir, CRYPTO.table), CRYPTO, tolerance)
+    table = read_table(spark, data_dir, CRYPTO.table)
+    return lake_rows.reconcile(read_inventory(spark, data_dir, CRYPTO), table, CRYPTO, tolerance)
 
 
-def _inventory(spark: SparkSession, data_dir: str, markets: Sequence[Market] = MARKETS) -> DataFrame:
-    return lake_rows.dated(read_table(spark, data_dir, LAKE_ROWS), markets)
+def _for_each_market(spark: SparkSession, job: Callable[[Market], DataFrame]) -> DataFrame:
+    def labelled(market: Market) -> DataFrame:
+        return job(market).select(F.lit(market.name).alias("market"), "*")
 
+    return union_batches(*side_by_side(spark, labelled, MARKETS))
 
-def _merge(
-    prices: DataFrame, arrival: Sequence[str], market: Market, data_dir: str, folder: str
-) -> DataFrame:
+
+def _merge(spark: SparkSession, data_dir: str, folder: str, market: Market) -> DataFrame:
     """Merge each key's last arrival, store a report per year and flag the rows that were added."""
-    spark = prices.sparkSession
-    lake = Lake(spark, f"{folder}/{market.name}_lake", [market])
+    lake = Lake(spark, folder, market)
     if not lake.exists():
-        lake.rebuild(_inventory(spark, data_dir, [market]))
+        lake.rebuild(read_inventory(spark, data_dir, market))
 
     merge_id = uuid.uuid4().hex
-    incoming = lake_rows.complete_rows(lake_rows.in_market(prices, market), [market])
-    latest = keep_last(incoming, lake_rows.KEY, arrival)
-    years = lake.merge(latest.withColumn("merge_id", F.lit(merge_id)))
-
+    payloads = read_documents(spark, data_dir, PRICE_PAYLOADS)
+    with cached(responses.market_responses(payloads, market)) as parsed:
+        Quarantine(spark, folder, f"{market.name}_responses").add(responses.failures(parsed))
+        prices = responses.market_prices(parsed, market, read_table(spark, data_dir, COIN_SYMBOLS))
+        complete = lake_rows.complete_rows(prices, market)
+        latest = keep_last(complete, lake_rows.KEY, [*ARRIVAL, "pos"])
+        years = lake.merge(latest.withColumn("merge_id", F.lit(merge_id)))
+
+    year = F.col("folder_year").alias("year")
     added = F.col("merge_id").eqNullSafe(merge_id)
-    report = lake.scan(years).groupBy("year")
-    replace_table(
-        report.agg(F.count_if(added).alias("rows_added"), F.count("*").alias("rows_total")),
-        f"{folder}/{market.name}_merge_report",
-    )
-    return lake.scan().select("asset", "price_date", "year", *lake.measures, added.alias("added"))
+    sizes = (F.count_if(added).alias("rows_added"), F.count("*").alias("rows_total"))
+    report = lake.inventory(years).groupBy(year).agg(*sizes)
+    replace_table(report, f"{folder}/{market.name}_merge_report")
+    return lake.inventory().select(*lake_rows.KEY, year, *market.measures, added.alias("added"))

@@ -6,6 +6,7 @@ after a stop or a success without adding a row twice.
 """
 
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pricewright import settings
 from pricewright.functions.dates import utc_date
 from pricewright.operators import ledger, page_forecasts, pages, responses, vintages
-from pricewright.operators.constraints import check_rows
+from pricewright.operators.constraints import Checked, check_rows
 from pricewright.operators.dedupe import keep_first
 from pricewright.operators.forecast_files import forecast_lines
 from pricewright.operators.increments import (
@@ -23,6 +24,7 @@ from pricewright.operators.increments import (
     stamp_rows,
     union_batches,
 )
+from pricewright.operators.skew import spread
 from pricewright.schemas import (
     ARRIVAL,
     COIN_SYMBOLS,
@@ -39,12 +41,15 @@ from pricewright.schemas import (
     STOCK_DAILY,
     TableSpec,
 )
+from pricewright.session import side_by_side
 from pricewright.sources.inputs import read_documents, read_table, read_table_or_empty
 from pricewright.sources.quarantine import Quarantine
 from pricewright.sources.symbol_files import SymbolFiles
 from pricewright.sources.tables import StoredTable, working_copy
 from pricewright.sources.workspace import cached, checkpointed, output_folder
 
+_BLOG_TABLES = (FORECAST_DAILY, FORECAST_BANDS, MARKET_SNAPSHOT)
+
 
 def daily_load_run(
     spark: SparkSession,
@@ -57,11 +62,13 @@ def daily_load_run(
     """Run the stock, crypto and forecast page loads, and report each table's state per asset."""
     folder = output_folder(spark, output_dir)
     load_time = load_time or datetime.now(timezone.utc)
-    stock_daily_load(spark, data_dir, folder, load_time=load_time, export_csv=export_csv)
-    crypto_daily_load(spark, data_dir, folder, load_time=load_time)
-    forecast_page_load(spark, data_dir, folder, load_time=load_time)
-    loaded = (STOCK_DAILY, CRYPTO_DAILY, MARKET_SNAPSHOT, FORECAST_DAILY, FORECAST_BANDS)
-    return union_batches(*(_table_state(spark, data_dir, folder, spec) for spec in loaded))
+    specs = (STOCK_DAILY, CRYPTO_DAILY, *_BLOG_TABLES)
+    before = [read_table_or_empty(spark, data_dir, spec) for spec in specs]
+    stock_load = partial(stock_daily_load, export_csv=export_csv)
+    loads = (stock_load, crypto_daily_load, forecast_page_load)
+    side_by_side(spark, lambda load: load(spark, data_dir, folder, load_time=load_time), loads)
+    tables = (StoredTable(spark, folder, spec) for spec in specs)
+    return union_batches(*map(_table_state, tables, before))
 
 
 def crypto_daily_load(
@@ -78,7 +85,7 @@ def crypto_daily_load(
     with cached(responses.chart_responses(payloads, as_written=True)) as charts:
         points = responses.daily_points(charts, read_table(spark, data_dir, COIN_SYMBOLS))
         valid, rejected = check_rows(points, CRYPTO_DAILY)
-        Quarantine(spark, folder, "chart_responses").add(responses.failed_responses(charts), rejected)
+        Quarantine(spark, folder, "crypto_responses").add(responses.failures(charts), rejected)
         firsts = keep_first(valid, CRYPTO_DAILY.key, [*ARRIVAL, "pos"])
         appended = table.load(days_after_mark(firsts, table.read()), load_time)
     return appended.select(*CRYPTO_DAILY.business_columns, "id")
@@ -102,7 +109,7 @@ def stock_daily_load(
     payloads = read_documents(spark, data_dir, PRICE_PAYLOADS)
     with cached(responses.bar_responses(payloads, as_written=True)) as triaged:
         valid, rejected = check_rows(responses.daily_bars(triaged), STOCK_DAILY)
-        Quarantine(spark, folder, "bar_responses").add(responses.failed_responses(triaged), rejected)
+        Quarantine(spark, folder, "stock_responses").add(responses.failures(triaged), rejected)
         stored = table.read()
         fresh = days_after_mark(keep_first(valid, STOCK_DAILY.key, ARRIVAL), stored, history_start)
         if export_csv:
@@ -118,30 +125,29 @@ def forecast_page_load(
     output_dir: str | None = None,
     *,
     load_time: datetime | None = None,
+    skip_unchanged_years: bool = False,
 ) -> DataFrame:
     """Load the snapshot and the daily, monthly and yearly forecasts of newly published blog pages.
 
-    The snapshots mark how far each coin is loaded, so they are written last.
+    The snapshots mark how far each coin is loaded, so they are written last. With
+    `skip_unchanged_years`, a yearly forecast that repeats the one before is not stored again.
     """
     folder = output_folder(spark, output_dir)
-    specs = (FORECAST_DAILY, FORECAST_BANDS, MARKET_SNAPSHOT)
-    *_, snapshot_table = tables = [working_copy(spark, data_dir, folder, spec) for spec in specs]
+    tables = side_by_side(spark, partial(working_copy, spark, data_dir, folder), _BLOG_TABLES)
+    daily_table, band_table, snapshot_table = tables
     dated = pages.dated_pages(read_documents(spark, data_dir, FORECAST_PAYLOADS), "blog")
-    firsts = pages.first_fetches(dated, "source", "markup")
-    fresh = checkpointed(flag_new_publications(firsts, snapshot_table.read()).where("is_new"))
+    firsts = flag_new_publications(pages.first_fetches(dated, "markup"), snapshot_table.read())
+    unloaded = checkpointed(spread(firsts.where("is_new OR error IS NOT NULL"), "payload_id"))
 
-    extracted = (
-        page_forecasts.daily_forecasts(fresh),
-        page_forecasts.blog_bands(fresh),
-        pages.market_snapshots(fresh).withColumn("pos", F.lit(0)),
-    )
-    checks = [check_rows(checkpointed(rows), spec) for rows, spec in zip(extracted, specs)]
-    rejected = (check.rejected for check in checks)
-    Quarantine(spark, folder, "blog_pages").add(pages.failed_pages(dated), *rejected)
-    daily, bands, snapshots = (
-        table.load_missing(keep_first(check.valid, table.spec.key, ["pos"]), load_time)
-        for table, check in zip(tables, checks)
-    )
+    checks = side_by_side(spark, partial(_blog_rows, pages.usable(unloaded)), _BLOG_TABLES)
+    (daily, bands, snapshots), rejected = zip(*checks)
+    if skip_unchanged_years:
+        bands = vintages.without_repeated_years(bands, band_table.read())
+
+    Quarantine(spark, folder, "blog_pages").add(pages.failures(unloaded), *rejected)
+    daily = daily_table.load_missing(daily, load_time)
+    bands = band_table.load_missing(bands, load_time)
+    snapshots = snapshot_table.load_missing(snapshots, load_time)
 
     as_forecasts = snapshots.withColumns(
         {"horizon": F.lit("snapshot"), "target_date": utc_date("issued_at")}
@@ -163,11 +169,11 @@ def rating_page_load(
     hourly_table = StoredTable(spark, folder, FORECAST_HOURLY)
     snapshot_table = StoredTable(spark, folder, RATING_SNAPSHOT)
     dated = pages.dated_pages(read_documents(spark, data_dir, FORECAST_PAYLOADS), "rating")
-    Quarantine(spark, folder, "rating_pages").add(pages.failed_pages(dated))
-
     parsed = page_forecasts.with_chart(pages.with_metrics(dated))
     firsts = pages.first_fetches(parsed, "chart", *pages.METRICS)
-    with cached(new_rows(firsts, snapshot_table.read(), pages.PUBLICATION)) as fresh:
+    with cached(new_rows(firsts, snapshot_table.read(), pages.PUBLICATION)) as unloaded:
+        Quarantine(spark, folder, "rating_pages").add(pages.failures(unloaded))
+        fresh = pages.usable(unloaded)
         priced = fresh.withColumnRenamed("price", "page_price")
         hours = page_forecasts.hourly_forecasts(priced, "page_price")
         appended = hourly_table.load_missing(hours, load_time)
@@ -212,16 +218,26 @@ def ledger_sheet_load(
     return appended.select("asset", "pos", "ts", "txn_type", "amount", "price", "fee", "id")
 
 
-def _table_state(spark: SparkSession, data_dir: str, folder: str, spec: TableSpec) -> DataFrame:
-    day = F.col("price_date") if "price_date" in spec.columns else utc_date("issued_at")
-    given = read_table_or_empty(spark, data_dir, spec).select("asset")
-    written = StoredTable(spark, folder, spec).read().select("asset", day.alias("day"))
+def _table_state(table: StoredTable, before: DataFrame) -> DataFrame:
+    day = F.col("price_date") if "price_date" in table.spec.columns else utc_date("issued_at")
     return (
-        union_batches(written, given)
-        .groupBy(F.lit(spec.name).alias("table_name"), "asset")
+        union_batches(table.read().select("asset", day.alias("day")), before.select("asset"))
+        .groupBy(F.lit(table.spec.name).alias("table_name"), "asset")
         .agg(
             F.count_if(F.isnull("day")).alias("rows_before"),
             F.count("day").alias("rows_after"),
             F.max("day").alias("latest_date"),
         )
     )
+
+
+def _blog_rows(fresh_pages: DataFrame, spec: TableSpec) -> Checked:
+    """What the pages hold for one table. Of valid rows with the same key, the first counts."""
+    if spec == FORECAST_DAILY:
+        rows = page_forecasts.daily_forecasts(fresh_pages)
+    elif spec == FORECAST_BANDS:
+        rows = page_forecasts.blog_bands(fresh_pages)
+    else:
+        rows = pages.market_snapshots(fresh_pages).withColumn("pos", F.lit(0))
+    valid, rejected = check_rows(checkpointed(rows), spec)
+    return Checked(keep_first(valid, spec.key, ["pos"]), rejected)

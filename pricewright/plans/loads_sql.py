@@ -1,4 +1,4 @@
-"""The rows that the loads append, stated in DuckDB SQL. Ids are left out, as only order binds them."""
+"""The rows that the loads append, without their generated ids, stated in DuckDB SQL."""
 
 from pricewright.plans import shared_sql as shared
 

@@ -107,7 +107,7 @@ WITH pairs AS (
         UNION ALL SELECT 'stock', asset, price_date FROM stock_daily
     )
 ), skipped AS (
-    SELECT market, asset, prev_date, prev_date + unnest(range(1, price_date - prev_date))::INT AS day
+    SELECT *, prev_date + unnest(range(1, price_date - prev_date))::INT AS day
     FROM pairs
 )
 SELECT market, asset, min(day) AS gap_start, max(day) AS gap_end, count(*) AS missing_days

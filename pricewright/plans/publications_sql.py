@@ -6,7 +6,8 @@ LATEST_FORECAST_VINTAGE = """
 SELECT * FROM (
     SELECT asset, horizon, target_date, issued_at, avg_price AS price, min_price, max_price
     FROM forecast_bands WHERE horizon IN ('month', 'year')
-    UNION ALL SELECT asset, 'day', target_date, issued_at, close_price, NULL, NULL FROM forecast_daily
+    UNION ALL
+    SELECT asset, 'day', target_date, issued_at, close_price, NULL, NULL FROM forecast_daily
 )
 QUALIFY issued_at = max(issued_at) OVER (PARTITION BY asset, horizon)
 """

@@ -40,8 +40,8 @@ def crypto_annual_returns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each coin's return from one 1 January open to the next."""
-    result = _crypto_returns(spark, data_dir, "year").drop("end_date")
-    return replace_table(_by_year(result), f"{output_folder(spark, output_dir)}/crypto_annual_returns")
+    result = _by_year(_crypto_returns(spark, data_dir, "year").drop("end_date"))
+    return replace_table(result, f"{output_folder(spark, output_dir)}/crypto_annual_returns")
 
 
 def crypto_monthly_returns(

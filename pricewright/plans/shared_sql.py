@@ -2,7 +2,8 @@
 
 
 def iso_date(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') THEN try_cast({text} AS DATE) END"
+    has_shape = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d')"
+    return f"CASE WHEN {has_shape} THEN try_cast({text} AS DATE) END"
 
 
 def number_text(text: str) -> str:
@@ -85,10 +86,10 @@ COMPLETE_POINTS = f"""(
 BAR_RESPONSES = """(
     SELECT payload_id, asset_id, fetched_at,
         doc -> '$."Time Series (Daily)"' AS series,
-        coalesce(
-            if(json_type(doc, '$.Information') = 'VARCHAR', nullif(doc ->> 'Information', ''), NULL),
-            if(json_type(doc, '$.Note') = 'VARCHAR', nullif(doc ->> 'Note', ''), NULL)
-        ) AS message,
+        list_filter(
+            [doc -> 'Information', doc -> 'Note'],
+            lambda member: json_type(member) = 'VARCHAR' AND (member ->> '$') <> ''
+        )[1] ->> '$' AS message,
         CASE
             WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
             WHEN len(json_keys(series)) > 0 THEN 'ok'
@@ -121,7 +122,8 @@ BARS = f"""(
 )"""
 
 COMPLETE_BARS = f"""(
-    SELECT * FROM {BARS} WHERE open_price + high_price + low_price + close_price + volume IS NOT NULL
+    SELECT * FROM {BARS}
+    WHERE open_price + high_price + low_price + close_price + volume IS NOT NULL
 )"""
 
 DATED_LAKE_ROWS = f"""(

@@ -1,6 +1,7 @@
 """The streaming jobs, run over a stored table that is replayed in the order of its arrival.
 
-This backfills a stream's tables and state from history. Each job returns its final table.
+This backfills a stream's tables from history. Each job returns its final table, and keeps its
+progress in `<output_dir>/streams`.
 """
 
 from functools import partial
@@ -8,13 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.lake_rows import KEY
+from pricewright.operators.increments import union_batches
 from pricewright.schemas import (
     COIN_SYMBOLS,
     CRYPTO_DAILY,
     FORECAST_PAYLOADS,
+    LAKE_MEASURES,
     LEDGER_TRADES,
     MARKET_SNAPSHOT,
+    MARKETS,
     PRICE_PAYLOADS,
 )
 from pricewright.sources.inputs import read_documents, read_table
@@ -28,13 +31,18 @@ from pricewright.streaming.sinks import AppendSink, UpsertSink
 def stream_lake_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = DELIVERIES
 ) -> DataFrame:
-    """Merge crypto and stock responses into a lake as they arrive, late dates included."""
+    """Merge crypto and stock responses into the lake as they arrive, late dates included."""
     folder = output_folder(spark, output_dir)
-    job = partial(feeds.ingest_into_lake, coin_symbols=read_table(spark, data_dir, COIN_SYMBOLS))
-    payloads = read_documents(spark, data_dir, PRICE_PAYLOADS)
-    replay(payloads, F.unix_micros("fetched_at"), job, folder, batches)
-    lake = Lake(spark, f"{folder}/lake")
-    return lake.scan().select(*KEY, *lake.measures, "payload_id")
+    coin_symbols = read_table(spark, data_dir, COIN_SYMBOLS)
+    job = partial(feeds.ingest_into_lake, folder=folder, coin_symbols=coin_symbols)
+    payloads = read_table(spark, data_dir, PRICE_PAYLOADS)
+    replay(payloads, F.unix_micros("fetched_at"), job, f"{folder}/streams/lake", batches)
+    lakes = (
+        Lake(spark, folder, market).inventory().withColumn("market", F.lit(market.name))
+        for market in MARKETS
+    )
+    columns = ("market", "asset", "price_date", *LAKE_MEASURES, "payload_id")
+    return union_batches(*lakes).select(*columns)
 
 
 def stream_after_mark(
@@ -42,13 +50,11 @@ def stream_after_mark(
 ) -> DataFrame:
     """Follow chart responses and pass on the opens newer than each coin's latest date so far."""
     folder = output_folder(spark, output_dir)
-    job = partial(
-        feeds.pass_new_prices,
-        coin_symbols=read_table(spark, data_dir, COIN_SYMBOLS),
-        stored=read_table(spark, data_dir, CRYPTO_DAILY),
-    )
+    coin_symbols = read_table(spark, data_dir, COIN_SYMBOLS)
+    stored = read_table(spark, data_dir, CRYPTO_DAILY)
+    job = partial(feeds.pass_new_prices, folder=folder, coin_symbols=coin_symbols, stored=stored)
     payloads = read_table(spark, data_dir, PRICE_PAYLOADS).where(F.col("source") == "chart")
-    replay(payloads, F.unix_micros("fetched_at"), job, folder, batches)
+    replay(payloads, F.unix_micros("fetched_at"), job, f"{folder}/streams/prices", batches)
     return AppendSink(spark, folder, feeds.NEW_PRICES).read()
 
 
@@ -57,9 +63,10 @@ def stream_fresh_publications(
 ) -> DataFrame:
     """Follow fetched blog pages and pass on each coin's newly published ones."""
     folder = output_folder(spark, output_dir)
-    job = partial(feeds.pass_new_publications, stored=read_table(spark, data_dir, MARKET_SNAPSHOT))
+    stored = read_table(spark, data_dir, MARKET_SNAPSHOT)
+    job = partial(feeds.pass_new_publications, folder=folder, stored=stored)
     payloads = read_documents(spark, data_dir, FORECAST_PAYLOADS).where(F.col("source") == "blog")
-    replay(payloads, F.unix_micros("fetched_at"), job, folder, batches)
+    replay(payloads, F.unix_micros("fetched_at"), job, f"{folder}/streams/publications", batches)
     return AppendSink(spark, folder, feeds.NEW_PUBLICATIONS).read()
 
 
@@ -68,9 +75,10 @@ def stream_large_move_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a coin's live quote makes a large move from its previous one."""
     folder = output_folder(spark, output_dir)
-    job = partial(feeds.alert_on_moves, coin_symbols=read_table(spark, data_dir, COIN_SYMBOLS))
+    coin_symbols = read_table(spark, data_dir, COIN_SYMBOLS)
+    job = partial(feeds.alert_on_moves, folder=folder, coin_symbols=coin_symbols)
     payloads = read_table(spark, data_dir, PRICE_PAYLOADS).where(F.col("source") == "chart")
-    replay(payloads, F.unix_micros("fetched_at"), job, folder, batches)
+    replay(payloads, F.unix_micros("fetched_at"), job, f"{folder}/streams/alerts", batches)
     return AppendSink(spark, folder, feeds.MOVE_ALERTS).read()
 
 
@@ -79,8 +87,9 @@ def stream_provider_health(
 ) -> DataFrame:
     """Count failed, throttled and over-quota responses per provider and hour as they arrive."""
     folder = output_folder(spark, output_dir)
+    job = partial(feeds.count_provider_faults, folder=folder)
     payloads = read_table(spark, data_dir, PRICE_PAYLOADS)
-    replay(payloads, F.col("payload_id"), feeds.count_provider_faults, folder, batches)
+    replay(payloads, F.col("payload_id"), job, f"{folder}/streams/health", batches)
     return UpsertSink(spark, folder, feeds.PROVIDER_HEALTH).read().drop("last_payload_id")
 
 
@@ -89,8 +98,9 @@ def stream_monthly_candles(
 ) -> DataFrame:
     """Keep the monthly candles current as daily crypto prices arrive, late ones included."""
     folder = output_folder(spark, output_dir)
+    job = partial(summaries.keep_candles, folder=folder)
     prices = read_table(spark, data_dir, CRYPTO_DAILY).drop("volume", "market_cap", "modified_at")
-    replay(prices, F.col("id"), summaries.keep_candles, folder, batches)
+    replay(prices, F.col("id"), job, f"{folder}/streams/candles", batches)
     return UpsertSink(spark, folder, summaries.LIVE_CANDLES).read()
 
 
@@ -99,6 +109,7 @@ def stream_ledger_summary(
 ) -> DataFrame:
     """Keep monthly trade totals per asset current as trades are entered, back-dated ones too."""
     folder = output_folder(spark, output_dir)
+    job = partial(summaries.keep_trade_totals, folder=folder)
     trades = read_table(spark, data_dir, LEDGER_TRADES).drop("fee", "modified_at")
-    replay(trades, F.col("id"), summaries.keep_trade_totals, folder, batches)
+    replay(trades, F.col("id"), job, f"{folder}/streams/trade_totals", batches)
     return UpsertSink(spark, folder, summaries.LIVE_TRADE_TOTALS).read()

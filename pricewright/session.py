@@ -1,15 +1,26 @@
-"""A Spark session for the command line and the tests. Jobs run on any session they are given."""
+"""Starting a Spark session and working with one. Jobs run on any session that they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column operator multiplies plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat many small plans, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Prices compress so well that a megabyte of shuffle is already work for several cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
@@ -30,3 +41,15 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(
+    spark: SparkSession, step: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run a step for a few independent tables at once, so that their Spark jobs share the cluster.
+
+    If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(items)) as threads:
+        runs = [threads.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [run.result() for run in runs]

@@ -6,6 +6,8 @@ is ever overwritten or deleted. A folder has one writer at a time.
 """
 
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -48,6 +50,9 @@ class CommitLog:
         start = max((place for place, commit in enumerate(history) if commit.full), default=0)
         return history[start:]
 
+    def current_folders(self) -> list[str]:
+        return [self.folder(commit) for commit in self.current()]
+
     def last_number(self) -> int:
         """The newest commit's number; -1 if there is none."""
         return max((commit.number for commit in self.history()), default=-1)
@@ -61,9 +66,16 @@ class CommitLog:
     def finish(self, commit: Commit) -> None:
         files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
 
+    @contextmanager
+    def committing(self, *, full: bool) -> Iterator[str]:
+        """Give a block a new folder to write to, and commit it if the block succeeds."""
+        commit = self.begin(full=full)
+        yield self.folder(commit)
+        self.finish(commit)
+
     def expired_folders(self) -> list[str]:
         """Superseded and abandoned writes, which a retention policy may remove between runs."""
-        in_use = {self.folder(commit) for commit in self.current()}
+        in_use = set(self.current_folders())
         names = files.children(self.spark, self.path)
         written = (f"{self.path}/{name}" for name in names if name.startswith("commit="))
         return [folder for folder in written if folder not in in_use]

@@ -1,5 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from urllib.parse import unquote
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,9 +14,9 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    system, path = _locate(spark, location)
-    return system.getContentSummary(path).getLength()
+def size_in_bytes(spark: SparkSession, uri: str) -> int:
+    system, path = _locate(spark, unquote(uri))
+    return system.getFileStatus(path).getLen()
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -33,6 +36,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,4 +1,8 @@
-"""The input folder: one Parquet file or folder named `<table>.parquet` per table."""
+"""The tables of an input folder.
+
+A table is the Parquet file or folder `<name>.parquet`. Once a load has written to the folder, the
+table that it keeps in `<name>` takes that place, so reports can follow loads in one warehouse.
+"""
 
 from collections.abc import Mapping
 
@@ -6,17 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.schemas import TableSpec
 from pricewright.sources import files
+from pricewright.sources.commits import CommitLog
 
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    return spark.read.schema(spec.ddl).parquet(_location(data_dir, spec))
+    loaded = _loaded_folders(spark, data_dir, spec)
+    return spark.read.schema(spec.ddl).parquet(*(loaded or [f"{data_dir}/{spec.name}.parquet"]))
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A stored table, which does not exist before its first load."""
-    if f"{spec.name}.parquet" in files.children(spark, data_dir):
+    """A table that need not exist, such as a stored one before its first load."""
+    is_given = f"{spec.name}.parquet" in files.children(spark, data_dir)
+    if is_given or _loaded_folders(spark, data_dir, spec):
         return read_table(spark, data_dir, spec)
     return no_rows(spark, spec.columns)
 
@@ -28,10 +35,10 @@ def read_documents(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataF
     out. A larger table is parsed where it is read, without shuffling its bodies.
     """
     documents = read_table(spark, data_dir, spec)
-    cores = spark.sparkContext.defaultParallelism
-    if len(documents.inputFiles()) >= cores:
+    cores, paths = spark.sparkContext.defaultParallelism, documents.inputFiles()
+    if len(paths) >= cores:
         return documents
-    if files.size_in_bytes(spark, _location(data_dir, spec)) >= cores * _ROW_GROUP_BYTES:
+    if sum(files.size_in_bytes(spark, path) for path in paths) >= cores * _ROW_GROUP_BYTES:
         return documents
     return documents.repartition(cores)
 
@@ -42,5 +49,5 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def _location(data_dir: str, spec: TableSpec) -> str:
-    return f"{data_dir}/{spec.name}.parquet"
+def _loaded_folders(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[str]:
+    return CommitLog(spark, f"{data_dir}/{spec.name}").current_folders()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricewright.operators.increments import new_rows, stamp_rows
 from pricewright.schemas import TableSpec
 from pricewright.sources import files
-from pricewright.sources.commits import Commit, CommitLog, appender
+from pricewright.sources.commits import CommitLog, appender
 from pricewright.sources.inputs import no_rows, read_table_or_empty
 
 
@@ -30,7 +30,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later appends do not show in the result."""
-        return self._read(self.log.current())
+        return self._read(self.log.current_folders())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as written. No rows leave no file and no commit."""
@@ -40,7 +40,7 @@ class StoredTable:
         if f"commit={commit.name}" not in files.children(self.spark, self.log.path):
             return self._read([])
         self.log.finish(commit)
-        return self._read([commit])
+        return self._read([self.log.folder(commit)])
 
     def load(self, rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
         """Append the rows with ids that continue the table's and with the load time."""
@@ -50,10 +50,10 @@ class StoredTable:
         """Load those of the rows whose key is not stored yet."""
         return self.load(new_rows(rows, self.read(), self.spec.key), load_time)
 
-    def _read(self, commits: list[Commit]) -> DataFrame:
-        if not commits:
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.spec.columns)
-        return self.spark.read.schema(self.spec.ddl).parquet(*map(self.log.folder, commits))
+        return self.spark.read.schema(self.spec.ddl).parquet(*folders)
 
 
 def working_copy(spark: SparkSession, data_dir: str, folder: str, spec: TableSpec) -> StoredTable:
@@ -68,17 +68,14 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
     Readers keep getting the previous content until the new one is complete.
     """
-    log = CommitLog(rows.sparkSession, path)
-    commit = log.begin(full=True)
-    rows.write.parquet(log.folder(commit))
-    log.finish(commit)
-    return rows.sparkSession.read.schema(rows.schema).parquet(log.folder(commit))
+    with CommitLog(rows.sparkSession, path).committing(full=True) as folder:
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The present content of a table that a load or a report has written."""
-    log = CommitLog(spark, path)
-    commits = log.current()
-    if not commits:
+    folders = CommitLog(spark, path).current_folders()
+    if not folders:
         raise FileNotFoundError(f"No table has been written to {path}")
-    return spark.read.parquet(*map(log.folder, commits))
+    return spark.read.parquet(*folders)

@@ -3,6 +3,8 @@
 Batch boundaries, restarts and repeated payloads do not change what they write.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from pricewright.operators import lake_rows, pages, responses
 from pricewright.operators.dedupe import keep_first
 from pricewright.operators.increments import marks, union_batches
 from pricewright.operators.symbols import with_ticker
-from pricewright.schemas import ARRIVAL, CRYPTO, STOCK, TableSpec
+from pricewright.schemas import ARRIVAL, CRYPTO, MARKETS, Market, TableSpec
+from pricewright.session import side_by_side
 from pricewright.sources.inputs import no_rows
 from pricewright.sources.lake import Lake
 from pricewright.sources.quarantine import Quarantine
@@ -71,24 +74,23 @@ PROVIDER_HEALTH = TableSpec(
 
 
 def ingest_into_lake(payloads: DataFrame, folder: str, coin_symbols: DataFrame) -> Flow:
-    """Merge crypto and stock responses into `<folder>/lake`; the first to bring a date wins it.
+    """Merge crypto and stock responses into the folder's lake; the first to bring a date wins it.
 
     There is no watermark, since a late response may fill a gap of any age. Merges and the
     quarantine only add what is missing, which makes a repeated batch harmless.
     """
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, market: Market) -> None:
         spark = batch.sparkSession
-        parsed = union_batches(responses.chart_responses(batch), responses.bar_responses(batch))
-        with cached(parsed):
-            Quarantine(spark, folder, "price_responses").add(responses.failed_responses(parsed))
-            rows = union_batches(
-                lake_rows.in_market(responses.daily_points(parsed, coin_symbols), CRYPTO),
-                lake_rows.in_market(responses.daily_bars(parsed), STOCK),
-            )
-            ranked = lake_rows.complete_rows(rows).withColumn("last_first", -F.col("pos"))
-            winners = keep_first(ranked.drop("point_time"), lake_rows.KEY, [*ARRIVAL, "last_first"])
-            Lake(spark, f"{folder}/lake").merge(winners)
+        with cached(responses.market_responses(batch, market)) as parsed:
+            Quarantine(spark, folder, f"{market.name}_responses").add(responses.failures(parsed))
+            prices = responses.market_prices(parsed, market, coin_symbols)
+            rows = lake_rows.complete_rows(prices, market).withColumn("last_first", -F.col("pos"))
+            winners = keep_first(rows, lake_rows.KEY, [*ARRIVAL, "last_first"])
+            Lake(spark, folder, market).merge(winners)
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        side_by_side(batch.sparkSession, partial(merge, batch), MARKETS)
 
     return Flow(payloads, process)
 
@@ -131,7 +133,7 @@ def alert_on_moves(payloads: DataFrame, folder: str, coin_symbols: DataFrame) ->
 
     def large_moves(advances: DataFrame) -> DataFrame:
         return (
-            advances.withColumns({"quote_time": F.col("level"), "prev_price": F.col("passed.price")})
+            advances.selectExpr("*", "level AS quote_time", "passed.price AS prev_price")
             .withColumn("change_pct", percent_change("prev_price", "price"))
             .where(is_large_move("change_pct"))
         )

@@ -13,7 +13,7 @@ class Flow(NamedTuple):
     rows: DataFrame
     write_batch: Callable[[DataFrame, int], None]
 
-    def writer(self, folder: str) -> DataStreamWriter:
-        """A writer that resumes from the checkpoint in the folder; add a trigger and start it."""
+    def writer(self, checkpoint_dir: str) -> DataStreamWriter:
+        """A writer that resumes from its own checkpoint folder; add a trigger and start it."""
         writer = self.rows.writeStream.outputMode("update").foreachBatch(self.write_batch)
-        return writer.option("checkpointLocation", f"{folder}/checkpoint")
+        return writer.option("checkpointLocation", checkpoint_dir)

@@ -29,7 +29,8 @@ def follow_marks(
     and any further event columns worth remembering, and start as `first_marks`. `emit` finds the
     mark that an event has passed in the struct `passed`.
     """
-    spec = TableSpec("marks", dict(first_marks.dtypes), key=("asset",))
+    columns = dict(first_marks.dtypes)
+    spec = TableSpec(f"{output.spec.name}_marks", columns, key=("asset",))
     marks = UpsertSink(first_marks.sparkSession, folder, spec)
     marks.start_from(first_marks)
 
@@ -40,7 +41,7 @@ def follow_marks(
             with cached(_advances(candidates, marks.read())) as advances:
                 # The marks go last: until they are written, a repeated batch sees the old ones.
                 output.write(emit(advances), batch_id)
-                marks.write(keep_last(advances.select(*spec.columns), spec.key, ["level"]), batch_id)
+                marks.write(keep_last(advances.select(*columns), spec.key, ["level"]), batch_id)
 
     return Flow(events, process)
 

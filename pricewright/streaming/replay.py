@@ -1,4 +1,4 @@
-"""Stored tables replayed as streams, to backfill a streaming job's tables and state."""
+"""Stored tables replayed as streams, to backfill a streaming job's tables."""
 
 from collections.abc import Callable
 
@@ -15,7 +15,7 @@ DELIVERIES = 3
 def replay(
     rows: DataFrame,
     arrival: Column,
-    job: Callable[[DataFrame, str], Flow],
+    job: Callable[[DataFrame], Flow],
     folder: str,
     deliveries: int,
 ) -> None:
@@ -23,7 +23,7 @@ def replay(
 
     A delivery may be many files. They are moved into the stream's inbox at the end of a batch,
     while the stream is not looking, so it never sees a row before an earlier one. Called again
-    after a stop, this carries on where it left off.
+    with the same `folder` after a stop, this carries on where it left off.
     """
     spark, inbox = rows.sparkSession, f"{folder}/inbox"
     staging = _stage(rows, arrival, f"{folder}/staging", deliveries)
@@ -42,9 +42,9 @@ def replay(
         deliver_next()
 
     files.make_folder(spark, inbox)
-    flow = job(spark.readStream.schema(rows.schema).parquet(inbox), folder)
+    flow = job(spark.readStream.schema(rows.schema).parquet(inbox))
     deliver_next()
-    query = Flow(flow.rows, write_and_deliver).writer(folder).start()
+    query = Flow(flow.rows, write_and_deliver).writer(f"{folder}/checkpoint").start()
     try:
         query.processAllAvailable()
     finally:
@@ -59,7 +59,6 @@ def _stage(rows: DataFrame, arrival: Column, path: str, deliveries: int) -> str:
         ends = rows.agg(F.percentile_approx(arrival, shares)).scalar()
         passed = ((arrival > ends[number]).cast("int") for number in range(deliveries - 1))
         numbered = rows.withColumn("delivery", F.lpad(sum(passed, F.lit(0)), 6, "0"))
-        commit = log.begin(full=True)
-        numbered.write.partitionBy("delivery").parquet(log.folder(commit))
-        log.finish(commit)
-    return log.folder(log.current()[-1])
+        with log.committing(full=True) as folder:
+            numbered.write.partitionBy("delivery").parquet(folder)
+    return log.current_folders()[0]

@@ -1,4 +1,4 @@
-"""A small, made-up set of all input tables, crowded with ties, gaps and deliberately broken text."""
+"""A small, made-up set of all input tables, full of ties, gaps and deliberately broken text."""
 
 import json
 import math
@@ -12,6 +12,7 @@ from tests.support.tables import day, instant, write_tables
 
 LONG_NAME = "L" * 51
 COINS = ("HOT", "TINY", "FLAT", "ONE", "ZERO", "ÉCU", "EDGE")
+COIN_IDS = ("hot-coin", "hot-classic", "tiny", "tiny", "new", "écu", "one", LONG_NAME)
 STOCKS = ("^BRDX", "NVQZ", "AB", "^AB", "A/B=1 %", "007", "^", "HOT", "lower")
 LABELS = ("buy", "buy", "sell", " Sell", "BUY ", "Dépôt", "DÉPÔT", "\tbuy", "")
 NUMBERS = ("1.005", "2.675", "-3", "+.5", "7.", "0", "12.3449999999999999999", "9" * 19)
@@ -116,11 +117,12 @@ def _trade(dice):
 
 def _publications(dice):
     snapshots, daily, bands = [], [], []
-    for asset, issued_at in sorted({(dice.choice((*COINS, "NEW")), _some_time(dice)) for _ in range(70)}):
+    issues = {(dice.choice((*COINS, "NEW")), _some_time(dice)) for _ in range(70)}
+    for asset, issued_at in sorted(issues):
         issue = {"asset": asset, "issued_at": issued_at}
         if dice.random() < 0.8:
             sentiment = dice.choice(("Bullish", " BULLISH ", "bearish", ""))
-            figures = {name: dice.randrange(3) * 50 for name in ("price", "price_pred_7d", "sma_50d")}
+            figures = {n: dice.randrange(3) * 50 for n in ("price", "price_pred_7d", "sma_50d")}
             snapshots.append({**issue, **figures, "sentiment": sentiment})
         for ahead in range(-2, dice.choice((-2, 12))):
             target = issued_at.date() + timedelta(days=ahead)
@@ -136,7 +138,7 @@ def _publications(dice):
 def _response(dice, payload_id):
     if payload_id % 3:
         source, body = "chart", _chart(dice)
-        asset = dice.choice(("hot-coin", "hot-classic", "tiny", "tiny", "new", "écu", "one", LONG_NAME))
+        asset = dice.choice(COIN_IDS)
     else:
         source, body = "bars", _bars(dice)
         asset = dice.choice(("AB", "AB", "^AB", "NEW", "NEW", LONG_NAME))
@@ -144,7 +146,8 @@ def _response(dice, payload_id):
     body = _mostly(dice, body, (*broken, body.replace('"', "'"), f" {body}\n"), 0.15)
     status = _mostly(dice, 200, (None, 404, 503))
     source = _mostly(dice, source, ("other",), 0.03)
-    return documents.payload(payload_id, source, asset, body, status=status, hour=dice.randrange(90) / 2)
+    hour = dice.randrange(90) / 2
+    return documents.payload(payload_id, source, asset, body, status=status, hour=hour)
 
 
 def _chart(dice):
@@ -160,7 +163,8 @@ def _chart(dice):
         name = dice.choice(list(chart))
         pairs = chart[name]
         last_pairs = ([1, 1], [None, 1], [1], [1, 2, 3], [1, "2"], [1, True], None, 5, {"a": 1})
-        chart[name] = dice.choice((None, {}, "", pairs[1:], *(pairs[:-1] + [p] for p in last_pairs)))
+        spoiled = (pairs[:-1] + [pair] for pair in last_pairs)
+        chart[name] = dice.choice((None, {}, "", pairs[1:], *spoiled))
     return json.dumps({"note": "[1, 2]", **chart, "extra": {"prices": [[1, 2]]}})
 
 
@@ -169,7 +173,8 @@ def _bars(dice):
     if dice.random() < 0.3:
         texts = ("", "Slow down.", limit, limit.upper(), None, 5)
         members = {"Information": dice.choice(texts), "Note": dice.choice(texts)}
-        return json.dumps({"Time Series (Daily)": dice.choice(({}, [], [{"a": 1}], "x")), **members})
+        no_series = dice.choice(({}, [], [{"a": 1}], "x"))
+        return json.dumps({"Time Series (Daily)": no_series, **members})
     odd_days = ("latest", "2024-02-30", "2024-1-5", "2013-04-26", "2013-04-27", "2025-01-05 00:00")
     series = {}
     for number in dice.sample(range(362, 382), 8):
@@ -182,10 +187,12 @@ def _bars(dice):
 def _document(dice, payload_id):
     source = ("blog", "blog", "rating", "csv")[payload_id % 4]
     body = {"blog": _blog, "rating": _rating, "csv": _forecast_file}[source](dice)
-    body = _mostly(dice, body, (None, "", documents.post_date("2024-03-07"), documents.table(("a",))))
+    fragments = (None, "", documents.post_date("2024-03-07"), documents.table(("a",)))
+    body = _mostly(dice, body, fragments)
     asset = dice.choice(("HOT", "FRESH", "FRESH", "OTHER", LONG_NAME))
     status = _mostly(dice, 200, (None, 500))
-    return documents.payload(payload_id, source, asset, body, status=status, hour=dice.randrange(30))
+    hour = dice.randrange(30)
+    return documents.payload(payload_id, source, asset, body, status=status, hour=hour)
 
 
 def _dressed(dice, text):
@@ -215,7 +222,8 @@ def _table(dice, header, rows):
 
 
 def _metrics(dice):
-    odd = ("N/A", "", "$1,000.00", "9" * 20, "(7.5%)", "1.2.3", "A &amp;amp; B &lt;i&gt; &c &#128640;")
+    escaped = "A &amp;amp; B &lt;i&gt; &c &#128640;"
+    odd = ("N/A", "", "$1,000.00", "9" * 20, "(7.5%)", "1.2.3", escaped)
     pairs = [
         (name, _dressed(dice, _mostly(dice, text, odd, 0.02)))
         for name, text in documents.metric_pairs()
@@ -234,7 +242,8 @@ def _heading(dice):
 
 
 def _bands(dice, labels):
-    return [(dice.choice(labels), *(_price(dice) for _ in range(3))) for _ in range(dice.randrange(4))]
+    count = dice.randrange(4)
+    return [(dice.choice(labels), *(_price(dice) for _ in range(3))) for _ in range(count)]
 
 
 def _band_table(dice, header):
@@ -269,7 +278,7 @@ def _rating(dice):
         _heading(dice)
         + documents.table(*_metrics(dice), ("Alone",))
         + "".join(tables)
-        + "".join(documents.chart_script(*script) for script in scripts[: dice.choice((1, 2, 3, 3))])
+        + "".join(documents.chart_script(*s) for s in scripts[: dice.choice((1, 2, 3, 3))])
     )
 
 
@@ -280,8 +289,9 @@ def _forecast_file(dice):
         issued = _mostly(dice, dice.choice(("3/5/2024", "03/06/2024")), ("2/30/2024", "2024-03-05"))
         fields = [issued, f"3/{dice.randrange(4, 20)}/2024", price]
         line = ",".join(_mostly(dice, f, (f if '"' in f else f'"{f}"',)) for f in fields)
-        lines.append(_mostly(dice, line, ("", " ", f"{line},", f"{line},1", "#", ",".join(fields[:2]))))
-    return dice.choice(("", "﻿")) + dice.choice(("\n", "\r\n")).join(lines)
+        bad_lines = ("", " ", f"{line},", f"{line},1", "#", ",".join(fields[:2]))
+        lines.append(_mostly(dice, line, bad_lines))
+    return dice.choice(("", "\ufeff")) + dice.choice(("\n", "\r\n")).join(lines)
 
 
 def _sheet_row(dice, row_no):
@@ -302,6 +312,7 @@ def _sheet_row(dice, row_no):
 def _lake_row(dice, row_no):
     row_date = day(dice.randrange(360, 374))
     odd_measures = (None, math.nan, math.inf, -1e10, 1e19, 1e30)
+    odd_dates = (None, None, None, "", "2024-02-30", "2021-06-01")
     late_evening = instant(f"{row_date} 23:30")
     return {
         "file_id": dice.randrange(9),
@@ -309,9 +320,9 @@ def _lake_row(dice, row_no):
         "market": _mostly(dice, dice.choice(("crypto", "stock")), ("bonds",), 0.03),
         "folder_year": _mostly(dice, row_date.year, (2019, 2023, 2025)),
         "asset": dice.choice(("HOT", "FLAT", "TINY", "AB", "NEW", "", None, LONG_NAME)),
-        "date_text": _mostly(dice, str(row_date), (None, None, None, "", "2024-02-30", "2021-06-01"), 0.4),
+        "date_text": _mostly(dice, str(row_date), odd_dates, 0.4),
         "legacy_ts": _mostly(dice, late_evening, (None,)),
-        **{name: _mostly(dice, dice.choice((100.0, 1.0)), odd_measures, 0.04) for name in LAKE_MEASURES},
+        **{m: _mostly(dice, dice.choice((100.0, 1.0)), odd_measures, 0.04) for m in LAKE_MEASURES},
     }
 
 

@@ -29,7 +29,7 @@ def run_sql(data_dir, sql):
 
 
 def assert_same_rows(frame, expected, *, rel=1e-9, absolute=1e-9, ordered=False):
-    """The frame holds exactly the expected dictionaries; only floats may differ, and only slightly."""
+    """The frame holds exactly the expected dictionaries, but for the last digits of floats."""
     assert all(set(row) == set(frame.columns) for row in expected), frame.columns
     got = [tuple(row.values()) for row in records(frame)]
     wanted = [tuple(row[name] for name in frame.columns) for row in expected]

@@ -96,7 +96,8 @@ def widget(year, rows):
     )
     return (
         '<figure class="prediction-table__prediction-tab-item" data-prediction-tab="1999"></figure>'
-        f'<figure data-prediction-tab="{year}" class="prediction-table__prediction-tab-item active">'
+        f'<figure data-prediction-tab="{year}" '
+        'class="prediction-table__prediction-tab-item active">'
         f'</figure><table><tbody class="prediction-table__table-body">{body}</tbody></table>'
     )
 
@@ -120,7 +121,8 @@ def blog_page(posted, *, metrics=None, days=(), widget_months=(), months=(), yea
 
 def chart_script(chart_id, data):
     series = f"[{{name: 'Expected', data: {data}}}, {{name: 'Floor', data: [[0, 0]]}}]"
-    return f"<script>Charts.chart('{chart_id}', {{title: {{text: 'x'}}, series: {series}}});</script>"
+    options = f"{{title: {{text: 'x'}}, series: {series}}}"
+    return f"<script>Charts.chart('{chart_id}', {options});</script>"
 
 
 def rating_page(posted, *tables, metrics=None, chart="[[1000, 1.5], [2000, null],]"):

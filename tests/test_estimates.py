@@ -42,7 +42,8 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir, job, s
 
 
 def test_feed_overlap_is_within_five_percent(spark, data_dir):
-    exact = {(r["source"], r["fetch_date"]): r for r in run_sql(data_dir, feeds_sql.EXACT_FEED_OVERLAP)}
+    rows = run_sql(data_dir, feeds_sql.EXACT_FEED_OVERLAP)
+    exact = {(row["source"], row["fetch_date"]): row for row in rows}
     for row in records(feeds.feed_overlap_estimate(spark, data_dir)):
         truth = exact.pop((row["source"], row["fetch_date"]))
         assert row["n_rows"] == truth["n_rows"]

@@ -64,7 +64,8 @@ def test_date_text(spark):
 @pytest.mark.parametrize(
     ("parse", "cases"),
     [
-        (dates.parse_iso_date, {"2024-02-29": date(2024, 2, 29), "2024-02-29T": None, "2024": None}),
+        (dates.parse_iso_date, {"2024-02-29": date(2024, 2, 29), "2024-02-29T": None}),
+        (dates.parse_iso_date, {"2024": None, "2024-2-9": None, "2023-02-29": None}),
         (dates.parse_us_date, {"1/2/2024": date(2024, 1, 2), "2024-01-02": None}),
         (dates.parse_month_text, {"May 2024": date(2024, 5, 1), "June 2024": date(2024, 6, 1)}),
         (dates.parse_year_text, {"2040": date(2040, 1, 1), "40": None, "2040-01": None}),
@@ -112,7 +113,7 @@ def test_element_text(spark):
         "<td> <b title='>'>a</b>&nbsp;\n</td>": "a",
         "&lt;b&gt; &amp;amp; R&D &unknown; 1 < 2": "<b> &amp; R&D &unknown; 1 < 2",
         "&#36;&#x24;&dollar;&#036 &apos;&eacute;&#128640;": "$$$$ 'é🚀",
-        "&#0;&#xD800;&#1114112;&#99999999999999999999;": "&#0;&#xD800;&#1114112;&#99999999999999999999;",
+        **{text: text for text in ("&#0;", "&#xD800;", "&#1114112;", "&#99999999999999999999;")},
         None: None,
     }
     assert_maps(spark, markup.element_text, cases)
@@ -124,7 +125,7 @@ def test_elements_are_found_by_whole_class_names(spark):
         "<div data-class='a' title=' class=a '>no</div><div class=a>yes</div>": "yes",
         '<divider class="a">no</divider><div class="A">no</div>': None,
     }
-    assert_maps(spark, lambda html: markup.element_text(markup.first_element(html, "div", "a")), cases)
+    assert_maps(spark, lambda h: markup.element_text(markup.first_element(h, "div", "a")), cases)
 
 
 def test_attributes_in_any_quoting(spark):

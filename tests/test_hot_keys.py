@@ -40,7 +40,8 @@ def test_running_values_equal_those_of_a_window(skewed, small_ranges):
     assert tuples(result) == tuples(skewed.withColumn("total", F.sum("value").over(window)))
 
     result = ordered.with_previous(skewed, ["key"], ["time", "id"], ["value"])
-    assert tuples(result, "id", "previous.value") == tuples(skewed, "id", F.lag("value").over(window))
+    lagged = F.lag("value").over(window)
+    assert tuples(result, "id", "previous.value") == tuples(skewed, "id", lagged)
 
 
 @examples
@@ -75,3 +76,9 @@ def test_key_counts_equal_those_of_a_window(skewed):
     copies = F.count("*").over(Window.partitionBy("key", "time"))
     expected = rows.withColumn("n", F.when(F.isnull("time"), 1).otherwise(copies))
     assert tuples(skew.with_key_count(rows, ["key", "time"], ["id"], "n")) == tuples(expected)
+
+
+def test_balanced_join_equals_an_inner_join(skewed):
+    matches = skewed.where("id < 12").selectExpr("key", "id AS match")
+    joined = skew.balanced_join(skewed, matches, ["key"], ["id"])
+    assert tuples(joined) == tuples(skewed.join(matches, "key"))

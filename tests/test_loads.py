@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from pricewright.plans import loads, loads_sql
+from pricewright.plans import lake, loads, loads_sql, prices
 from pricewright.sources.quarantine import Quarantine
 from pricewright.sources.symbol_files import SymbolFiles
 from pricewright.sources.tables import read_stored
@@ -23,9 +23,7 @@ LOAD_TIME = instant("2025-02-03 04:05")
 def stored_content(spark, folder):
     """Every table's rows, without the ids that depend on how a run was divided."""
     tables = (log.parent for log in Path(folder).rglob("_commits"))
-    return {
-        path.relative_to(folder): tuples(read_stored(spark, str(path)).drop("id")) for path in tables
-    }
+    return {p.relative_to(folder): tuples(read_stored(spark, str(p)).drop("id")) for p in tables}
 
 
 def rejects(spark, folder, name, field):
@@ -121,7 +119,7 @@ def test_crypto_load_keeps_written_digits_and_quarantines_the_rest(spark, tmp_pa
         (day(3), Decimal("1.000000000000000002"), LOAD_TIME),
         (day(6), 0, LOAD_TIME),
     ]
-    assert rejects(spark, tmp_path / "out", "chart_responses", "payload_id") == [
+    assert rejects(spark, tmp_path / "out", "crypto_responses", "payload_id") == [
         (1, "missing_value"),
         (1, "overflow"),
         (2, "unreadable"),
@@ -136,7 +134,8 @@ def test_stock_load_rewrites_only_the_files_of_stocks_that_got_rows(spark, tmp_p
         data_dir = write_tables(tmp_path / name, price_payloads=payloads, stock_daily=stored)
         loads.stock_daily_load(spark, data_dir, f"{tmp_path}/out", export_csv=True)
 
-    load("first", *(payload(n, "bars", s, bars_body((2, "2.005"))) for n, s in enumerate(["A", "^B"])))
+    body = bars_body((2, "2.005"))
+    load("first", payload(1, "bars", "A", body), payload(2, "bars", "^B", body))
     load("second", payload(3, "bars", "A", bars_body((2, "9"), (3, "3"))))
 
     files = SymbolFiles(spark, f"{tmp_path}/out/stock_csv").read()
@@ -152,3 +151,29 @@ def test_stock_load_rewrites_only_the_files_of_stocks_that_got_rows(spark, tmp_p
 def test_ledger_ids_rise_with_sheet_position(spark, data_dir):
     rows = tuples(loads.ledger_sheet_load(spark, data_dir), "asset", "pos", "id")
     assert all(a[2] < b[2] for a, b in zip(rows, rows[1:]) if a[0] == b[0])
+
+
+def test_repeated_yearly_forecasts_can_be_skipped(spark, tmp_path):
+    def page(number, price):
+        bands = {"years": [("2024", "$1", price, "$1")], "months": [("May 2024", "$1", "$1", "$1")]}
+        return payload(number, "blog", "A", blog_page(str(day(number)), **bands))
+
+    stored = [{"asset": "A", "issued_at": instant("2024-01-01"), "horizon": "year"}]
+    payloads = [page(2, "$1"), page(3, "$2"), page(4, "$2.001"), page(5, "$1")]
+    data_dir = write_tables(tmp_path, forecast_payloads=payloads, forecast_bands=stored)
+    inserted = loads.forecast_page_load(spark, data_dir, skip_unchanged_years=True)
+    issues = tuples(inserted, "target", "issued_at")
+    assert [at.day for target, at in issues if target == "year"] == [3, 5]
+    assert [at.day for target, at in issues if target == "month"] == [2, 3, 4, 5]
+
+
+def test_reports_see_what_was_loaded_into_their_own_folder(spark, tmp_path):
+    payloads = [payload(1, "chart", "a", chart_body((2, 8), (3, 6), (3.5, 99)))]
+    warehouse = write_tables(tmp_path, price_payloads=payloads, crypto_daily=series("A", [5]))
+    report = loads.daily_load_run(spark, warehouse, warehouse)
+    lake.crypto_lake_merge(spark, warehouse, warehouse)
+
+    assert tuples(report) == [("crypto_daily", "A", 1, 3, day(3))]
+    assert tuples(prices.monthly_candles(spark, warehouse)) == [("A", day(1), 5, 8, 5, 6)]
+    assert tuples(lake.lake_table_reconciliation(spark, warehouse)) == [("A", 2024, 0, 1, 0, 2)]
+    assert tuples(lake.lake_year_read(spark, warehouse), "open_price") == [(6,), (8,)]

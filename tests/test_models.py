@@ -93,7 +93,8 @@ def test_window_comparison(spark, data_dir):
         for size in (14, 20)
         for asset, _, _, examples in trainable(data_dir, size)
     ]
-    assert_same_rows(modelling.fractal_window_comparison(spark, data_dir), expected, **FIT_TOLERANCE)
+    compared = modelling.fractal_window_comparison(spark, data_dir)
+    assert_same_rows(compared, expected, **FIT_TOLERANCE)
 
 
 def test_backtest_refits_on_the_past_only(spark, data_dir):
@@ -198,12 +199,14 @@ def test_clusters_are_stable_under_their_own_means(spark, data_dir):
         sizes = np.abs(changes[np.isfinite(changes)]).round(6)
         if len(sizes) >= 30:
             classes = np.searchsorted([1, 2, 4, 10], sizes)
-            profiles[asset], counts[asset] = np.bincount(classes, minlength=5) / len(sizes), len(sizes)
+            profiles[asset] = np.bincount(classes, minlength=5) / len(sizes)
+            counts[asset] = len(sizes)
 
     rows = tuples(modelling.coin_change_clusters(spark, data_dir))
     assert {asset: n_changes for asset, n_changes, _, _ in rows} == counts
     assert {row[2] for row in rows} == {0, 1, 2, 3}
-    means = np.array([np.mean([profiles[r[0]] for r in rows if r[2] == c], axis=0) for c in range(4)])
+    members = ([profiles[row[0]] for row in rows if row[2] == cluster] for cluster in range(4))
+    means = np.array([np.mean(group, axis=0) for group in members])
     assert (np.diff(means @ np.arange(5)) >= 0).all()
     for asset, _, cluster, distance in rows:
         distances = np.linalg.norm(means - profiles[asset], axis=1)

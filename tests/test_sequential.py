@@ -47,7 +47,8 @@ def test_relative_strength(spark, data_dir):
     indexes = {asset: relative_strengths(rows) for asset, rows in coins.items()}
     expected = []
     for row in read_rows(data_dir, "market_snapshot"):
-        known = (pair for pair in indexes.get(row["asset"], []) if pair[0] <= row["issued_at"].date())
+        issue_date = row["issued_at"].date()
+        known = (pair for pair in indexes.get(row["asset"], []) if pair[0] <= issue_date)
         latest = dict(zip(("price_date", "computed_rsi"), max(known, default=(None, None))))
         own = {"asset": row["asset"], "issued_at": row["issued_at"], "scraped_rsi": row["rsi_14d"]}
         expected.append({**own, **latest})

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricewright.plans import exports, lake, lake_sql, prices
-from pricewright.schemas import CRYPTO, STOCK_DAILY
+from pricewright.schemas import CRYPTO, MARKETS, STOCK_DAILY
 from pricewright.sources import workspace
 from pricewright.sources.commits import CommitLog
 from pricewright.sources.database import Database
@@ -69,12 +69,12 @@ def test_a_second_run_replaces_the_first(spark, tmp_path, job):
     assert run("first", series("OLD", [1], first_day=-500)) == ["OLD"]
     assert run("second", series("NEW", [1])) == ["NEW"]
     assert run("third", []) == []
-    (table,) = (tmp_path / "out").iterdir()
-    assert len(CommitLog(spark, str(table)).expired_folders()) == 2
+    (log,) = (tmp_path / "out").rglob("_commits")
+    assert len(CommitLog(spark, str(log.parent)).expired_folders()) == 2
 
 
 def test_reading_a_lake_of_mixed_layouts(spark, tmp_path):
-    folder = tmp_path / "market=crypto"
+    folder = tmp_path / "lake/crypto"
     repeated = [{"date_text": "2024-01-02", "open_price": price} for price in (5.0, 2.0)]
     write_file(folder / "year=2024/new.parquet", *repeated, {"date_text": "NaT"})
     write_file(folder / "year=2024/typed.parquet", {"price_date": day(-1)})
@@ -83,10 +83,10 @@ def test_reading_a_lake_of_mixed_layouts(spark, tmp_path):
     # Deliberately corrupt, so that opening an unwanted year would fail.
     (folder / "year=2023/unwanted.parquet").write_text("not Parquet")
 
-    rows = Lake(spark, str(tmp_path)).read([2024, 2030])
+    rows = Lake(spark, str(tmp_path), CRYPTO).read([2024, 2030])
     assert tuples(rows, "price_date", "open_price") == [(day(-1), 1), (day(2), 2)]
-    assert Lake(spark, str(tmp_path)).read([2030]).isEmpty()
-    assert Lake(spark, f"{tmp_path}/nowhere").read().isEmpty()
+    assert Lake(spark, str(tmp_path), CRYPTO).read([2030]).isEmpty()
+    assert Lake(spark, f"{tmp_path}/nowhere", CRYPTO).read().isEmpty()
 
 
 @pytest.fixture
@@ -107,10 +107,11 @@ def test_a_merge_adds_only_missing_dates_and_reports_them(spark, merge_input, tm
     folder, columns = tmp_path / "out", ("year", "open_price", "added")
     merged = lake.crypto_lake_merge(spark, merge_input, str(folder))
     assert tuples(merged, *columns) == [(2020, 1, False), (2023, 1, False), (2024, 21, True)]
-    assert tuples(read_stored(spark, f"{folder}/crypto_merge_report")) == [(2023, 0, 1), (2024, 1, 1)]
+    report = read_stored(spark, f"{folder}/crypto_merge_report")
+    assert tuples(report) == [(2023, 0, 1), (2024, 1, 1)]
 
     def lake_files():
-        return {path: path.stat().st_mtime_ns for path in (folder / "crypto_lake").rglob("*")}
+        return {path: path.stat().st_mtime_ns for path in (folder / "lake").rglob("*")}
 
     before = lake_files()
     again = lake.crypto_lake_merge(spark, merge_input, str(folder))
@@ -119,9 +120,9 @@ def test_a_merge_adds_only_missing_dates_and_reports_them(spark, merge_input, tm
 
 
 def test_a_merge_ignores_the_leftovers_of_a_killed_write(spark, merge_input, tmp_path):
-    root = tmp_path / "out/crypto_lake"
-    write_file(root / "market=crypto/year=2023/stored.parquet", {"price_date": day(0)})
-    leftover = root / "_temporary/0/task_20240101_0001_m_000000/market=crypto/year=2024/x.parquet"
+    root = tmp_path / "out/lake/crypto"
+    write_file(root / "year=2023/stored.parquet", {"price_date": day(0)})
+    leftover = root / "_temporary/0/task_20240101_0001_m_000000/year=2024/x.parquet"
     write_file(leftover, {"price_date": day(1)})
     merged = lake.crypto_lake_merge(spark, merge_input, f"{tmp_path}/out")
     assert tuples(merged, "price_date", "open_price") == [(day(0), 1), (day(1), 21)]
@@ -132,7 +133,7 @@ def test_a_stopped_merge_completes_and_tells_refusals_apart(spark, awkward_dir,
     expected = run_sql(awkward_dir, f"SELECT * EXCLUDE (added) FROM ({lake_sql.STOCK_LAKE_MERGE})")
     assert_same_rows(merged.drop("added"), expected)
 
-    refused = records(Quarantine(spark, str(tmp_path), "bar_responses").read())
+    refused = records(Quarantine(spark, str(tmp_path), "stock_responses").read())
     messages = {row["reasons"][0]: json.loads(row["record"]).get("message") for row in refused}
     assert "per day" in messages["daily_limit"].lower()
     assert messages["throttled"] == "Slow down."
@@ -141,25 +142,25 @@ def test_a_stopped_merge_completes_and_tells_refusals_apart(spark, awkward_dir,
 def test_compacting_again_changes_no_row(spark, awkward_dir, tmp_path):
     def compact():
         report, _ = run_with_stops(lambda: lake.lake_compaction(spark, awkward_dir, str(tmp_path)))
-        stored = Lake(spark, f"{tmp_path}/lake")
-        rows = tuples(stored.scan(), "market", "asset", "price_date", "year", "month", *stored.measures)
-        return records(report), rows
+        stored = Lake(spark, str(tmp_path), CRYPTO).inventory().drop("file_id", "row_no")
+        return records(report), records(stored.orderBy("asset", "price_date"))
 
-    (_, rows), (second_report, rows_again) = compact(), compact()
+    (_, rows), (report, rows_again) = compact(), compact()
     assert rows_again == rows
-    assert all((row[2].year, f"{row[2]:%m}") == row[3:5] for row in rows)
-    assert all(r["rows_before"] == r["rows_after"] and not r["rows_moved_in"] for r in second_report)
+    assert all(f"{r['price_date']:%Y %m}" == f"{r['folder_year']} {r['month']}" for r in rows)
+    assert {(r["rows_after"] - r["rows_before"], r["rows_moved_in"]) for r in report} == {(0, 0)}
 
 
 def test_validation_stores_or_quarantines_every_row(spark, sample_dir, tmp_path):
     flags = records(lake.lake_row_validation(spark, sample_dir, str(tmp_path)))
-    coins, stocks = (read_stored(spark, f"{tmp_path}/valid_{m}_daily") for m in ("crypto", "stock"))
-    assert dict(coins.dtypes) == CRYPTO.table.business_columns
-    assert coins.count() + stocks.count() == sum(row["valid"] for row in flags)
-
-    rejected = records(Quarantine(spark, str(tmp_path), "lake_rows").read())
-    faults = ([name for name, flag in row.items() if flag is True] for row in flags if not row["valid"])
-    assert sorted(row["reasons"] for row in rejected) == sorted(faults)
+    outcomes = []
+    for market in MARKETS:
+        valid = read_stored(spark, f"{tmp_path}/{market.name}_lake_valid")
+        assert dict(valid.dtypes) == market.table.business_columns
+        rejected = Quarantine(spark, str(tmp_path), f"{market.name}_lake_rows").read()
+        outcomes += [["valid"]] * valid.count() + [row["reasons"] for row in records(rejected)]
+    expected = ([name for name, flag in row.items() if flag is True] for row in flags)
+    assert sorted(outcomes) == sorted(expected)
 
 
 def test_the_database_matches_columns_by_name_and_holds_each_row_once(spark, tiny_dir):
@@ -187,7 +188,8 @@ def test_an_append_recovers_from_rows_that_a_lost_task_had_committed(spark, tiny
 
 def test_jobs_without_an_output_folder_write_to_the_shared_one(spark, tiny_dir):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(path.startswith(shared) for path in prices.monthly_candles(spark, tiny_dir).inputFiles())
+    written = prices.monthly_candles(spark, tiny_dir).inputFiles()
+    assert written and all(path.startswith(shared) for path in written)
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):

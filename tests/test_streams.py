@@ -42,7 +42,7 @@ def test_a_stream_stopped_before_every_commit_loses_and_repeats_nothing(
 )
 def test_a_batch_that_is_repeated_after_its_writes_counts_once(spark, awkward_dir, tmp_path, job):
     expected = tuples(job(spark, awkward_dir, str(tmp_path), batches=2))
-    acknowledgement = tmp_path / "checkpoint/commits/1"
+    (acknowledgement,) = tmp_path.glob("streams/*/checkpoint/commits/1")
     for path in (acknowledgement, acknowledgement.with_name(".1.crc")):
         path.unlink()
     assert tuples(job(spark, awkward_dir, str(tmp_path), batches=2)) == expected

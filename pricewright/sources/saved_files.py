@@ -1,0 +1,67 @@
+"""Responses, pages, worksheets and watchlists that were saved as files, read as input tables."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pricewright.schemas import FORECAST_PAYLOADS, LEDGER_SHEETS, PRICE_PAYLOADS
+
+_PRICE_SOURCES = ("chart", "bars")
+_SHEET_LINE = "date_text string, txn_type string, amount double, price double, fee double"
+
+
+def saved_payloads(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """The files `<folder>/<asset>/*` as payloads of one source, fetched when they were written."""
+    spec = PRICE_PAYLOADS if source in _PRICE_SOURCES else FORECAST_PAYLOADS
+    return (
+        spark.read.text(f"{folder}/*/*", wholetext=True)
+        .select(
+            _file_version(),
+            F.lit(source),
+            _path_part(-2),
+            "_metadata.file_modification_time",
+            F.lit(200),
+            "value",
+        )
+        .toDF(*spec.columns)
+    )
+
+
+def saved_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Worksheets saved as `<folder>/<asset>.csv`: a header, then date, type, amount, price, fee.
+
+    Row numbers are counted from each split's byte offset, so a long sheet is read by many tasks.
+    """
+    lines = spark.read.csv(folder, _SHEET_LINE, header=True, escape='"', pathGlobFilter="*.csv")
+    in_split = Window.partitionBy("asset", "split_start").orderBy("read_order")
+    return (
+        lines.select(
+            "*",
+            F.regexp_replace(_path_part(-1), r"\.csv$", "").alias("asset"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.lit(None).cast("string").alias("note"),
+        )
+        .withColumn("row_no", F.col("split_start") + F.row_number().over(in_split))
+        .select(*LEDGER_SHEETS.columns)
+    )
+
+
+def saved_watchlists(spark: SparkSession, folder: str) -> DataFrame:
+    """The files `<folder>/<market>/*` as watchlists: JSON if so named, else separated by commas."""
+    layout = F.when(_path_part(-1).endswith(".json"), "json").otherwise("text")
+    return spark.read.text(f"{folder}/*/*", wholetext=True).select(
+        _file_version().alias("list_id"),
+        _path_part(-2).alias("market"),
+        layout.alias("layout"),
+        F.btrim("value", F.lit("\r\n")).alias("content"),
+    )
+
+
+def _file_version() -> Column:
+    """An id that stays the same for as long as the file does."""
+    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
+
+
+def _path_part(place: int) -> Column:
+    encoded = F.element_at(F.split("_metadata.file_path", "/"), place)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

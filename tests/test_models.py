@@ -141,7 +141,7 @@ def test_each_recursive_forecast_follows_from_the_values_before_it(spark, data_d
         model = own and examples.fit(examples.rows >= 0)
         for step, row in enumerate(own, 1):
             forecast = defined(model(brute_series.features(path[-14:])))
-            close = pytest.approx(forecast, rel=1e-6, abs=1e-7 * prices.max())
+            close = forecast and pytest.approx(forecast, rel=1e-6, abs=1e-7 * prices.max())
             assert row == (step, dates[-1] + timedelta(days=step), close)
             path.append(np.nan if row[2] is None else row[2])
 

@@ -3,7 +3,7 @@
 A window sends a whole group to one task. Here the rows are first cut into consecutive ranges of
 about equal size, so a hot group spans many. The window runs within each range, and what a group
 carries in from its earlier ranges comes from a table of at most two rows per range. The rows
-themselves are shuffled once, and results equal those of a plain window.
+themselves are shuffled once. Keys must not be null; results then equal those of a plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,7 +18,7 @@ from pricewright.sources.workspace import checkpointed
 # Session setting: the number of rows below which a range is not worth a task of its own.
 MIN_RANGE_ROWS = "spark.pricewright.minRangeRows"
 
-_DEFAULT_MIN_RANGE_ROWS = 20_000
+_DEFAULT_MIN_RANGE_ROWS = 5_000
 _RANGES_PER_PARTITION = 8
 
 
@@ -84,18 +84,22 @@ def with_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     if wanted < 2:
         return rows.withColumns({"range_no": F.lit(0), "is_split": F.lit(False)})
 
-    group = F.struct(*key)
-    position = F.struct(group.alias("group"), *order)
-    drawn = rows.select(position.alias("position")).sample(wanted / total, seed=0)
+    placed = rows.withColumns({"position": F.struct(*key, *order), "range_no": F.lit(0)})
+    drawn = placed.select("position").sample(wanted / total, seed=0)
     cuts = checkpointed(drawn.agg(F.sort_array(F.collect_set("position")))).scalar()
 
+    # A binary search for the number of cuts that lie before the row.
     passed = F.col("range_no")
-    rows = rows.withColumn("range_no", F.lit(0))
     for power in reversed(range((2 * wanted).bit_length())):
-        beyond = F.get(cuts, passed + (2**power - 1)) < position
-        rows = rows.withColumn("range_no", passed + F.when(beyond, 2**power).otherwise(0))
-    below, above = (F.get(cuts, place)["group"].eqNullSafe(group) for place in (passed - 1, passed))
-    return rows.withColumn("range_no", once(passed)).withColumn("is_split", below | above)
+        beyond = F.get(cuts, passed + (2**power - 1)) < F.col("position")
+        placed = placed.withColumn("range_no", passed + F.when(beyond, 2**power).otherwise(0))
+
+    def has_key_of(cut: Column) -> Column:
+        return F.struct(*(cut[name].alias(name) for name in key)) == F.struct(*key)
+
+    is_split = has_key_of(F.get(cuts, passed - 1)) | has_key_of(F.get(cuts, passed))
+    numbered = placed.select(*rows.columns, once(passed).alias("range_no"))
+    return numbered.withColumn("is_split", is_split)
 
 
 def _accumulate(

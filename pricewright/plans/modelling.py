@@ -12,7 +12,7 @@ from pricewright.operators.changes import price_changes
 from pricewright.operators.increments import union_batches
 from pricewright.schemas import CRYPTO_DAILY
 from pricewright.sources.inputs import read_table
-from pricewright.sources.tables import replace_table
+from pricewright.sources.tables import read_stored, replace_table
 from pricewright.sources.workspace import cached, checkpointed, output_folder
 
 
@@ -31,30 +31,40 @@ def fractal_model_fit(
     return replace_table(models, f"{output_folder(spark, output_dir)}/price_models")
 
 
-def fractal_price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line up each coin's rescaled forecast for its test rows with the actual prices."""
+def fractal_price_forecast(
+    spark: SparkSession, data_dir: str, *, models_path: str | None = None
+) -> DataFrame:
+    """Line up each coin's rescaled forecast for its test rows with the actual prices.
+
+    The models are fitted afresh unless `models_path` names a table of stored ones.
+    """
     prices = _prices(spark, data_dir)
-    return price_model.anchored_forecast(prices, _holdout_models(examples(prices)))
+    return price_model.anchored_forecast(prices, _holdout_models(examples(prices), models_path))
 
 
-def fractal_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each coin's out-of-sample model error against repeating the previous price."""
-    return _holdout_errors(_prices(spark, data_dir), FRACTAL).drop("n_train")
+def fractal_holdout_errors(
+    spark: SparkSession, data_dir: str, *, models_path: str | None = None
+) -> DataFrame:
+    """Measure each coin's out-of-sample model error against repeating the previous price.
+
+    The models are fitted afresh unless `models_path` names a table of stored ones.
+    """
+    rows = examples(_prices(spark, data_dir))
+    return price_model.holdout_errors(rows, _holdout_models(rows, models_path)).drop("n_train")
 
 
 def fractal_window_comparison(
     spark: SparkSession, data_dir: str, *, window_sizes: Sequence[int] = (14, 20)
 ) -> DataFrame:
     """Compare each coin's out-of-sample error between model windows of different sizes."""
-    prices = _prices(spark, data_dir)
-    return union_batches(
-        *(
-            _holdout_errors(prices, Fractal(size)).select(
-                "asset", F.lit(size).alias("window_size"), "n_train", "n_test", "rmse"
-            )
-            for size in window_sizes
+
+    def errors(size: int) -> DataFrame:
+        rows = examples(_prices(spark, data_dir), Fractal(size))
+        return price_model.holdout_errors(rows, _holdout_models(rows)).select(
+            "asset", F.lit(size).alias("window_size"), "n_train", "n_test", "rmse"
         )
-    )
+
+    return union_batches(*map(errors, window_sizes))
 
 
 def fractal_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +100,7 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CRYPTO_DAILY)
 
 
-def _holdout_models(rows: DataFrame) -> DataFrame:
+def _holdout_models(rows: DataFrame, stored_path: str | None = None) -> DataFrame:
+    if stored_path:
+        return read_stored(rows.sparkSession, stored_path)
     return price_model.fit_models(rows.where(~F.col("is_test")))
-
-
-def _holdout_errors(prices: DataFrame, fractal: Fractal) -> DataFrame:
-    rows = examples(prices, fractal)
-    return price_model.holdout_errors(rows, _holdout_models(rows))

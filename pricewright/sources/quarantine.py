@@ -1,11 +1,9 @@
 """Rejected input, kept with its reasons so that one bad record never fails a load."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.operators.increments import new_rows
+from pricewright.operators.increments import new_rows, union_batches
 from pricewright.schemas import TableSpec
 from pricewright.sources.tables import StoredTable
 
@@ -19,16 +17,15 @@ class Quarantine:
         spec = TableSpec(name, _COLUMNS, key=("record",))
         self.table = StoredTable(spark, f"{folder}/quarantine", spec)
 
-    def add(self, *checked: DataFrame) -> None:
-        """Keep the rows that have `reasons`, each once however often it is delivered."""
-        rejects = reduce(DataFrame.unionByName, map(_records, checked)).distinct()
-        self.table.append(new_rows(rejects, self.read(), self.table.spec.key))
+    def add(self, *rejected: DataFrame) -> None:
+        """Keep rows of any layout with their `reasons`, each once however often it comes."""
+        records = union_batches(*map(_as_records, rejected)).distinct()
+        self.table.append(new_rows(records, self.read(), self.table.spec.key))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def _records(checked: DataFrame) -> DataFrame:
-    fields = [name for name in checked.columns if name != "reasons"]
-    record = F.to_json(F.struct(*fields), {"timeZone": "UTC"})
-    return checked.where(F.array_size("reasons") > 0).select(record.alias("record"), "reasons")
+def _as_records(rejected: DataFrame) -> DataFrame:
+    fields = F.struct(*(name for name in rejected.columns if name != "reasons"))
+    return rejected.select(F.to_json(fields, {"timeZone": "UTC"}).alias("record"), "reasons")

@@ -65,6 +65,16 @@ def test_stored_models_reach_the_least_error(spark, data_dir, tmp_path):
     assert not models
 
 
+@pytest.mark.parametrize(
+    "job", [modelling.fractal_price_forecast, modelling.fractal_holdout_errors]
+)
+def test_stored_models_predict_like_fresh_ones(spark, tiny_dir, tmp_path, job):
+    modelling.fractal_model_fit(spark, tiny_dir, str(tmp_path))
+    from_stored = job(spark, tiny_dir, models_path=f"{tmp_path}/price_models")
+    assert any("price_models" in path for path in from_stored.inputFiles())
+    assert_same_rows(from_stored, records(job(spark, tiny_dir)))
+
+
 def test_holdout_errors(spark, data_dir):
     expected = []
     for asset, _, _, examples in trainable(data_dir):

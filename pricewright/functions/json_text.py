@@ -19,9 +19,16 @@ def parse_document(text: ColumnOrName, kind: str) -> Column:
     A member of the wrong type is null by itself. `from_json` alone would accept trailing text,
     so the document is embedded in an object whose closing member is only reached if there is none.
     """
+
+    def is_valid(whole: Column) -> Column:
+        # The reader recovers from some syntax errors as if they were wrong types, but not if it
+        # only has to skip the document.
+        skipped = F.from_json(whole["_corrupt_record"], "closed boolean", _STRICT)
+        return whole["closed"] & (F.isnull(whole["_corrupt_record"]) | skipped["closed"])
+
     embedded = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(embedded, f"document {kind}, closed boolean", _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda whole: whole["closed"]), 0)["document"]
+    layout = f"document {kind}, closed boolean, _corrupt_record string"
+    return F.get(F.filter(F.array(F.from_json(embedded, layout, _STRICT)), is_valid), 0)["document"]
 
 
 def string_value(value: Column) -> Column:

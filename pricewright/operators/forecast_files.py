@@ -19,12 +19,14 @@ def forecast_lines(payloads: DataFrame) -> DataFrame:
     price stays text, so that it can be rounded as written.
     """
     fields = F.when(F.isnull("fields.malformed"), F.col("fields"))
+    # No readable field holds a comma, and thousands of them would make the CSV reader fail.
+    three_fields = F.when(F.regexp_count("line", F.lit(",")) == 2, F.col("line"))
     lines = F.posexplode(F.split("body", r"\r?\n")).alias("line_no", "line")
     return (
         payloads.where(F.col("source") == "csv")
         .select(*ARRIVAL, "asset", lines)
         .where((F.col("line_no") > 0) & (F.col("line") != ""))
-        .withColumn("fields", once(F.from_csv("line", _LINE, _OPTIONS)))
+        .withColumn("fields", once(F.from_csv(three_fields, _LINE, _OPTIONS)))
         .withColumns(
             {
                 "issued_at": utc_midnight(parse_us_date(fields["issue_date"])),

@@ -135,5 +135,6 @@ def test_attributes_in_any_quoting(spark):
 
 def test_json_must_be_whole_and_strict(spark):
     broken = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{'a': 1}", '[{"a": 1}]', '{"a": NaN}', ""]
-    cases = {' {"b": [{}], "a": 1}\n': 1, **dict.fromkeys(broken)}
-    assert_maps(spark, lambda text: parse_document(text, "struct<a: double>")["a"], cases)
+    cases = {' {"b": {}, "a": 1}\n': 1, '{"b": [1,], "a": 1}': None, **dict.fromkeys(broken)}
+    layout = "struct<a: double, b: array<int>>"
+    assert_maps(spark, lambda text: parse_document(text, layout)["a"], cases)

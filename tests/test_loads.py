@@ -148,6 +148,15 @@ def test_stock_load_rewrites_only_the_files_of_stocks_that_got_rows(spark, tmp_p
     assert len(list(tmp_path.rglob("*.csv"))) == 3
 
 
+def test_a_csv_line_with_countless_fields_is_only_quarantined(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    body = "\n".join(["header", "," * 30_000, '1/1/2024,"1/2/2024",5'])
+    data_dir = write_tables(tmp_path, forecast_payloads=[payload(1, "csv", "A", body)])
+    appended = loads.forecast_csv_backfill(spark, data_dir, f"{tmp_path}/out")
+    assert tuples(appended, "target_date", "close_price") == [(day(2), 5)]
+    assert rejects(spark, tmp_path / "out", "forecast_files", "line_no") == [(1, "missing_value")]
+
+
 def test_ledger_ids_rise_with_sheet_position(spark, data_dir):
     rows = tuples(loads.ledger_sheet_load(spark, data_dir), "asset", "pos", "id")
     assert all(a[2] < b[2] for a, b in zip(rows, rows[1:]) if a[0] == b[0])

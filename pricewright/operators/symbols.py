@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.json_text import parse_document, string_value
+from pricewright.operators.skew import salted_lookup
+from pricewright.schemas import CRYPTO, Market
 
 
 def watchlist_entries(watchlists: DataFrame) -> DataFrame:
@@ -17,18 +19,29 @@ def watchlist_entries(watchlists: DataFrame) -> DataFrame:
     return named.where(F.col("symbol") != "")
 
 
-def watched_symbols(watchlists: DataFrame, market: str, name: str = "asset") -> DataFrame:
+def watched_symbols(watchlists: DataFrame, market: Market) -> DataFrame:
     """The distinct entries of one market's lists."""
-    entries = watchlist_entries(watchlists.where(F.col("market") == market))
-    return entries.select(F.col("symbol").alias(name)).distinct()
+    entries = watchlist_entries(watchlists.where(F.col("market") == market.name))
+    return entries.select(F.col("symbol").alias("asset")).distinct()
 
 
 def on_watchlist(prices: DataFrame, watched: DataFrame) -> DataFrame:
     return prices.join(watched, "asset", "left_semi")
 
 
-def with_ticker(rows: DataFrame, coin_symbols: DataFrame, id_column: str = "asset_id") -> DataFrame:
+def with_ticker(
+    rows: DataFrame,
+    coin_symbols: DataFrame,
+    id_column: str = "asset_id",
+    spread_by: str = "payload_id",
+) -> DataFrame:
     """Add `asset`: the coin's listed ticker, or its id in upper case if it is not listed."""
     tickers = coin_symbols.select(F.col("coin_id").alias(id_column), "ticker")
-    asset = F.coalesce("ticker", F.upper(id_column))
-    return rows.join(tickers, id_column, "left").select(*rows.columns, asset.alias("asset"))
+    asset = F.coalesce("ticker", F.upper(id_column)).alias("asset")
+    return salted_lookup(rows, tickers, [id_column], [spread_by]).select(*rows.columns, asset)
+
+
+def watched_coins(watchlists: DataFrame, coin_symbols: DataFrame) -> DataFrame:
+    """The distinct watched `coin_id` values, each with its `asset`."""
+    coins = watched_symbols(watchlists, CRYPTO).withColumnRenamed("asset", "coin_id")
+    return with_ticker(coins, coin_symbols, id_column="coin_id", spread_by="coin_id")

@@ -92,8 +92,8 @@ def crypto_fetch_plan(
     spark: SparkSession, data_dir: str, *, as_of: datetime = settings.AS_OF
 ) -> DataFrame:
     """Work out how many days to request per watched coin, for the table and for the lake."""
-    watched = symbols.watched_symbols(read_table(spark, data_dir, WATCHLISTS), "crypto", "coin_id")
-    coins = symbols.with_ticker(watched, read_table(spark, data_dir, COIN_SYMBOLS), "coin_id")
+    watchlists = read_table(spark, data_dir, WATCHLISTS)
+    coins = symbols.watched_coins(watchlists, read_table(spark, data_dir, COIN_SYMBOLS))
     lake = lake_rows.complete_rows(read_inventory(spark, data_dir, CRYPTO), CRYPTO)
     return fetch_plans.coin_requests(coins, read_table(spark, data_dir, CRYPTO_DAILY), lake, as_of)
 
@@ -107,7 +107,7 @@ def stock_fetch_plan(
     history_start: date = settings.STOCK_HISTORY_START,
 ) -> DataFrame:
     """Work out the dates to request per watched stock, in the exchange's time."""
-    watched = symbols.watched_symbols(read_table(spark, data_dir, WATCHLISTS), "stock")
+    watched = symbols.watched_symbols(read_table(spark, data_dir, WATCHLISTS), STOCK)
     stored = read_table(spark, data_dir, STOCK_DAILY)
     return fetch_plans.stock_requests(watched, stored, as_of, zone, history_start)
 

@@ -172,7 +172,7 @@ def _crypto_returns(spark: SparkSession, data_dir: str, period: str) -> DataFram
 
 
 def _watched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return watched_symbols(read_table(spark, data_dir, WATCHLISTS), STOCK.name)
+    return watched_symbols(read_table(spark, data_dir, WATCHLISTS), STOCK)
 
 
 def _by_year(rows: DataFrame) -> DataFrame:

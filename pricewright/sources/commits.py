@@ -17,21 +17,25 @@ from pricewright.sources import files
 
 @dataclass(frozen=True)
 class Commit:
-    """One write. A full commit supersedes all earlier ones; any other adds to them."""
+    """One write. A full commit supersedes all earlier ones; any other adds to them.
 
-    name: str
+    `attempt` keeps a write apart from earlier tries, and `label` is for the writer's own use.
+    """
 
-    @classmethod
-    def new(cls, number: int, *, full: bool) -> "Commit":
-        return cls(f"{number:010d}-{secrets.token_hex(6)}-{'full' if full else 'added'}")
+    number: int
+    full: bool
+    attempt: str
+    label: str = ""
 
-    @property
-    def number(self) -> int:
-        return int(self.name.partition("-")[0])
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        number, kind, *rest = name.split("-", 3)
+        return cls(int(number), kind == "full", *rest)
 
     @property
-    def full(self) -> bool:
-        return self.name.endswith("-full")
+    def name(self) -> str:
+        parts = (f"{self.number:010d}", "full" if self.full else "added", self.attempt, self.label)
+        return "-".join(filter(None, parts))
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class CommitLog:
     path: str
 
     def history(self) -> list[Commit]:
-        return [Commit(name) for name in files.children(self.spark, f"{self.path}/_commits")]
+        return list(map(Commit.named, files.children(self.spark, f"{self.path}/_commits")))
 
     def current(self) -> list[Commit]:
         """The commits that make up the present content: the last full one and all after it."""
@@ -53,12 +57,9 @@ class CommitLog:
     def current_folders(self) -> list[str]:
         return [self.folder(commit) for commit in self.current()]
 
-    def last_number(self) -> int:
-        """The newest commit's number; -1 if there is none."""
-        return max((commit.number for commit in self.history()), default=-1)
-
-    def begin(self, *, full: bool) -> Commit:
-        return Commit.new(self.last_number() + 1, full=full)
+    def begin(self, *, full: bool, label: str = "") -> Commit:
+        number = max((commit.number + 1 for commit in self.history()), default=0)
+        return Commit(number, full, secrets.token_hex(4), label)
 
     def folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
@@ -67,9 +68,9 @@ class CommitLog:
         files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
 
     @contextmanager
-    def committing(self, *, full: bool) -> Iterator[str]:
+    def committing(self, *, full: bool, label: str = "") -> Iterator[str]:
         """Give a block a new folder to write to, and commit it if the block succeeds."""
-        commit = self.begin(full=full)
+        commit = self.begin(full=full, label=label)
         yield self.folder(commit)
         self.finish(commit)
 

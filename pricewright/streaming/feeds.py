@@ -89,7 +89,7 @@ def ingest_into_lake(payloads: DataFrame, folder: str, coin_symbols: DataFrame)
             winners = keep_first(rows, lake_rows.KEY, [*ARRIVAL, "last_first"])
             Lake(spark, folder, market).merge(winners)
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, _label: str) -> None:
         side_by_side(batch.sparkSession, partial(merge, batch), MARKETS)
 
     return Flow(payloads, process)
@@ -155,7 +155,7 @@ def count_provider_faults(payloads: DataFrame, folder: str) -> Flow:
     hours = UpsertSink(payloads.sparkSession, folder, PROVIDER_HEALTH)
     key = list(PROVIDER_HEALTH.key)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, label: str) -> None:
         stored = hours.read()
         counted_to = stored.agg(F.max("last_payload_id")).scalar()
         unseen = batch.where(F.isnull(counted_to) | (F.col("last_payload_id") > counted_to))
@@ -167,7 +167,7 @@ def count_provider_faults(payloads: DataFrame, folder: str) -> Flow:
                 *(F.max(name).alias(name) for name in ("last_payload_id", "is_changed")),
             )
         )
-        hours.write(totals.where("is_changed"), batch_id)
+        hours.write(totals.where("is_changed"), label)
 
     return Flow(_fault_counts(payloads), process)
 

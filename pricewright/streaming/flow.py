@@ -8,12 +8,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 
 class Flow(NamedTuple):
-    """A streaming DataFrame, and the idempotent function that writes each of its batches."""
+    """A streaming DataFrame, and the idempotent function that writes each of its batches.
+
+    That function also gets a label, which is the same only if Spark repeats that very batch.
+    """
 
     rows: DataFrame
-    write_batch: Callable[[DataFrame, int], None]
+    write_batch: Callable[[DataFrame, str], None]
 
     def writer(self, checkpoint_dir: str) -> DataStreamWriter:
         """A writer that resumes from its own checkpoint folder; add a trigger and start it."""
-        writer = self.rows.writeStream.outputMode("update").foreachBatch(self.write_batch)
+        writer = self.rows.writeStream.outputMode("update").foreachBatch(self._write_labelled)
         return writer.option("checkpointLocation", checkpoint_dir)
+
+    def _write_labelled(self, batch: DataFrame, batch_id: int) -> None:
+        """Batch ids start over with every new checkpoint, whose query id tells them apart."""
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.write_batch(batch, f"{query_id}.{batch_id}")

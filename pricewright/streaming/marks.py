@@ -34,14 +34,14 @@ def follow_marks(
     marks = UpsertSink(first_marks.sparkSession, folder, spec)
     marks.start_from(first_marks)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if marks.holds(batch_id):
+    def process(batch: DataFrame, label: str) -> None:
+        if marks.holds(label):
             return
         with cached(keep_first(batch, ["asset", "level"], ARRIVAL)) as candidates:
             with cached(_advances(candidates, marks.read())) as advances:
                 # The marks go last: until they are written, a repeated batch sees the old ones.
-                output.write(emit(advances), batch_id)
-                marks.write(keep_last(advances.select(*columns), spec.key, ["level"]), batch_id)
+                output.write(emit(advances), label)
+                marks.write(keep_last(advances.select(*columns), spec.key, ["level"]), label)
 
     return Flow(events, process)
 

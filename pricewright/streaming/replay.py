@@ -37,8 +37,8 @@ def replay(
             if names:
                 return
 
-    def write_and_deliver(batch: DataFrame, batch_id: int) -> None:
-        flow.write_batch(batch, batch_id)
+    def write_and_deliver(batch: DataFrame, label: str) -> None:
+        flow.write_batch(batch, label)
         deliver_next()
 
     files.make_folder(spark, inbox)

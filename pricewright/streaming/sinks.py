@@ -1,17 +1,14 @@
 """Tables that micro-batches write exactly once.
 
-Spark repeats the batch that was running when a stream stopped. Commits are numbered by batch, so
-a sink recognises one that it already holds.
+Spark repeats the batch that was running when a stream stopped. Each commit bears the label of its
+batch, so a sink recognises one that it already holds.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricewright.operators.dedupe import keep_last
 from pricewright.schemas import TableSpec
-from pricewright.sources.commits import Commit, CommitLog
+from pricewright.sources.commits import CommitLog
 from pricewright.sources.inputs import no_rows
 
 
@@ -23,32 +20,34 @@ class AppendSink:
         self.spec = spec
         self.log = CommitLog(spark, f"{folder}/{spec.name}")
 
-    def holds(self, batch_id: int) -> bool:
-        return self.log.last_number() > batch_id
+    def holds(self, label: str) -> bool:
+        return any(commit.label == label for commit in self.log.current())
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        if not self.holds(batch_id):
-            self._commit(rows, Commit.new(batch_id + 1, full=False))
+    def write(self, rows: DataFrame, label: str) -> None:
+        if not self.holds(label):
+            self._commit(rows, label, full=False)
 
     def read(self) -> DataFrame:
-        return self._scan(self.log.current()).select(*self.spec.columns)
+        return self._versions().drop("commit")
 
-    def _commit(self, rows: DataFrame, commit: Commit) -> None:
-        rows.select(*self.spec.columns).write.parquet(self.log.folder(commit))
-        self.log.finish(commit)
+    def _commit(self, rows: DataFrame, label: str, *, full: bool) -> None:
+        with self.log.committing(full=full, label=label) as folder:
+            rows.select(*self.spec.columns).write.parquet(folder)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits:
+    def _versions(self) -> DataFrame:
+        """Every written row with the name of its `commit`, which sorts by age."""
+        folders = self.log.current_folders()
+        if not folders:
             return no_rows(self.spark, {**self.spec.columns, "commit": "string"})
         reader = self.spark.read.schema(f"{self.spec.ddl}, commit string")
-        return reader.option("basePath", self.log.path).parquet(*map(self.log.folder, commits))
+        return reader.option("basePath", self.log.path).parquet(*folders)
 
 
 class UpsertSink(AppendSink):
     """A table in which each batch replaces the rows of the keys that it changes.
 
-    A batch writes only those rows, and a reader takes each key's newest. Every so often a batch
-    writes the whole table instead, so that a read never spans more than `max_commits` commits.
+    A batch writes only those rows, and a reader takes each key's newest. Once there are more than
+    `max_commits` commits, they are folded into one, which keeps reads short.
     """
 
     max_commits = 32
@@ -56,21 +55,16 @@ class UpsertSink(AppendSink):
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its content before the first batch, unless it has one."""
         if not self.log.history():
-            self._commit(rows, Commit.new(0, full=True))
+            self._commit(rows, "start", full=True)
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        if self.holds(batch_id):
+    def write(self, rows: DataFrame, label: str) -> None:
+        if self.holds(label):
             # A stateful query upstream saves its state only if its output is consumed.
             rows.write.format("noop").mode("append").save()
-        elif len(self.log.current()) < self.max_commits:
-            self._commit(rows, Commit.new(batch_id + 1, full=False))
         else:
-            commit = Commit.new(batch_id + 1, full=True)
-            changes = rows.select(*self.spec.columns, F.lit(commit.name).alias("commit"))
-            self._commit(self._newest(changes.unionByName(self._scan(self.log.current()))), commit)
+            self._commit(rows, label, full=False)
+        if len(self.log.current()) > self.max_commits:
+            self._commit(self.read(), label, full=True)
 
     def read(self) -> DataFrame:
-        return self._newest(self._scan(self.log.current()))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return keep_last(versions, self.spec.key, ["commit"]).select(*self.spec.columns)
+        return keep_last(self._versions(), self.spec.key, ["commit"]).drop("commit")

@@ -3,8 +3,11 @@
 import pytest
 
 from pricewright.plans import streams, streams_sql
+from pricewright.schemas import COIN_SYMBOLS, PRICE_PAYLOADS
 from pricewright.sources.commits import CommitLog
-from pricewright.streaming.sinks import UpsertSink
+from pricewright.sources.inputs import read_table
+from pricewright.streaming import feeds
+from pricewright.streaming.sinks import AppendSink, UpsertSink
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.documents import chart_body, payload
 from tests.support.stops import run_with_stops
@@ -54,7 +57,7 @@ def test_upserts_are_folded_into_a_full_table_now_and_then(spark, tiny_dir, tmp_
     result = streams.stream_ledger_summary(spark, tiny_dir, str(tmp_path), batches=6)
     assert_same_rows(result, run_sql(tiny_dir, streams_sql.STREAM_LEDGER_SUMMARY))
     log = CommitLog(spark, f"{tmp_path}/live_trade_totals")
-    assert (len(log.history()), len(log.current())) == (6, 2)
+    assert [commit.full for commit in log.current()] == [True, False]
 
 
 @pytest.mark.parametrize("batches", [1, 3])
@@ -70,3 +73,20 @@ def test_a_late_date_is_dropped_after_the_mark_but_fills_the_lake(spark, tmp_pat
     assert tuples(passed, *columns) == [(day(3), 30), (day(4), 40)]
     merged = streams.stream_lake_ingest(spark, data_dir, batches=batches)
     assert tuples(merged, *columns) == [(day(1), 10), (day(2), 20), (day(3), 31), (day(4), 40)]
+
+
+def test_a_live_stream_with_its_own_checkpoint_takes_over_from_a_replay(spark, tmp_path):
+    def quotes(name, *points):
+        payloads = [payload(n, "chart", "a", chart_body((n, price))) for n, price in points]
+        return write_tables(tmp_path / name, price_payloads=payloads)
+
+    folder, history = f"{tmp_path}/out", quotes("history", (1, 100), (2, 110), (3, 112))
+    streams.stream_large_move_alerts(spark, history, folder, batches=2)
+
+    inbox = f"{quotes('live', (3, 500), (4, 56))}/price_payloads*"
+    payloads = spark.readStream.schema(PRICE_PAYLOADS.ddl).parquet(inbox)
+    flow = feeds.alert_on_moves(payloads, folder, read_table(spark, history, COIN_SYMBOLS))
+    flow.writer(f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+    alerts = AppendSink(spark, folder, feeds.MOVE_ALERTS).read()
+    assert tuples(alerts, "prev_price", "price") == [(100, 110), (112, 56)]

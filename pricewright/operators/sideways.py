@@ -1,11 +1,16 @@
 """Stretches in which a price hardly moves ("boxes"), and the breakouts between them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from decimal import MAX_PREC, Context, Decimal
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import as_double
 from pricewright.functions.prices import percent_change, within_band
 from pricewright.operators.series import by_date, to_date_inclusive
+from pricewright.operators.skew import spread
 
 BAND_PCT = 3
 MIN_BOX_DAYS = 5
@@ -76,38 +81,28 @@ def anchored_boxes(
     """Boxes whose rows all stay within the band around the box's own first price.
 
     Where a box starts depends on where the last one ended, which no window can express. Each
-    asset's series, one row per day, is folded instead: into its closed boxes and the open one.
+    asset's series, one row per day, is walked once instead, in exact decimal arithmetic.
     """
-
-    def box_of(day: Column) -> Column:
-        return F.struct(
-            day["price_date"].alias("box_start"),
-            day["price_date"].alias("box_end"),
-            F.lit(1).cast("bigint").alias("n_days"),
-            day["open_price"].alias("anchor_price"),
-        )
-
-    def state(closed: Column, box: Column) -> Column:
-        return F.struct(closed.alias("closed"), box.alias("box"))
-
-    def close_box(so_far: Column) -> Column:
-        closed, box = so_far["closed"], so_far["box"]
-        return F.when(box["n_days"] >= min_days, F.array_append(closed, box)).otherwise(closed)
-
-    def take_day(so_far: Column, day: Column) -> Column:
-        box = so_far["box"]
-        longer = box.withField("box_end", day["price_date"]).withField("n_days", box["n_days"] + 1)
-        return F.when(
-            within_band(day["open_price"], box["anchor_price"], band_pct),
-            state(so_far["closed"], longer),
-        ).otherwise(state(close_box(so_far), box_of(day)))
+    band, exact = Decimal(str(band_pct)) / 100, Context(prec=MAX_PREC)
+
+    def split(days: pa.Table) -> pa.Table:
+        days = days.sort_by("price_date")
+        starts, low, high = [], None, None
+        for row, price in enumerate(map(Decimal, days["open_price"].to_pylist())):
+            if not starts or not low <= price <= high:
+                starts.append(row)
+                low, high = exact.multiply(price, 1 - band), exact.multiply(price, 1 + band)
+        sizes = np.diff([*starts, len(days)])
+        found = {
+            "asset": days["asset"].take(starts),
+            "box_start": days["price_date"].take(starts),
+            "box_end": days["price_date"].take(starts + sizes - 1),
+            "n_days": sizes,
+            "anchor_price": days["open_price"].take(starts),
+        }
+        return pa.table(found).filter(sizes >= min_days)
 
     price_type = dict(prices.dtypes)["open_price"]
-    box_type = f"struct<box_start:date, box_end:date, n_days:bigint, anchor_price:{price_type}>"
-    nothing = state(F.array().cast(f"array<{box_type}>"), F.lit(None).cast(box_type))
-    days = F.sort_array(F.collect_list(F.struct("price_date", "open_price")))
-    return (
-        prices.groupBy("asset")
-        .agg(days.alias("days"))
-        .select("asset", F.inline(F.aggregate("days", nothing, take_day, close_box)))
-    )
+    layout = f"asset string, box_start date, box_end date, n_days bigint, anchor_price {price_type}"
+    series = spread(prices.select("asset", "price_date", "open_price"), "asset")
+    return series.groupBy("asset").applyInArrow(split, layout)

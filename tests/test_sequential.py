@@ -30,6 +30,13 @@ def test_a_steady_climb_is_a_box_only_without_an_anchor(spark, tmp_path):
     assert tuples(prices.anchored_box_periods(spark, data_dir)) == []
 
 
+def test_an_anchors_band_is_exact_to_the_last_digit(spark, tmp_path):
+    anchor, top = "1000000000.000000000000000100", "1030000000.000000000000000103"
+    opens = series("IN", [anchor] * 4 + [top]) + series("OUT", [anchor] * 4 + [top[:-1] + "4"])
+    boxes = prices.anchored_box_periods(spark, write_tables(tmp_path, crypto_daily=opens))
+    assert tuples(boxes) == [("IN", day(1), day(5), 5, Decimal(anchor))]
+
+
 def relative_strengths(rows):
     moves = [float(b["open_price"] - a["open_price"]) for a, b in zip(rows, rows[1:])]
     indexes = [None] * min(len(rows), 14)

@@ -46,26 +46,25 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
         else:
             centres = means
 
-    calm_first = np.argsort(means @ np.arange(means.shape[1]), kind="stable")
-    place = _nearest(centres)["place"]
-    return profiles.withColumns(
-        {
-            "cluster": F.lit(np.argsort(calm_first).tolist())[place],
-            "distance": _distance_to(_as_literal(means)[place]),
-        }
+    numbers = np.argsort(np.argsort(means @ np.arange(means.shape[1]), kind="stable"))
+    place = F.col("place")
+    return _with_nearest(profiles, centres).select(
+        *profiles.columns,
+        F.lit(numbers.tolist())[place].alias("cluster"),
+        _distances(means)[place].alias("distance"),
     )
 
 
 def _regroup(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[float] | None]:
     """The means of the centres that attract profiles, and the best founder of a further cluster."""
-    mean = F.array(*(F.avg(F.col("profile")[at]) for at in range(centres.shape[1])))
+    means = ", ".join(f"avg(profile[{at}])" for at in range(centres.shape[1]))
     groups = (
-        profiles.withColumn("nearest", _nearest(centres))
-        .groupBy("nearest.place")
+        _with_nearest(profiles, centres)
+        .groupBy("place")
         .agg(
-            mean.alias("mean"),
-            F.max(F.struct("nearest.distance", "profile")).alias("farthest"),
-            (F.min("profile") != F.max("profile")).alias("is_mixed"),
+            F.expr(f"array({means}) AS mean"),
+            F.expr("max(struct(distance, profile)) AS farthest"),
+            F.expr("min(profile) <> max(profile) AS is_mixed"),
         )
         .take(len(centres))
     )
@@ -75,18 +74,19 @@ def _regroup(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list
     return np.array([group.mean for group in sorted(groups)]), farthest and farthest.profile
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    candidates = F.transform(
-        _as_literal(centres),
-        lambda centre, at: F.struct(_distance_to(centre).alias("distance"), at.alias("place")),
+def _with_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the `distance` to the nearest centre and that centre's `place` among them."""
+    return profiles.withColumn("distances", _distances(centres)).selectExpr(
+        "*",
+        "array_min(distances) AS distance",
+        "int(array_position(distances, array_min(distances))) - 1 AS place",
     )
-    return F.array_min(candidates)
 
 
-def _distance_to(centre: Column) -> Column:
-    differences = F.zip_with("profile", centre, lambda share, mean: share - mean)
-    return F.aggregate(differences, F.lit(0.0), F.hypot)
-
-
-def _as_literal(points: np.ndarray) -> Column:
-    return F.lit(points.tolist())
+def _distances(points: np.ndarray) -> Column:
+    """The Euclidean distances from the row's profile to each of the points."""
+    squares = (
+        " + ".join(f"pow(profile[{at}] - {share!r}D, 2)" for at, share in enumerate(point))
+        for point in points.tolist()
+    )
+    return F.expr(f"array({', '.join(f'sqrt({total})' for total in squares)})")

@@ -79,11 +79,12 @@ def chart_responses(payloads: DataFrame, *, as_written: bool = False) -> DataFra
     )
 
 
-def daily_points(responses: DataFrame, coin_symbols: DataFrame) -> DataFrame:
-    """One row per daily open. A response's last point is a live quote and is left out."""
-    return with_ticker(responses, coin_symbols).select(
-        *ARRIVAL, "asset", F.inline(all_but_last("points"))
-    )
+def daily_points(
+    responses: DataFrame, coin_symbols: DataFrame, *, keep_live: bool = False
+) -> DataFrame:
+    """One row per daily open. A response's last point is a live quote, left out by default."""
+    points = F.col("points") if keep_live else all_but_last("points")
+    return with_ticker(responses, coin_symbols).select(*ARRIVAL, "asset", F.inline(points))
 
 
 def live_quotes(responses: DataFrame, coin_symbols: DataFrame) -> DataFrame:

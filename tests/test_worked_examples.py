@@ -5,8 +5,12 @@ from datetime import date
 import pytest
 from pytest import approx
 
+from pricewright.operators.responses import chart_responses, daily_points
 from pricewright.plans import feeds, ledger, prices, publications, returns
+from pricewright.schemas import COIN_SYMBOLS, PRICE_PAYLOADS
+from pricewright.sources.inputs import read_table
 from tests.support.compare import tuples
+from tests.support.documents import chart_body, payload
 from tests.support.tables import day, instant, series, write_tables
 
 
@@ -134,3 +138,14 @@ def test_a_band_is_scored_on_the_days_after_its_issue(run):
     opens = series("A", [99, 9.99, 10, 30, 30.01]) + series("A", [99], first_day=32)
     (scored,) = run(publications.forecast_band_coverage, forecast_bands=[band], crypto_daily=opens)
     assert scored[-4:] == (1, 2, 1, approx(20))
+
+
+@pytest.mark.parametrize(("keep_live", "opens"), [(False, [100, 104]), (True, [100, 104, 105.5])])
+def test_the_last_point_of_a_chart_is_a_live_quote(run, keep_live, opens):
+    def points(spark, data_dir):
+        charts = chart_responses(read_table(spark, data_dir, PRICE_PAYLOADS))
+        symbols = read_table(spark, data_dir, COIN_SYMBOLS)
+        return daily_points(charts, symbols, keep_live=keep_live).select("pos", "open_price")
+
+    response = payload(1, "chart", "a", chart_body((1, 100), (2, 104), (2.4, 105.5)))
+    assert run(points, price_payloads=[response]) == list(enumerate(opens))

@@ -1,7 +1,7 @@
 """Elements, text and tables picked out of HTML with regular expressions.
 
-Every repetition in the patterns is possessive and every closing tag is optional, so matching
-needs no stack and no backtracking, however long or broken a page is.
+Repeated groups are possessive and closing tags are optional, so a long page cannot overflow the
+stack, and an unclosed element does not send the search back.
 """
 
 import json

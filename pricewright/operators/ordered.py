@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import once
 from pricewright.session import shuffle_partitions
-from pricewright.sources.workspace import checkpointed
+from pricewright.workspace import checkpointed
 
 # Session setting: the number of rows below which a range is not worth a task of its own.
 MIN_RANGE_ROWS = "spark.pricewright.minRangeRows"

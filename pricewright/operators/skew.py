@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewright.session import shuffle_partitions
 
+# At most 32, since `with_key_count` keeps one bit per salt.
 SALTS = 16
 
 

@@ -29,7 +29,7 @@ from pricewright.sources.inputs import read_documents, read_table
 from pricewright.sources.lake import Lake, read_inventory
 from pricewright.sources.quarantine import Quarantine
 from pricewright.sources.tables import replace_table
-from pricewright.sources.workspace import cached, output_folder
+from pricewright.workspace import cached, output_folder
 
 
 def crypto_lake_merge(

@@ -46,7 +46,7 @@ from pricewright.sources.inputs import read_documents, read_table, read_table_or
 from pricewright.sources.quarantine import Quarantine
 from pricewright.sources.symbol_files import SymbolFiles
 from pricewright.sources.tables import StoredTable, working_copy
-from pricewright.sources.workspace import cached, checkpointed, output_folder
+from pricewright.workspace import cached, checkpointed, output_folder
 
 _BLOG_TABLES = (FORECAST_DAILY, FORECAST_BANDS, MARKET_SNAPSHOT)
 

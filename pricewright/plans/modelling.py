@@ -13,7 +13,7 @@ from pricewright.operators.increments import union_batches
 from pricewright.schemas import CRYPTO_DAILY
 from pricewright.sources.inputs import read_table
 from pricewright.sources.tables import read_stored, replace_table
-from pricewright.sources.workspace import cached, checkpointed, output_folder
+from pricewright.workspace import cached, checkpointed, output_folder
 
 
 def fractal_features(spark: SparkSession, data_dir: str) -> DataFrame:

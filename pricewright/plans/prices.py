@@ -13,7 +13,7 @@ from pricewright.operators.quantiles import estimate_quantiles
 from pricewright.schemas import CRYPTO, CRYPTO_DAILY, STOCK, STOCK_DAILY
 from pricewright.sources.inputs import read_table
 from pricewright.sources.tables import replace_table
-from pricewright.sources.workspace import cached, output_folder
+from pricewright.workspace import cached, output_folder
 
 
 def price_sheet_extract(

@@ -16,7 +16,7 @@ from pricewright.operators.trading_days import PERIOD_MONTHS, benchmark_rows, ca
 from pricewright.schemas import CRYPTO_DAILY, MARKETS, STOCK, STOCK_DAILY, WATCHLISTS
 from pricewright.sources.inputs import read_table
 from pricewright.sources.tables import replace_table
-from pricewright.sources.workspace import output_folder
+from pricewright.workspace import output_folder
 
 
 def trading_calendar(

@@ -22,10 +22,10 @@ from pricewright.schemas import (
 )
 from pricewright.sources.inputs import read_documents, read_table
 from pricewright.sources.lake import Lake
-from pricewright.sources.workspace import output_folder
 from pricewright.streaming import feeds, summaries
 from pricewright.streaming.replay import DELIVERIES, replay
 from pricewright.streaming.sinks import AppendSink, UpsertSink
+from pricewright.workspace import output_folder
 
 
 def stream_lake_ingest(

@@ -1,22 +1,28 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from urllib.parse import unquote
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _locate(spark, location)
+    return system.exists(path)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
+    """The sorted names directly inside a folder, but for hidden ones; none if it is missing."""
     system, path = _locate(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    names = (status.getPath().getName() for status in system.listStatus(path))
+    return sorted(name for name in names if not name.startswith("."))
 
 
-def size_in_bytes(spark: SparkSession, uri: str) -> int:
-    system, path = _locate(spark, unquote(uri))
-    return system.getFileStatus(path).getLen()
+def usage(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files and of bytes at or under a location."""
+    system, path = _locate(spark, location)
+    summary = system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

@@ -16,14 +16,12 @@ _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    loaded = _loaded_folders(spark, data_dir, spec)
-    return spark.read.schema(spec.ddl).parquet(*(loaded or [f"{data_dir}/{spec.name}.parquet"]))
+    return spark.read.schema(spec.ddl).parquet(*_locations(spark, data_dir, spec))
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A table that need not exist, such as a stored one before its first load."""
-    is_given = f"{spec.name}.parquet" in files.children(spark, data_dir)
-    if is_given or _loaded_folders(spark, data_dir, spec):
+    if files.exists(spark, _locations(spark, data_dir, spec)[0]):
         return read_table(spark, data_dir, spec)
     return no_rows(spark, spec.columns)
 
@@ -35,12 +33,12 @@ def read_documents(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataF
     out. A larger table is parsed where it is read, without shuffling its bodies.
     """
     documents = read_table(spark, data_dir, spec)
-    cores, paths = spark.sparkContext.defaultParallelism, documents.inputFiles()
-    if len(paths) >= cores:
-        return documents
-    if sum(files.size_in_bytes(spark, path) for path in paths) >= cores * _ROW_GROUP_BYTES:
-        return documents
-    return documents.repartition(cores)
+    usages = (files.usage(spark, location) for location in _locations(spark, data_dir, spec))
+    n_files, n_bytes = map(sum, zip(*usages))
+    cores = spark.sparkContext.defaultParallelism
+    if n_files < cores and n_bytes < cores * _ROW_GROUP_BYTES:
+        return documents.repartition(cores)
+    return documents
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -49,5 +47,6 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
-def _loaded_folders(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[str]:
-    return CommitLog(spark, f"{data_dir}/{spec.name}").current_folders()
+def _locations(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[str]:
+    path = f"{data_dir}/{spec.name}"
+    return CommitLog(spark, path).current_folders() or [f"{path}.parquet"]

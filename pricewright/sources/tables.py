@@ -37,7 +37,7 @@ class StoredTable:
         commit = self.log.begin(full=False)
         tagged = rows.select(*self.spec.columns, F.lit(commit.name).alias("commit"))
         appender(tagged).partitionBy("commit").parquet(self.log.path)
-        if f"commit={commit.name}" not in files.children(self.spark, self.log.path):
+        if not files.exists(self.spark, self.log.folder(commit)):
             return self._read([])
         self.log.finish(commit)
         return self._read([self.log.folder(commit)])

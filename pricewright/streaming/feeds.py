@@ -20,10 +20,10 @@ from pricewright.session import side_by_side
 from pricewright.sources.inputs import no_rows
 from pricewright.sources.lake import Lake
 from pricewright.sources.quarantine import Quarantine
-from pricewright.sources.workspace import cached
 from pricewright.streaming.flow import Flow
 from pricewright.streaming.marks import follow_marks
 from pricewright.streaming.sinks import AppendSink, UpsertSink
+from pricewright.workspace import cached
 
 NEW_PRICES = TableSpec(
     "new_prices",

@@ -13,9 +13,9 @@ from pricewright.operators.dedupe import keep_first, keep_last
 from pricewright.operators.increments import union_batches
 from pricewright.operators.ordered import greatest_before
 from pricewright.schemas import ARRIVAL, TableSpec
-from pricewright.sources.workspace import cached
 from pricewright.streaming.flow import Flow
 from pricewright.streaming.sinks import AppendSink, UpsertSink
+from pricewright.workspace import cached
 
 Transformation = Callable[[DataFrame], DataFrame]
 

@@ -1,5 +1,6 @@
 """Stored tables replayed as streams, to backfill a streaming job's tables."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -30,19 +31,16 @@ def replay(
     pending = (name for name in files.children(spark, staging) if name.startswith("delivery="))
 
     def deliver_next() -> None:
-        for delivery in pending:
-            names = files.children(spark, f"{staging}/{delivery}")
-            for name in names:
-                files.move(spark, f"{staging}/{delivery}/{name}", f"{inbox}/{delivery}-{name}")
-            if names:
-                return
+        # The target is new each time, so the rest of an interrupted move can follow.
+        if delivery := next(pending, None):
+            files.move(spark, f"{staging}/{delivery}", f"{inbox}/{uuid.uuid4().hex}")
 
     def write_and_deliver(batch: DataFrame, label: str) -> None:
         flow.write_batch(batch, label)
         deliver_next()
 
     files.make_folder(spark, inbox)
-    flow = job(spark.readStream.schema(rows.schema).parquet(inbox))
+    flow = job(spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
     deliver_next()
     query = Flow(flow.rows, write_and_deliver).writer(f"{folder}/checkpoint").start()
     try:

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pricewright import workspace
 from pricewright.plans import exports, lake, lake_sql, prices
 from pricewright.schemas import CRYPTO, MARKETS, STOCK_DAILY
-from pricewright.sources import workspace
 from pricewright.sources.commits import CommitLog
 from pricewright.sources.database import Database
 from pricewright.sources.inputs import read_table

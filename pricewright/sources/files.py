@@ -42,6 +42,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a uniquely named folder that this run created. Never pass a caller's path."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -10,6 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.session import is_local
+from pricewright.sources import files
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +42,47 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scratch:
+    """Intermediate tables in a new folder inside the shared one, where they survive a lost executor.
+
+    Used in a `with` block, it removes its folder at the end, so nothing that outlives the block
+    may read its tables.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, free the shuffles that made them, and read them back."""
+        path = self.new_path()
+        settings = self._spark.conf
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        files.remove_own_folder(self._spark, self._folder)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table that a lazy result may go on reading. It stays in the shared folder."""
+    return Scratch(rows.sparkSession).store(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions of a block read. Lost partitions are recomputed."""

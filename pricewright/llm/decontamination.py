@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.frames import DOCUMENT_KEY, ids_and_texts, join_on, text_hash
+from pricewright.llm.frames import (
+    DOCUMENT_KEY,
+    doc_id,
+    join_on,
+    restored,
+    set_aside,
+    text_hash,
+)
 from pricewright.llm.positional_index import PositionalIndex, term_count, terms
 from pricewright.workspace import Scratch
 
@@ -42,14 +49,14 @@ def contamination(
     A null text has no words. Each row is judged by its own text, also if its id is null or repeated.
     Other columns are ignored. Without documents the result is empty; without items all are clean.
     """
-    rows = ids_and_texts(docs).select("doc_id", text_hash(), term_count().alias("n_words"))
+    rows = docs.select(doc_id(), text_hash(), term_count().alias("n_words"))
     judged = join_on(rows, _hits(docs, benchmark, window, slop), DOCUMENT_KEY, "left")
     return judged.select(
         "doc_id",
         "n_words",
         F.least(F.coalesce("n_hit", F.lit(0)), "n_words").alias("n_hit"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
-        _contaminated(F.col("n_words"), min_percent).alias("contaminated"),
+        _contaminated(min_percent).alias("contaminated"),
     )
 
 
@@ -57,10 +64,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: float = 5, slop: int = 0
 ) -> DataFrame:
     """The rows that `contamination` finds clean, with all their columns."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    rows = docs.select(doc_id, text_hash(), F.struct("*").alias("row"))
+    rows = docs.select(doc_id(), text_hash(), term_count().alias("n_words"), *set_aside(docs))
     judged = join_on(rows, _hits(docs, benchmark, window, slop), DOCUMENT_KEY, "left")
-    return judged.where(~_contaminated(term_count("row.text"), min_percent)).select("row.*")
+    return restored(judged.where(~_contaminated(min_percent)), docs)
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
@@ -73,5 +79,5 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> Data
     )
 
 
-def _contaminated(n_words: Column, min_percent: float) -> Column:
-    return F.col("n_hit").isNotNull() & (F.col("n_hit") * 100 >= n_words * min_percent)
+def _contaminated(min_percent: float) -> Column:
+    return F.col("n_hit").isNotNull() & (F.col("n_hit") * 100 >= F.col("n_words") * min_percent)

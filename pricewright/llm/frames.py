@@ -13,9 +13,11 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only the two columns that operators read, so that no other can clash with their own."""
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    return docs.select(doc_id(), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def doc_id() -> Column:
+    return F.col("doc_id").cast("long").alias("doc_id")
 
 
 def text_hash() -> Column:
@@ -27,11 +29,19 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def unpacked(rows: DataFrame, *added: str) -> DataFrame:
-    """A caller's columns, kept safe in the struct `row`, and `added` in place of any namesakes."""
-    names = rows.schema["row"].dataType.names
-    kept = (F.col("row")[name].alias(name) for name in names if name.lower() not in added)
-    return rows.select(*kept, *added)
+def set_aside(docs: DataFrame) -> list[Column]:
+    """All of a caller's columns under neutral names, so that none clashes with an operator's own."""
+    quoted = (f"`{name.replace('`', '``')}`" for name in docs.columns)
+    return [F.col(name).alias(f"aside_{place}") for place, name in enumerate(quoted)]
+
+
+def restored(rows: DataFrame, docs: DataFrame, **changes: Column) -> DataFrame:
+    """The columns that were set aside from `docs`, with `changes` replacing or following them."""
+    own = [
+        changes.pop(name.lower(), F.col(f"aside_{place}")).alias(name)
+        for place, name in enumerate(docs.columns)
+    ]
+    return rows.select(*own, *(value.alias(name) for name, value in changes.items()))
 
 
 def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,7 +64,5 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """One `label` per `doc_id`, without null ids, labels other than 0 and 1, or conflicts."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    means = valid.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.avg("label").alias("label")
-    )
+    means = valid.groupBy(doc_id()).agg(F.avg("label").alias("label"))
     return means.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))

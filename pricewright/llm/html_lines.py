@@ -20,7 +20,7 @@ _RAW = {
 }
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that lay a page out, elements that divide running text, and page furniture.
-_CONTAINERS = frozenset("article body center div form html main section".split())
+_CONTAINERS = frozenset("article body center div form html main section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _WIDGETS = frozenset("audio button canvas object select svg template video".split())
@@ -30,7 +30,7 @@ _BLOCKS = (
     | _FURNITURE
     | frozenset(
         """address blockquote br caption dd details dl dt fieldset figcaption figure hr li ol p pre
-        summary table tbody td tfoot th thead tr ul""".split()
+        summary table tbody tfoot th thead tr ul""".split()
     )
 )
 # Elements whose end tag may be left out, with the start tags that then end them.
@@ -131,6 +131,7 @@ class _Reader:
             self.end_line()
             while tag in _ENDED_BY.get(self.top.block.tag, ()):
                 self.close(self.top.block.tag)
+            self.top.block.has_blocks = True
         if tag in _VOID or attributes.endswith("/") and attributes[-2:-1] in " \"'":
             return
         parent = self.top
@@ -141,7 +142,6 @@ class _Reader:
         is_article = tag in ("article", "main") or values.get("role") in ("article", "main")
         element.article = element if is_article else parent.article
         element.in_link = parent.in_link and tag != "p" or tag == "a" and "href" in values
-        parent.block.has_blocks |= tag in _BLOCKS
         if _hides_text(tag, values):
             element.cover = element
         else:

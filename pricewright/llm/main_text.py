@@ -18,6 +18,7 @@ from pricewright.llm.words import by_chunks
 
 # A line with more than this share of its characters in links counts as blank.
 _LINK_SHARE = 0.7
+_WHOLE_PAGE = ("", "html", "body")
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -43,14 +44,17 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
 
     A stretch surges if `window` of its lines hold `surge` characters. The article is the surging
     stretch with the most text, preferring one that the page marks as an article or gives a headline,
-    together with the stretches that continue it. Where nothing surges, any stretch will do.
+    together with the stretches that continue it or are set into it. Where nothing surges, any
+    stretch will do.
     """
     stretches = list(_stretches(_spaced(text_lines(page), window), window))
     if not stretches:
         return ""
     main = max(stretches, key=lambda stretch: stretch.rank(surge))
-    kept = (stretch for stretch in stretches if stretch is main or stretch.continues(main, surge))
-    return " ".join(line.text for stretch in kept for line in stretch.lines)
+    parts = {part.number for part in stretches if part is main or part.continues(main, surge)}
+    own = [part.number for part in stretches if part.box is main.box and part.number in parts]
+    parts.update(range(own[0], own[-1]))
+    return " ".join(line.text for number in sorted(parts) for line in stretches[number].lines)
 
 
 @dataclass
@@ -77,13 +81,17 @@ class _Stretch:
         """Whether this is the article's headline, or more of it beyond a gap in the layout."""
         if self.article is not main.article:
             return False
-        if main.article and main.article.tag == "article" or self.box is main.box:
+        if main.article and main.article.tag == "article":
             return True
         if self.has_headline and self.number == main.number - 1:
             return True
-        ours, theirs = self.box, main.box
-        alike = ours.parent is theirs.parent and (ours.tag, ours.kind) == (theirs.tag, theirs.kind)
-        return alike and self.peak >= surge and bool(ours.kind or ours.tag == "section")
+        ours, theirs, surges = self.box, main.box, self.peak >= surge
+        if theirs.tag in _WHOLE_PAGE or ours.tag in _WHOLE_PAGE:
+            return ours is theirs and surges
+        is_inside = ours.parent.container is theirs
+        is_alike = ours.parent is theirs.parent and (ours.tag, ours.kind) == (theirs.tag, theirs.kind)
+        is_named = bool(ours.kind) or ours.tag == "section"
+        return ours is theirs or surges and (is_inside or is_alike and is_named)
 
 
 def _spaced(lines: list[Line], window: int) -> list[Line | None]:

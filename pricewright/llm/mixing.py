@@ -9,7 +9,8 @@ from pricewright.llm.frames import (
     BROADCAST_BYTES,
     broadcast_if_small,
     join_on,
-    unpacked,
+    restored,
+    set_aside,
     word_count,
 )
 from pricewright.workspace import stored
@@ -64,7 +65,7 @@ def with_copies(
     new names are replaced, and an empty table gives an empty result.
     """
     rated = _rated(docs, rates, seed, broadcast_bytes)
-    return unpacked(rated, "source_size", "target", "copies")
+    return restored(rated, docs, **{name: F.col(name) for name in ("source_size", "target", "copies")})
 
 
 def mix(
@@ -72,13 +73,12 @@ def mix(
 ) -> DataFrame:
     """Each row as often as `with_copies` says, numbered from 0 in `copy`, which replaces a namesake."""
     taken = _rated(docs, rates, seed, broadcast_bytes).where("copies > 0")
-    numbers = F.sequence(F.lit(0), F.col("copies") - 1)
-    return unpacked(taken.withColumn("copy", F.explode(numbers)), "copy")
+    return restored(taken, docs, copy=F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
 def _rated(docs: DataFrame, rates: DataFrame, seed: int, broadcast_bytes: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-    rows = docs.select("source", draw.alias("draw"), F.struct("*").alias("row"))
+    rows = docs.select("source", draw.alias("draw"), *set_aside(docs))
     known = rates.select("source", "source_size", "target", "rate")
     rated = join_on(rows, broadcast_if_small(known, broadcast_bytes), ["source"], "left")
     copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("long")

@@ -9,14 +9,18 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Features whose numbers agree above these bits form a family. Each family is scaled to unit length,
+# so that a small one is not drowned by a large one.
+FAMILY_BITS = 21
+
 _FOLDS = 3
-_TOLERANCE = 0.01
+_TOLERANCE = 0.02
 _MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
 class Nbsvm:
-    """A linear model over indicators, each scaled by its log-count ratio, at unit length."""
+    """A linear model over indicators, each scaled by its log-count ratio."""
 
     ratios: np.ndarray
     weights: np.ndarray
@@ -25,10 +29,8 @@ class Nbsvm:
 
     def margins(self, rows: np.ndarray, features: np.ndarray, n_rows: int) -> np.ndarray:
         """For sparse indicators given as parallel arrays of row and feature numbers."""
-        values = self.ratios[features].astype(np.float64)
-        lengths = np.sqrt(np.bincount(rows, values * values, n_rows))
-        products = np.bincount(rows, values * self.weights[features], n_rows)
-        return products / np.where(lengths > 0, lengths, 1) + self.bias
+        products = _scaled(self.ratios, rows, features) * self.weights[features]
+        return np.bincount(rows, products, n_rows) + self.bias
 
     def probabilities(self, rows: np.ndarray, features: np.ndarray, n_rows: int) -> np.ndarray:
         return _sigmoid(self.slope * self.margins(rows, features, n_rows))
@@ -70,6 +72,13 @@ def log_count_ratios(
     return np.log(rates[1] / rates[0]).astype(np.float32)
 
 
+def _scaled(ratios: np.ndarray, rows: np.ndarray | int, features: np.ndarray) -> np.ndarray:
+    values = ratios[features].astype(np.float64)
+    families = rows * ((len(ratios) >> FAMILY_BITS) + 1) + (features >> FAMILY_BITS)
+    lengths = np.sqrt(np.bincount(families, values * values))
+    return values / np.where(lengths > 0, lengths, 1)[families]
+
+
 def _fit_margins(
     examples: Sequence[np.ndarray], labels: np.ndarray, n_features: int, cost: float
 ) -> Nbsvm:
@@ -79,7 +88,8 @@ def _fit_margins(
     the others have converged, and then checked again.
     """
     ratios = log_count_ratios(examples, labels, n_features)
-    lengths = [float(np.linalg.norm(ratios[features])) for features in examples]
+    vectors = [_scaled(ratios, 0, features).astype(np.float32) for features in examples]
+    curvatures = [float(values @ values) + 1 for values in vectors]
     limits = (cost * len(labels) / 2 / np.bincount(labels)).tolist()
     weights, bias, alphas = np.zeros(n_features, np.float32), 0.0, [0.0] * len(labels)
     random, everything = np.random.default_rng(0), list(range(len(labels)))
@@ -88,12 +98,11 @@ def _fit_margins(
         worst, still_active = 0.0, []
         for i in random.permutation(active).tolist():
             features, label, alpha = examples[i], int(labels[i]), alphas[i]
-            values, sign = ratios[features] / (lengths[i] or 1), 2 * label - 1
+            values, sign = vectors[i], 2 * label - 1
             gradient = sign * (float(weights[features] @ values) + bias) - 1
             if alpha or gradient < 0:
                 still_active.append(i)
-            curvature = 1 + bool(lengths[i])
-            alphas[i] = min(max(alpha - gradient / curvature, 0.0), limits[label])
+            alphas[i] = min(max(alpha - gradient / curvatures[i], 0.0), limits[label])
             if step := sign * (alphas[i] - alpha):
                 weights[features] += step * values
                 bias += step

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pricewright.llm.arrays import offsets_of, owners_of, runs
 from pricewright.llm.bag_minhash import Bags, band_keys, signatures
 from pricewright.llm.components import roots, with_roots
-from pricewright.llm.frames import ids_and_texts, join_on
+from pricewright.llm.frames import doc_id, ids_and_texts, join_on
 from pricewright.llm.words import by_chunks
 from pricewright.workspace import Scratch, stored
 
@@ -66,8 +66,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     first = _classes(docs, similarity).where("represents")
     keepers = first.select(F.col("class_id").alias("doc_id"), "digest")
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    rows = docs.select(doc_id, _digest(), F.struct("*").alias("row"))
+    rows = docs.select(doc_id(), _digest(), F.struct("*").alias("row"))
     repeats = rows.groupBy("doc_id", "digest").agg((F.count("*") > 1).alias("repeats"))
     keepers = stored(join_on(repeats, keepers, ["doc_id", "digest"], "left_semi"))
 

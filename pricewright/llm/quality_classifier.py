@@ -13,9 +13,8 @@ from pricewright.llm.words import Words, by_chunks
 
 THRESHOLD = 0.7
 
-_FEATURE_BITS = 21
-_WORD_GRAMS = (1, 2)
-_SHAPE_GRAMS = (1, 2, 3, 4)
+_WORD_GRAMS, _WORD_FEATURES = (1, 2), 1 << nbsvm.FAMILY_BITS
+_SHAPE_GRAMS, _SHAPE_FEATURES = (1, 2, 3), 1 << 18
 # A word's shape says which of these it has, and whether it equals the word before.
 _SHAPE_PARTS = (r"\p{Ll}|\p{Lo}", r"\p{Lu}{2}", r"\pN", r"[.,;:?]$", r"[!#$%&*<>^|~]")
 
@@ -55,7 +54,7 @@ def train_classifier(
     examples = [features.values.to_numpy() for features in sample["features"]]
     order = np.argsort(sample["rank"].to_numpy())
     targets = sample["label"].to_numpy()[order]
-    return nbsvm.fit([examples[i] for i in order], targets, 1 << _FEATURE_BITS, cost)
+    return nbsvm.fit([examples[i] for i in order], targets, _WORD_FEATURES + _SHAPE_FEATURES, cost)
 
 
 def with_quality_score(docs: DataFrame, model: nbsvm.Nbsvm) -> DataFrame:
@@ -89,15 +88,19 @@ def _score(docs: DataFrame, model: nbsvm.Nbsvm) -> Column:
 def _indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and feature number of each different hashed n-gram of words and of word shapes."""
     words = Words(texts)
-    keys = []
-    for tokens, sizes in ((words.hashes(), _WORD_GRAMS), (_shapes(words), _SHAPE_GRAMS)):
-        for size in sizes:
-            owners, starts = words.windows(size)
-            features = gram_hashes(tokens, size)[starts] >> (64 - _FEATURE_BITS)
-            keys.append((owners << _FEATURE_BITS) | features.astype(np.int64))
-    found = np.sort(np.concatenate([part[runs(part)[0]] for part in keys]))
+
+    def grams(tokens: np.ndarray, size: int, first: int, n_features: int) -> np.ndarray:
+        owners, starts = words.windows(size)
+        features = gram_hashes(tokens, size)[starts].view(np.int64) & (n_features - 1)
+        keys = (owners << 32) + features + first
+        return keys[runs(keys)[0]]
+
+    hashes, shapes = words.hashes(), _shapes(words)
+    parts = [grams(hashes, size, 0, _WORD_FEATURES) for size in _WORD_GRAMS]
+    parts += [grams(shapes, size, _WORD_FEATURES, _SHAPE_FEATURES) for size in _SHAPE_GRAMS]
+    found = np.sort(np.concatenate(parts))
     found = found[runs(found)[0]]
-    return found >> _FEATURE_BITS, found & ((1 << _FEATURE_BITS) - 1)
+    return found >> 32, found & 0xFFFFFFFF
 
 
 def _shapes(words: Words) -> np.ndarray:

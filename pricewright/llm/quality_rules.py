@@ -25,6 +25,15 @@ STATISTICS = (
     "n_echo_words",
 )
 
+_RATES_PER_WORD = (
+    "word_chars",
+    "n_symbols",
+    "n_letterless_words",
+    "n_capital_words",
+    "n_noisy_words",
+    "n_echo_words",
+)
+
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 DEFAULT_THRESHOLD = 0.6
@@ -54,8 +63,8 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 def judge_quality(
     docs: DataFrame,
     labels: DataFrame,
-    n_trees: int = 200,
-    tree_rows: int = 256,
+    n_trees: int = 400,
+    tree_rows: int = 32,
     max_train_rows: int = 10_000,
     seed: int = 0,
 ) -> DataFrame:
@@ -63,7 +72,8 @@ def judge_quality(
 
     A document fails the base rules with under 20 words or over 30% repeated words. The others are
     kept if their anomaly score is below the threshold. The forest is fitted on at most
-    `max_train_rows` of them, labelled ones first. The threshold is the one with the fewest errors on
+    `max_train_rows` of them, labelled ones first. Each tree sees only a few, since junk comes in
+    clusters whose members would hide each other. The threshold is the one with the fewest errors on
     all `labels` (`doc_id`, and `label`: 1 for good, 0 for bad); without both kinds it is 0.6.
 
     Null and conflicting labels are ignored. Every row is judged by its own text, also if its id is
@@ -142,8 +152,7 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 def _point() -> Column:
     """The statistics as rates, so that a long document is no anomaly for its length."""
-    per_word = [name for name in STATISTICS if name not in ("n_words", "n_lines", "n_dup_lines")]
-    rates = [F.try_divide(name, "n_words") for name in per_word]
+    rates = [F.try_divide(name, "n_words") for name in _RATES_PER_WORD]
     rates.append(F.try_divide("n_dup_lines", "n_lines"))
     return F.array(*(F.coalesce(rate, F.lit(0.0)) for rate in rates))
 

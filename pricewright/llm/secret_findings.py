@@ -25,7 +25,11 @@ _ISSUED = (
     "sk-{mixed:48}",
     "hf_{mixed:34}",
     "eyJ{mixed:17}.eyJ{upper:30}.{base64:43}",
-    "-----BEGIN PRIVATE KEY-----\n{base64:64}\n{mixed:64}\n-----END PRIVATE KEY-----",
+)
+_PRIVATE_KEYS = tuple(
+    f"-----BEGIN {kind}PRIVATE KEY-----\n{body}\n-----END {kind}PRIVATE KEY-----"
+    for kind in ("", "RSA ", "EC ", "OPENSSH ")
+    for body in ("{base64:22}==", "{base64:64}", "{base64:64}\n{mixed:64}\n" * 6)
 )
 _RANDOM = (
     "{hex:16}",
@@ -101,6 +105,7 @@ _PATHS = (
 # Values, their surroundings, their paths, and whether that is a secret. Repeats weigh more.
 _CASES = (
     (_ISSUED, _AS_CREDENTIAL + _AS_PUBLIC + _IN_PROSE * 3, _PATHS, True),
+    (_ISSUED + _PRIVATE_KEYS, _AS_CREDENTIAL + _IN_PROSE * 3, _PATHS, True),
     (_RANDOM, _AS_CREDENTIAL, _PATHS, True),
     (_RANDOM + _PASSWORDS * 3, _AS_CREDENTIAL, _PATHS, True),
     (_RANDOM + _PASSWORDS, _AS_PUBLIC + _IN_PROSE, _PATHS + ("{word}.lock",), False),

@@ -14,21 +14,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import all_but_first, all_but_last, once
-from pricewright.llm.frames import DOCUMENT_KEY, text_hash, unpacked
+from pricewright.llm.frames import DOCUMENT_KEY, restored, set_aside, text_hash
 from pricewright.llm.secret_features import DICTIONARY, features
 from pricewright.workspace import cached
 
-_PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_SHAPES = (
+    # a private key block
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+    # an assigned value in quotes
+    r"""(?<=["'])(?<=[=:]\s{0,2}.)[^\s"']{6,}+(?=["'])""",
+    # the password of a URL
+    r"(?<=:)[^\s:@/]{6,}+(?=@)",
+    # a bare value that is assigned, or that has a digit and is announced in words
+    r"""(?:(?<=[=:] |=)|(?=[^\s\d]{0,64}+\d)(?<=Bearer | is ))[^\s"'=,;&]{8,}+={0,2}""",
+    # a long token with a digit or an inner capital, anywhere
+    r"(?<![_+/-])(?=[\w+/-]{16})(?=[\w+/-]+?[A-Z0-9])[\w+/-]++(?:\.[\w+/-]{8,}+)*+={0,2}",
 )
-_QUOTED_VALUE = r"""(?<=["'])(?<=[=:]\s{0,2}.)[^\s"']{6,}+(?=["'])"""
-_URL_PASSWORD = r"(?<=:)[^\s:@/]{6,}+(?=@)"
-_LONG_TOKEN = r"(?<![_+/-])(?=[\w+/-]{16})(?=[\w+/-]+?[A-Z0-9])[\w+/-]++(?:\.[\w+/-]{8,}+)*+={0,2}"
-_BARE_VALUE = r"""(?<=[=:] |=)[^\s"'=,;&]{8,}+"""
 # The first test rules out most positions at once: no candidate starts inside a word.
-_CANDIDATE = (
-    rf"(?<!\p{{Alnum}})(?:{_PRIVATE_KEY}|{_QUOTED_VALUE}|{_URL_PASSWORD}|{_BARE_VALUE}|{_LONG_TOKEN})"
-)
+_CANDIDATE = rf"(?<!\p{{Alnum}})(?=\S{{6}})(?:{'|'.join(_SHAPES)})"
 _CONTEXT_CHARS = 48
 
 
@@ -108,7 +111,7 @@ def redact_secrets(
     stays null and a null path is empty. Rows are judged one by one, so ids and repeats play no part,
     and an empty table gives an empty result.
     """
-    scored = _scored(docs.select(F.struct("*").alias("row"), "text", _path(path)), model)
+    scored = _scored(docs.select(*set_aside(docs), "text", _path(path)), model)
     parts = F.arrays_zip("candidates", "scores", all_but_first("gaps").alias("gap"))
 
     def rewritten(part: Column) -> Column:
@@ -116,13 +119,11 @@ def redact_secrets(
         return F.concat(shown, part["gap"])
 
     text = F.concat(F.col("gaps")[0], F.array_join(F.transform(parts, rewritten), ""))
-    changes = {
-        "row": F.col("row").withField("text", text),
+    counts = {
         "n_candidates": F.size("scores"),
         "n_secrets": F.size(F.filter("scores", lambda score: score >= threshold)),
     }
-    counts = ("n_candidates", "n_secrets") if with_counts else ()
-    return unpacked(scored.withColumns(changes), *counts)
+    return restored(scored, docs, text=text, **(counts if with_counts else {}))
 
 
 def _path(column: str | None) -> Column:

@@ -1,6 +1,6 @@
 """Small building blocks for column expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -27,6 +27,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, for places where it cannot be a column."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def any_of(flags: Iterable[Column]) -> Column:
     return reduce(or_, flags, F.lit(False))
 

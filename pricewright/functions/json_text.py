@@ -16,8 +16,9 @@ _EPOCH_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 def parse_document(text: ColumnOrName, kind: str) -> Column:
     """The JSON value as the Spark type `kind`; null unless the whole text is valid JSON.
 
-    A member of the wrong type is null by itself. `from_json` alone would accept trailing text,
-    so the document is embedded in an object whose closing member is only reached if there is none.
+    A member of the wrong type is null by itself. `from_json` alone would accept trailing text, so
+    the document is embedded in an object, which must then have exactly the members given to it.
+    One is named by a hash of the text, which the text cannot imitate.
     """
 
     def is_valid(whole: Column) -> Column:
@@ -26,9 +27,12 @@ def parse_document(text: ColumnOrName, kind: str) -> Column:
         skipped = F.from_json(whole["_corrupt_record"], "closed boolean", _STRICT)
         return whole["closed"] & (F.isnull(whole["_corrupt_record"]) | skipped["closed"])
 
-    embedded = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
+    seal = F.xxhash64(text).cast("string")
+    embedded = F.concat(F.lit('{"document":'), text, F.lit(',"'), seal, F.lit('":0,"closed":true}'))
+    is_one_value = F.json_object_keys(embedded) == F.array(F.lit("document"), seal, F.lit("closed"))
     layout = f"document {kind}, closed boolean, _corrupt_record string"
-    return F.get(F.filter(F.array(F.from_json(embedded, layout, _STRICT)), is_valid), 0)["document"]
+    parsed = F.when(is_one_value, F.from_json(embedded, layout, _STRICT))
+    return F.get(F.filter(F.array(parsed), is_valid), 0)["document"]
 
 
 def string_value(value: Column) -> Column:

@@ -11,21 +11,27 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import ColumnOrName, all_but_first
+from pricewright.functions.columns import ColumnOrName, all_but_first, bound
 
-# How deeply an element may hold others of its own name. Table parts end at their next sibling.
-_NESTING = {"div": 8, "span": 8}
+# The elements that may hold others of their own name. Table parts end at their next sibling.
+_NESTABLE = ("div", "span")
 
 _TAG_PART = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])"""
 _TAG_END = rf"{_TAG_PART}*+>?"
 _ANY_TAG = rf"<[/!?]?[A-Za-z]{_TAG_END}"
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*>|\z))"
+_SCRIPT = r"(?is)<(?:!--.*?(?:-->|\z)|script(?=[\s>])[^>]*+>(.*?)(?:</script\s*>|\z))"
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _ENTITY = r"^&(?:#\d++|#[xX]\p{XDigit}++|\p{Alnum}++);?"
+# The old names that need no semicolon and may run on into the text.
+_BARE_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_BARE_ENTITY = f"^&(?:{'|'.join(_BARE_NAMES)})"
 
-# The low half of 16 hexadecimal digits, if they are in 1..10FFFF and not a surrogate.
-_UNICODE_SCALAR = r"(?i)(?<=^0{8})(?!0{8}|0000D[89A-F])00(?:0.|10).{4}"
+# HTML reads the numbers 128 to 159 as the characters of Windows-1252.
+_WINDOWS_CHARACTERS = "".join(
+    bytes([n]).decode("cp1252", "ignore") or chr(n) for n in range(128, 160)
+)
 
 # Spark searches a map front to back, so the entities that fill real pages go first.
 _COMMON_ENTITIES = ("nbsp;", "amp;", "lt;", "gt;", "quot;")
@@ -37,18 +43,30 @@ def visible_markup(html: ColumnOrName) -> Column:
     return F.regexp_replace(html, _HIDDEN, "")
 
 
+def scripts(html: ColumnOrName) -> Column:
+    """The code of each script that is not commented out, in page order."""
+    return F.array_remove(F.regexp_extract_all(html, F.lit(_SCRIPT), 1), "")
+
+
 def has_element(html: ColumnOrName, tag: str) -> Column:
     return F.rlike(html, F.lit(_opening(tag)))
 
 
 def elements(html: ColumnOrName, tag: str, *classes: str) -> Column:
-    """The inner HTML of each `tag` element that has all the classes, in page order."""
-    return F.regexp_extract_all(html, F.lit(_element(tag, classes)), 1)
+    """The inner HTML of each `tag` element that has all the classes; the next such one ends it."""
+    start = _start_tag(tag, classes)
+    if tag in _NESTABLE:
+        return F.transform(all_but_first(F.split(html, start)), lambda rest: _content(rest, tag))
+    return F.regexp_extract_all(html, F.lit(f"{start}({_other_content(tag)})"), 1)
 
 
 def first_element(html: ColumnOrName, tag: str, *classes: str) -> Column:
-    """The first `tag` element that has all the classes, with its tags; null if there is none."""
-    return F.regexp_substr(html, F.lit(_element(tag, classes)))
+    """The start tag and content of the first `tag` element with all the classes; null if none."""
+    start = _start_tag(tag, classes)
+    if tag in _NESTABLE:
+        rest = F.get(F.split(html, start, 2), 1)
+        return F.concat(F.regexp_extract(html, start, 0), _content(rest, tag))
+    return F.regexp_substr(html, F.lit(start + _other_content(tag)))
 
 
 def attribute(element: ColumnOrName, name: str) -> Column:
@@ -92,13 +110,34 @@ def _has_class(name: str) -> str:
     return rf"(?={_up_to_value('class')}(?:{'|'.join(quoted)}|{name}[\s>]))"
 
 
-def _element(tag: str, classes: Sequence[str]) -> str:
-    other_content = rf"[^<]++|<(?!/?(?i:{tag})[\s/>])"
-    closing = rf"(?:</(?i:{tag})\s*+>)?"
-    content = f"(?:{other_content})*+"
-    for _ in range(_NESTING.get(tag, 0)):
-        content = f"(?:{other_content}|{_opening(tag)}{_TAG_END}{content}{closing})*+"
-    return f"{_opening(tag)}{''.join(map(_has_class, classes))}{_TAG_END}({content}){closing}"
+def _start_tag(tag: str, classes: Sequence[str]) -> str:
+    return f"{_opening(tag)}{''.join(map(_has_class, classes))}{_TAG_END}"
+
+
+def _other_content(tag: str) -> str:
+    """Everything up to the next start or end tag of that name."""
+    return rf"(?:[^<]++|<(?!/?(?i:{tag})[\s/>]))*+"
+
+
+def _content(rest: Column, tag: str) -> Column:
+    """Of the HTML after a start tag, the part before its own end tag, found by counting depth."""
+
+    def step(now: Column, part: Column) -> Column:
+        opens, closes = (
+            part.rlike(rf"^<{slash}(?i:{tag})[\s/>]").cast("int") for slash in ("", "/")
+        )
+        depth = now["depth"] + opens - closes
+        after = F.struct(depth.alias("depth"), (now["parts"] + 1).alias("parts"))
+        return F.when(now["depth"] > 0, after).otherwise(now)
+
+    def inside(parts: Column) -> Column:
+        start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("parts"))
+        size = F.aggregate(
+            parts, start, step, lambda end: end["parts"] - (end["depth"] == 0).cast("int")
+        )
+        return F.array_join(F.slice(parts, 1, size), "")
+
+    return bound(F.regexp_extract_all(rest, F.lit(f"(?s).{_other_content(tag)}"), 0), inside)
 
 
 def _without_tags(html: Column) -> Column:
@@ -112,14 +151,30 @@ def _decode_entities(text: Column) -> Column:
 
 def _decode_leading_entity(piece: Column) -> Column:
     names = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")
-    character = F.when(piece.startswith("&#"), _numbered_character(piece)).when(
-        piece.startswith("&"), F.try_element_at(names, F.regexp_extract(piece, _ENTITY, 0))
-    )
-    return F.coalesce(F.concat(character, F.regexp_replace(piece, _ENTITY, "")), piece)
+    whole, bare = (F.regexp_extract(piece, pattern, 0) for pattern in (_ENTITY, _BARE_ENTITY))
+
+    def decoded(entity: Column) -> Column:
+        character = F.when(entity.startswith("&#"), _numbered_character(entity)).when(
+            entity != "", F.try_element_at(names, entity)
+        )
+        return F.concat(character, F.substr(piece, F.length(entity) + 1))
+
+    return F.coalesce(F.get(F.array_compact(F.transform(F.array(whole, bare), decoded)), 0), piece)
+
+
+def _numbered_character(entity: Column) -> Column:
+    """A numeric reference's character; U+FFFD if there is none, as for any over seven digits."""
+    decimal = F.regexp_extract(entity, r"^&#0*+(\d{1,7});?\z", 1)
+    hexadecimal = F.regexp_extract(entity, r"^&#[xX]0*+(\p{XDigit}{1,7});?\z", 1)
 
+    def character(number: Column) -> Column:
+        exists = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+        return (
+            F.when(
+                number.between(128, 159), F.substring(F.lit(_WINDOWS_CHARACTERS), number - 127, 1)
+            )
+            .when(exists, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
+            .otherwise("\ufffd")
+        )
 
-def _numbered_character(piece: Column) -> Column:
-    decimal = F.regexp_substr(piece, F.lit(r"(?<=^&#)\d{1,15}"))
-    hexadecimal = F.regexp_substr(piece, F.lit(r"(?<=^&#[xX])\p{XDigit}{1,15}"))
-    code_point = F.lpad(F.coalesce(F.conv(decimal, 10, 16), hexadecimal), 16, "0")
-    return F.decode(F.unhex(F.regexp_substr(code_point, F.lit(_UNICODE_SCALAR))), "UTF-32")
+    return bound(F.coalesce(F.conv(hexadecimal, 16, 10), decimal).try_cast("int"), character)

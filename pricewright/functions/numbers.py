@@ -1,5 +1,6 @@
 """Numbers read from the text of provider responses, pages and files."""
 
+import math
 import sys
 
 from pyspark.sql import Column
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import ColumnOrName
 
-# An optional sign, then ASCII digits with at most one decimal point. A whole part of more than
-# 308 digits is beyond the range of a double.
-_NUMBER = r"^[+-]?(?=\.?\d)0*+\d{0,308}+(?:\.\d*+)?\z"
+# An optional sign, then ASCII digits with at most one decimal point.
+_DIGITS = r"^[+-]?(?=\.?\d)\d*+(?:\.\d*+)?"
+_NUMBER = rf"{_DIGITS}\z"
+_SCIENTIFIC = rf"{_DIGITS}(?:[eE][+-]?\d++)?\z"
 
 
 def number_text(text: ColumnOrName) -> Column:
@@ -24,7 +26,12 @@ def is_finite(number: ColumnOrName) -> Column:
 
 def parse_number(text: ColumnOrName) -> Column:
     """A plain number as a double; null for anything else, or if a double cannot hold it."""
-    return number_text(text).cast("double")
+    return _finite_or_null(number_text(text).cast("double"))
+
+
+def parse_scientific(text: ColumnOrName) -> Column:
+    """Like `parse_number` for a spreadsheet's numbers, such as ` 1.5E-07 `."""
+    return _finite_or_null(F.regexp_substr(F.trim(text), F.lit(_SCIENTIFIC)).cast("double"))
 
 
 def parse_money(text: ColumnOrName) -> Column:
@@ -50,3 +57,8 @@ def parse_bracket_percent(text: ColumnOrName) -> Column:
 def parse_first_number(text: ColumnOrName) -> Column:
     """The first amount in the text: `$45,100.25 (3.1%)` as 45100.25."""
     return parse_number(F.regexp_extract(F.translate(text, "$,", ""), r"[\d.]+", 0))
+
+
+def _finite_or_null(number: Column) -> Column:
+    """Written with an array because a condition would evaluate the number twice."""
+    return F.get(F.array_remove(F.array_remove(F.array(number), math.inf), -math.inf), 0)

@@ -6,30 +6,62 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import ColumnOrName
+from pricewright.functions.markup import scripts
 
-_OBJECT_NESTING = 6
-_STRING = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
-_LIST_OF_LISTS = r"\[(?:[^\[\]]++|\[[^\[\]]*+\])*+\]"
+_STRING = r"""'(?:[^'\\\n]++|\\.)*+'|"(?:[^"\\\n]++|\\.)*+"|`(?:[^`\\]++|\\.)*+`"""
+_COMMENT = r"(?<!\\)/(?:/[^\n]*+|\*.*?(?:\*/|\z))"
+_LIST_OF_LISTS = r"\[(?:[^\[\]{}]++|\[[^\[\]{}]*+\])*+\]"
+
+# The object whose own members are being searched.
+_IN_OPTIONS, _IN_FIRST_SERIES, _NOWHERE = range(3)
 
 
 def chart_data(html: ColumnOrName, chart_id: str) -> Column:
     """The `data` of the first series in the first `.chart('<id>', {...})` call, as JSON text.
 
-    Empty if the page has no such call, or if that series has no literal list.
+    Calls in comments and strings do not count. The result is null if the page has no such call, or
+    if that series has no literal list. Objects may nest to any depth.
     """
     call = rf"""\.chart\(\s*+['"]{re.escape(chart_id)}['"]"""
-    first_series = rf"\s*+,\s*+{_member('series')}\[\s*+{_member('data')}({_LIST_OF_LISTS})"
-    data = F.regexp_extract(html, f"{call}(?:{first_series})?", 1)
-    return F.regexp_replace(data, r",(?=\s*+\])", "")
+    arguments = rf"""(?s)\A(?:[^.'"`]++|{_STRING}|(?!{call}).)*+{call}(.*)"""
+
+    def after_call(script: Column) -> Column:
+        code = F.regexp_replace(script, rf"(?s)({_STRING})|{_COMMENT}", "$1")
+        return F.regexp_extract(code, arguments, 1)
+
+    naming_it = F.filter(scripts(html), lambda script: script.contains(chart_id))
+    rest = F.get(F.array_remove(F.transform(naming_it, after_call), ""), 0)
+    options = F.regexp_extract(rest, r"(?s)\A\s*+,\s*+\{(.*)", 1)
+    return F.regexp_replace(_first_series_data(options), r"\A[^\[]++|,(?=\s*+\])", "")
+
+
+def _first_series_data(options: Column) -> Column:
+    """Walk over the braces and the two labels of interest, counting how deep each lies."""
+    series, data = rf"{_label('series')}\[\s*+\{{", _label("data") + _LIST_OF_LISTS
+    tokens = F.regexp_extract_all(options, F.lit(rf"(?s)({series}|{data}|[{{}}])|{_STRING}"), 1)
+
+    def state(place: Column | int, depth: Column | int, found: Column | None = None) -> Column:
+        parts = F.lit(place), F.lit(depth), F.lit(found).cast("string")
+        return F.struct(
+            *(part.alias(name) for part, name in zip(parts, ("place", "depth", "data")))
+        )
 
+    def step(now: Column, token: Column) -> Column:
+        place, depth, is_own = now["place"], now["depth"], now["depth"] == 0
+        return (
+            F.when(place == _NOWHERE, now)
+            .when(is_own & (token == "}"), state(_NOWHERE, 0))
+            .when(is_own & (place == _IN_OPTIONS) & token.like("%_{"), state(_IN_FIRST_SERIES, 0))
+            .when(
+                is_own & (place == _IN_FIRST_SERIES) & token.like("%]"), state(_NOWHERE, 0, token)
+            )
+            .when(token.endswith("{"), state(place, depth + 1))
+            .when(token == "}", state(place, depth - 1))
+            .otherwise(now)
+        )
 
-def _member(name: str) -> str:
-    """An object literal from its opening brace up to the value of its own member `name`."""
-    label = rf"""(?:'{name}'|"{name}"|\b{name})\s*+:\s*+"""
-    return rf"\{{(?:(?!{label}){_token(_OBJECT_NESTING)})*+{label}"
+    return F.aggregate(tokens, state(_IN_OPTIONS, 0), step)["data"]
 
 
-def _token(depth: int) -> str:
-    """A string, a whole nested object or a single other character."""
-    nested = rf"|\{{{_token(depth - 1)}*+\}}" if depth else ""
-    return f"(?:{_STRING}{nested}|[^{{}}])"
+def _label(name: str) -> str:
+    return rf"""(?:'{name}'|"{name}"|\b{name})\s*+:\s*+"""

@@ -25,6 +25,7 @@ def assert_maps(spark, function, cases):
         (
             numbers.parse_number,
             {"-1.5": -1.5, "+.5": 0.5, "7.": 7, "0": 0, "0" * 400 + "1": 1, "9" * 400: None}
+            | {"1" + "0" * 308: 1e308, "2" + "0" * 308: None}
             | dict.fromkeys(["", ".", "-", "1e3", " 1", "1\n", "1.2.3", "NaN", "1d", "٣", None]),
         ),
         (numbers.parse_money, {"$1,234.50": 1234.5, "-$2": -2, "N/A": None, "$": None}),
@@ -113,7 +114,8 @@ def test_element_text(spark):
         "<td> <b title='>'>a</b>&nbsp;\n</td>": "a",
         "&lt;b&gt; &amp;amp; R&D &unknown; 1 < 2": "<b> &amp; R&D &unknown; 1 < 2",
         "&#36;&#x24;&dollar;&#036 &apos;&eacute;&#128640;": "$$$$ 'é🚀",
-        **{text: text for text in ("&#0;", "&#xD800;", "&#1114112;", "&#99999999999999999999;")},
+        "1&#150;2&nbsp5 &notit; &#00000000000000000065;&#129;": "1–2\xa05 ¬it; A\x81",
+        **dict.fromkeys(["&#0;", "&#xD800;", "&#1114112;", "&#99999999999999999999;"], "\ufffd"),
         None: None,
     }
     assert_maps(spark, markup.element_text, cases)

@@ -10,9 +10,10 @@ from pricewright.operators.series import by_date
 LOOKBACK_ROWS = 14
 
 _FEATURES = ("last_size", "mean_size")
-_MAX_NEWTON_STEPS = 40
+_MAX_NEWTON_STEPS = 100
 _CONVERGED = 1e-6
 _SINGULAR = 1e13
+_ROUNDING = 1e-9
 
 
 def move_examples(changes: DataFrame, lookback: int = LOOKBACK_ROWS) -> DataFrame:
@@ -36,21 +37,25 @@ def move_examples(changes: DataFrame, lookback: int = LOOKBACK_ROWS) -> DataFram
 def fit_logistic(training: DataFrame) -> np.ndarray | None:
     """Maximum-likelihood intercept and slopes, or None if there is no unique maximum.
 
-    Each Newton step is one aggregation that returns ten sums. Collinear features make the
-    curvature singular, and labels that a line separates keep the steps from ever shrinking.
+    Each Newton step is one aggregation. There is no unique maximum if the features are collinear,
+    which makes the curvature singular, or if a line separates the labels: then the steps turn
+    towards a direction that suits every row. Failing to converge for any other reason is an error.
     """
-    weights, step, best = np.zeros(len(_FEATURES) + 1), 0.0, np.inf
+    weights = step = np.zeros(len(_FEATURES) + 1)
+    best = np.inf
     for _ in range(_MAX_NEWTON_STEPS):
-        loss, gradient, curvature = _loss_surface(training, weights + step)
+        loss, gradient, curvature, separates = _loss_surface(training, weights + step, step)
+        if separates:
+            return None
         if loss > best * (1 + _CONVERGED):
-            step /= 2
+            step = step / 2
             continue
         if np.linalg.cond(curvature) > _SINGULAR:
             return None
         weights, step, best = weights + step, np.linalg.solve(curvature, gradient), loss
         if np.abs(step).max() < _CONVERGED:
             return weights + step
-    return None
+    raise ArithmeticError(f"The logistic fit did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
 def move_probability(weights: np.ndarray | None) -> Column:
@@ -64,13 +69,21 @@ def _log_odds(weights: np.ndarray) -> Column:
     return sum((slope * F.col(name) for slope, name in zip(slopes, _FEATURES)), intercept)
 
 
-def _loss_surface(training: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log-likelihood, its downhill gradient and its curvature at the weights."""
+def _loss_surface(
+    training: DataFrame, weights: np.ndarray, step: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray, bool]:
+    """The loss, its downhill gradient, its curvature, and if weights or step split the labels."""
+
+    def splits(direction: np.ndarray) -> Column:
+        margin = (2 * F.col("label") - 1) * _log_odds(direction)
+        return (F.max(margin) > 0) & (F.min(margin) >= -_ROUNDING * F.max(margin))
+
     terms = ("1", *_FEATURES)
     gradient = (f"sum((label - p) * {x})" for x in terms)
     curvature = (f"sum(p * (1 - p) * {min(x, y)} * {max(x, y)})" for x in terms for y in terms)
     loss = "sum(greatest(z, 0) - label * z + log1p(exp(-abs(z))))"
     scored = training.withColumns({"z": _log_odds(weights), "p": move_probability(weights)})
-    sums = np.nan_to_num(np.array(scored.selectExpr(loss, *gradient, *curvature).first(), float))
-    size = len(terms)
-    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size)
+    totals = map(F.expr, (loss, *gradient, *curvature))
+    separates, *sums = scored.select(splits(weights) | splits(step), *totals).first()
+    sums, size = np.nan_to_num(np.array(sums, float)), len(terms)
+    return sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size), bool(separates)

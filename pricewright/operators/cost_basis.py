@@ -3,19 +3,24 @@
 A buy adds to the units held and to their cost. A sell removes units, never more than are held,
 and the same share of the cost. Any stretch of consecutive trades therefore acts in a simple way:
 
-    units -> max(units + net amount, units that it would leave if it started from none)
+    units -> max(units - what its sells would lack if it started from none, 0) + what it would leave
     cost  -> cost * share that survives its sells + surviving cost of its own buys
 
-Stretches are summarised side by side, and only their summaries are chained in order.
+Stretches are of bounded size and are folded side by side; only their summaries are chained in
+order. The level of units restarts wherever the position empties, so a mistyped giant amount does
+not blur the small ones after it.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import utc_month, year_month
 from pricewright.operators.ledger import TRADE_ORDER, buys_and_sells
 from pricewright.operators.ordered import with_ranges
 from pricewright.operators.recurrence import Step, carry_forward
+from pricewright.operators.skew import spread
 
 _STRETCH_ORDER = ["month", "range_no"]
 _STRETCH = ["asset", *_STRETCH_ORDER]
@@ -23,18 +28,20 @@ _STRETCH = ["asset", *_STRETCH_ORDER]
 
 def monthly_average_cost(trades: DataFrame) -> DataFrame:
     """Per asset and month with a trade: closing units and cost basis, and the realised gain."""
+    fields = (*TRADE_ORDER, "signed_amount", "price", "fee")
     steps = buys_and_sells(trades.where("amount > 0")).select(
-        "asset", utc_month("ts").alias("month"), *TRADE_ORDER, "signed_amount", "price", "fee"
+        "asset", utc_month("ts").alias("month"), *fields
+    )
+    ranged = spread(with_ranges(steps, ["asset"], TRADE_ORDER), *_STRETCH)
+    stretches = ranged.groupBy(*_STRETCH).agg(
+        F.sort_array(F.collect_list(F.struct(*fields))).alias("trades")
     )
-    holdings = _with_units(with_ranges(steps, ["asset"], TRADE_ORDER))
+    effects = _cost_effects(stretches.join(_opening_units(stretches), _STRETCH))
     cost = Step(scale=F.col("surviving_share"), shift=F.col("surviving_cost"))
-    stretches = carry_forward(_cost_effects(holdings), ["asset"], _STRETCH_ORDER, {"cost": cost})
-
-    in_order = Window.partitionBy("asset").orderBy(*_STRETCH_ORDER)
-    opening_cost = F.lag("cost", default=0.0).over(in_order)
-    gain = F.col("own_gain") - opening_cost * (1 - F.col("surviving_share"))
+    gain = F.col("own_gain") - _previous("cost") * (1 - F.col("surviving_share"))
     return (
-        stretches.withColumn("gain", gain)
+        carry_forward(effects, ["asset"], _STRETCH_ORDER, {"cost": cost})
+        .withColumn("gain", gain)
         .groupBy("asset", year_month("month").alias("month"))
         .agg(
             F.max_by("units", "range_no").alias("units"),
@@ -44,61 +51,51 @@ def monthly_average_cost(trades: DataFrame) -> DataFrame:
     )
 
 
-def _with_units(steps: DataFrame) -> DataFrame:
-    """Add the units held before and after each trade."""
-    in_order = Window.partitionBy(*_STRETCH).orderBy(*TRADE_ORDER)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bought = F.sum(F.greatest("signed_amount", F.lit(0.0))).over(so_far)
-    # No more can be sold than was bought. Leaving out the excess keeps a mistyped amount from
-    # swallowing the digits of the trades after it.
-    level = F.sum(F.greatest("signed_amount", -F.col("bought"))).over(so_far)
-    walk = (
-        steps.withColumns(
-            {
-                "step_no": F.row_number().over(in_order),
-                "net": F.sum("signed_amount").over(so_far),
-                "bought": bought,
-            }
-        )
-        .withColumn("level", level)
-        .withColumn("from_none", F.col("level") - F.least(F.min("level").over(so_far), F.lit(0.0)))
-    )
+def _opening_units(stretches: DataFrame) -> DataFrame:
+    def from_none(now: Column, trade: Column) -> dict[str, Column]:
+        level = now["leaves"] + trade["signed_amount"]
+        lacks = now["lacks"] - F.least(level, F.lit(0.0))
+        return {"leaves": F.greatest(level, F.lit(0.0)), "lacks": lacks}
 
-    effects = walk.groupBy(*_STRETCH).agg(
-        *(F.max_by(name, "step_no").alias(name) for name in ("net", "from_none"))
-    )
-    closing = {"closing": Step(shift=F.col("net"), floor=F.col("from_none"))}
-    previous = Window.partitionBy("asset").orderBy(*_STRETCH_ORDER)
-    openings = carry_forward(effects, ["asset"], _STRETCH_ORDER, closing).select(
-        *_STRETCH, F.lag("closing", default=0.0).over(previous).alias("opening")
-    )
-    return (
-        walk.join(openings, _STRETCH)
-        .withColumn("units", F.greatest(F.col("opening") + F.col("net"), "from_none"))
-        .withColumn("units_before", F.coalesce(F.lag("units").over(in_order), "opening"))
-    )
+    summaries = _folded(stretches, from_none, leaves=0.0, lacks=0.0)
+    summaries = summaries.withColumn("change", _previous("leaves") - F.col("lacks"))
+    carried = {"carried": Step(shift=F.col("change"), floor=0.0)}
+    chained = carry_forward(summaries, ["asset"], _STRETCH_ORDER, carried)
+    return chained.select(*_STRETCH, (_previous("carried") + _previous("leaves")).alias("opening"))
 
 
-def _cost_effects(holdings: DataFrame) -> DataFrame:
+def _cost_effects(stretches: DataFrame) -> DataFrame:
     """One row per stretch. `own_gain` is its gain if the units that it starts with were free."""
-    amount, before = F.col("signed_amount"), F.col("units_before")
-    is_sell = amount < 0
-    kept_share = F.when(is_sell & (before > 0), F.col("units") / before).otherwise(1.0)
-    from_here_on = (
-        Window.partitionBy(*_STRETCH)
-        .orderBy(F.desc("step_no"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    survives = F.col("survives")
-    outlay = amount * F.col("price") + F.col("fee")
-    proceeds = F.least(-amount, before) * F.col("price") - F.col("fee")
-    return (
-        holdings.withColumn("survives", F.product(kept_share).over(from_here_on))
-        .groupBy(*_STRETCH)
-        .agg(
-            F.max_by("units", "step_no").alias("units"),
-            F.min_by(survives, "step_no").alias("surviving_share"),
-            F.sum(F.when(is_sell, 0.0).otherwise(outlay * survives)).alias("surviving_cost"),
-            F.sum(F.when(is_sell, proceeds).otherwise(outlay * (survives - 1))).alias("own_gain"),
-        )
-    )
+
+    def after(now: Column, trade: Column) -> dict[str, Column]:
+        moved = F.greatest(trade["signed_amount"], -now["units"])
+        paid = moved * trade["price"] + trade["fee"]
+        sold_share = F.when(moved < 0, -moved / now["units"]).otherwise(0.0)
+        added = F.when(moved > 0, paid).otherwise(-now["surviving_cost"] * sold_share)
+        return {
+            "units": now["units"] + moved,
+            "surviving_share": now["surviving_share"] * (1 - sold_share),
+            "surviving_cost": now["surviving_cost"] + added,
+            "own_gain": now["own_gain"] + (added - paid),
+        }
+
+    start = {"surviving_share": 1.0, "surviving_cost": 0.0, "own_gain": 0.0}
+    return _folded(stretches, after, units=F.col("opening"), **start)
+
+
+def _folded(
+    stretches: DataFrame,
+    step: Callable[[Column, Column], dict[str, Column]],
+    **start: Column | float,
+) -> DataFrame:
+    """Each stretch's state after `step` has been applied for every one of its trades."""
+
+    def state(values: dict) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+    end = F.aggregate("trades", state(start), lambda now, trade: state(step(now, trade)))
+    return stretches.select(*_STRETCH, F.inline(F.array(end)))
+
+
+def _previous(name: str) -> Column:
+    return F.lag(name, default=0.0).over(Window.partitionBy("asset").orderBy(*_STRETCH_ORDER))

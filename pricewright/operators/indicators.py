@@ -1,12 +1,12 @@
 """The indicators that forecast sites print, recomputed from stored prices."""
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.dates import utc_date
 from pricewright.functions.prices import percent_change
 from pricewright.operators.increments import union_batches
-from pricewright.operators.recurrence import Step, carry_forward
 from pricewright.operators.series import by_date
 
 AVERAGE_DAYS = (50, 200)
@@ -55,19 +55,18 @@ def audit_relative_strength(snapshots: DataFrame, prices: DataFrame) -> DataFram
 
 def relative_strength(prices: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     """Wilder's index for every row: plain means over the first changes, smoothed from then on."""
+
+    def index(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("day")
+        sizes = pd.DataFrame({"gain": days["move"], "loss": -days["move"]}).clip(lower=0)
+        sizes.iloc[period : period + 1] = sizes.iloc[1 : period + 1].mean().to_numpy()
+        means = sizes.iloc[period:].ewm(alpha=1 / period, adjust=False).mean()
+        return days[["asset", "day"]].assign(rsi=100 * means["gain"] / means.sum(axis=1))
+
     move = (F.col("open_price") - F.lag("open_price").over(by_date())).cast("double")
-    moves = prices.select(
-        "asset", "price_date", move.alias("move"), (F.row_number().over(by_date()) - 1).alias("n")
-    )
-    decay = F.when(F.col("n") > period, (period - 1) / period).otherwise(1.0)
-    steps = {
-        name: Step(scale=decay, shift=F.greatest(F.col("move") * sign, F.lit(0.0)) / period)
-        for name, sign in (("gain", 1), ("loss", -1))
-    }
-    index = F.try_divide("gain", F.col("gain") + F.col("loss")) * 100
-    return carry_forward(moves, ["asset"], ["n"], steps).select(
-        "asset", "price_date", F.when(F.col("n") >= period, index).alias("rsi")
-    )
+    moves = prices.select("asset", F.unix_date("price_date").alias("day"), move.alias("move"))
+    indexes = moves.groupBy("asset").applyInPandas(index, "asset string, day int, rsi double")
+    return indexes.select("asset", F.date_from_unix_date("day").alias("price_date"), "rsi")
 
 
 def _on_issue_dates(

@@ -22,7 +22,7 @@ def carry_forward(
 ) -> DataFrame:
     """Add, for each named step, the value after the row, starting from 0 in every group.
 
-    A group is handled in one task, so it must be bounded: one row per day, or summaries of ranges.
+    A group is walked row by row in one task, so this is for summaries of ranges, not for raw rows.
     """
 
     def follow(group: pa.Table) -> pa.Table:

@@ -1,10 +1,6 @@
 """Stretches in which a price hardly moves ("boxes"), and the breakouts between them."""
 
-from decimal import MAX_PREC, Context, Decimal
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import as_double
@@ -15,6 +11,8 @@ from pricewright.operators.skew import spread
 BAND_PCT = 3
 MIN_BOX_DAYS = 5
 
+_FOLD_ROWS = 128
+
 
 def regimes(prices: DataFrame, band_pct: float = BAND_PCT) -> DataFrame:
     """Flag rows that leave the band around the previous row; each such breakout opens a regime.
@@ -81,28 +79,53 @@ def anchored_boxes(
     """Boxes whose rows all stay within the band around the box's own first price.
 
     Where a box starts depends on where the last one ended, which no window can express. Each
-    asset's series, one row per day, is walked once instead, in exact decimal arithmetic.
+    asset's series, one row per day, is folded once instead, in exact decimal arithmetic. Spark
+    copies a fold's state at every step, so finished boxes are set aside after each run of rows.
     """
-    band, exact = Decimal(str(band_pct)) / 100, Context(prec=MAX_PREC)
-
-    def split(days: pa.Table) -> pa.Table:
-        days = days.sort_by("price_date")
-        starts, low, high = [], None, None
-        for row, price in enumerate(map(Decimal, days["open_price"].to_pylist())):
-            if not starts or not low <= price <= high:
-                starts.append(row)
-                low, high = exact.multiply(price, 1 - band), exact.multiply(price, 1 + band)
-        sizes = np.diff([*starts, len(days)])
-        found = {
-            "asset": days["asset"].take(starts),
-            "box_start": days["price_date"].take(starts),
-            "box_end": days["price_date"].take(starts + sizes - 1),
-            "n_days": sizes,
-            "anchor_price": days["open_price"].take(starts),
-        }
-        return pa.table(found).filter(sizes >= min_days)
-
-    price_type = dict(prices.dtypes)["open_price"]
-    layout = f"asset string, box_start date, box_end date, n_days bigint, anchor_price {price_type}"
-    series = spread(prices.select("asset", "price_date", "open_price"), "asset")
-    return series.groupBy("asset").applyInArrow(split, layout)
+    n_rows = F.size("days")
+
+    def price_at(row: Column) -> Column:
+        return F.get("days", row)["open_price"]
+
+    def state(first: Column, starts: Column, sizes: Column) -> Column:
+        return F.struct(first.alias("first"), starts.alias("starts"), sizes.alias("sizes"))
+
+    def extended(now: Column, first: Column, starts: Column, sizes: Column) -> Column:
+        return state(first, F.concat(now["starts"], starts), F.concat(now["sizes"], sizes))
+
+    def next_row(now: Column, row: Column) -> Column:
+        first, size = now["first"], row - now["first"]
+        return (
+            F.when((size == 0) | within_band(price_at(row), price_at(first), band_pct), now)
+            .when(size < min_days, state(row, now["starts"], now["sizes"]))
+            .otherwise(extended(now, row, F.array(first), F.array(size)))
+        )
+
+    def next_run(now: Column, start: Column) -> Column:
+        # The row after the last has no price, which closes the last box.
+        rows = F.sequence(start, F.least(start + _FOLD_ROWS - 1, n_rows))
+        return F.aggregate(
+            rows,
+            state(now["first"], none, none),
+            next_row,
+            lambda end: extended(now, end["first"], end["starts"], end["sizes"]),
+        )
+
+    none = F.array().cast("array<int>")
+    runs = F.sequence(F.lit(0), n_rows, F.lit(_FOLD_ROWS))
+
+    def box(start: Column, size: Column) -> Column:
+        return F.struct(
+            F.get("days", start)["price_date"].alias("box_start"),
+            F.get("days", start + size - 1)["price_date"].alias("box_end"),
+            size.cast("bigint").alias("n_days"),
+            price_at(start).alias("anchor_price"),
+        )
+
+    found = F.aggregate(
+        runs, state(F.lit(0), none, none), next_run, lambda end: F.zip_with(
+            end["starts"], end["sizes"], box
+        )
+    )
+    days = F.sort_array(F.collect_list(F.struct("price_date", "open_price"))).alias("days")
+    return spread(prices, "asset").groupBy("asset").agg(days).select("asset", F.inline(found))

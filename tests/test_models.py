@@ -202,6 +202,15 @@ def test_no_model_without_a_unique_maximum(spark, examples):
     assert move_risk.fit_logistic(training.coalesce(1).checkpoint()) is None
 
 
+def test_a_fit_that_runs_out_of_steps_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(move_risk, "_MAX_NEWTON_STEPS", 2)
+    training = spark.range(90).selectExpr(
+        "int(id % 4 = 0) label", "id % 5 last_size", "id % 7 mean_size"
+    )
+    with pytest.raises(ArithmeticError):
+        move_risk.fit_logistic(training)
+
+
 def test_clusters_are_stable_under_their_own_means(spark, data_dir):
     profiles, counts = {}, {}
     for asset, (_, prices) in coin_series(data_dir).items():

@@ -16,12 +16,14 @@ from pricewright.plans import (
     prices,
     publications,
     returns,
+    runs,
     streams,
 )
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
+    runs,
     loads,
     lake,
     exports,

@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.operators.skew import salted_lookup
+from pricewright.operators.skew import lookup
 
 
 def union_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -21,22 +21,22 @@ def marks(stored: DataFrame, column: str, name: str = "mark") -> DataFrame:
     return stored.groupBy("asset").agg(F.max(column).alias(name))
 
 
-def days_after_mark(
-    incoming: DataFrame, stored: DataFrame, history_start: date | None = None
+def with_first_wanted(
+    payloads: DataFrame, stored: DataFrame, history_start: date | None = None
 ) -> DataFrame:
-    """Of a table with one row per asset and date, the rows after the asset's last stored date.
+    """Give each payload `first_wanted`, the day after its asset's last stored one.
 
-    An asset without stored rows keeps all, or those from `history_start` on. Gaps before the mark
-    stay unfilled.
+    For an asset without stored rows that is `history_start`; null wants every day. Gaps before the
+    mark stay unfilled.
     """
-    first_wanted = F.coalesce(F.date_add("mark", 1), F.lit(history_start), "price_date")
-    marked = incoming.join(marks(stored, "price_date"), "asset", "left")
-    return marked.where(F.col("price_date") >= first_wanted).drop("mark")
+    marked = lookup(payloads, marks(stored, "price_date"), ["asset"], ["payload_id"])
+    first_wanted = F.coalesce(F.date_add("mark", 1), F.lit(history_start))
+    return marked.withColumn("first_wanted", first_wanted).drop("mark")
 
 
 def flag_new_publications(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add `is_new`: whether the page was issued after its asset's latest stored snapshot."""
-    marked = salted_lookup(pages, marks(snapshots, "issued_at"), ["asset"], ["payload_id"])
+    marked = lookup(pages, marks(snapshots, "issued_at"), ["asset"], ["payload_id"])
     is_new = F.coalesce(F.col("issued_at") > F.col("mark"), F.isnotnull("issued_at"))
     return marked.select(*pages.columns, is_new.alias("is_new"))
 

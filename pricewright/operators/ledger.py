@@ -11,22 +11,18 @@ from pricewright.functions.prices import percent_change
 from pricewright.operators.increments import union_batches
 from pricewright.operators.ordered import as_of_join, running_sums
 from pricewright.operators.series import by_date
-from pricewright.operators.skew import salted_lookup
+from pricewright.operators.skew import lookup
 
 TRADE_ORDER = ("ts", "id")
 
-# Amounts that cancel leave a floating-point residue of up to this share of their sizes.
-_RESIDUE = 1e-15
-
 
 def trade_totals(trades: DataFrame, key: Sequence[str | Column]) -> DataFrame:
     """Count, amount and amount-weighted price per key and trade type. Also runs on a stream."""
-    amount = F.sum("amount")
-    cancels_out = F.abs(amount) <= _RESIDUE * F.sum(F.abs("amount"))
+    amount = _exact_sum("amount")
     return trades.groupBy(*key, normal_label("txn_type").alias("txn_type")).agg(
         F.count("*").alias("cnt"),
         amount.alias("sum_amount"),
-        F.when(~cancels_out, F.sum(F.col("price") * F.col("amount")) / amount).alias("avg_price"),
+        F.try_divide(F.sum(F.col("price") * F.col("amount")), amount).alias("avg_price"),
     )
 
 
@@ -122,7 +118,17 @@ def unrecorded_trades(sheet_trades: DataFrame, ledger: DataFrame) -> DataFrame:
     numbered = running_sums(sheet_trades, ["asset"], ["row_no"], {"number": F.lit(1)})
     held = ledger.groupBy("asset").agg(F.count("*").alias("held"))
     return (
-        salted_lookup(numbered, held, ["asset"], ["row_no"])
+        lookup(numbered, held, ["asset"], ["row_no"])
         .where(F.col("number") > F.coalesce("held", F.lit(0)))
         .select(*sheet_trades.columns, (F.col("number") - 1).alias("pos"))
     )
+
+
+def _exact_sum(name: str) -> Column:
+    """A sum of doubles in which amounts that cancel as written, such as 0.1 + 0.2 - 0.3, give zero.
+
+    Values are added as decimals. Only what a decimal cannot hold is added in floating point.
+    """
+    written = F.col(name).try_cast("decimal(38,18)")
+    beyond = F.col(name) - F.coalesce(written.cast("double"), F.lit(0.0))
+    return F.coalesce(F.try_sum(written).cast("double") + F.sum(beyond), F.sum(name))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import once
 from pricewright.session import shuffle_partitions
-from pricewright.workspace import checkpointed
 
 # Session setting: the number of rows below which a range is not worth a task of its own.
 MIN_RANGE_ROWS = "spark.pricewright.minRangeRows"
@@ -29,6 +28,13 @@ def running_sums(
     return _accumulate(rows, key, order, values, F.sum, _add, Window.currentRow)
 
 
+def greatest_so_far(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
+) -> DataFrame:
+    """Add each value's maximum over the group's rows up to and including the row."""
+    return _accumulate(rows, key, order, values, F.max, F.greatest, Window.currentRow)
+
+
 def greatest_before(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
@@ -64,9 +70,7 @@ def as_of_join(
         allowMissingColumns=True,
     )
     # A state has no event id, which sorts it ahead of the events of its own instant.
-    order = ["at", event_id]
-    latest = {"latest": F.col("state")}
-    matched = _accumulate(timeline, key, order, latest, F.max, F.greatest, Window.currentRow)
+    matched = greatest_so_far(timeline, key, ["at", event_id], {"latest": F.col("state")})
     return matched.where(F.isnull("state")).select(*events.columns, "latest.*")
 
 
@@ -75,18 +79,17 @@ def with_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
     `is_split` marks the groups that touch a cut; all others lie within one range. The cuts are
     positions drawn at random, a few per shuffle partition. They only decide where a row is
-    processed, and are checkpointed so that every pass and every retried task sees the same ones.
+    processed, and are fetched once so that every pass and every retried task sees the same ones.
     """
     spark = rows.sparkSession
     total = rows.count()
     min_rows = int(spark.conf.get(MIN_RANGE_ROWS, str(_DEFAULT_MIN_RANGE_ROWS)))
     wanted = min(total // min_rows, _RANGES_PER_PARTITION * shuffle_partitions(spark))
-    if wanted < 2:
-        return rows.withColumns({"range_no": F.lit(0), "is_split": F.lit(False)})
 
     placed = rows.withColumns({"position": F.struct(*key, *order), "range_no": F.lit(0)})
-    drawn = placed.select("position").sample(wanted / total, seed=0)
-    cuts = checkpointed(drawn.agg(F.sort_array(F.collect_set("position")))).scalar()
+    drawn = placed.select("position").sample(wanted / max(total, 1), seed=0).toArrow()
+    fixed = spark.createDataFrame(drawn, placed.select("position").schema)
+    cuts = fixed.coalesce(1).agg(F.sort_array(F.collect_set("position"))).scalar()
 
     # A binary search for the number of cuts that lie before the row.
     passed = F.col("range_no")

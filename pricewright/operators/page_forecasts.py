@@ -1,9 +1,10 @@
 """The forecasts printed on usable pages, as one typed row per hour, day, month or year.
 
-A page's rows are numbered by `pos` while they are still one array, so nothing is shuffled.
+A page is first reduced to arrays of cell texts. Its rows are numbered by `pos` as those are
+exploded.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,12 +49,29 @@ class BlogLayout:
 
 
 BLOG_LAYOUT = BlogLayout()
-
-
-def daily_forecasts(pages: DataFrame, layout: BlogLayout = BLOG_LAYOUT) -> DataFrame:
-    """A blog's day-by-day forecast. Later dates are often misprinted, so only the first counts."""
-    rows = _table_rows(range(layout.daily, layout.daily + 1), ("Date", "Price", "Change"))
-    return _one_row_each(pages, rows).select(
+BLOG_PARTS = ("days", "widget", "months", "years")
+
+
+def with_blog_cells(
+    pages: DataFrame, parts: Collection[str] = BLOG_PARTS, layout: BlogLayout = BLOG_LAYOUT
+) -> DataFrame:
+    """Add each of the named parts of a blog as an array of rows. Its tables are cut out once."""
+    tabled = {
+        "days": (range(layout.daily, layout.daily + 1), ("Date", "Price", "Change")),
+        "months": (layout.monthly, ("Month", *_BAND_HEADERS)),
+        "years": (range(layout.yearly, layout.yearly + 1), ("Year", *_BAND_HEADERS)),
+    }
+    if "widget" in parts:
+        pages = _with_widget(pages)
+    pages = pages.withColumn("tables", once(elements("markup", "table")))
+    for name in sorted(tabled.keys() & parts):
+        pages = pages.withColumn(name, once(_table_rows(*tabled[name])))
+    return pages.drop("tables")
+
+
+def daily_forecasts(cells: DataFrame) -> DataFrame:
+    """The forecast in a blog's `days`. Later dates are often misprinted; only the first counts."""
+    return _one_row_each(cells, F.col("days")).select(
         *_ROW,
         F.date_add(utc_date(parse_date_text("first_label")), "pos").alias("target_date"),
         parse_money(F.get("cells", 1)).alias("close_price"),
@@ -61,29 +79,26 @@ def daily_forecasts(pages: DataFrame, layout: BlogLayout = BLOG_LAYOUT) -> DataF
     )
 
 
-def active_year_bands(pages: DataFrame) -> DataFrame:
-    """The monthly bands of the year that a blog's widget shows, as published."""
-    months = _one_row_each(_with_widget(pages), F.col("widget"))
-    return _bands(months, parse_month_text(F.get("cells", 0)))
+def active_year_bands(cells: DataFrame) -> DataFrame:
+    """The monthly bands of the year that a blog's `widget` shows, as published."""
+    return _bands(_one_row_each(cells, F.col("widget")), parse_month_text(F.get("cells", 0)))
 
 
-def monthly_bands(pages: DataFrame, layout: BlogLayout = BLOG_LAYOUT) -> DataFrame:
-    """A blog's widget months and then its monthly tables, with mislabelled prices put in order."""
-    rows = F.concat("widget", _table_rows(layout.monthly, ("Month", *_BAND_HEADERS)))
-    months = _one_row_each(_with_widget(pages), rows)
+def monthly_bands(cells: DataFrame) -> DataFrame:
+    """The bands in a blog's `widget` and then its `months`, mislabelled prices put in order."""
+    months = _one_row_each(cells, F.concat("widget", "months"))
     return _bands(months, parse_month_text(F.get("cells", 0))).withColumns(repaired_band())
 
 
-def yearly_bands(pages: DataFrame, layout: BlogLayout = BLOG_LAYOUT) -> DataFrame:
-    """A blog's yearly bands as published. Its years have gaps, so each label is read."""
-    rows = _table_rows(range(layout.yearly, layout.yearly + 1), ("Year", *_BAND_HEADERS))
-    return _bands(_one_row_each(pages, rows), parse_year_text(F.get("cells", 0)))
+def yearly_bands(cells: DataFrame) -> DataFrame:
+    """The bands in a blog's `years` as published. They have gaps, so each label is read."""
+    return _bands(_one_row_each(cells, F.col("years")), parse_year_text(F.get("cells", 0)))
 
 
-def blog_bands(pages: DataFrame, layout: BlogLayout = BLOG_LAYOUT) -> DataFrame:
+def blog_bands(cells: DataFrame) -> DataFrame:
     """A blog's monthly and yearly bands together, told apart by `horizon`."""
-    months = monthly_bands(pages, layout).withColumn("horizon", F.lit("month"))
-    return months.unionByName(yearly_bands(pages, layout).withColumn("horizon", F.lit("year")))
+    months = monthly_bands(cells).withColumn("horizon", F.lit("month"))
+    return months.unionByName(yearly_bands(cells).withColumn("horizon", F.lit("year")))
 
 
 def rating_bands(pages: DataFrame) -> DataFrame:
@@ -98,7 +113,8 @@ def rating_bands(pages: DataFrame) -> DataFrame:
     grids = F.transform(all_but_last(all_but_first("tables")), table_grid)
     horizons = (
         pages.withColumn("tables", elements("markup", "table"))
-        .withColumn("grids", once(grids))
+        .select("payload_id", *PUBLICATION, once(grids).alias("grids"))
+        .distinct()
         .select("*", F.inline(F.array(horizon("month", "Month"), horizon("year", "Year"))))
     )
     is_monthly = F.col("horizon") == "month"
@@ -114,27 +130,26 @@ def rating_bands(pages: DataFrame) -> DataFrame:
 
 
 def with_chart(pages: DataFrame, chart_id: str = "price24") -> DataFrame:
-    """Add `chart`: the pairs of the first series of that chart in the page's scripts."""
-    pairs = parse_document(chart_data("body", chart_id), TIME_SERIES)
-    return pages.withColumn("chart", once(pairs))
+    """Add `chart`: the pairs of the first series of that chart; null if it cannot be read."""
+    return (
+        pages.withColumn("chart", once(chart_data("body", chart_id)))
+        .withColumn("chart", once(parse_document("chart", TIME_SERIES)))
+        .withColumn("chart", F.when(is_time_series(F.col("chart")), F.col("chart")))
+    )
 
 
 def hourly_forecasts(charts: DataFrame, *kept: str) -> DataFrame:
-    """One row per pair of each readable `chart`, beside the page's `kept` columns."""
-    return (
-        charts.where(is_time_series(F.col("chart")))
-        .select("*", F.posexplode("chart").alias("pos", "pair"))
-        .select(
-            *_ROW,
-            epoch_to_utc(F.get("pair", 0)).alias("target_time"),
-            F.get("pair", 1).alias("price"),
-            *kept,
-        )
+    """One row per pair of each `chart`, beside the page's `kept` columns."""
+    return charts.select("*", F.posexplode("chart").alias("pos", "pair")).select(
+        *_ROW,
+        epoch_to_utc(F.get("pair", 0)).alias("target_time"),
+        F.get("pair", 1).alias("price"),
+        *kept,
     )
 
 
 def _table_rows(places: range, headers: Sequence[str]) -> Column:
-    tables = F.slice(elements("markup", "table"), places.start + 1, len(places))
+    tables = F.slice("tables", places.start + 1, len(places))
     return _body_rows(F.transform(tables, table_grid), headers)
 
 
@@ -157,14 +172,14 @@ def _with_widget(pages: DataFrame) -> DataFrame:
     return (
         pages.withColumn("active_year", once(F.trim(attribute(tab, "data-prediction-tab"))))
         .withColumn("widget", once(elements(body, "tr", "prediction-table__body-row")))
-        .withColumn("widget", F.transform(rows, with_year))
+        .withColumn("widget", once(F.transform(rows, with_year)))
     )
 
 
 def _one_row_each(pages: DataFrame, rows: Column) -> DataFrame:
     """Explode a page's rows into `pos` and `cells`; `first_label` is the first row's first cell."""
     return (
-        pages.withColumn("rows", once(rows))
+        pages.withColumn("rows", rows)
         .withColumn("first_label", F.get(F.get("rows", 0), 0))
         .select("*", F.posexplode("rows").alias("pos", "cells"))
     )

@@ -1,7 +1,7 @@
 """Fetched forecast pages: their post dates, tables and market metrics.
 
-Two layouts exist, named by the payload's `source`: 'blog' and 'rating'. Everything here works on
-one page at a time and shuffles nothing, so a page that was delivered twice gives its rows twice.
+Two layouts exist, named by the payload's `source`: 'blog' and 'rating'. Pages are parsed one at
+a time, where they are read. Only what was parsed is ever shuffled, to drop repeated deliveries.
 """
 
 from collections.abc import Collection
@@ -22,6 +22,7 @@ from pricewright.functions.markup import (
     visible_markup,
 )
 from pricewright.operators.dedupe import keep_first
+from pricewright.operators.skew import broadcast_if_small, spread
 from pricewright.schemas import ARRIVAL
 
 SITES = ("blog", "rating")
@@ -83,21 +84,18 @@ def failures(pages: DataFrame) -> DataFrame:
     return failed.select(*ARRIVAL, "source", "asset", F.array("error").alias("reasons"))
 
 
-def first_fetches(pages: DataFrame, *content: str) -> DataFrame:
-    """Each publication once, with the `content` of its first fetch, and each failed page once.
+def first_fetches(pages: DataFrame) -> DataFrame:
+    """Each publication once, as it was first fetched."""
+    return keep_first(pages, PUBLICATION, ARRIVAL)
 
-    Keeping both lets a load sort out its input in a single pass over the bodies.
+
+def chosen_payloads(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The payloads with a chosen id, once each and spread over all tasks.
+
+    New pages lie together in a few files, so without that only a few tasks would parse them.
     """
-    is_usable = F.isnull("error")
-    fetches = pages.select(
-        *PUBLICATION,
-        *ARRIVAL,
-        "source",
-        "error",
-        F.when(~is_usable, F.col("payload_id")).alias("failure"),
-        *(F.when(is_usable, F.col(name)).alias(name) for name in content),
-    )
-    return keep_first(fetches, [*PUBLICATION, "failure"], ARRIVAL).drop("failure")
+    ids = broadcast_if_small(chosen.select("payload_id"))
+    return spread(payloads.join(ids, "payload_id", "left_semi"), "payload_id").distinct()
 
 
 def page_tables(pages: DataFrame) -> DataFrame:
@@ -105,9 +103,9 @@ def page_tables(pages: DataFrame) -> DataFrame:
     own_tables = F.when(_is_rating(), all_but_last("tables")).otherwise(F.col("tables"))
     return (
         pages.withColumn("tables", elements("markup", "table"))
-        .withColumn("tables", own_tables)
-        .select("payload_id", "source", F.posexplode("tables").alias("table_idx", "table"))
-        .select("payload_id", "source", "table_idx", table_grid(F.col("table")).alias("grid"))
+        .select("payload_id", "source", once(F.transform(own_tables, table_grid)).alias("grids"))
+        .distinct()
+        .select("payload_id", "source", F.posexplode("grids").alias("table_idx", "grid"))
     )
 
 
@@ -126,7 +124,8 @@ def table_cells(tables: DataFrame) -> DataFrame:
 
 def metric_pairs(pages: DataFrame) -> DataFrame:
     """Each page's metric names and value texts, in page order."""
-    pairs = pages.select("payload_id", F.posexplode(_metric_texts()).alias("pos", "pair"))
+    parsed = pages.select("payload_id", once(_metric_texts()).alias("pairs")).distinct()
+    pairs = parsed.select("payload_id", F.posexplode("pairs").alias("pos", "pair"))
     return pairs.select(
         "payload_id", "pos", F.get("pair", 0).alias("name"), F.get("pair", 1).alias("value")
     )
@@ -151,7 +150,7 @@ def with_metrics(pages: DataFrame, names: Collection[str] = tuple(METRICS)) -> D
 
 def market_snapshots(pages: DataFrame) -> DataFrame:
     """One row of all typed metrics per page."""
-    return with_metrics(pages).select("payload_id", *PUBLICATION, *METRICS)
+    return with_metrics(pages).select("payload_id", *PUBLICATION, *METRICS).distinct()
 
 
 def _is_rating() -> Column:

@@ -4,13 +4,14 @@
 array of typed entries. Only these compact rows are ever shuffled.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import all_but_last, http_failed, once
+from pricewright.functions.columns import all_but_last, bound, http_failed, once
 from pricewright.functions.dates import epoch_to_utc, parse_iso_date, utc_date
 from pricewright.functions.json_text import (
     TIME_SERIES,
@@ -37,13 +38,14 @@ _BAR_MEMBERS = {
 DAILY_LIMIT_PHRASE = "standard api rate limit is 25 requests per day"
 
 _IDENTITY = ("payload_id", "source", "asset_id", "fetched_at")
-_LAST_NUMBER_OF_A_LIST = r",\s*+(-?\d[\d.]*+(?:[eE][+-]?\d{1,3})?)\s*+\]"
+# An exponent of 10,000 or more makes a number zero or an overflow, which a double reads just as
+# well.
+_LAST_NUMBER_OF_A_LIST = r",\s*+(-?\d[\d.]*+(?:[eE][+-]?0*+\d{0,4})?)\s*+\]"
 
 
-def market_responses(payloads: DataFrame, market: Market, *, as_written: bool = False) -> DataFrame:
+def market_responses(payloads: DataFrame, market: Market) -> DataFrame:
     """The parsed responses of the market's provider."""
-    parse = chart_responses if market == CRYPTO else bar_responses
-    return parse(payloads, as_written=as_written)
+    return chart_responses(payloads) if market == CRYPTO else bar_responses(payloads)
 
 
 def market_prices(responses: DataFrame, market: Market, coin_symbols: DataFrame) -> DataFrame:
@@ -51,32 +53,29 @@ def market_prices(responses: DataFrame, market: Market, coin_symbols: DataFrame)
     return daily_points(responses, coin_symbols) if market == CRYPTO else daily_bars(responses)
 
 
-def chart_responses(payloads: DataFrame, *, as_written: bool = False) -> DataFrame:
+def chart_responses(payloads: DataFrame) -> DataFrame:
     """One row per delivered chart payload, with its `status` and, if usable, its `points`.
 
     The status is 'http_error', 'unreadable', 'misaligned' (the three lists disagree in length or
-    times), 'empty' or 'ok'. With `as_written` the values stay text, which keeps every digit.
+    times), 'empty' or 'ok'.
     """
-    members = ", ".join(f"{member}: {TIME_SERIES}" for member in _CHART_LISTS.values())
-    lists = [F.col("chart")[member] for member in _CHART_LISTS.values()]
-    times = F.transform(F.array(*lists), lambda pairs: F.transform(pairs, lambda p: F.get(p, 0)))
-    status = (
-        F.when(http_failed(), "http_error")
-        .when(~reduce(and_, map(is_time_series, lists)), "unreadable")
-        .when(F.array_size(F.array_distinct(times)) > 1, "misaligned")
-        .when(F.array_size(lists[0]) == 0, "empty")
-        .otherwise("ok")
-    )
-    values = F.col("values")
-    points = F.transform(lists[0], lambda pair, pos: _point(pair, pos, values))
-    return (
-        payloads.where(F.col("source") == "chart")
-        .withColumn("chart", once(parse_document("body", f"struct<{members}>")))
-        .withColumn("status", once(status))
-        .withColumn("values", once(_values_as_text()) if as_written else F.col("chart"))
-        .withColumn("points", F.when(F.col("status").isin("ok", "empty"), points))
-        .select(*_IDENTITY, "status", "points")
-    )
+    points = F.when(F.col("status").isin("ok", "empty"), _points(F.col("chart")))
+    return _with_chart_status(payloads).select(*_IDENTITY, "status", points.alias("points"))
+
+
+def unloaded_charts(payloads: DataFrame) -> DataFrame:
+    """Like `chart_responses`, with only the daily points from the payload's `first_wanted` date on.
+
+    Their values stay text, which keeps every digit. That takes a second pass over the body, which
+    is spared those that bring nothing new.
+    """
+    times = all_but_last("chart.prices")
+    brings_news = F.exists(times, lambda pair: _is_wanted(utc_date(epoch_to_utc(pair[0]))))
+    values = F.when(F.col("status") == "ok", F.when(brings_news, _values_as_text()))
+    days = F.when(F.isnotnull("values"), all_but_last(_points(F.col("values"))))
+    points = F.filter(days, lambda point: _is_wanted(point["price_date"])).alias("points")
+    parsed = _with_chart_status(payloads).withColumn("values", once(values))
+    return parsed.select(*_IDENTITY, "status", "asset", points)
 
 
 def daily_points(
@@ -119,14 +118,18 @@ def with_bar_status(payloads: DataFrame) -> DataFrame:
     )
 
 
-def bar_responses(payloads: DataFrame, *, as_written: bool = False) -> DataFrame:
-    """One row per delivered stock payload, with its `status` and its `bars` or refusal `message`.
+def bar_responses(payloads: DataFrame) -> DataFrame:
+    """One row per delivered stock payload, with its `status` and `bars` or refusal `message`."""
+    return _with_bars(payloads, _bars(F.col("series"), parse_number))
+
+
+def unloaded_bars(payloads: DataFrame) -> DataFrame:
+    """Like `bar_responses`, with only the bars from the payload's `first_wanted` date on.
 
-    With `as_written` the values stay text, which keeps every digit.
+    Their values stay text, which keeps every digit.
     """
-    bars = F.when(F.col("status") == "ok", _bars(F.col("series"), as_written))
-    triaged = with_bar_status(payloads.where(F.col("source") == "bars"))
-    return triaged.select(*_IDENTITY, "status", "message", bars.alias("bars"))
+    wanted = F.map_filter("series", lambda day, _: _is_wanted(parse_iso_date(day)))
+    return _with_bars(payloads, bound(wanted, lambda series: _bars(series, number_text)))
 
 
 def daily_bars(responses: DataFrame) -> DataFrame:
@@ -151,16 +154,50 @@ def failures(responses: DataFrame) -> DataFrame:
     return failed.withColumn("reasons", F.array("status")).drop("status", "points", "bars")
 
 
-def _point(pair: Column, pos: Column, lists: Column) -> Column:
-    time = epoch_to_utc(pair[0])
-    return F.struct(
-        pos.alias("pos"),
-        time.alias("point_time"),
-        utc_date(time).alias("price_date"),
-        *(lists[member][pos][1].alias(name) for name, member in _CHART_LISTS.items()),
+def _with_chart_status(payloads: DataFrame) -> DataFrame:
+    members = ", ".join(f"{member}: {TIME_SERIES}" for member in _CHART_LISTS.values())
+    lists = [F.col("chart")[member] for member in _CHART_LISTS.values()]
+    times = F.transform(F.array(*lists), lambda pairs: F.transform(pairs, lambda p: F.get(p, 0)))
+    status = (
+        F.when(http_failed(), "http_error")
+        .when(~reduce(and_, map(is_time_series, lists)), "unreadable")
+        .when(F.array_size(F.array_distinct(times)) > 1, "misaligned")
+        .when(F.array_size(lists[0]) == 0, "empty")
+        .otherwise("ok")
+    )
+    return (
+        payloads.where(F.col("source") == "chart")
+        .withColumn("chart", once(parse_document("body", f"struct<{members}>")))
+        .withColumn("status", once(status))
     )
 
 
+def _with_bars(payloads: DataFrame, bars: Column) -> DataFrame:
+    triaged = with_bar_status(payloads.where(F.col("source") == "bars"))
+    usable_bars = F.when(F.col("status") == "ok", bars).alias("bars")
+    return triaged.select(*_IDENTITY, "status", "message", usable_bars)
+
+
+def _is_wanted(day: Column) -> Column:
+    """An unreadable date is wanted too, so that its row is rejected rather than overlooked."""
+    return F.coalesce(day >= F.col("first_wanted"), F.lit(True))
+
+
+def _points(lists: Column) -> Column:
+    """The points of `chart`, with their values taken from `lists`."""
+
+    def point(pair: Column, pos: Column) -> Column:
+        time = epoch_to_utc(pair[0])
+        return F.struct(
+            pos.alias("pos"),
+            time.alias("point_time"),
+            utc_date(time).alias("price_date"),
+            *(lists[member][pos][1].alias(name) for name, member in _CHART_LISTS.items()),
+        )
+
+    return F.transform("chart.prices", point)
+
+
 def _values_as_text() -> Column:
     """The chart's lists with each value as written.
 
@@ -172,8 +209,7 @@ def _values_as_text() -> Column:
     return F.from_json(quoted, layout, {"allowSingleQuotes": "true"})
 
 
-def _bars(series: Column, as_written: bool) -> Column:
-    read = number_text if as_written else parse_number
+def _bars(series: Column, read: Callable[[Column], Column]) -> Column:
     members = ", ".join(f"`{member}`: string" for member in _BAR_MEMBERS.values())
     texts = F.transform(F.map_values(series), lambda bar: bar.try_cast(f"struct<{members}>"))
     return F.zip_with(

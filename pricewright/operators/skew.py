@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pricewright.session import shuffle_partitions
 
-# At most 32, since `with_key_count` keeps one bit per salt.
-SALTS = 16
+# Session setting: the most bytes that a measured table may have to be broadcast.
+BROADCAST_BYTES = "spark.pricewright.broadcastBytes"
+
+_DEFAULT_BROADCAST_BYTES = 16 << 20
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -19,26 +21,32 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
-def salted_lookup(
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a table, and mark it for broadcast only if it is within the session's limit."""
+    return F.broadcast(rows) if _is_small(rows) else rows
+
+
+def lookup(
     rows: DataFrame, per_key: DataFrame, key: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Left-join a table with one row per key, spreading each key's rows over several tasks.
-
-    The salt also gives an aggregated `per_key` a shuffle of its own, without which adaptive
-    execution could not split a partition that is still too large.
-    """
-    copies = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("salt", _salt(spread_by))
-    return salted.join(copies, [*key, "salt"], "left").drop("salt")
+    """Left-join a table with one row per key: by broadcast if it measures small, else salted."""
+    if _is_small(per_key):
+        return rows.join(F.broadcast(per_key), list(key), "left")
+    return balanced_join(rows, per_key, key, spread_by, "left")
 
 
 def balanced_join(
-    rows: DataFrame, matches: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame,
+    matches: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner-join a table with several rows per key, splitting the hot keys of `rows`.
+    """An inner or left join that splits the hot keys of `rows` over several tasks.
 
     A key is hot if it holds more than one partition's share of the rows, so there are fewer hot
-    keys than partitions. Each gets as many salts as it has shares; only its matches are copied.
+    keys than partitions. Each gets as many salts as it has shares; only its matches are copied. A
+    salt is derived from the row rather than drawn at random, so that a retried task repeats it.
     """
     share = rows.agg(F.count("*")).scalar() / shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(*key).count()
@@ -49,29 +57,20 @@ def balanced_join(
         return side.join(F.broadcast(hot), list(key), "left").withColumn("salt", salt).drop("salts")
 
     copies = salted(matches, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted(rows, _salt(spread_by, salts)).join(copies, [*key, "salt"]).drop("salt")
+    spread_out = salted(rows, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    return spread_out.join(copies, [*key, "salt"], how).drop("salt")
 
 
 def with_key_count(
     rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], name: str
 ) -> DataFrame:
-    """Give each row the number of rows with its key; 1 if part of the key is null.
-
-    Only the keys that repeat are joined back, and only for the salts that they occur with.
-    """
-    salted = rows.withColumn("salt", _salt(spread_by))
-    repeated = (
-        salted.dropna(subset=list(key))
-        .groupBy(*key)
-        .agg(F.count("*").alias(name), F.bit_or(F.expr("shiftleft(1, salt)")).alias("salts"))
-        .where(F.col(name) > 1)
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        .where(F.bit_get("salts", "salt") == 1)
-    )
-    counted = salted.join(repeated.drop("salts"), [*key, "salt"], "left")
+    """Give each row the number of rows with its key; 1 if part of the key is null."""
+    repeated = rows.groupBy(*key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+    counted = lookup(rows, repeated, key, spread_by)
     return counted.select(*rows.columns, F.coalesce(name, F.lit(1)).alias(name))
 
 
-def _salt(spread_by: Sequence[str], salts: Column | int = SALTS) -> Column:
-    """Derived from the row rather than drawn at random, so that a retried task repeats it."""
-    return F.pmod(F.xxhash64(*spread_by), salts).cast("int")
+def _is_small(rows: DataFrame) -> bool:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    n_bytes = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (n_bytes or 0) <= limit

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.functions.json_text import parse_document, string_value
-from pricewright.operators.skew import salted_lookup
 from pricewright.schemas import CRYPTO, Market
 
 
@@ -29,19 +28,17 @@ def on_watchlist(prices: DataFrame, watched: DataFrame) -> DataFrame:
     return prices.join(watched, "asset", "left_semi")
 
 
-def with_ticker(
-    rows: DataFrame,
-    coin_symbols: DataFrame,
-    id_column: str = "asset_id",
-    spread_by: str = "payload_id",
-) -> DataFrame:
-    """Add `asset`: the coin's listed ticker, or its id in upper case if it is not listed."""
+def with_ticker(rows: DataFrame, coin_symbols: DataFrame, id_column: str = "asset_id") -> DataFrame:
+    """Add `asset`: the coin's listed ticker, or its id in upper case if it is not listed.
+
+    The list is a stored table, so Spark knows its size and broadcasts it unless it is large.
+    """
     tickers = coin_symbols.select(F.col("coin_id").alias(id_column), "ticker")
     asset = F.coalesce("ticker", F.upper(id_column)).alias("asset")
-    return salted_lookup(rows, tickers, [id_column], [spread_by]).select(*rows.columns, asset)
+    return rows.join(tickers, id_column, "left").select(*rows.columns, asset)
 
 
 def watched_coins(watchlists: DataFrame, coin_symbols: DataFrame) -> DataFrame:
     """The distinct watched `coin_id` values, each with its `asset`."""
     coins = watched_symbols(watchlists, CRYPTO).withColumnRenamed("asset", "coin_id")
-    return with_ticker(coins, coin_symbols, id_column="coin_id", spread_by="coin_id")
+    return with_ticker(coins, coin_symbols, id_column="coin_id")

@@ -20,7 +20,7 @@ from pricewright.schemas import (
     STOCK_DAILY,
     WATCHLISTS,
 )
-from pricewright.sources.inputs import read_documents, read_table
+from pricewright.sources.inputs import read_table
 from pricewright.sources.lake import read_inventory
 
 
@@ -113,8 +113,8 @@ def stock_fetch_plan(
 
 
 def _charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.chart_responses(read_documents(spark, data_dir, PRICE_PAYLOADS))
+    return responses.chart_responses(read_table(spark, data_dir, PRICE_PAYLOADS))
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.bar_responses(read_documents(spark, data_dir, PRICE_PAYLOADS))
+    return responses.bar_responses(read_table(spark, data_dir, PRICE_PAYLOADS))

@@ -6,12 +6,14 @@ lake file by file. A job that changes the lake builds its own from that in `outp
 
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import as_double
 from pricewright.operators import lake_rows, responses
-from pricewright.operators.constraints import reasons, stored_types
+from pricewright.operators.constraints import check_rows, reasons, stored_types
 from pricewright.operators.dedupe import keep_last
 from pricewright.operators.increments import union_batches
 from pricewright.schemas import (
@@ -25,11 +27,11 @@ from pricewright.schemas import (
     Market,
 )
 from pricewright.session import side_by_side
-from pricewright.sources.inputs import read_documents, read_table
+from pricewright.sources.inputs import read_table, read_table_or_empty
 from pricewright.sources.lake import Lake, read_inventory
 from pricewright.sources.quarantine import Quarantine
-from pricewright.sources.tables import replace_table
-from pricewright.workspace import cached, output_folder
+from pricewright.sources.tables import replace_table, working_copy
+from pricewright.workspace import cached, output_folder, stored
 
 
 def crypto_lake_merge(
@@ -51,7 +53,7 @@ def stock_lake_merge(
 
 def lake_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per year how many rows the merges would add, without writing anything."""
-    payloads = read_documents(spark, data_dir, PRICE_PAYLOADS)
+    payloads = read_table(spark, data_dir, PRICE_PAYLOADS)
     coin_symbols = read_table(spark, data_dir, COIN_SYMBOLS)
 
     def preview(market: Market) -> DataFrame:
@@ -74,15 +76,45 @@ def lake_year_read(
     A lake that is only listed is first laid out as files, in `<output_dir>/as_listed`.
     """
     folder = output_folder(spark, output_dir)
+    rows = _for_each_market(
+        spark, lambda market: _as_files(spark, data_dir, folder, market).read(years)
+    )
+    return rows.select("market", *lake_rows.KEY, *LAKE_MEASURES)
 
-    def read(market: Market) -> DataFrame:
-        lake = Lake(spark, data_dir, market)
-        if not lake.exists():
-            lake = Lake(spark, f"{folder}/as_listed", market)
-            lake.restore(read_inventory(spark, data_dir, market))
-        return lake.read(years)
 
-    return _for_each_market(spark, read).select("market", *lake_rows.KEY, *LAKE_MEASURES)
+def lake_table_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Append the dates that the stored price tables lack from the lake, however old they are.
+
+    The lake is left as it is. `fills_gap` marks the dates inside an asset's given history.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def backfill(market: Market) -> DataFrame:
+        table = working_copy(spark, data_dir, folder, market.table)
+        inventory = _as_files(spark, data_dir, folder, market).inventory()
+        offered = inventory.select(*lake_rows.WRITE_ORDER, *market.table.business_columns)
+        valid, rejected = check_rows(offered, market.table)
+        Quarantine(spark, folder, f"{market.name}_backfill", "file_id").add(rejected)
+        appended = table.load_missing(
+            keep_last(valid, lake_rows.KEY, lake_rows.WRITE_ORDER), load_time
+        )
+
+        given = read_table_or_empty(spark, data_dir, market.table).groupBy("asset")
+        spans = given.agg(F.min("price_date").alias("first"), F.max("price_date").alias("last"))
+        inside = F.col("price_date").between(F.col("first"), F.col("last")).eqNullSafe(True)
+        return appended.join(spans, "asset", "left").select(
+            *lake_rows.KEY, *map(as_double, market.measures), inside.alias("fills_gap")
+        )
+
+    return _for_each_market(spark, backfill).select(
+        "market", *lake_rows.KEY, *LAKE_MEASURES, "fills_gap"
+    )
 
 
 def lake_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,9 +123,11 @@ def lake_compaction(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def compact(market: Market) -> DataFrame:
         lake = Lake(spark, folder, market)
+        lake.log.recover()
         before = lake.inventory() if lake.exists() else read_inventory(spark, data_dir, market)
+        report = stored(lake_rows.compaction_report(before, market))
         lake.rebuild(before)
-        return lake_rows.compaction_report(before, lake.inventory(), market)
+        return report
 
     return _for_each_market(spark, compact)
 
@@ -112,7 +146,7 @@ def lake_row_validation(
         replace_table(valid, f"{folder}/{market.name}_lake_valid")
         faults = reasons({name: F.col(name) for name in lake_rows.FAULTS})
         rejected = checked.where("NOT valid").withColumn("reasons", faults).drop(*flags)
-        Quarantine(spark, folder, f"{market.name}_lake_rows").add(rejected)
+        Quarantine(spark, folder, f"{market.name}_lake_rows", "file_id").add(rejected)
         return checked
 
     return _for_each_market(spark, validate).select(*lake_rows.WRITE_ORDER, *flags)
@@ -126,6 +160,14 @@ def lake_table_reconciliation(
     return lake_rows.reconcile(read_inventory(spark, data_dir, CRYPTO), table, CRYPTO, tolerance)
 
 
+def _as_files(spark: SparkSession, data_dir: str, folder: str, market: Market) -> Lake:
+    lake = Lake(spark, data_dir, market)
+    if not lake.exists():
+        lake = Lake(spark, f"{folder}/as_listed", market)
+        lake.restore(read_inventory(spark, data_dir, market))
+    return lake
+
+
 def _for_each_market(spark: SparkSession, job: Callable[[Market], DataFrame]) -> DataFrame:
     def labelled(market: Market) -> DataFrame:
         return job(market).select(F.lit(market.name).alias("market"), "*")
@@ -140,7 +182,7 @@ def _merge(spark: SparkSession, data_dir: str, folder: str, market: Market) -> D
         lake.rebuild(read_inventory(spark, data_dir, market))
 
     merge_id = uuid.uuid4().hex
-    payloads = read_documents(spark, data_dir, PRICE_PAYLOADS)
+    payloads = read_table(spark, data_dir, PRICE_PAYLOADS)
     with cached(responses.market_responses(payloads, market)) as parsed:
         Quarantine(spark, folder, f"{market.name}_responses").add(responses.failures(parsed))
         prices = responses.market_prices(parsed, market, read_table(spark, data_dir, COIN_SYMBOLS))

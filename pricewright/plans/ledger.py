@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import normal_label
-from pricewright.operators import cost_basis, ledger
+from pricewright.operators import cost_basis, ledger, ledger_files
 from pricewright.operators.quantiles import estimate_quantiles
-from pricewright.schemas import CRYPTO_DAILY, LEDGER_TRADES, MARKET_SNAPSHOT
+from pricewright.operators.sale_lots import sale_lots
+from pricewright.schemas import CRYPTO_DAILY, LEDGER_FILES, LEDGER_TRADES, MARKET_SNAPSHOT
 from pricewright.sources.inputs import read_table
+from pricewright.workspace import Scratch, stored
 
 
 def ledger_monthly_summary(
@@ -35,6 +37,29 @@ def ledger_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_basis.monthly_average_cost(_trades(spark, data_dir))
 
 
+def ledger_sale_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match every sale with the purchases that it uses up, oldest first, as tax reports need.
+
+    Each lot has its proceeds and cost, fees included, and the days held. What no earlier purchase
+    covers is a lot without a `buy_id`.
+    """
+    with Scratch(spark) as scratch:
+        return stored(sale_lots(_trades(spark, data_dir), scratch))
+
+
+def ledger_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the saved worksheets in which earlier trades were edited, deleted or slipped in.
+
+    Loading by position never notices those. `first_changed_pos` is null if trades were only
+    appended.
+    """
+    saved = read_table(spark, data_dir, LEDGER_FILES)
+    with Scratch(spark) as scratch:
+        return stored(
+            ledger_files.file_changes(saved, scratch.store(ledger_files.file_checks(saved)))
+        )
+
+
 def ledger_daily_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value the holdings at each day's open and show the profit so far."""
     prices = read_table(spark, data_dir, CRYPTO_DAILY)

@@ -5,6 +5,7 @@ quarantines bad input instead of failing, returns the rows that it appended, and
 after a stop or a success without adding a row twice.
 """
 
+from contextlib import nullcontext
 from datetime import date, datetime, timezone
 from functools import partial
 
@@ -13,18 +14,18 @@ from pyspark.sql import functions as F
 
 from pricewright import settings
 from pricewright.functions.dates import utc_date
-from pricewright.operators import ledger, page_forecasts, pages, responses, vintages
+from pricewright.operators import ledger, ledger_files, page_forecasts, pages, responses, vintages
 from pricewright.operators.constraints import Checked, check_rows
 from pricewright.operators.dedupe import keep_first
 from pricewright.operators.forecast_files import forecast_lines
 from pricewright.operators.increments import (
-    days_after_mark,
     flag_new_publications,
     new_rows,
     stamp_rows,
     union_batches,
+    with_first_wanted,
 )
-from pricewright.operators.skew import spread
+from pricewright.operators.symbols import with_ticker
 from pricewright.schemas import (
     ARRIVAL,
     COIN_SYMBOLS,
@@ -33,6 +34,7 @@ from pricewright.schemas import (
     FORECAST_DAILY,
     FORECAST_HOURLY,
     FORECAST_PAYLOADS,
+    LEDGER_FILES,
     LEDGER_SHEETS,
     LEDGER_TRADES,
     MARKET_SNAPSHOT,
@@ -42,11 +44,12 @@ from pricewright.schemas import (
     TableSpec,
 )
 from pricewright.session import side_by_side
-from pricewright.sources.inputs import read_documents, read_table, read_table_or_empty
+from pricewright.sources.inputs import read_table, read_table_or_empty
 from pricewright.sources.quarantine import Quarantine
+from pricewright.sources.saved_files import as_input_tables
 from pricewright.sources.symbol_files import SymbolFiles
-from pricewright.sources.tables import StoredTable, working_copy
-from pricewright.workspace import cached, checkpointed, output_folder
+from pricewright.sources.tables import StoredTable, replace_table, working_copy
+from pricewright.workspace import Scratch, cached, output_folder, stored
 
 _BLOG_TABLES = (FORECAST_DAILY, FORECAST_BANDS, MARKET_SNAPSHOT)
 
@@ -58,16 +61,23 @@ def daily_load_run(
     *,
     load_time: datetime | None = None,
     export_csv: bool = False,
+    files_dir: str | None = None,
 ) -> DataFrame:
-    """Run the stock, crypto and forecast page loads, and report each table's state per asset."""
+    """Run the stock, crypto and forecast page loads, and report each table's state per asset.
+
+    With `files_dir`, the responses and pages are the files saved there; see `sources.saved_files`.
+    """
     folder = output_folder(spark, output_dir)
     load_time = load_time or datetime.now(timezone.utc)
     specs = (STOCK_DAILY, CRYPTO_DAILY, *_BLOG_TABLES)
+    tables = side_by_side(spark, partial(working_copy, spark, data_dir, folder), specs)
     before = [read_table_or_empty(spark, data_dir, spec) for spec in specs]
     stock_load = partial(stock_daily_load, export_csv=export_csv)
     loads = (stock_load, crypto_daily_load, forecast_page_load)
-    side_by_side(spark, lambda load: load(spark, data_dir, folder, load_time=load_time), loads)
-    tables = (StoredTable(spark, folder, spec) for spec in specs)
+    with as_input_tables(spark, files_dir, folder) if files_dir else nullcontext(data_dir) as raw:
+        if files_dir:
+            working_copy(spark, data_dir, raw, COIN_SYMBOLS)
+        side_by_side(spark, lambda load: load(spark, raw, folder, load_time=load_time), loads)
     return union_batches(*map(_table_state, tables, before))
 
 
@@ -81,13 +91,13 @@ def crypto_daily_load(
     """Append the daily opens that are newer than each coin's stored ones."""
     folder = output_folder(spark, output_dir)
     table = working_copy(spark, data_dir, folder, CRYPTO_DAILY)
-    payloads = read_documents(spark, data_dir, PRICE_PAYLOADS)
-    with cached(responses.chart_responses(payloads, as_written=True)) as charts:
-        points = responses.daily_points(charts, read_table(spark, data_dir, COIN_SYMBOLS))
+    payloads = read_table(spark, data_dir, PRICE_PAYLOADS).where(F.col("source") == "chart")
+    coins = with_ticker(payloads, read_table(spark, data_dir, COIN_SYMBOLS))
+    with cached(responses.unloaded_charts(with_first_wanted(coins, table.read()))) as charts:
+        points = charts.select(*ARRIVAL, "asset", F.inline("points"))
         valid, rejected = check_rows(points, CRYPTO_DAILY)
         Quarantine(spark, folder, "crypto_responses").add(responses.failures(charts), rejected)
-        firsts = keep_first(valid, CRYPTO_DAILY.key, [*ARRIVAL, "pos"])
-        appended = table.load(days_after_mark(firsts, table.read()), load_time)
+        appended = table.load(keep_first(valid, CRYPTO_DAILY.key, [*ARRIVAL, "pos"]), load_time)
     return appended.select(*CRYPTO_DAILY.business_columns, "id")
 
 
@@ -106,15 +116,16 @@ def stock_daily_load(
     """
     folder = output_folder(spark, output_dir)
     table = working_copy(spark, data_dir, folder, STOCK_DAILY)
-    payloads = read_documents(spark, data_dir, PRICE_PAYLOADS)
-    with cached(responses.bar_responses(payloads, as_written=True)) as triaged:
+    held = table.read()
+    payloads = read_table(spark, data_dir, PRICE_PAYLOADS).where(F.col("source") == "bars")
+    stocks = with_first_wanted(payloads.withColumn("asset", F.col("asset_id")), held, history_start)
+    with cached(responses.unloaded_bars(stocks)) as triaged:
         valid, rejected = check_rows(responses.daily_bars(triaged), STOCK_DAILY)
         Quarantine(spark, folder, "stock_responses").add(responses.failures(triaged), rejected)
-        stored = table.read()
-        fresh = days_after_mark(keep_first(valid, STOCK_DAILY.key, ARRIVAL), stored, history_start)
+        fresh = keep_first(valid, STOCK_DAILY.key, ARRIVAL)
         if export_csv:
             # Before the append, after which a restarted load would find nothing left to refresh.
-            SymbolFiles(spark, f"{folder}/stock_csv").refresh(union_batches(stored, fresh), fresh)
+            SymbolFiles(spark, f"{folder}/stock_csv").refresh(union_batches(held, fresh), fresh)
         appended = table.load(fresh, load_time)
     return appended.select(*STOCK_DAILY.business_columns, "id")
 
@@ -129,25 +140,34 @@ def forecast_page_load(
 ) -> DataFrame:
     """Load the snapshot and the daily, monthly and yearly forecasts of newly published blog pages.
 
-    The snapshots mark how far each coin is loaded, so they are written last. With
-    `skip_unchanged_years`, a yearly forecast that repeats the one before is not stored again.
+    Pages are chosen by their post dates alone, and only the chosen ones are parsed. The snapshots
+    mark how far each coin is loaded, so they are written last. With `skip_unchanged_years`, a
+    yearly forecast that repeats the one before is not stored again.
     """
     folder = output_folder(spark, output_dir)
     tables = side_by_side(spark, partial(working_copy, spark, data_dir, folder), _BLOG_TABLES)
     daily_table, band_table, snapshot_table = tables
-    dated = pages.dated_pages(read_documents(spark, data_dir, FORECAST_PAYLOADS), "blog")
-    firsts = flag_new_publications(pages.first_fetches(dated, "markup"), snapshot_table.read())
-    unloaded = checkpointed(spread(firsts.where("is_new OR error IS NOT NULL"), "payload_id"))
-
-    checks = side_by_side(spark, partial(_blog_rows, pages.usable(unloaded)), _BLOG_TABLES)
-    (daily, bands, snapshots), rejected = zip(*checks)
-    if skip_unchanged_years:
-        bands = vintages.without_repeated_years(bands, band_table.read())
+    payloads = read_table(spark, data_dir, FORECAST_PAYLOADS)
+    with Scratch(spark) as scratch:
+        dates = scratch.store(pages.dated_pages(payloads, "blog").drop("body", "markup"))
+        flagged = flag_new_publications(pages.usable(dates), snapshot_table.read())
+        chosen = pages.chosen_payloads(payloads, pages.first_fetches(flagged.where("is_new")))
+        parsed = pages.with_metrics(
+            page_forecasts.with_blog_cells(pages.dated_pages(chosen, "blog"))
+        )
+        cells = scratch.store(parsed.drop("body", "markup"))
 
-    Quarantine(spark, folder, "blog_pages").add(pages.failures(unloaded), *rejected)
-    daily = daily_table.load_missing(daily, load_time)
-    bands = band_table.load_missing(bands, load_time)
-    snapshots = snapshot_table.load_missing(snapshots, load_time)
+        checks = side_by_side(spark, partial(_blog_rows, cells), _BLOG_TABLES)
+        (daily, bands, snapshots), rejected = zip(*checks)
+        if skip_unchanged_years:
+            bands = vintages.without_repeated_years(bands, band_table.read())
+        writes = (
+            partial(daily_table.load_missing, daily, load_time),
+            partial(band_table.load_missing, bands, load_time),
+            partial(Quarantine(spark, folder, "blog_pages").add, pages.failures(dates), *rejected),
+        )
+        daily, bands, _ = side_by_side(spark, lambda write: write(), writes)
+        snapshots = snapshot_table.load(snapshots, load_time)
 
     as_forecasts = snapshots.withColumns(
         {"horizon": F.lit("snapshot"), "target_date": utc_date("issued_at")}
@@ -164,16 +184,26 @@ def rating_page_load(
     *,
     load_time: datetime | None = None,
 ) -> DataFrame:
-    """Load the market metrics and the 24-hour forecast of the rating site's pages."""
+    """Load the market metrics and the 24-hour forecast of the rating site's pages.
+
+    A page whose chart is missing or unreadable still gives its metrics, and is quarantined too.
+    """
     folder = output_folder(spark, output_dir)
     hourly_table = StoredTable(spark, folder, FORECAST_HOURLY)
     snapshot_table = StoredTable(spark, folder, RATING_SNAPSHOT)
-    dated = pages.dated_pages(read_documents(spark, data_dir, FORECAST_PAYLOADS), "rating")
-    parsed = page_forecasts.with_chart(pages.with_metrics(dated))
-    firsts = pages.first_fetches(parsed, "chart", *pages.METRICS)
-    with cached(new_rows(firsts, snapshot_table.read(), pages.PUBLICATION)) as unloaded:
-        Quarantine(spark, folder, "rating_pages").add(pages.failures(unloaded))
-        fresh = pages.usable(unloaded)
+    hourly_table.fold()
+    snapshot_table.fold()
+    payloads = read_table(spark, data_dir, FORECAST_PAYLOADS)
+    with Scratch(spark) as scratch:
+        dates = scratch.store(pages.dated_pages(payloads, "rating").drop("body", "markup"))
+        firsts = pages.first_fetches(pages.usable(dates))
+        unloaded = new_rows(firsts, snapshot_table.read(), pages.PUBLICATION)
+        chosen = pages.dated_pages(pages.chosen_payloads(payloads, unloaded), "rating")
+        parsed = page_forecasts.with_chart(pages.with_metrics(chosen))
+        fresh = scratch.store(parsed.drop("body", "markup"))
+
+        chartless = fresh.withColumn("error", F.when(F.isnull("chart"), "unreadable_chart"))
+        Quarantine(spark, folder, "rating_pages").add(*map(pages.failures, (dates, chartless)))
         priced = fresh.withColumnRenamed("price", "page_price")
         hours = page_forecasts.hourly_forecasts(priced, "page_price")
         appended = hourly_table.load_missing(hours, load_time)
@@ -191,7 +221,7 @@ def forecast_csv_backfill(
     """Backfill old 30-day forecast vintages from CSV files."""
     folder = output_folder(spark, output_dir)
     table = working_copy(spark, data_dir, folder, FORECAST_DAILY)
-    with cached(forecast_lines(read_documents(spark, data_dir, FORECAST_PAYLOADS))) as lines:
+    with cached(forecast_lines(read_table(spark, data_dir, FORECAST_PAYLOADS))) as lines:
         valid, rejected = check_rows(lines, FORECAST_DAILY)
         Quarantine(spark, folder, "forecast_files").add(rejected)
         firsts = keep_first(valid.drop("line"), FORECAST_DAILY.key, [*ARRIVAL, "line_no"])
@@ -199,6 +229,25 @@ def forecast_csv_backfill(
     return appended.select(*FORECAST_DAILY.business_columns)
 
 
+def ledger_file_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store each asset's newest readable saved worksheet as the table `ledger_sheets`.
+
+    Unreadable files are quarantined, unless a later readable one makes them moot.
+    """
+    folder = output_folder(spark, output_dir)
+    saved = read_table(spark, data_dir, LEDGER_FILES)
+    with Scratch(spark) as scratch:
+        checks = scratch.store(ledger_files.file_checks(saved))
+        quarantine = Quarantine(spark, folder, "ledger_files", "file_id")
+        quarantine.add(ledger_files.unsuperseded_failures(checks))
+        rows = ledger_files.sheet_rows(
+            saved, ledger_files.newest_readable(checks).select("newest.*")
+        )
+        return replace_table(rows, f"{folder}/{LEDGER_SHEETS.name}")
+
+
 def ledger_sheet_load(
     spark: SparkSession,
     data_dir: str,
@@ -209,11 +258,12 @@ def ledger_sheet_load(
     """Append the trades at the end of each asset's worksheet that the ledger does not hold yet."""
     folder = output_folder(spark, output_dir)
     table = working_copy(spark, data_dir, folder, LEDGER_TRADES)
-    with cached(ledger.sheet_entries(read_table(spark, data_dir, LEDGER_SHEETS))) as entries:
+    sheets = read_table(spark, data_dir, LEDGER_SHEETS)
+    with cached(ledger.sheet_entries(sheets)) as entries:
         valid, rejected = check_rows(entries, LEDGER_TRADES)
-        Quarantine(spark, folder, "ledger_sheets").add(rejected)
+        Quarantine(spark, folder, "ledger_sheets", "row_no").add(rejected)
         fresh = ledger.unrecorded_trades(valid, table.read()).orderBy("asset", "pos")
-        appended = checkpointed(stamp_rows(fresh, table.read(), load_time))
+        appended = stored(stamp_rows(fresh, table.read(), load_time))
     table.append(appended)
     return appended.select("asset", "pos", "ts", "txn_type", "amount", "price", "fee", "id")
 
@@ -231,13 +281,11 @@ def _table_state(table: StoredTable, before: DataFrame) -> DataFrame:
     )
 
 
-def _blog_rows(fresh_pages: DataFrame, spec: TableSpec) -> Checked:
-    """What the pages hold for one table. Of valid rows with the same key, the first counts."""
-    if spec == FORECAST_DAILY:
-        rows = page_forecasts.daily_forecasts(fresh_pages)
-    elif spec == FORECAST_BANDS:
-        rows = page_forecasts.blog_bands(fresh_pages)
-    else:
-        rows = pages.market_snapshots(fresh_pages).withColumn("pos", F.lit(0))
-    valid, rejected = check_rows(checkpointed(rows), spec)
+def _blog_rows(cells: DataFrame, spec: TableSpec) -> Checked:
+    """What parsed pages hold for one table. Of valid rows with the same key, the first counts."""
+    if spec == MARKET_SNAPSHOT:
+        return check_rows(cells.select("payload_id", *spec.business_columns), spec)
+    is_daily = spec == FORECAST_DAILY
+    extract = page_forecasts.daily_forecasts if is_daily else page_forecasts.blog_bands
+    valid, rejected = check_rows(extract(cells), spec)
     return Checked(keep_first(valid, spec.key, ["pos"]), rejected)

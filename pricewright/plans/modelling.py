@@ -11,9 +11,9 @@ from pricewright.models.features import FRACTAL, Fractal, examples
 from pricewright.operators.changes import price_changes
 from pricewright.operators.increments import union_batches
 from pricewright.schemas import CRYPTO_DAILY
-from pricewright.sources.inputs import read_table
+from pricewright.sources.inputs import read_assets
 from pricewright.sources.tables import read_stored, replace_table
-from pricewright.workspace import cached, checkpointed, output_folder
+from pricewright.workspace import Scratch, cached, output_folder, stored
 
 
 def fractal_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,24 +32,32 @@ def fractal_model_fit(
 
 
 def fractal_price_forecast(
-    spark: SparkSession, data_dir: str, *, models_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_path: str | None = None,
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Line up each coin's rescaled forecast for its test rows with the actual prices.
 
     The models are fitted afresh unless `models_path` names a table of stored ones.
     """
-    prices = _prices(spark, data_dir)
+    prices = _prices(spark, data_dir, assets)
     return price_model.anchored_forecast(prices, _holdout_models(examples(prices), models_path))
 
 
 def fractal_holdout_errors(
-    spark: SparkSession, data_dir: str, *, models_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models_path: str | None = None,
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Measure each coin's out-of-sample model error against repeating the previous price.
 
     The models are fitted afresh unless `models_path` names a table of stored ones.
     """
-    rows = examples(_prices(spark, data_dir))
+    rows = examples(_prices(spark, data_dir, assets))
     return price_model.holdout_errors(rows, _holdout_models(rows, models_path)).drop("n_train")
 
 
@@ -92,12 +100,13 @@ def large_move_model(
 
 def coin_change_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
     """Group coins into behaviour classes by their daily changes; class 0 is the calmest."""
-    profiles = checkpointed(behaviour.change_profiles(price_changes(_prices(spark, data_dir))))
-    return behaviour.cluster_profiles(profiles, clusters).drop("profile")
+    with Scratch(spark) as scratch:
+        profiles = scratch.store(behaviour.change_profiles(price_changes(_prices(spark, data_dir))))
+        return stored(behaviour.cluster_profiles(profiles, clusters).drop("profile"))
 
 
-def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, CRYPTO_DAILY)
+def _prices(spark: SparkSession, data_dir: str, assets: Sequence[str] | None = None) -> DataFrame:
+    return read_assets(spark, data_dir, CRYPTO_DAILY, assets)
 
 
 def _holdout_models(rows: DataFrame, stored_path: str | None = None) -> DataFrame:

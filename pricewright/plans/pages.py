@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricewright.operators import page_forecasts, pages
 from pricewright.operators.increments import flag_new_publications
 from pricewright.schemas import FORECAST_PAYLOADS, MARKET_SNAPSHOT
-from pricewright.sources.inputs import read_documents, read_table
+from pricewright.sources.inputs import read_table
 
 
 def page_issue_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,53 +18,63 @@ def page_issue_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the tables of all pages into cells named by their headers."""
     tables = pages.page_tables(pages.site_pages(_payloads(spark, data_dir), *pages.SITES))
-    return pages.table_cells(tables.distinct())
+    return pages.table_cells(tables)
 
 
 def page_metric_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the metric names and value texts of both sites' pages."""
-    return pages.metric_pairs(pages.site_pages(_payloads(spark, data_dir), *pages.SITES)).distinct()
+    return pages.metric_pairs(pages.site_pages(_payloads(spark, data_dir), *pages.SITES))
 
 
 def page_market_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each page's metrics into one typed row of 16 market figures."""
-    return pages.market_snapshots(_usable(spark, data_dir, *pages.SITES)).distinct()
+    return pages.market_snapshots(_usable(spark, data_dir, *pages.SITES))
 
 
 def page_hourly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the 24-hour forecast from each rating page's chart script."""
     charts = page_forecasts.with_chart(_usable(spark, data_dir, "rating"))
-    return page_forecasts.hourly_forecasts(charts).distinct()
+    return page_forecasts.hourly_forecasts(_once_each(charts, "chart"))
 
 
 def page_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each blog page's 30-day forecast, rebuilding its dates from the first one."""
-    return page_forecasts.daily_forecasts(_usable(spark, data_dir, "blog")).distinct()
+    return page_forecasts.daily_forecasts(_blog_cells(spark, data_dir, "days"))
 
 
 def page_active_year_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the monthly bands of each blog page's widget as published, mislabelled or not."""
-    return page_forecasts.active_year_bands(_usable(spark, data_dir, "blog")).distinct()
+    return page_forecasts.active_year_bands(_blog_cells(spark, data_dir, "widget"))
 
 
 def page_monthly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each blog page's monthly price bands, repairing the mislabelled ones."""
-    return page_forecasts.monthly_bands(_usable(spark, data_dir, "blog")).distinct()
+    return page_forecasts.monthly_bands(_blog_cells(spark, data_dir, "widget", "months"))
 
 
 def page_yearly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each blog page's yearly price bands as published."""
-    return page_forecasts.yearly_bands(_usable(spark, data_dir, "blog")).distinct()
+    return page_forecasts.yearly_bands(_blog_cells(spark, data_dir, "years"))
 
 
 def rating_page_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each rating page's monthly and yearly bands, rebuilding their dates."""
-    return page_forecasts.rating_bands(_usable(spark, data_dir, "rating")).distinct()
+    return page_forecasts.rating_bands(_usable(spark, data_dir, "rating"))
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(spark, data_dir, FORECAST_PAYLOADS)
+    return read_table(spark, data_dir, FORECAST_PAYLOADS)
 
 
 def _usable(spark: SparkSession, data_dir: str, *sites: str) -> DataFrame:
     return pages.usable(pages.dated_pages(_payloads(spark, data_dir), *sites))
+
+
+def _blog_cells(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    return _once_each(
+        page_forecasts.with_blog_cells(_usable(spark, data_dir, "blog"), parts), *parts
+    )
+
+
+def _once_each(parsed: DataFrame, *content: str) -> DataFrame:
+    return parsed.select("payload_id", *pages.PUBLICATION, *content).distinct()

@@ -1,4 +1,7 @@
-"""Reports on daily prices: changes, candles, sideways periods and holes in the history."""
+"""Reports on daily prices: changes, candles, sideways periods and holes in the history.
+
+A report with an `assets` option reads only those coins.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,24 +11,30 @@ from pyspark.sql import functions as F
 
 from pricewright import settings
 from pricewright.functions.prices import BUCKET_EDGES
-from pricewright.operators import candles, changes, series, sideways, trading_days
+from pricewright.operators import candles, changes, market_trends, series, sideways, trading_days
 from pricewright.operators.quantiles import estimate_quantiles
 from pricewright.schemas import CRYPTO, CRYPTO_DAILY, STOCK, STOCK_DAILY
-from pricewright.sources.inputs import read_table
+from pricewright.sources.inputs import read_assets, read_table
 from pricewright.sources.tables import replace_table
 from pricewright.workspace import cached, output_folder
 
 
 def price_sheet_extract(
-    spark: SparkSession, data_dir: str, *, start: date = date(2024, 11, 10)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = date(2024, 11, 10),
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """List each coin's recent opens with dates formatted for pasting into a spreadsheet."""
-    return series.sheet_rows(read_table(spark, data_dir, CRYPTO_DAILY), start)
+    return series.sheet_rows(_coins(spark, data_dir, assets), start)
 
 
-def month_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_positions(
+    spark: SparkSession, data_dir: str, *, assets: Sequence[str] | None = None
+) -> DataFrame:
     """Rank each of a coin's days from the start and from the end of its month."""
-    return series.positions_in_month(read_table(spark, data_dir, CRYPTO_DAILY))
+    return series.positions_in_month(_coins(spark, data_dir, assets))
 
 
 def monthly_candles(
@@ -34,9 +43,10 @@ def monthly_candles(
     output_dir: str | None = None,
     *,
     start: date = date(2013, 5, 1),
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store every coin's monthly candles, built from its daily opens."""
-    prices = read_table(spark, data_dir, CRYPTO_DAILY).where(F.col("price_date") >= start)
+    prices = _coins(spark, data_dir, assets).where(F.col("price_date") >= start)
     result = candles.candles_from_opens(prices).drop("n_days")
     return replace_table(result, f"{output_folder(spark, output_dir)}/monthly_candles")
 
@@ -47,22 +57,32 @@ def stock_monthly_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_changes(
-    spark: SparkSession, data_dir: str, *, edges: Sequence[int] = BUCKET_EDGES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    edges: Sequence[int] = BUCKET_EDGES,
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Give every daily crypto open its percentage change and that change's size bucket."""
-    return changes.price_changes(read_table(spark, data_dir, CRYPTO_DAILY), edges)
+    return changes.price_changes(_coins(spark, data_dir, assets), edges)
 
 
-def daily_change_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_change_stats(
+    spark: SparkSession, data_dir: str, *, assets: Sequence[str] | None = None
+) -> DataFrame:
     """Summarise the size of each coin's daily changes."""
-    return changes.change_stats(daily_changes(spark, data_dir))
+    return changes.change_stats(daily_changes(spark, data_dir, assets=assets))
 
 
 def daily_change_histogram(
-    spark: SparkSession, data_dir: str, *, edges: Sequence[int] = BUCKET_EDGES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    edges: Sequence[int] = BUCKET_EDGES,
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Count each coin's daily changes per size bucket, from the largest rises down."""
-    histogram = changes.change_histogram(daily_changes(spark, data_dir, edges=edges))
+    histogram = changes.change_histogram(daily_changes(spark, data_dir, edges=edges, assets=assets))
     return histogram.orderBy("asset", F.desc_nulls_last("bucket"))
 
 
@@ -76,10 +96,16 @@ def daily_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def large_move_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def large_move_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    assets: Sequence[str] | None = None,
+) -> DataFrame:
     """Store each coin's large rises and large falls, with the days since the last of their kind."""
     folder = output_folder(spark, output_dir)
-    with cached(changes.large_moves(daily_changes(spark, data_dir))) as moves:
+    with cached(changes.large_moves(daily_changes(spark, data_dir, assets=assets))) as moves:
         rises, falls = (
             replace_table(moves.where(F.col("direction") == way), f"{folder}/large_moves_{way}")
             for way in ("up", "down")
@@ -88,10 +114,14 @@ def large_move_gaps(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def price_regimes(
-    spark: SparkSession, data_dir: str, *, band_pct: float = sideways.BAND_PCT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    band_pct: float = sideways.BAND_PCT,
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Split each coin's history into regimes at the moves that leave the band."""
-    return sideways.regimes(read_table(spark, data_dir, CRYPTO_DAILY), band_pct).select(
+    return sideways.regimes(_coins(spark, data_dir, assets), band_pct).select(
         "asset", "price_date", "breakout", "regime", "regime_size", "avg_volume"
     )
 
@@ -102,9 +132,10 @@ def box_periods(
     *,
     band_pct: float = sideways.BAND_PCT,
     min_days: int = sideways.MIN_BOX_DAYS,
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Find the stretches in which each of a coin's opens stayed close to the one before."""
-    regimes = sideways.regimes(read_table(spark, data_dir, CRYPTO_DAILY), band_pct)
+    regimes = sideways.regimes(_coins(spark, data_dir, assets), band_pct)
     return sideways.boxes(regimes, min_days).orderBy("asset", "box_start")
 
 
@@ -114,9 +145,10 @@ def box_breakouts(
     *,
     band_pct: float = sideways.BAND_PCT,
     min_days: int = sideways.MIN_BOX_DAYS,
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Describe how each sideways stretch ended: direction, volume and the move that followed."""
-    regimes = sideways.regimes(read_table(spark, data_dir, CRYPTO_DAILY), band_pct)
+    regimes = sideways.regimes(_coins(spark, data_dir, assets), band_pct)
     return sideways.breakouts(regimes, min_days)
 
 
@@ -126,9 +158,10 @@ def anchored_box_periods(
     *,
     band_pct: float = sideways.BAND_PCT,
     min_days: int = sideways.MIN_BOX_DAYS,
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Find the stretches that stayed close to their own first open, so steady climbs are out."""
-    return sideways.anchored_boxes(read_table(spark, data_dir, CRYPTO_DAILY), band_pct, min_days)
+    return sideways.anchored_boxes(_coins(spark, data_dir, assets), band_pct, min_days)
 
 
 def price_history_gaps(
@@ -143,3 +176,23 @@ def price_history_gaps(
     return coin_gaps.select(F.lit(CRYPTO.name).alias("market"), "*").unionByName(
         stock_gaps.withColumn("market", F.lit(STOCK.name))
     )
+
+
+def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every fall of a coin's open or a stock's close from its record, and its recovery."""
+    coins, stocks = (
+        market_trends.drawdowns(read_table(spark, data_dir, market.table), price).select(
+            F.lit(market.name).alias("market"), "*"
+        )
+        for market, price in ((CRYPTO, "open_price"), (STOCK, "close_price"))
+    )
+    return coins.union(stocks)
+
+
+def crypto_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a daily index of all coins, weighted by market cap, with the largest coin's share."""
+    return market_trends.cap_weighted_index(read_table(spark, data_dir, CRYPTO_DAILY))
+
+
+def _coins(spark: SparkSession, data_dir: str, assets: Sequence[str] | None) -> DataFrame:
+    return read_assets(spark, data_dir, CRYPTO_DAILY, assets)

@@ -115,3 +115,40 @@ FROM skipped
 WHERE market = 'crypto' OR day IN (SELECT price_date FROM stock_daily WHERE asset = '^BRDX')
 GROUP BY market, asset, prev_date
 """
+
+PRICE_DRAWDOWNS = """
+WITH flagged AS (
+    SELECT *, price < max(price) OVER so_far AS is_down, lag(price) OVER so_far AS price_before,
+        lag(price_date) OVER so_far AS date_before, lead(price_date) OVER so_far AS date_after
+    FROM (
+        SELECT 'crypto' AS market, asset, price_date, open_price AS price FROM crypto_daily
+        UNION ALL SELECT 'stock', asset, price_date, close_price FROM stock_daily
+    )
+    WHERE price > 0 WINDOW so_far AS (PARTITION BY market, asset ORDER BY price_date)
+), runs AS (
+    SELECT *, count_if(NOT is_down) OVER (PARTITION BY market, asset ORDER BY price_date) AS run
+    FROM flagged
+)
+SELECT market, asset, min(date_before) AS peak_date,
+    first(price_before ORDER BY price_date)::DOUBLE AS peak_price,
+    first(price_date ORDER BY price, price_date) AS trough_date, min(price)::DOUBLE AS trough_price,
+    (trough_price / peak_price - 1) * 100 AS depth_pct,
+    last(date_after ORDER BY price_date) AS recovery_date,
+    (coalesce(recovery_date, max(price_date)) - peak_date)::INT AS n_days
+FROM runs WHERE is_down GROUP BY market, asset, run
+"""
+
+CRYPTO_MARKET_INDEX = """
+WITH quoted AS (
+    SELECT * FROM crypto_daily WHERE open_price > 0 AND market_cap > 0
+), days AS (
+    SELECT q.price_date, count(*) AS n_coins, sum(q.market_cap::DOUBLE) AS total_cap,
+        first(q.asset ORDER BY q.market_cap DESC, q.asset) AS top_asset,
+        max(q.market_cap)::DOUBLE / total_cap * 100 AS top_share_pct, count(p.asset) AS n_members,
+        sum(q.open_price::DOUBLE / p.open_price::DOUBLE * p.market_cap::DOUBLE)
+            / sum(p.market_cap::DOUBLE) AS growth
+    FROM quoted q LEFT JOIN quoted p ON p.asset = q.asset AND p.price_date = q.price_date - 1
+    GROUP BY q.price_date
+)
+SELECT *, 100 * product(coalesce(growth, 1)) OVER (ORDER BY price_date) AS index_level FROM days
+"""

@@ -14,7 +14,7 @@ from pricewright.operators.increments import union_batches
 from pricewright.operators.symbols import watched_symbols
 from pricewright.operators.trading_days import PERIOD_MONTHS, benchmark_rows, calendar
 from pricewright.schemas import CRYPTO_DAILY, MARKETS, STOCK, STOCK_DAILY, WATCHLISTS
-from pricewright.sources.inputs import read_table
+from pricewright.sources.inputs import read_assets, read_table
 from pricewright.sources.tables import replace_table
 from pricewright.workspace import output_folder
 
@@ -37,18 +37,26 @@ def trading_calendar(
 
 
 def crypto_annual_returns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store each coin's return from one 1 January open to the next."""
-    result = _by_year(_crypto_returns(spark, data_dir, "year").drop("end_date"))
+    result = _by_year(_crypto_returns(spark, data_dir, "year", assets).drop("end_date"))
     return replace_table(result, f"{output_folder(spark, output_dir)}/crypto_annual_returns")
 
 
 def crypto_monthly_returns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    assets: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store each coin's return from one first-of-month open to the next."""
-    result = _by_month(_crypto_returns(spark, data_dir, "month").drop("end_date"))
+    result = _by_month(_crypto_returns(spark, data_dir, "month", assets).drop("end_date"))
     return replace_table(result, f"{output_folder(spark, output_dir)}/crypto_monthly_returns")
 
 
@@ -167,8 +175,10 @@ def index_sensitivity(
     return returns.benchmark_sensitivity(prices, index)
 
 
-def _crypto_returns(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
-    return returns.open_to_open_returns(read_table(spark, data_dir, CRYPTO_DAILY), period)
+def _crypto_returns(
+    spark: SparkSession, data_dir: str, period: str, assets: Sequence[str] | None = None
+) -> DataFrame:
+    return returns.open_to_open_returns(read_assets(spark, data_dir, CRYPTO_DAILY, assets), period)
 
 
 def _watched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The streaming jobs, run over a stored table that is replayed in the order of its arrival.
 
 This backfills a stream's tables from history. Each job returns its final table, and keeps its
-progress in `<output_dir>/streams`.
+progress in `<output_dir>/streams`, so a later run goes on with the rows added since.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ from pricewright.schemas import (
     MARKETS,
     PRICE_PAYLOADS,
 )
-from pricewright.sources.inputs import read_documents, read_table
+from pricewright.sources.inputs import read_table
 from pricewright.sources.lake import Lake
 from pricewright.streaming import feeds, summaries
+from pricewright.streaming.flow import Flow
 from pricewright.streaming.replay import DELIVERIES, replay
 from pricewright.streaming.sinks import AppendSink, UpsertSink
 from pricewright.workspace import output_folder
@@ -36,7 +38,7 @@ def stream_lake_ingest(
     coin_symbols = read_table(spark, data_dir, COIN_SYMBOLS)
     job = partial(feeds.ingest_into_lake, folder=folder, coin_symbols=coin_symbols)
     payloads = read_table(spark, data_dir, PRICE_PAYLOADS)
-    replay(payloads, F.unix_micros("fetched_at"), job, f"{folder}/streams/lake", batches)
+    _replay_fetches(payloads, job, f"{folder}/streams/lake", batches)
     lakes = (
         Lake(spark, folder, market).inventory().withColumn("market", F.lit(market.name))
         for market in MARKETS
@@ -54,7 +56,7 @@ def stream_after_mark(
     stored = read_table(spark, data_dir, CRYPTO_DAILY)
     job = partial(feeds.pass_new_prices, folder=folder, coin_symbols=coin_symbols, stored=stored)
     payloads = read_table(spark, data_dir, PRICE_PAYLOADS).where(F.col("source") == "chart")
-    replay(payloads, F.unix_micros("fetched_at"), job, f"{folder}/streams/prices", batches)
+    _replay_fetches(payloads, job, f"{folder}/streams/prices", batches)
     return AppendSink(spark, folder, feeds.NEW_PRICES).read()
 
 
@@ -65,8 +67,8 @@ def stream_fresh_publications(
     folder = output_folder(spark, output_dir)
     stored = read_table(spark, data_dir, MARKET_SNAPSHOT)
     job = partial(feeds.pass_new_publications, folder=folder, stored=stored)
-    payloads = read_documents(spark, data_dir, FORECAST_PAYLOADS).where(F.col("source") == "blog")
-    replay(payloads, F.unix_micros("fetched_at"), job, f"{folder}/streams/publications", batches)
+    payloads = read_table(spark, data_dir, FORECAST_PAYLOADS).where(F.col("source") == "blog")
+    _replay_fetches(payloads, job, f"{folder}/streams/publications", batches)
     return AppendSink(spark, folder, feeds.NEW_PUBLICATIONS).read()
 
 
@@ -78,7 +80,7 @@ def stream_large_move_alerts(
     coin_symbols = read_table(spark, data_dir, COIN_SYMBOLS)
     job = partial(feeds.alert_on_moves, folder=folder, coin_symbols=coin_symbols)
     payloads = read_table(spark, data_dir, PRICE_PAYLOADS).where(F.col("source") == "chart")
-    replay(payloads, F.unix_micros("fetched_at"), job, f"{folder}/streams/alerts", batches)
+    _replay_fetches(payloads, job, f"{folder}/streams/alerts", batches)
     return AppendSink(spark, folder, feeds.MOVE_ALERTS).read()
 
 
@@ -89,7 +91,7 @@ def stream_provider_health(
     folder = output_folder(spark, output_dir)
     job = partial(feeds.count_provider_faults, folder=folder)
     payloads = read_table(spark, data_dir, PRICE_PAYLOADS)
-    replay(payloads, F.col("payload_id"), job, f"{folder}/streams/health", batches)
+    replay(payloads, "payload_id", F.col("payload_id"), job, f"{folder}/streams/health", batches)
     return UpsertSink(spark, folder, feeds.PROVIDER_HEALTH).read().drop("last_payload_id")
 
 
@@ -100,7 +102,7 @@ def stream_monthly_candles(
     folder = output_folder(spark, output_dir)
     job = partial(summaries.keep_candles, folder=folder)
     prices = read_table(spark, data_dir, CRYPTO_DAILY).drop("volume", "market_cap", "modified_at")
-    replay(prices, F.col("id"), job, f"{folder}/streams/candles", batches)
+    replay(prices, "id", F.col("id"), job, f"{folder}/streams/candles", batches)
     return UpsertSink(spark, folder, summaries.LIVE_CANDLES).read()
 
 
@@ -111,5 +113,11 @@ def stream_ledger_summary(
     folder = output_folder(spark, output_dir)
     job = partial(summaries.keep_trade_totals, folder=folder)
     trades = read_table(spark, data_dir, LEDGER_TRADES).drop("fee", "modified_at")
-    replay(trades, F.col("id"), job, f"{folder}/streams/trade_totals", batches)
+    replay(trades, "id", F.col("id"), job, f"{folder}/streams/trade_totals", batches)
     return UpsertSink(spark, folder, summaries.LIVE_TRADE_TOTALS).read()
+
+
+def _replay_fetches(
+    payloads: DataFrame, job: Callable[[DataFrame], Flow], folder: str, batches: int
+) -> None:
+    replay(payloads, "payload_id", F.unix_micros("fetched_at"), job, folder, batches)

@@ -197,6 +197,13 @@ LEDGER_SHEETS = TableSpec(
     optional=("date_text", "txn_type", "amount", "price", "fee", "note"),
 )
 
+LEDGER_FILES = TableSpec(
+    "ledger_files",
+    {"file_id": "bigint", "asset": "string", "fetched_at": "timestamp", "body": "string"},
+    key=("file_id",),
+    optional=("body",),
+)
+
 LAKE_MEASURES = (
     "open_price",
     "high_price",
@@ -231,6 +238,8 @@ WATCHLISTS = TableSpec(
     optional=("content",),
 )
 
+WATCHED_STOCKS = TableSpec("watchlist", _stored(), key=("asset",))
+
 COIN_SYMBOLS = TableSpec(
     "coin_symbols", {"coin_id": "string", "ticker": "string"}, key=("coin_id",)
 )

@@ -1,41 +1,55 @@
-"""All-or-nothing writes to plain folders.
+"""All-or-nothing writes to plain folders that any tool can read.
 
-Each write goes to a new `commit=<name>` folder and counts only once a marker of that name exists
-in `_commits`. A job that stops half way therefore changes nothing that a reader sees, and nothing
-is ever overwritten or deleted. A folder has one writer at a time.
+A write is staged under `_staged`, decided by a marker in `_commits`, and then published by moving
+its entries into the folder itself. What it replaces moves to `_superseded`, which a retention
+policy may empty between runs. Readers skip names with an underscore, so they see one version at a
+stable path. A job that stops before the marker changes nothing; after it, the next writer completes
+the moves. A folder has one writer at a time.
 """
 
+import re
 import secrets
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pricewright.sources import files
 
+# Data files and partition folders. Nothing else in a folder is ever read or moved.
+_ENTRY = re.compile(r"part-|(commit|delivery|file_key|year)=")
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One write. A full commit supersedes all earlier ones; any other adds to them.
+    """One write. It supersedes the commits from number `since` on, and a `full` one all content.
 
     `attempt` keeps a write apart from earlier tries, and `label` is for the writer's own use.
     """
 
     number: int
+    since: int
     full: bool
     attempt: str
     label: str = ""
 
     @classmethod
     def named(cls, name: str) -> "Commit":
-        number, kind, *rest = name.split("-", 3)
-        return cls(int(number), kind == "full", *rest)
+        number, since, *rest = name.split("-", 3)
+        return cls(int(number), 0 if since == "full" else int(since), since == "full", *rest)
 
     @property
     def name(self) -> str:
-        parts = (f"{self.number:010d}", "full" if self.full else "added", self.attempt, self.label)
-        return "-".join(filter(None, parts))
+        since = "full" if self.full else str(self.since)
+        return "-".join(filter(None, (f"{self.number:010d}", since, self.attempt, self.label)))
+
+    @property
+    def entry(self) -> str:
+        """The folder of its rows, in a table that keeps each commit's rows apart."""
+        return f"commit={self.name}"
 
 
 @dataclass(frozen=True)
@@ -45,41 +59,101 @@ class CommitLog:
     spark: SparkSession
     path: str
 
-    def history(self) -> list[Commit]:
-        return list(map(Commit.named, files.children(self.spark, f"{self.path}/_commits")))
-
     def current(self) -> list[Commit]:
-        """The commits that make up the present content: the last full one and all after it."""
-        history = self.history()
-        start = max((place for place, commit in enumerate(history) if commit.full), default=0)
-        return history[start:]
-
-    def current_folders(self) -> list[str]:
-        return [self.folder(commit) for commit in self.current()]
-
-    def begin(self, *, full: bool, label: str = "") -> Commit:
-        number = max((commit.number + 1 for commit in self.history()), default=0)
-        return Commit(number, full, secrets.token_hex(4), label)
-
-    def folder(self, commit: Commit) -> str:
-        return f"{self.path}/commit={commit.name}"
+        """The commits that make up the present content. Superseded markers are not listed again."""
+        markers = self._markers()
+        return [c for c in markers if c is markers[-1] or c.number < markers[-1].since]
+
+    def locations(self) -> list[str]:
+        """The entries of the present content, also if a stop has left them half published."""
+        last = self.current()[-1:]
+        staged = [place for commit in last for place in self._places(self.staging(commit))]
+        incoming = [place for commit in last for place in self._places(self._incoming(commit))]
+        is_replaced = last and last[0].full and files.exists(self.spark, self.staging(last[0]))
+        visible = [] if is_replaced else self._places(self.path)
+        return sorted({_split(place)[1]: place for place in visible + staged + incoming}.values())
+
+    def read(
+        self, scan: Callable[[str, list[str]], DataFrame], only: Collection[str] | None = None
+    ) -> DataFrame | None:
+        """The present entries, or `only` those of these names; None if there are none.
+
+        `scan` reads some entries, given their parent folder and their locations.
+        """
+        chosen = (place for place in self.locations() if only is None or _split(place)[1] in only)
+        by_parent = groupby(chosen, lambda place: _split(place)[0])
+        parts = [scan(parent, list(places)) for parent, places in by_parent]
+        return reduce(lambda rows, more: rows.union(more), parts) if parts else None
+
+    def recover(self) -> list[Commit]:
+        """Complete a publication that was stopped, and return the current commits. For writers."""
+        current = self.current()
+        if current:
+            self._publish(current[-1])
+        return current
+
+    def begin(self, *, full: bool = False, since: int | None = None, label: str = "") -> Commit:
+        number = max((commit.number + 1 for commit in self.recover()), default=0)
+        since = 0 if full else number if since is None else since
+        return Commit(number, since, full, secrets.token_hex(4), label)
+
+    def staging(self, commit: Commit) -> str:
+        return f"{self.path}/_staged/{commit.name}"
 
     def finish(self, commit: Commit) -> None:
         files.create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
+        self._publish(commit)
+        files.remove_own_folder(self.spark, self._incoming(commit))
 
     @contextmanager
-    def committing(self, *, full: bool, label: str = "") -> Iterator[str]:
-        """Give a block a new folder to write to, and commit it if the block succeeds."""
-        commit = self.begin(full=full, label=label)
-        yield self.folder(commit)
-        self.finish(commit)
+    def committing(self, commit: Commit) -> Iterator[str]:
+        """Give a block a new folder to write to, and publish it if the block succeeds.
+
+        Its entries replace their namesakes. A write that would change nothing leaves no trace.
+        """
+        folder = self.staging(commit)
+        yield folder
+        if commit.full or self._entries(folder):
+            files.make_folder(self.spark, folder)
+            self.finish(commit)
+        else:
+            files.remove_own_folder(self.spark, folder)
+
+    def _publish(self, commit: Commit) -> None:
+        """Retire, then move in. Renaming the staged folder in between records which step is due."""
+        staged, incoming = self.staging(commit), self._incoming(commit)
+        if files.exists(self.spark, staged):
+            older = [c for c in self._markers() if commit.since <= c.number < commit.number]
+            replaced = {*self._entries(staged), *(c.entry for c in older)}
+            entries = [name for name in self._entries(self.path) if commit.full or name in replaced]
+            retired = f"{self.path}/_superseded/{commit.name}"
+            files.move_into(self.spark, self.path, entries, retired)
+            files.move_into(self.spark, f"{self.path}/_commits", [c.name for c in older], retired)
+            files.move(self.spark, staged, incoming)
+        files.move_into(self.spark, incoming, self._entries(incoming), self.path)
+
+    def _incoming(self, commit: Commit) -> str:
+        return f"{self.staging(commit)}-incoming"
+
+    def _markers(self) -> list[Commit]:
+        return list(map(Commit.named, files.children(self.spark, f"{self.path}/_commits")))
+
+    def _entries(self, folder: str) -> list[str]:
+        return list(filter(_ENTRY.match, files.children(self.spark, folder)))
+
+    def _places(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._entries(folder)]
+
 
-    def expired_folders(self) -> list[str]:
-        """Superseded and abandoned writes, which a retention policy may remove between runs."""
-        in_use = set(self.current_folders())
-        names = files.children(self.spark, self.path)
-        written = (f"{self.path}/{name}" for name in names if name.startswith("commit="))
-        return [folder for folder in written if folder not in in_use]
+def foldable(current: Sequence[Commit], fan_in: int) -> Sequence[Commit]:
+    """The last `fan_in` commits, if the oldest of them stands for no more writes than the newest.
+
+    Folding these keeps the number of commits, and of times a row is rewritten, logarithmic.
+    """
+    last = current[-fan_in:]
+    if len(last) < fan_in or last[0].full:
+        return []
+    return last if last[0].number - last[0].since <= last[-1].number - last[-1].since else []
 
 
 def appender(rows: DataFrame) -> DataFrameWriter:
@@ -90,3 +164,7 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     """
     attempt = secrets.randbelow(2**31 - 1)
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
+def _split(location: str) -> list[str]:
+    return location.rsplit("/", 1)

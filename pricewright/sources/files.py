@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,11 +20,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def usage(spark: SparkSession, location: str) -> tuple[int, int]:
-    """The number of files and of bytes at or under a location."""
+def depth(spark: SparkSession, location: str) -> int:
+    """The number of names in the absolute path of a location."""
     system, path = _locate(spark, location)
-    summary = system.getContentSummary(path)
-    return summary.getFileCount(), summary.getLength()
+    return system.makeQualified(path).depth()
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -42,6 +43,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def move_into(spark: SparkSession, folder: str, names: Sequence[str], target: str) -> None:
+    """Move some of a folder's children into another folder, which is made if it is needed."""
+    if names:
+        make_folder(spark, target)
+    for name in names:
+        move(spark, f"{folder}/{name}", f"{target}/{name}")
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a uniquely named folder that this run created. Never pass a caller's path."""
     system, path = _locate(spark, folder)

@@ -4,16 +4,15 @@ A table is the Parquet file or folder `<name>.parquet`. Once a load has written
 table that it keeps in `<name>` takes that place, so reports can follow loads in one warehouse.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewright.schemas import TableSpec
 from pricewright.sources import files
 from pricewright.sources.commits import CommitLog
 
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.ddl).parquet(*_locations(spark, data_dir, spec))
@@ -26,19 +25,12 @@ def read_table_or_empty(spark: SparkSession, data_dir: str, spec: TableSpec) ->
     return no_rows(spark, spec.columns)
 
 
-def read_documents(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A table of raw responses or pages, split so that every core can help to parse it.
-
-    A scan cannot split a Parquet row group, so a table too small to give each core one is dealt
-    out. A larger table is parsed where it is read, without shuffling its bodies.
-    """
-    documents = read_table(spark, data_dir, spec)
-    usages = (files.usage(spark, location) for location in _locations(spark, data_dir, spec))
-    n_files, n_bytes = map(sum, zip(*usages))
-    cores = spark.sparkContext.defaultParallelism
-    if n_files < cores and n_bytes < cores * _ROW_GROUP_BYTES:
-        return documents.repartition(cores)
-    return documents
+def read_assets(
+    spark: SparkSession, data_dir: str, spec: TableSpec, assets: Sequence[str] | None
+) -> DataFrame:
+    """The rows of some assets, or of all, by a filter that reaches the scan."""
+    rows = read_table(spark, data_dir, spec)
+    return rows if assets is None else rows.where(F.col("asset").isin(*assets))
 
 
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
@@ -49,4 +41,4 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 def _locations(spark: SparkSession, data_dir: str, spec: TableSpec) -> list[str]:
     path = f"{data_dir}/{spec.name}"
-    return CommitLog(spark, path).current_folders() or [f"{path}.parquet"]
+    return CommitLog(spark, path).locations() or [f"{path}.parquet"]

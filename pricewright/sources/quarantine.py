@@ -6,26 +6,43 @@ from pyspark.sql import functions as F
 from pricewright.operators.increments import new_rows, union_batches
 from pricewright.schemas import TableSpec
 from pricewright.sources.tables import StoredTable
+from pricewright.workspace import cached
 
-_COLUMNS = {"record": "string", "reasons": "array<string>"}
+_COLUMNS = {"source_id": "bigint", "record": "string", "reasons": "array<string>"}
 
 
 class Quarantine:
-    """One kind of input's rejects, in `<folder>/quarantine/<name>`, each as a JSON record."""
+    """One kind of input's rejects, in `<folder>/quarantine/<name>`, each as a JSON record.
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
-        spec = TableSpec(name, _COLUMNS, key=("record",))
+    `source_id` repeats the record's `id_column`: the payload, file or row that it came from.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, id_column: str = "payload_id"):
+        spec = TableSpec(name, _COLUMNS, key=("source_id", "record"))
         self.table = StoredTable(spark, f"{folder}/quarantine", spec)
+        self.id_column = id_column
 
     def add(self, *rejected: DataFrame) -> None:
-        """Keep rows of any layout with their `reasons`, each once however often it comes."""
-        records = union_batches(*map(_as_records, rejected)).distinct()
-        self.table.append(new_rows(records, self.read(), self.table.spec.key))
+        """Keep rows of any layout with their `reasons`, each once however often it comes.
+
+        Earlier rejects are read only within the range of the new ones' ids.
+        """
+        self.table.fold()
+        records = union_batches(*map(self._as_records, rejected)).distinct()
+        if not self.table.exists():
+            self.table.append(records)
+            return
+        with cached(records):
+            low, high = records.agg(F.min("source_id"), F.max("source_id")).first()
+            if low is not None:
+                held = self.read().where(F.col("source_id").between(low, high))
+                self.table.append(new_rows(records, held, self.table.spec.key))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-
-def _as_records(rejected: DataFrame) -> DataFrame:
-    fields = F.struct(*(name for name in rejected.columns if name != "reasons"))
-    return rejected.select(F.to_json(fields, {"timeZone": "UTC"}).alias("record"), "reasons")
+    def _as_records(self, rejected: DataFrame) -> DataFrame:
+        fields = F.struct(*(name for name in rejected.columns if name != "reasons"))
+        record = F.to_json(fields, {"timeZone": "UTC"})
+        source_id = F.col(self.id_column).cast("bigint")
+        return rejected.select(source_id, record, "reasons").toDF(*_COLUMNS)

@@ -1,67 +1,86 @@
-"""Responses, pages, worksheets and watchlists that were saved as files, read as input tables."""
+"""Responses, pages, worksheets and watchlists that were saved as files, read as input tables.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+    <files_dir>/<source>/<asset>/*      source: chart, bars, blog, rating or csv
+    <files_dir>/sheets/<asset>/*        a whole trade worksheet as CSV
+    <files_dir>/watchlists/<market>/*   JSON if so named, else separated by commas
+
+An asset's folder name may be percent-encoded, and a long one may go on in subfolders. Files arrive
+in the order in which runs first see them, and within a run in the order of their names. A file
+counts as never changing, so a new version needs a new name. Spark skips empty files.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.schemas import FORECAST_PAYLOADS, LEDGER_SHEETS, PRICE_PAYLOADS
-
-_PRICE_SOURCES = ("chart", "bars")
-_SHEET_LINE = "date_text string, txn_type string, amount double, price double, fee double"
-
-
-def saved_payloads(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """The files `<folder>/<asset>/*` as payloads of one source, fetched when they were written."""
-    spec = PRICE_PAYLOADS if source in _PRICE_SOURCES else FORECAST_PAYLOADS
-    return (
-        spark.read.text(f"{folder}/*/*", wholetext=True)
-        .select(
-            _file_version(),
-            F.lit(source),
-            _path_part(-2),
-            "_metadata.file_modification_time",
-            F.lit(200),
-            "value",
-        )
-        .toDF(*spec.columns)
-    )
+from pricewright.operators.increments import new_rows
+from pricewright.operators.skew import lookup
+from pricewright.schemas import (
+    FORECAST_PAYLOADS,
+    LEDGER_FILES,
+    PRICE_PAYLOADS,
+    WATCHLISTS,
+    TableSpec,
+)
+from pricewright.session import side_by_side
+from pricewright.sources import files
+from pricewright.sources.tables import StoredTable
+from pricewright.workspace import Scratch
+
+ARRIVALS = TableSpec(
+    "saved_files", {"id": "bigint", "path": "string", "modified_at": "timestamp"}, key=("path",)
+)
 
+_PAYLOAD = ("id", "kind", "owner", "modified_at", "200", "body")
+_LAYOUT = "IF(endswith(path, '.json'), 'json', 'text')"
+# For each input table: the kinds of files that fill it, and how its columns derive from them.
+_TABLES = (
+    (PRICE_PAYLOADS, ("chart", "bars"), _PAYLOAD),
+    (FORECAST_PAYLOADS, ("blog", "rating", "csv"), _PAYLOAD),
+    (LEDGER_FILES, ("sheets",), ("id", "owner", "modified_at", "body")),
+    (WATCHLISTS, ("watchlists",), ("id", "owner", _LAYOUT, r"btrim(body, '\r\n')")),
+)
 
-def saved_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """Worksheets saved as `<folder>/<asset>.csv`: a header, then date, type, amount, price, fee.
 
-    Row numbers are counted from each split's byte offset, so a long sheet is read by many tasks.
+@contextmanager
+def as_input_tables(spark: SparkSession, files_dir: str, folder: str) -> Iterator[str]:
+    """For the length of a block, a folder of input tables that hold the files.
+
+    The table `saved_files` in `folder` remembers each file's id and when it was first seen, so ids
+    rise with arrival across runs.
     """
-    lines = spark.read.csv(folder, _SHEET_LINE, header=True, escape='"', pathGlobFilter="*.csv")
-    in_split = Window.partitionBy("asset", "split_start").orderBy("read_order")
-    return (
-        lines.select(
-            "*",
-            F.regexp_replace(_path_part(-1), r"\.csv$", "").alias("asset"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.lit(None).cast("string").alias("note"),
-        )
-        .withColumn("row_no", F.col("split_start") + F.row_number().over(in_split))
-        .select(*LEDGER_SHEETS.columns)
-    )
+    with Scratch(spark) as scratch:
+        saved, tables = scratch.store(_numbered(spark, files_dir, folder)), scratch.new_path()
 
+        def write(table: tuple) -> None:
+            spec, kinds, columns = table
+            rows = saved.where(F.col("kind").isin(*kinds)).selectExpr(*columns)
+            rows.toDF(*spec.columns).write.parquet(f"{tables}/{spec.name}.parquet")
 
-def saved_watchlists(spark: SparkSession, folder: str) -> DataFrame:
-    """The files `<folder>/<market>/*` as watchlists: JSON if so named, else separated by commas."""
-    layout = F.when(_path_part(-1).endswith(".json"), "json").otherwise("text")
-    return spark.read.text(f"{folder}/*/*", wholetext=True).select(
-        _file_version().alias("list_id"),
-        _path_part(-2).alias("market"),
-        layout.alias("layout"),
-        F.btrim("value", F.lit("\r\n")).alias("content"),
-    )
+        side_by_side(spark, write, _TABLES)
+        yield tables
 
 
-def _file_version() -> Column:
-    """An id that stays the same for as long as the file does."""
-    return F.xxhash64("_metadata.file_path", "_metadata.file_modification_time")
+def _numbered(spark: SparkSession, files_dir: str, folder: str) -> DataFrame:
+    parts = F.array_remove(F.split(F.regexp_replace("path", "^[^/]*(//[^/]*)?", ""), "/"), "")
+    inside = F.slice(parts, files.depth(spark, files_dir) + 1, F.size(parts))
+    found = spark.read.load(files_dir, "binaryFile", recursiveFileLookup=True)
+    saved = found.select(F.array_join(inside, "/").alias("path"), "content")
+
+    arrivals = StoredTable(spark, folder, ARRIVALS)
+    arrivals.fold()
+    unseen = new_rows(saved.select("path"), arrivals.read(), ARRIVALS.key)
+    arrivals.load(unseen.orderBy(F.substring_index("path", "/", -1), "path"))
+    return lookup(saved, arrivals.read(), ["path"], ["path"]).select(
+        *ARRIVALS.columns,
+        F.substring_index("path", "/", 1).alias("kind"),
+        _owner().alias("owner"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
 
 
-def _path_part(place: int) -> Column:
-    encoded = F.element_at(F.split("_metadata.file_path", "/"), place)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _owner() -> Column:
+    name = F.regexp_replace("path", "^[^/]*|[^/]*$|/", "")
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

@@ -1,5 +1,6 @@
 """Stored Parquet tables: those that loads append to, and results that reports replace."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,40 +8,39 @@ from pyspark.sql import functions as F
 
 from pricewright.operators.increments import new_rows, stamp_rows
 from pricewright.schemas import TableSpec
-from pricewright.sources import files
-from pricewright.sources.commits import CommitLog, appender
+from pricewright.sources.commits import Commit, CommitLog, foldable
 from pricewright.sources.inputs import no_rows, read_table_or_empty
 
 
 class StoredTable:
     """An append-only table in `<folder>/<table name>`. Every append is all or nothing."""
 
+    fan_in = 16
+
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.log = CommitLog(spark, f"{folder}/{spec.name}")
 
     def exists(self) -> bool:
-        return bool(self.log.history())
+        return bool(self.log.current())
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with these rows, unless it exists."""
         if not self.exists():
-            replace_table(rows.select(*self.spec.columns), self.log.path)
+            self._commit(rows, self.log.begin(full=True))
 
     def read(self) -> DataFrame:
         """The table as it is now; later appends do not show in the result."""
-        return self._read(self.log.current_folders())
+        return self._content(self._versions())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as written. No rows leave no file and no commit."""
-        commit = self.log.begin(full=False)
+        commit = self.log.begin()
         tagged = rows.select(*self.spec.columns, F.lit(commit.name).alias("commit"))
-        appender(tagged).partitionBy("commit").parquet(self.log.path)
-        if not files.exists(self.spark, self.log.folder(commit)):
-            return self._read([])
-        self.log.finish(commit)
-        return self._read([self.log.folder(commit)])
+        with self.log.committing(commit) as folder:
+            tagged.write.partitionBy("commit").parquet(folder)
+        return self._versions([commit]).drop("commit")
 
     def load(self, rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
         """Append the rows with ids that continue the table's and with the load time."""
@@ -50,16 +50,37 @@ class StoredTable:
         """Load those of the rows whose key is not stored yet."""
         return self.load(new_rows(rows, self.read(), self.spec.key), load_time)
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.spec.columns)
-        return self.spark.read.schema(self.spec.ddl).parquet(*folders)
+    def fold(self) -> None:
+        """Merge runs of small commits. Earlier reads may then no longer find their files."""
+        while run := foldable(self.log.recover(), self.fan_in):
+            folded = self.log.begin(since=run[0].since, label=run[-1].label)
+            self._commit(self._content(self._versions(run)), folded)
+
+    def _commit(self, rows: DataFrame, commit: Commit) -> None:
+        with self.log.committing(commit) as folder:
+            rows.select(*self.spec.columns).write.parquet(f"{folder}/{commit.entry}")
+
+    def _versions(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The rows of these commits, or of all, with their `commit` name, which sorts by age."""
+
+        def scan(parent: str, folders: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{self.spec.ddl}, commit string")
+            return reader.option("basePath", parent).parquet(*folders)
+
+        rows = self.log.read(scan, commits and [commit.entry for commit in commits])
+        if rows is None:
+            return no_rows(self.spark, {**self.spec.columns, "commit": "string"})
+        return rows
+
+    def _content(self, versions: DataFrame) -> DataFrame:
+        return versions.drop("commit")
 
 
 def working_copy(spark: SparkSession, data_dir: str, folder: str, spec: TableSpec) -> StoredTable:
     """The table in the output folder. The first run copies it from the input, or starts empty."""
     table = StoredTable(spark, folder, spec)
     table.create(read_table_or_empty(spark, data_dir, spec))
+    table.fold()
     return table
 
 
@@ -68,14 +89,15 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
     Readers keep getting the previous content until the new one is complete.
     """
-    with CommitLog(rows.sparkSession, path).committing(full=True) as folder:
+    log = CommitLog(rows.sparkSession, path)
+    with log.committing(log.begin(full=True)) as folder:
         rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(*log.locations())
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The present content of a table that a load or a report has written."""
-    folders = CommitLog(spark, path).current_folders()
-    if not folders:
+    locations = CommitLog(spark, path).locations()
+    if not locations:
         raise FileNotFoundError(f"No table has been written to {path}")
-    return spark.read.parquet(*folders)
+    return spark.read.parquet(*locations)

@@ -150,24 +150,32 @@ def count_provider_faults(payloads: DataFrame, folder: str) -> Flow:
     """Keep hourly counts of responses, failures and refusals per provider, however late they come.
 
     Payloads must arrive in id order. The highest id counted then identifies every repeat, where
-    remembering each id would take state without bound.
+    remembering each id would take state without bound. A batch reads only the hours that it spans.
     """
     hours = UpsertSink(payloads.sparkSession, folder, PROVIDER_HEALTH)
     key = list(PROVIDER_HEALTH.key)
 
     def process(batch: DataFrame, label: str) -> None:
-        stored = hours.read()
-        counted_to = stored.agg(F.max("last_payload_id")).scalar()
-        unseen = batch.where(F.isnull(counted_to) | (F.col("last_payload_id") > counted_to))
-        totals = (
-            union_batches(unseen.distinct().withColumn("is_changed", F.lit(True)), stored)
-            .groupBy(*key)
-            .agg(
-                *(F.sum(name).alias(name) for name in _HEALTH_COUNTS),
-                *(F.max(name).alias(name) for name in ("last_payload_id", "is_changed")),
+        with cached(batch.distinct()) as counts:
+            first_id, *touched = counts.agg(
+                F.min("last_payload_id"),
+                F.min("hour_start").cast("long"),
+                F.max("hour_start").cast("long"),
+            ).first()
+            recent = hours.read_where(F.col("last_payload_id") >= first_id)
+            counted_to = recent.agg(F.max("last_payload_id")).scalar()
+            unseen = counts.where(F.isnull(counted_to) | (F.col("last_payload_id") > counted_to))
+            limits = (F.timestamp_seconds(F.lit(seconds)) for seconds in touched)
+            stored = hours.read_where(F.col("hour_start").between(*limits))
+            totals = (
+                union_batches(unseen.withColumn("is_changed", F.lit(True)), stored)
+                .groupBy(*key)
+                .agg(
+                    *(F.sum(name).alias(name) for name in _HEALTH_COUNTS),
+                    *(F.max(name).alias(name) for name in ("last_payload_id", "is_changed")),
+                )
             )
-        )
-        hours.write(totals.where("is_changed"), label)
+            hours.write(totals.where("is_changed"), label)
 
     return Flow(_fault_counts(payloads), process)
 

@@ -32,7 +32,7 @@ def follow_marks(
     columns = dict(first_marks.dtypes)
     spec = TableSpec(f"{output.spec.name}_marks", columns, key=("asset",))
     marks = UpsertSink(first_marks.sparkSession, folder, spec)
-    marks.start_from(first_marks)
+    marks.create(first_marks)
 
     def process(batch: DataFrame, label: str) -> None:
         if marks.holds(label):

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricewright.operators.increments import new_rows
 from pricewright.sources import files
 from pricewright.sources.commits import CommitLog
 from pricewright.streaming.flow import Flow
@@ -15,6 +16,7 @@ DELIVERIES = 3
 
 def replay(
     rows: DataFrame,
+    id_column: str,
     arrival: Column,
     job: Callable[[DataFrame], Flow],
     folder: str,
@@ -23,23 +25,24 @@ def replay(
     """Feed a table to a streaming job in deliveries of rising numeric `arrival`.
 
     A delivery may be many files. They are moved into the stream's inbox at the end of a batch,
-    while the stream is not looking, so it never sees a row before an earlier one. Called again
-    with the same `folder` after a stop, this carries on where it left off.
+    while the stream is not looking, so it never sees a row before an earlier one. Called again with
+    the same `folder`, this carries on after a stop and then delivers the rows whose id is new.
     """
     spark, inbox = rows.sparkSession, f"{folder}/inbox"
-    staging = _stage(rows, arrival, f"{folder}/staging", deliveries)
-    pending = (name for name in files.children(spark, staging) if name.startswith("delivery="))
+    staging = CommitLog(spark, f"{folder}/staging")
+    files.make_folder(spark, inbox)
+    _stage(_unseen(rows, id_column, staging, inbox), arrival, staging, deliveries)
+    pending = iter(staging.locations())
 
     def deliver_next() -> None:
         # The target is new each time, so the rest of an interrupted move can follow.
         if delivery := next(pending, None):
-            files.move(spark, f"{staging}/{delivery}", f"{inbox}/{uuid.uuid4().hex}")
+            files.move(spark, delivery, f"{inbox}/{uuid.uuid4().hex}")
 
     def write_and_deliver(batch: DataFrame, label: str) -> None:
         flow.write_batch(batch, label)
         deliver_next()
 
-    files.make_folder(spark, inbox)
     flow = job(spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
     deliver_next()
     query = Flow(flow.rows, write_and_deliver).writer(f"{folder}/checkpoint").start()
@@ -49,14 +52,20 @@ def replay(
         query.stop()
 
 
-def _stage(rows: DataFrame, arrival: Column, path: str, deliveries: int) -> str:
-    """Write the rows once, into a folder per delivery, and return the folder that holds those."""
-    log = CommitLog(rows.sparkSession, path)
-    if not log.history():
-        shares = [(number + 1) / deliveries for number in range(deliveries)]
-        ends = rows.agg(F.percentile_approx(arrival, shares)).scalar()
-        passed = ((arrival > ends[number]).cast("int") for number in range(deliveries - 1))
-        numbered = rows.withColumn("delivery", F.lpad(sum(passed, F.lit(0)), 6, "0"))
-        with log.committing(full=True) as folder:
-            numbered.write.partitionBy("delivery").parquet(folder)
-    return log.current_folders()[0]
+def _unseen(rows: DataFrame, id_column: str, staging: CommitLog, inbox: str) -> DataFrame:
+    if not staging.recover():
+        return rows
+    reader = rows.sparkSession.read.schema(rows.schema)
+    seen = reader.parquet(inbox, *staging.locations(), recursiveFileLookup=True)
+    return new_rows(rows, seen, [id_column])
+
+
+def _stage(rows: DataFrame, arrival: Column, staging: CommitLog, deliveries: int) -> None:
+    """Write the rows into a folder per delivery, named to sort after any that still wait."""
+    commit = staging.begin(since=0)
+    shares = [(number + 1) / deliveries for number in range(deliveries)]
+    ends = rows.agg(F.percentile_approx(arrival, shares)).scalar()
+    passed = ((arrival > ends[number]).cast("int") for number in range(deliveries - 1))
+    name = F.concat(F.lit(f"{commit.number:010d}-"), F.lpad(sum(passed, F.lit(0)), 6, "0"))
+    with staging.committing(commit) as folder:
+        rows.withColumn("delivery", name).write.partitionBy("delivery").parquet(folder)

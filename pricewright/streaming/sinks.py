@@ -1,70 +1,43 @@
 """Tables that micro-batches write exactly once.
 
 Spark repeats the batch that was running when a stream stopped. Each commit bears the label of its
-batch, so a sink recognises one that it already holds.
+batch, so a sink recognises one that it already holds. Small commits are folded as they pile up,
+which keeps the cost of a batch flat however long the stream has run.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from pricewright.operators.dedupe import keep_last
-from pricewright.schemas import TableSpec
-from pricewright.sources.commits import CommitLog
-from pricewright.sources.inputs import no_rows
+from pricewright.sources.tables import StoredTable
 
 
-class AppendSink:
+class AppendSink(StoredTable):
     """A table in `<folder>/<table name>` to which each batch adds rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
-        self.log = CommitLog(spark, f"{folder}/{spec.name}")
-
     def holds(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.log.current())
+        return any(commit.label == label for commit in self.log.recover())
 
     def write(self, rows: DataFrame, label: str) -> None:
         if not self.holds(label):
-            self._commit(rows, label, full=False)
-
-    def read(self) -> DataFrame:
-        return self._versions().drop("commit")
-
-    def _commit(self, rows: DataFrame, label: str, *, full: bool) -> None:
-        with self.log.committing(full=full, label=label) as folder:
-            rows.select(*self.spec.columns).write.parquet(folder)
-
-    def _versions(self) -> DataFrame:
-        """Every written row with the name of its `commit`, which sorts by age."""
-        folders = self.log.current_folders()
-        if not folders:
-            return no_rows(self.spark, {**self.spec.columns, "commit": "string"})
-        reader = self.spark.read.schema(f"{self.spec.ddl}, commit string")
-        return reader.option("basePath", self.log.path).parquet(*folders)
+            self._commit(rows, self.log.begin(label=label))
+        self.fold()
 
 
 class UpsertSink(AppendSink):
     """A table in which each batch replaces the rows of the keys that it changes.
 
-    A batch writes only those rows, and a reader takes each key's newest. Once there are more than
-    `max_commits` commits, they are folded into one, which keeps reads short.
+    A batch writes only those rows, and a reader takes each key's newest.
     """
 
-    max_commits = 32
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Give the table its content before the first batch, unless it has one."""
-        if not self.log.history():
-            self._commit(rows, "start", full=True)
-
     def write(self, rows: DataFrame, label: str) -> None:
         if self.holds(label):
             # A stateful query upstream saves its state only if its output is consumed.
             rows.write.format("noop").mode("append").save()
-        else:
-            self._commit(rows, label, full=False)
-        if len(self.log.current()) > self.max_commits:
-            self._commit(self.read(), label, full=True)
+        super().write(rows, label)
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """Each key's newest version among those that meet a condition, which reaches the scan."""
+        return self._content(self._versions().where(condition))
 
-    def read(self) -> DataFrame:
-        return keep_last(self._versions(), self.spec.key, ["commit"]).drop("commit")
+    def _content(self, versions: DataFrame) -> DataFrame:
+        return keep_last(versions, self.spec.key, ["commit"]).drop("commit")

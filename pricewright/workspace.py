@@ -3,6 +3,7 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from pricewright.session import is_local
 from pricewright.sources import files
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,14 +38,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """The rows computed once and kept in the shared folder, where they survive a lost executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 class Scratch:
-    """Intermediate tables in a new folder inside the shared one, where they survive a lost executor.
+    """Intermediate tables in a new folder inside the shared one, which outlives any executor.
 
     Used in a `with` block, it removes its folder at the end, so nothing that outlives the block
     may read its tables.
@@ -65,13 +61,8 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, free the shuffles that made them, and read them back."""
         path = self.new_path()
-        settings = self._spark.conf
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
+        with _releasing_shuffles(self._spark):
             rows.write.parquet(path)
-        finally:
-            settings.set(_RELEASE_SHUFFLES, before)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:
@@ -93,6 +84,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a block's shuffle files at once, not at some later garbage collection."""
+    with _SETTING_LOCK:
+        was_on = spark.conf.get(_RELEASE_SHUFFLES) == "true"
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            with _SETTING_LOCK:
+                spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
 def _temporary_folder() -> str:
     made_here = tempfile.mkdtemp(prefix="pricewright-")
     atexit.register(shutil.rmtree, made_here, ignore_errors=True)

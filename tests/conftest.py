@@ -5,8 +5,11 @@ import os
 import pytest
 
 from pricewright.operators.ordered import MIN_RANGE_ROWS
+from pricewright.operators.skew import BROADCAST_BYTES
 from pricewright.session import build_session
 from tests.support import awkward_tables
+from tests.support.compare import tuples
+from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,13 +34,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_dir(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +69,21 @@ def data_dir(request):
     if request.param == "awkward":
         request.getfixturevalue("small_ranges")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Make every measured table count as too large to broadcast."""
+    spark.conf.set(BROADCAST_BYTES, "-1")
+    yield
+    spark.conf.unset(BROADCAST_BYTES)
+
+
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on the given tables, and return its rows as sorted tuples."""
+
+    def run_job(job, options=None, **tables):
+        return tuples(job(spark, write_tables(tmp_path, **tables), **(options or {})))
+
+    return run_job

@@ -21,6 +21,7 @@ INPUTS = {
         schemas.PRICE_PAYLOADS,
         schemas.FORECAST_PAYLOADS,
         schemas.LEDGER_SHEETS,
+        schemas.LEDGER_FILES,
         schemas.LAKE_ROWS,
         schemas.WATCHLISTS,
         schemas.COIN_SYMBOLS,

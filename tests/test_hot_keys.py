@@ -65,9 +65,9 @@ def test_as_of_join_finds_the_latest_state(spark, small_ranges, events, states):
     ]
 
 
-def test_salted_lookup_equals_a_left_join(skewed):
+def test_a_salted_lookup_equals_a_left_join(skewed, no_broadcasts):
     per_key = skewed.where("key <> '1'").groupBy("key").agg(F.max("id").alias("last"))
-    looked_up = skew.salted_lookup(skewed, per_key, ["key"], ["id"])
+    looked_up = skew.lookup(skewed, per_key, ["key"], ["id"])
     assert tuples(looked_up) == tuples(skewed.join(per_key, "key", "left"))
 
 
@@ -82,3 +82,15 @@ def test_balanced_join_equals_an_inner_join(skewed):
     matches = skewed.where("id < 12").selectExpr("key", "id AS match")
     joined = skew.balanced_join(skewed, matches, ["key"], ["id"])
     assert tuples(joined) == tuples(skewed.join(matches, "key"))
+
+
+@pytest.mark.parametrize("partitions", [8, 128])
+def test_salts_follow_the_number_of_partitions(spark, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(20_000).withColumn("key", F.expr("IF(id < 19000, 0, id)"))
+    joined = skew.balanced_join(rows, session.range(5).toDF("key"), ["key"], ["id"], "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 7 * 20_000 / partitions

@@ -103,7 +103,8 @@ def test_daily_run_creates_the_tables_that_the_input_lacks(spark, tmp_path):
 
 def test_crypto_load_keeps_written_digits_and_quarantines_the_rest(spark, tmp_path):
     body = chart_body((1, 1), (3, "digits"), (4, None), (5, 1e10), (6, "speck"), (6.5, 9))
-    body = body.replace('"digits"', "1.0000000000000000015").replace('"speck"', "1e-999999999")
+    body = body.replace('"digits"', "1.0000000000000000015e00000")
+    body = body.replace('"speck"', "1e-999999999")
     payloads = [
         payload(1, "chart", "a", body),
         payload(2, "chart", "a", body[:-5]),
@@ -145,7 +146,7 @@ def test_stock_load_rewrites_only_the_files_of_stocks_that_got_rows(spark, tmp_p
         ("A", day(3), 3),
         ("B", day(2), Decimal("2.01")),
     ]
-    assert len(list(tmp_path.rglob("*.csv"))) == 3
+    assert len(list(tmp_path.glob("out/stock_csv/file_key=*/*.csv"))) == 2
 
 
 def test_a_csv_line_with_countless_fields_is_only_quarantined(spark, tmp_path):

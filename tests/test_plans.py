@@ -3,14 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pricewright.catalog import jobs
-from pricewright.plans import ledger, prices
+from pricewright.plans import ledger, loads, prices, returns
 from tests.support.tables import write_tables
 
 # The jobs that fit a model or follow a recurrence. All others stay inside the JVM.
 USES_PYTHON = {
-    "anchored_box_periods",
     "fractal_holdout_errors",
     "fractal_model_fit",
     "fractal_price_forecast",
@@ -71,3 +71,56 @@ def test_date_bounds_and_column_choices_reach_the_scan(spark, tiny_dir, plan_of)
 
     plan = plan_of(prices.price_sheet_extract(spark, tiny_dir), "formatted")
     assert "GreaterThanOrEqual(price_date,2024-11-10)" in plan
+
+    plan = plan_of(prices.box_periods(spark, tiny_dir, assets=["A", "B"]), "formatted")
+    assert "In(asset, [A,B])" in plan
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written as Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        execution = writer._df._jdf.queryExecution()
+        plans.append(writer._df._sc._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+def shuffled_columns(plan):
+    return [
+        set(re.findall(r"(\w+)#", line)) for line in re.findall(r"\) Exchange\nInput(.*)", plan)
+    ]
+
+
+@pytest.mark.parametrize("load", [loads.crypto_daily_load, loads.stock_daily_load])
+def test_a_price_load_drops_stale_days_before_its_only_shuffle(
+    spark, tiny_dir, written_plans, load
+):
+    assert not load(spark, tiny_dir).isEmpty()
+    plan = written_plans[-1]
+    assert re.search(r"filter\(.*first_wanted", plan) and "SortMergeJoin" not in plan
+    assert not any({"body", "points", "bars"} & columns for columns in shuffled_columns(plan))
+
+
+def test_the_page_load_shuffles_and_parses_only_chosen_pages(spark, tiny_dir, written_plans):
+    assert not loads.forecast_page_load(spark, tiny_dir).isEmpty()
+    (parsing,) = (
+        plan for plan in written_plans if any(
+            {"body", "markup"} & c for c in shuffled_columns(plan)
+        )
+    )
+    assert re.search(r"Exchange \(\d+\)\n[ +:-]*BroadcastHashJoin LeftSemi", parsing)
+    cuts = re.findall(r"regexp_extract_all\(markup#\d+, <\(\?i:table\)", "".join(written_plans))
+    assert len(cuts) == 1
+
+
+def test_stored_reports_never_pair_all_rows(spark, tiny_dir, written_plans):
+    for job in (
+        returns.stock_annual_returns, returns.stock_monthly_returns, ledger.ledger_sale_lots
+    ):
+        assert not job(spark, tiny_dir).isEmpty()
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Arrow", "".join(written_plans))

@@ -1,56 +1,59 @@
-"""Files on disk become input tables that the loads accept."""
+"""Loads from folders of plain files."""
 
-from decimal import Decimal
-
-from pricewright.plans import feeds, loads
-from pricewright.sources import saved_files
-from pricewright.sources.tables import replace_table
+from pricewright.plans import loads, runs
+from pricewright.sources.tables import read_stored
 from tests.support.compare import tuples
-from tests.support.documents import bars_body
-from tests.support.tables import day, instant
-
-
-def save(path, text):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(text.encode())
-
-
-def test_a_saved_forecast_file_is_backfilled(spark, tmp_path):
-    lines = "\ufeffDate_Pred,Date,Close_Price_USD\r\n1/1/2024,1/2/2024,1.005\r\n"
-    save(tmp_path / "csv/COIN/old.csv", lines)
-    warehouse = f"{tmp_path}/ware house"
-    payloads = saved_files.saved_payloads(spark, f"{tmp_path}/csv", "csv")
-    replace_table(payloads, f"{warehouse}/forecast_payloads")
-    appended = loads.forecast_csv_backfill(spark, warehouse, warehouse)
-    assert tuples(appended) == [("COIN", instant("2024-01-01"), day(2), Decimal("1.01"), None)]
-
-
-def test_a_saved_response_takes_its_asset_from_its_folder(spark, tmp_path):
-    save(tmp_path / "bars/^A+ É/today.json", bars_body((1, "5")))
-    payloads = saved_files.saved_payloads(spark, f"{tmp_path}/bars", "bars")
-    replace_table(payloads, f"{tmp_path}/price_payloads")
-    assert tuples(feeds.stock_bars(spark, str(tmp_path)), "asset", "close_price") == [("^A+ É", 5)]
-
-
-def test_a_sheet_keeps_its_order_across_splits(spark, tmp_path):
-    trades = "".join(f'"May 1, 2024",buy,{amount},2,0,remark\n' for amount in range(300))
-    save(tmp_path / "COIN.csv", f"Date,type,amount,price,fee,note\n{trades},total,n/a,,,\n")
-    small_splits = spark.newSession()
-    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    sheets = saved_files.saved_sheets(small_splits, str(tmp_path))
-    rows = tuples(sheets, "asset", "row_no", "amount")
-    assert [amount for _, _, amount in rows] == [*range(300), None]
-    assert len({row[:2] for row in rows if row[0] == "COIN"}) == 301
-
-
-def test_saved_watchlists(spark, tmp_path):
-    save(tmp_path / "lists/stock/symbols.json", '{"stocks": ["A", "B"], "folder": "csv"}\n')
-    save(tmp_path / "lists/crypto/coins.txt", "one, two\n")
-    lists = saved_files.saved_watchlists(spark, f"{tmp_path}/lists")
-    replace_table(lists, f"{tmp_path}/watchlists")
-    assert tuples(feeds.watchlist_symbols(spark, str(tmp_path)), "market", "symbol") == [
-        ("crypto", "one"),
-        ("crypto", "two"),
-        ("stock", "A"),
-        ("stock", "B"),
+from tests.support.documents import bars_body, chart_body
+from tests.support.tables import day, instant, write_tables
+
+FORECAST = "﻿Date_Pred,Date,Close_Price_USD\r\n1/1/2024,1/2/2024,{}\r\n"
+SHEET = "Date,type,amount,price,fee\n"
+
+
+def save(folder, texts):
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+
+def test_files_load_in_order_of_arrival_across_runs(spark, tmp_path):
+    def load():
+        return tuples(runs.saved_files_load(spark, warehouse, warehouse, files_dir=str(inbox)))
+
+    inbox, warehouse = tmp_path / "in box", f"{tmp_path}/ware house"
+    first = {
+        "csv/COIN/2.csv": FORECAST.format(1.005),
+        "csv/COIN/4.csv": FORECAST.format(9),
+        "sheets/A%2FB/3.csv": SHEET + "2024-01-05,buy,1,7,0",
+        "watchlists/stock/5.json": '{"stocks": ["X"], "folder": "csv"}\n',
+    }
+    save(inbox, first)
+    assert load() == [
+        ("forecast_daily", "COIN", 1, instant("2024-01-01"), 1.01),
+        ("ledger_trades", "A/B", 1, instant("2024-01-05"), 7),
+        ("watchlist", "X", 1, None, None),
+    ]
+
+    later = {
+        "sheets/A%2FB/1.csv": SHEET + "2024-01-05,buy,1,7,0\n2024-01-06,sell,1,8,0",
+        "watchlists/stock/6.txt": "X, Y\n",
+    }
+    save(inbox, later)
+    assert load() == [
+        ("ledger_trades", "A/B", 1, instant("2024-01-06"), 8),
+        ("watchlist", "Y", 1, None, None),
+    ]
+    arrivals = tuples(read_stored(spark, f"{warehouse}/saved_files"), "id", "path")
+    assert [path.rsplit("/")[-1][0] for _, path in arrivals] == list("234516")
+
+
+def test_the_daily_run_takes_saved_responses(spark, tmp_path):
+    bodies = {
+        "bars/^A+ É/1.json": bars_body((1, "5")), "chart/coin/1.json": chart_body((2, 1), (3, 1))
+    }
+    save(tmp_path / "files", bodies)
+    data_dir = write_tables(tmp_path, coin_symbols=[{"coin_id": "coin", "ticker": "CN"}])
+    assert tuples(loads.daily_load_run(spark, data_dir, files_dir=f"{tmp_path}/files")) == [
+        ("crypto_daily", "CN", 0, 1, day(2)),
+        ("stock_daily", "^A+ É", 0, 1, day(1)),
     ]

@@ -1,7 +1,10 @@
 """Jobs whose rows each depend on the one before, against loops that take one row at a time."""
 
-from decimal import Decimal
+import time
+from collections import deque
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+from pricewright.operators.sideways import anchored_boxes
 from pricewright.plans import ledger, prices, publications
 from tests.support.brute_series import grouped
 from tests.support.compare import assert_same_rows, tuples
@@ -37,6 +40,17 @@ def test_an_anchors_band_is_exact_to_the_last_digit(spark, tmp_path):
     assert tuples(boxes) == [("IN", day(1), day(5), 5, Decimal(anchor))]
 
 
+def test_a_very_long_series_is_folded_in_good_time(spark):
+    days = spark.range(150_000).selectExpr(
+        "'A' AS asset",
+        "date_from_unix_date(int(id)) AS price_date",
+        "decimal(1 + id div 6 % 2) AS open_price",
+    )
+    began = time.monotonic()
+    assert tuples(anchored_boxes(days).groupBy("n_days").count()) == [(6, 25_000)]
+    assert time.monotonic() - began < 60
+
+
 def relative_strengths(rows):
     moves = [float(b["open_price"] - a["open_price"]) for a, b in zip(rows, rows[1:])]
     indexes = [None] * min(len(rows), 14)
@@ -96,3 +110,37 @@ def test_a_mistyped_giant_sell_does_not_blur_the_small_trades_after_it(spark, tm
     ]
     data_dir = write_tables(tmp_path, ledger_trades=trades)
     assert_same_rows(ledger.ledger_average_cost(spark, data_dir), average_costs(data_dir))
+
+
+def sale_lots(asset, trades):
+    held = deque()
+    for trade in trades:
+        side = trade["txn_type"].strip(" ").lower()
+        left = Decimal(repr(min(trade["amount"], 1e18))).quantize(Decimal("1e-12"), ROUND_HALF_UP)
+        if side not in ("buy", "sell") or not 0 < left < 10**18:
+            continue
+        fee = trade["fee"] / float(left)
+        if side == "buy":
+            held.append({**trade, "left": left, "unit_cost": trade["price"] + fee})
+        while side == "sell" and left:
+            units, bought = left, dict.fromkeys(["buy_id", "cost", "held_days"])
+            if held:
+                units = min(left, held[0]["left"])
+                days = (trade["ts"].date() - held[0]["ts"].date()).days
+                bought = dict(
+                    zip(bought, (held[0]["id"], float(units) * held[0]["unit_cost"], days))
+                )
+                held[0]["left"] -= units
+                if not held[0]["left"]:
+                    held.popleft()
+            left -= units
+            proceeds = float(units) * (trade["price"] - fee)
+            sold = {"sell_id": trade["id"], "asset": asset, "units": units, "proceeds": proceeds}
+            yield sold | bought
+
+
+def test_sale_lots(spark, data_dir):
+    ledgers = grouped(data_dir, "ledger_trades", "ts", "id")
+    with localcontext(prec=60):
+        expected = [lot for asset, trades in ledgers.items() for lot in sale_lots(asset, trades)]
+    assert_same_rows(ledger.ledger_sale_lots(spark, data_dir), expected)

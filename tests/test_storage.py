@@ -1,6 +1,7 @@
 """The files that lakes, exports and result tables consist of, and the database sink."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from pricewright import workspace
-from pricewright.plans import exports, lake, lake_sql, prices
-from pricewright.schemas import CRYPTO, MARKETS, STOCK_DAILY
-from pricewright.sources.commits import CommitLog
+from pricewright.plans import exports, lake, lake_sql, loads, prices
+from pricewright.schemas import CRYPTO, MARKET_SNAPSHOT, MARKETS, STOCK_DAILY
+from pricewright.sources import files
+from pricewright.sources.commits import Commit, CommitLog, foldable
 from pricewright.sources.database import Database
 from pricewright.sources.inputs import read_table
 from pricewright.sources.lake import Lake
@@ -19,9 +21,10 @@ from pricewright.sources.tables import read_stored
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.documents import chart_body, payload
 from tests.support.stops import run_with_stops
-from tests.support.tables import day, series, write_tables
+from tests.support.tables import day, instant, series, write_tables
 
 CRYPTO_ROW = {"asset": "A", "open_price": 1.0, "volume": 1.0, "market_cap": 1.0}
+STOCK_PRICES = replace(STOCK_DAILY, columns=STOCK_DAILY.business_columns)
 
 
 def write_file(path, *rows):
@@ -64,13 +67,55 @@ def test_a_second_run_replaces_the_first(spark, tmp_path, job):
         watched = [{"market": "stock", "layout": "text", "content": "OLD,NEW"}]
         tables = {"crypto_daily": rows, "stock_daily": rows, "watchlists": watched}
         result = job(spark, write_tables(tmp_path / name, **tables), f"{tmp_path}/out")
+        (folder,) = (tmp_path / "out").iterdir()
+        if rows:
+            kind = "csv" if "csv" in folder.name else "parquet"
+            plain = spark.read.load(str(folder), kind, header=True)
+            assert set(plain.columns) == set(result.columns) and plain.count() == 1
         return [row[0] for row in tuples(result)]
 
     assert run("first", series("OLD", [1], first_day=-500)) == ["OLD"]
     assert run("second", series("NEW", [1])) == ["NEW"]
     assert run("third", []) == []
-    (log,) = (tmp_path / "out").rglob("_commits")
-    assert len(CommitLog(spark, str(log.parent)).expired_folders()) == 2
+
+
+@pytest.mark.parametrize("moves_before_stop", range(6))
+def test_a_replacement_stopped_at_any_move_is_read_whole_and_completed(
+    spark, tmp_path, monkeypatch, moves_before_stop
+):
+    def publish(*years):
+        with log.committing(log.begin(full=True)) as folder:
+            for year in years:
+                write_file(Path(folder, f"year={year}/{years[0]}.parquet"), {})
+
+    def stopping(*arguments):
+        if next(moves) == moves_before_stop:
+            raise InterruptedError
+        move(*arguments)
+
+    log, move, moves = CommitLog(spark, str(tmp_path)), files.move, iter(range(99))
+    (tmp_path / "notes.txt").write_text("the caller's own")
+    publish(2020, 2021)
+    monkeypatch.setattr(files, "move", stopping)
+    with pytest.raises(InterruptedError):
+        publish(2021, 2022)
+    read = [path.name for place in log.locations() for path in Path(place).iterdir()]
+    assert read == ["2021.parquet"] * 2
+    log.recover()
+    visible = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("[!_]*/*")}
+    assert visible == {"year=2021/2021.parquet", "year=2022/2021.parquet"}
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_thousands_of_commits_leave_few_to_list():
+    current, longest = [], 0
+    for _ in range(5_000):
+        number = current[-1].number + 1 if current else 0
+        current.append(Commit(number, number, False, ""))
+        while run := foldable(current, 16):
+            current[-16:] = [Commit(run[-1].number + 1, run[0].since, False, "")]
+        longest = max(longest, len(current))
+    assert longest < 50
 
 
 def test_reading_a_lake_of_mixed_layouts(spark, tmp_path):
@@ -119,6 +164,50 @@ def test_a_merge_adds_only_missing_dates_and_reports_them(spark, merge_input, tm
     assert lake_files() == before
 
 
+@pytest.fixture
+def foreign_lake(tmp_path):
+    """Another loader's files: dates as text and typed, one misfiled, one repeated and one bad."""
+    root = tmp_path / "out/lake/crypto"
+    rows = [("2023-12-31", 1.0), ("2024-01-05", 2.0), ("2024-01-05", 3.005), ("NaT", 4.0)]
+    write_file(
+        root / "year=2024/text.parquet", *({"price_date": d, "open_price": p} for d, p in rows)
+    )
+    write_file(root / "year=2024/typed.parquet", {"price_date": day(9)})
+    return root
+
+
+def test_a_merge_first_puts_another_loaders_lake_in_order(
+    spark, merge_input, foreign_lake, tmp_path
+):
+    merged = lake.crypto_lake_merge(spark, merge_input, f"{tmp_path}/out")
+    expected = [(day(0), 2023, 1), (day(1), 2024, 21), (day(5), 2024, 3.005), (day(9), 2024, 1)]
+    for rows in (merged, spark.read.parquet(str(foreign_lake))):
+        assert tuples(rows, "price_date", "year", "open_price") == expected
+    before = set(foreign_lake.rglob("*"))
+    assert lake.crypto_lake_merge(spark, merge_input, f"{tmp_path}/out").where("added").isEmpty()
+    assert set(foreign_lake.rglob("*")) == before
+
+
+def test_a_corrupt_file_in_a_lake_is_not_skipped(spark, foreign_lake, tmp_path):
+    # Deliberately corrupted for the test.
+    (foreign_lake / "year=2024/broken.parquet").write_text("not Parquet")
+    with pytest.raises(Exception, match="broken.parquet"):
+        Lake(spark, f"{tmp_path}/out", CRYPTO).read().collect()
+
+
+def test_a_backfill_adds_the_lakes_missing_dates_and_leaves_it_alone(spark, foreign_lake, tmp_path):
+    data_dir = write_tables(tmp_path / "out", crypto_daily=series("A", [7]) + series("A", [8], 9))
+    before, folder = set(foreign_lake.rglob("*")), f"{tmp_path}/tables"
+    added = tuples(
+        lake.lake_table_backfill(spark, data_dir, folder), "price_date", "open_price", "fills_gap"
+    )
+    assert added == [(day(0), 1, False), (day(5), 3.005, True)]
+    rejects = Quarantine(spark, folder, "crypto_backfill").read()
+    assert tuples(rejects, "reasons") == [(["missing_value"],)]
+    assert lake.lake_table_backfill(spark, data_dir, folder).isEmpty()
+    assert set(foreign_lake.rglob("*")) == before
+
+
 def test_a_merge_ignores_the_leftovers_of_a_killed_write(spark, merge_input, tmp_path):
     root = tmp_path / "out/lake/crypto"
     write_file(root / "year=2023/stored.parquet", {"price_date": day(0)})
@@ -166,8 +255,8 @@ def test_validation_stores_or_quarantines_every_row(spark, sample_dir, tmp_path)
 def test_the_database_matches_columns_by_name_and_holds_each_row_once(spark, tiny_dir):
     stocks = read_table(spark, tiny_dir, STOCK_DAILY)
     database = Database.in_process(spark)
-    database.create_table(STOCK_DAILY)
-    database.append(stocks.select(*reversed(stocks.columns)).where("id < 500"), STOCK_DAILY)
+    database.create_table(STOCK_PRICES)
+    database.append(stocks.select(*reversed(stocks.columns)).where("id < 500"), STOCK_PRICES)
     stored = exports.database_round_trip(spark, tiny_dir, url=database.url)
     assert tuples(stored) == tuples(stocks, *STOCK_DAILY.business_columns)
 
@@ -175,15 +264,52 @@ def test_the_database_matches_columns_by_name_and_holds_each_row_once(spark, tin
 def test_an_append_recovers_from_rows_that_a_lost_task_had_committed(spark, tiny_dir, monkeypatch):
     stocks = read_table(spark, tiny_dir, STOCK_DAILY)
     database = Database.in_process(spark)
-    database.create_table(STOCK_DAILY)
-    database.append(stocks.where("id < 500"), STOCK_DAILY)
+    database.create_table(STOCK_PRICES)
+    database.append(stocks.where("id < 500"), STOCK_PRICES)
 
-    read_now, stale_views = Database.read_table, [stocks.limit(0)]
+    read_now, stale_views = Database._table, [spark.sql("SELECT '' AS row_key")]
     monkeypatch.setattr(
-        Database, "read_table", lambda *args: stale_views.pop() if stale_views else read_now(*args)
+        Database, "_table", lambda *args: stale_views.pop() if stale_views else read_now(*args)
     )
-    database.append(stocks, STOCK_DAILY)
-    assert database.read_table(STOCK_DAILY).count() == stocks.count()
+    database.append(stocks, STOCK_PRICES)
+    assert not stale_views and database.read_table(STOCK_PRICES).count() == stocks.count()
+
+
+def test_the_database_keeps_long_symbols_and_those_that_differ_in_spaces(run):
+    symbols = ["A", "A ", "a", "é" * 5_000]
+    stocks = [row for symbol in symbols for row in series(symbol, [1])]
+    assert [row[0] for row in run(exports.database_round_trip, stock_daily=stocks)] == symbols
+
+
+def test_a_sync_appends_missing_ids_once_and_keeps_every_digit(spark, tmp_path):
+    late, time = instant("2024-12-01"), instant("2024-01-01")
+    data_dir = write_tables(
+        tmp_path,
+        ledger_trades=[{"id": 9, "txn_type": "Achète "}, {"id": 2, "modified_at": late}],
+        market_snapshot=[
+            {"market_cap": "9" * 35 + ".01", "issued_at": instant("2024-03-31 02:30:00.000001")}
+        ],
+        forecast_daily=[{"close_price": 2.5, "modified_at": late}],
+    )
+    database = Database.in_process(spark)
+    synced = tuples(exports.database_sync(spark, data_dir, url=database.url))
+    assert synced[:3] == [
+        ("forecast_daily", 1, "x", time, day(1), None, 2.5, True),
+        ("ledger_trades", 2, "x", time, None, "x", 1, True),
+        ("ledger_trades", 9, "x", time, None, "Achète ", 1, False),
+    ]
+    assert tuples(database.read_table(MARKET_SNAPSHOT)) == tuples(
+        read_table(spark, data_dir, MARKET_SNAPSHOT)
+    )
+    again = tuples(exports.database_sync(spark, data_dir, url=database.url, instalments=()))
+    assert again == [(*row[:-1], False) for row in synced]
+
+
+def test_a_load_releases_its_intermediate_tables(spark, tiny_dir, tmp_path):
+    shared = Path(workspace.shared_folder(spark))
+    before = set(shared.iterdir())
+    loads.rating_page_load(spark, tiny_dir, str(tmp_path))
+    assert set(shared.iterdir()) == before
 
 
 def test_jobs_without_an_output_folder_write_to_the_shared_one(spark, tiny_dir):

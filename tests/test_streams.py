@@ -2,6 +2,7 @@
 
 import pytest
 
+from pricewright.catalog import jobs
 from pricewright.plans import streams, streams_sql
 from pricewright.schemas import COIN_SYMBOLS, PRICE_PAYLOADS
 from pricewright.sources.commits import CommitLog
@@ -9,7 +10,7 @@ from pricewright.sources.inputs import read_table
 from pricewright.streaming import feeds
 from pricewright.streaming.sinks import AppendSink, UpsertSink
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.documents import chart_body, payload
+from tests.support.documents import blog_page, chart_body, payload
 from tests.support.stops import run_with_stops
 from tests.support.tables import day, series, write_tables
 
@@ -52,12 +53,36 @@ def test_a_batch_that_is_repeated_after_its_writes_counts_once(spark, awkward_di
     assert acknowledgement.exists()
 
 
-def test_upserts_are_folded_into_a_full_table_now_and_then(spark, tiny_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(UpsertSink, "max_commits", 2)
+def test_small_commits_are_folded_as_they_pile_up(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertSink, "fan_in", 2)
     result = streams.stream_ledger_summary(spark, tiny_dir, str(tmp_path), batches=6)
     assert_same_rows(result, run_sql(tiny_dir, streams_sql.STREAM_LEDGER_SUMMARY))
     log = CommitLog(spark, f"{tmp_path}/live_trade_totals")
-    assert [commit.full for commit in log.current()] == [True, False]
+    assert [(commit.since, commit.number) for commit in log.current()] == [(0, 6), (7, 9)]
+    markers = list(tmp_path.glob("live_trade_totals/_commits/[0-9]*"))
+    assert len(markers) == len(log.locations()) == 2
+
+
+@pytest.mark.parametrize("name", [name for name in jobs() if name.startswith("stream_")])
+def test_a_rerun_on_a_grown_table_goes_on_with_the_new_rows(spark, tmp_path, name):
+    def tables(size):
+        numbers = range(1, size + 1)
+        charts = (chart_body((n + 9, 2**n), (n + 9.5, 3**n)) for n in numbers)
+        return write_tables(
+            tmp_path / str(size),
+            crypto_daily=series("A", numbers),
+            ledger_trades=[{"amount": n} for n in numbers],
+            price_payloads=[
+                payload(n, "chart", "a", body, hour=n // 2) for n, body in zip(numbers, charts)
+            ],
+            forecast_payloads=[payload(n, "blog", "A", blog_page(str(day(n)))) for n in numbers],
+        )
+
+    job, folder, grown = jobs()[name], f"{tmp_path}/out", tables(4)
+    before = tuples(job(spark, tables(2), folder, batches=1))
+    assert before != tuples(job(spark, grown, folder, batches=1)) == tuples(
+        job(spark, grown, batches=1)
+    )
 
 
 @pytest.mark.parametrize("batches", [1, 3])

@@ -6,22 +6,13 @@ import pytest
 from pytest import approx
 
 from pricewright.operators.responses import chart_responses, daily_points
-from pricewright.plans import feeds, ledger, prices, publications, returns
+from pricewright.plans import feeds, ledger, prices, publications, returns, runs
 from pricewright.schemas import COIN_SYMBOLS, PRICE_PAYLOADS
 from pricewright.sources.inputs import read_table
+from pricewright.sources.tables import read_stored
 from tests.support.compare import tuples
 from tests.support.documents import chart_body, payload
-from tests.support.tables import day, instant, series, write_tables
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    """Run a job on the given tables, and return its rows as sorted tuples."""
-
-    def run_job(job, options=None, **tables):
-        return tuples(job(spark, write_tables(tmp_path, **tables), **(options or {})))
-
-    return run_job
+from tests.support.tables import day, instant, series
 
 
 def watching(market, entries):
@@ -149,3 +140,145 @@ def test_the_last_point_of_a_chart_is_a_live_quote(run, keep_live, opens):
 
     response = payload(1, "chart", "a", chart_body((1, 100), (2, 104), (2.4, 105.5)))
     assert run(points, price_payloads=[response]) == list(enumerate(opens))
+
+
+def test_the_sheet_starts_on_its_first_day_and_can_be_limited_to_coins(run):
+    opens = series("A", [7, 0, None, 9], 314) + series("B", [1], 315)
+    extract = run(prices.price_sheet_extract, {"assets": ["A"]}, crypto_daily=opens)
+    assert extract == [("A", "11/10/2024", 0), ("A", "11/12/2024", 9)]
+
+
+def test_missing_days_take_no_position_in_their_month(run):
+    assert run(prices.month_positions, crypto_daily=series("A", [1, None, 1, 1], 29)) == [
+        ("A", day(29), day(1), "2024-01", 1, 2),
+        ("A", day(31), day(1), "2024-01", 2, 1),
+        ("A", day(32), day(32), "2024-02", 1, 1),
+    ]
+
+
+def test_a_stock_candle_takes_its_extremes_as_stored(run):
+    bars = [
+        {**bar("A", "2024-01-09", 12, 13), "high_price": 2, "low_price": 8, "volume": 5},
+        {**bar("A", "2024-01-03", 10, 11), "high_price": 3, "low_price": 9, "volume": 7},
+    ]
+    assert run(prices.stock_monthly_candles, stock_daily=bars) == [
+        ("A", day(1), 10, 3, 8, 13, 12, 2)
+    ]
+
+
+def test_changes_span_gaps_and_are_null_after_a_zero(run):
+    opens = series("A", [1, None, 1.04, 0, 5]) + series("B", [3])
+    assert [row[3:] for row in run(prices.daily_changes, crypto_daily=opens)] == [
+        (None, None, None),
+        (1, approx(4), 4),
+        (1.04, -100, None),
+        (0, None, None),
+        (None, None, None),
+    ]
+    assert run(prices.daily_change_stats, crypto_daily=opens) == [
+        ("A", 2, approx(-48), -100, approx(4), approx(52), approx(4), 100),
+        ("B", 0, *[None] * 6),
+    ]
+
+
+def test_each_breakout_opens_a_regime(run):
+    rows = zip(series("A", [100, 103, 110, 120, 119]), [2, 4, 6, 8, 10])
+    regimes = run(prices.price_regimes, crypto_daily=[{**row, "volume": v} for row, v in rows])
+    expected = [(0, 0, 2, 2), (0, 0, 2, 3), (1, 1, 0, 4), (1, 2, 1, 5), (0, 2, 1, 6)]
+    assert [row[2:] for row in regimes] == expected
+
+
+def test_a_stock_has_gaps_only_on_the_benchmarks_days(run):
+    gaps = run(
+        prices.price_history_gaps,
+        crypto_daily=series("C", [1, None, None, 1, 1]),
+        stock_daily=series("^BRDX", [1, None, 1, 1, None, 1, 1]) + series(
+            "S", [1, None, 1, None, None, 1]
+        ),
+    )
+    assert gaps == [("crypto", "C", day(2), day(3), 2), ("stock", "S", day(4), day(4), 1)]
+
+
+COIN_YEARS = [
+    bar("C", "2021-01-01", 10, 0), bar("C", "2022-01-02", 99, 0), bar("C", "2023-01-01", 25, 0)
+]
+INDEX_YEARS = [
+    bar("^BRDX", "2013-06-03", 1, 1),
+    bar("^BRDX", "2021-01-04", 200, 1),
+    bar("^BRDX", "2021-12-30", 1, 300),
+    bar("^BRDX", "2025-01-02", 400, 500),
+]
+
+
+def test_a_coins_year_ends_at_its_next_first_of_january(run):
+    yearly = run(returns.crypto_annual_returns, crypto_daily=COIN_YEARS)
+    assert yearly == [("C", 2021, 10, 25, 150), ("C", 2023, 25, None, None)]
+
+
+def test_the_index_has_no_return_in_an_unfinished_year(run):
+    yearly = run(returns.index_annual_returns, stock_daily=INDEX_YEARS)
+    assert yearly == [("^BRDX", 2021, 200, 300, 50), ("^BRDX", 2025, 400, None, None)]
+
+
+def test_every_coin_is_compared_in_every_index_year(run):
+    compared = run(
+        returns.crypto_vs_index_returns, crypto_daily=COIN_YEARS, stock_daily=INDEX_YEARS
+    )
+    assert compared == [("C", 2021, 50, 150, 3), ("C", 2025, None, None, None)]
+
+
+def test_a_stocks_month_follows_the_benchmarks_first_and_last_day(run):
+    ends = ["2023-01-03", "2023-01-31", "2023-04-03", "2023-04-28", "2023-12-01"]
+    bars = [bar("^BRDX", text, 1, 1) for text in ends]
+    bars += [bar("A", "2023-01-04", 5, 5), bar("A", ends[2], 40, 1), bar("A", ends[3], 1, 50)]
+    bars += [bar("A", ends[4], 1, 1), bar("NVQZ", "2023-01-04", 8, 1), bar("NVQZ", ends[1], 1, 9)]
+    watched = watching("stock", "A")
+    assert run(returns.stock_monthly_returns, stock_daily=bars, watchlists=watched) == [
+        ("A", date(2023, 4, 1), 40, 50, 25, True),
+        ("NVQZ", date(2023, 1, 1), 8, None, None, False),
+    ]
+
+
+def test_a_drawdown_runs_from_the_last_record_to_the_first_day_back(run):
+    opens = series("A", [10, 10, 5, 0, 5, 10, 20, 15, None, 18])
+    assert run(prices.price_drawdowns, crypto_daily=opens) == [
+        ("crypto", "A", day(2), 10, day(3), 5, -50, day(6), 4),
+        ("crypto", "A", day(7), 20, day(8), 15, -25, None, 3),
+    ]
+
+
+def test_the_market_index_weighs_by_the_caps_of_the_day_before(run):
+    coins = [("A", [10, 20, 20], 1), ("B", [10, 10, None, 99], 3), ("C", [None, 7], 3)]
+    rows = [
+        {**row, "market_cap": cap} for asset, opens, cap in coins for row in series(asset, opens)
+    ]
+    assert run(prices.crypto_market_index, crypto_daily=rows) == [
+        (day(1), 2, 4, "B", 75, 0, None, 100),
+        (day(2), 3, 7, "B", approx(300 / 7), 2, 1.25, 125),
+        (day(3), 1, 1, "A", 100, 1, 1, 125),
+        (day(4), 1, 3, "B", 100, 0, None, 125),
+    ]
+
+
+def test_the_report_run_stores_nine_reports_for_the_watched_coins(spark, run, tmp_path):
+    summary = run(
+        runs.coin_report_run,
+        {"output_dir": f"{tmp_path}/out"},
+        crypto_daily=series("A", [100, 110, 121, 121]) + series("OTHER", [1, 2]),
+        watchlists=watching("crypto", "a,a-coin,new"),
+        coin_symbols=[{"coin_id": "a-coin", "ticker": "A"}],
+    )
+    assert [row[1:] for row in summary if row[0] == "A"] == [
+        ("box_periods", 0, None, None),
+        ("crypto_annual_returns", 1, None, None),
+        ("crypto_monthly_returns", 1, None, None),
+        ("daily_change_histogram", 3, 25, 50),
+        ("daily_change_stats", 1, approx(20 / 3), approx(20 / 3)),
+        ("fractal_price_forecast", 0, None, None),
+        ("large_move_gaps", 2, 1, 1),
+        ("monthly_candles", 1, 121, 121),
+        ("price_sheet_extract", 0, None, None),
+    ]
+    assert [row[::2] for row in summary if row[0] != "A"] == [("NEW", 0, None)] * 9
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {row[1] for row in summary}
+    assert tuples(read_stored(spark, f"{tmp_path}/out/daily_change_stats"), "asset") == [("A",)]

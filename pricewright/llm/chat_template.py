@@ -17,7 +17,7 @@ _CONTROL_STRINGS = ("<|", BEGIN, FINISH, "[INST]", "[/INST]")
 
 
 def escaped(text: Column) -> Column:
-    """The text with a backslash after every backslash and every control string's first character."""
+    """The text with a backslash after each backslash and each control string's first character."""
     openings = (f"{re.escape(s[0])}(?={re.escape(s[1:])})" for s in _CONTROL_STRINGS)
     return F.regexp_replace(text, "|".join([r"\\", *openings]), r"$0\\")
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.chat_template import BEGIN, END, FINISH, escaped, turn_header
-from pricewright.llm.frames import broadcast_if_small, join_on
+from pricewright.llm.frames import join_on
+from pricewright.operators.skew import broadcast_if_small
 from pricewright.workspace import stored
 
 _WINDOW_MARKERS = 2
@@ -114,7 +115,7 @@ def _rendered(rows: DataFrame, budget: Budget) -> DataFrame:
 
 
 def _with_prefix_sums(rows: DataFrame, budget: Budget) -> DataFrame:
-    """The new turns with the tokens and characters up to them, and the turns that they may repeat."""
+    """The new turns with the tokens and characters up to them, and the turns they may repeat."""
     in_order = Window.partitionBy(*_SECTION).orderBy("number")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     recent = in_order.rowsBetween(-max(budget.history_turns, 1), -1)
@@ -134,8 +135,9 @@ def _grouped(rows: DataFrame, budget: Budget) -> DataFrame:
     """One row per window, chosen by the prefix sums of turn tokens.
 
     The sums are cut into strides, and a turn joins the stride in which it ends. A stride is shorter
-    than a window's `room` by the `allowance` for history, so its first turn may reach back that far.
-    One that reaches back further gets a window of its own. A system turn goes with its successor.
+    than a window's `room` by the `allowance` for history, so its first turn may reach back that
+    far. One that reaches back further gets a window of its own. A system turn goes with its
+    successor.
     """
     room = budget.tokens - _WINDOW_MARKERS - F.coalesce("system.tokens", F.lit(0))
     allowance = F.greatest(F.least(F.lit(budget.history_tokens), F.floor(room / 2)), F.lit(0))
@@ -167,6 +169,7 @@ def _formatted(windows: DataFrame, budget: Budget) -> DataFrame:
     repeated = F.concat(F.array_compact(F.array("system")), F.filter("history", fits))
     text = F.concat(F.lit(BEGIN), F.array_join("turns.text", ""), F.lit(FINISH))
     shift = F.length("text") - len(FINISH) - F.element_at("new", -1)["char_end"]
+    number = F.row_number().over(Window.partitionBy(*_SECTION).orderBy("span")) - 1
     n_tokens = tokens_of(F.col("turns")) + _WINDOW_MARKERS
     return (
         windows.withColumn("turns", F.concat(repeated, "new"))
@@ -174,7 +177,7 @@ def _formatted(windows: DataFrame, budget: Budget) -> DataFrame:
         .withColumn("shift", shift)
         .select(
             *_SECTION,
-            (F.row_number().over(Window.partitionBy(*_SECTION).orderBy("span")) - 1).alias("window"),
+            number.alias("window"),
             "text",
             n_tokens.alias("n_tokens"),
             F.size("turns").alias("n_turns"),

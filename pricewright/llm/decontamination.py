@@ -43,11 +43,12 @@ def contamination(
     """One row per input row: `doc_id`, `n_words`, `n_hit`, `item_ids` and `contaminated`.
 
     A word is hit if it lies in a match of `benchmark_matches`, and a document is contaminated if at
-    least one word and `min_percent` of its words are. `item_ids` lists the matching items once each,
-    sorted; an item with a null id hits words but is not listed.
+    least one word and `min_percent` of its words are. `item_ids` lists the matching items once
+    each, sorted; an item with a null id hits words but is not listed.
 
-    A null text has no words. Each row is judged by its own text, also if its id is null or repeated.
-    Other columns are ignored. Without documents the result is empty; without items all are clean.
+    A null text has no words. Each row is judged by its own text, also if its id is null or
+    repeated. Other columns are ignored. Without documents the result is empty; without items all
+    are clean.
     """
     rows = docs.select(doc_id(), text_hash(), term_count().alias("n_words"))
     judged = join_on(rows, _hits(docs, benchmark, window, slop), DOCUMENT_KEY, "left")

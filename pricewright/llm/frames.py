@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 << 20
-
 # Ids may be null or repeat, so a document is known by its id together with a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
@@ -30,7 +28,7 @@ def word_count(text: str = "text") -> Column:
 
 
 def set_aside(docs: DataFrame) -> list[Column]:
-    """All of a caller's columns under neutral names, so that none clashes with an operator's own."""
+    """A caller's columns under neutral names, so that none clashes with an operator's own."""
     quoted = (f"`{name.replace('`', '``')}`" for name in docs.columns)
     return [F.col(name).alias(f"aside_{place}") for place, name in enumerate(quoted)]
 
@@ -55,12 +53,6 @@ def join_on(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(names), same, how).drop(*names.values())
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a table, and mark it for broadcast only if it has at most `limit` bytes."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else rows
-
-
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """One `label` per `doc_id`, without null ids, labels other than 0 and 1, or conflicts."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))

@@ -46,7 +46,7 @@ _ENDED_BY = {
 # Words in a class, id or role that name furniture, and words that turn such a name into a mere
 # description of the page, as in `has-sidebar`.
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
     discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter
     notice pager pagination popup promo related replies reply respond share sharing side sidebar
@@ -135,7 +135,9 @@ class _Reader:
         if tag in _VOID or attributes.endswith("/") and attributes[-2:-1] in " \"'":
             return
         parent = self.top
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {
+            name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)
+        }
         element = Element(tag, values.get("class", ""), parent, parent.cover)
         element.block = element if tag in _BLOCKS else parent.block
         element.container = element if tag in _CONTAINERS else parent.container

@@ -24,9 +24,9 @@ _WHOLE_PAGE = ("", "html", "body")
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
     """Add `text`, the main text of each row's `html`, replacing a column of that name.
 
-    See `main_text`. A null page, or one without main text, gives an empty string. Pages are read one
-    by one without a shuffle, so other columns and repeated rows pass through, and an empty table
-    gives an empty result.
+    See `main_text`. A null page, or one without main text, gives an empty string. Pages are read
+    one by one without a shuffle, so other columns and repeated rows pass through, and an empty
+    table gives an empty result.
     """
 
     def extract(chunk: pa.Array) -> pa.Array:
@@ -43,9 +43,9 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """A page's article: its blocks in order, decoded, with single spaces within and between them.
 
     A stretch surges if `window` of its lines hold `surge` characters. The article is the surging
-    stretch with the most text, preferring one that the page marks as an article or gives a headline,
-    together with the stretches that continue it or are set into it. Where nothing surges, any
-    stretch will do.
+    stretch with the most text, preferring one that the page marks as an article or gives a
+    headline, together with the stretches that continue it or are set into it. Where nothing surges,
+    any stretch will do.
     """
     stretches = list(_stretches(_spaced(text_lines(page), window), window))
     if not stretches:
@@ -89,7 +89,7 @@ class _Stretch:
         if theirs.tag in _WHOLE_PAGE or ours.tag in _WHOLE_PAGE:
             return ours is theirs and surges
         is_inside = ours.parent.container is theirs
-        is_alike = ours.parent is theirs.parent and (ours.tag, ours.kind) == (theirs.tag, theirs.kind)
+        is_alike = (ours.parent, ours.tag, ours.kind) == (theirs.parent, theirs.tag, theirs.kind)
         is_named = bool(ours.kind) or ours.tag == "section"
         return ours is theirs or surges and (is_inside or is_alike and is_named)
 

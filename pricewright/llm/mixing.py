@@ -5,14 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.llm.frames import (
-    BROADCAST_BYTES,
-    broadcast_if_small,
-    join_on,
-    restored,
-    set_aside,
-    word_count,
-)
+from pricewright.llm.frames import restored, set_aside, word_count
+from pricewright.operators.skew import lookup
 from pricewright.workspace import stored
 
 
@@ -54,32 +48,29 @@ def source_rates(
     return stored(targets.withColumn("rate", F.least(rate, F.lit(float(max_repeats)))))
 
 
-def with_copies(
-    docs: DataFrame, rates: DataFrame, seed: int = 0, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Add the `source_size` and `target` of each row's source, and its number of `copies`.
 
     That is the whole part of the rate, plus one with a probability equal to its fraction. The draw
-    is a hash of `seed`, `doc_id` and `text`, either of which may be null, so reruns and retried tasks
-    agree, and so do repeated rows. A source without a rate gets no copies. Columns with the three
-    new names are replaced, and an empty table gives an empty result.
+    is a hash of `seed`, `doc_id` and `text`, either of which may be null, so reruns and retried
+    tasks agree, and so do repeated rows. A source without a rate gets no copies. Columns with the
+    three new names are replaced, and an empty table gives an empty result.
     """
-    rated = _rated(docs, rates, seed, broadcast_bytes)
-    return restored(rated, docs, **{name: F.col(name) for name in ("source_size", "target", "copies")})
+    added = {name: F.col(name) for name in ("source_size", "target", "copies")}
+    return restored(_rated(docs, rates, seed), docs, **added)
 
 
-def mix(
-    docs: DataFrame, rates: DataFrame, seed: int = 0, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Each row as often as `with_copies` says, numbered from 0 in `copy`, which replaces a namesake."""
-    taken = _rated(docs, rates, seed, broadcast_bytes).where("copies > 0")
+def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+    """Each row as often as `with_copies` says, numbered from 0 in `copy`, replacing a namesake."""
+    taken = _rated(docs, rates, seed).where("copies > 0")
     return restored(taken, docs, copy=F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
-def _rated(docs: DataFrame, rates: DataFrame, seed: int, broadcast_bytes: int) -> DataFrame:
+def _rated(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-    rows = docs.select("source", draw.alias("draw"), *set_aside(docs))
-    known = rates.select("source", "source_size", "target", "rate")
-    rated = join_on(rows, broadcast_if_small(known, broadcast_bytes), ["source"], "left")
+    # Inside an array, a null source equals a null source.
+    key = F.array("source").alias("key")
+    rows = docs.select(key, draw.alias("draw"), *set_aside(docs))
+    rated = lookup(rows, rates.select(key, "source_size", "target", "rate"), ["key"], ["draw"])
     copies = F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("long")
     return rated.withColumn("copies", F.coalesce(copies, F.lit(0)))

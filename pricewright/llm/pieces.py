@@ -6,7 +6,7 @@ anchor form a *piece*. Every window lies in exactly one piece, and pieces are se
 their anchor, where a search can compare their real text. Hashes only route: a collision costs work
 but never changes a result.
 
-    shards --anchor loads--> tallies --shared anchors--> shards --pieces--> blocks --matches--> shards
+    shards --loads--> tallies --shared anchors--> shards --pieces--> blocks --matches--> shards
 
 Texts are shuffled once, into shards of bounded size. Only pieces whose anchor occurs twice leave
 their shard, and equal pieces leave it once, so a passage in a third of all documents reaches its
@@ -264,7 +264,7 @@ def _tally(mail: pa.Table, limit: int) -> pa.Table:
 
 
 def _send_pieces(shard: Shard, mail: pa.Table, windows: Windows, n_blocks: int) -> pa.Table:
-    """Each different shared piece, and a note of where they lie that comes back with the matches."""
+    """Each different shared piece, and a note of where they lie that returns with the matches."""
     shared, _ = _receive(mail, _SHARED)
     pieces = _Pieces(shard, windows)
     crowded = np.isin(pieces.anchors, shared["anchor"][shared["crowded"]])

@@ -6,14 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm.frames import (
-    BROADCAST_BYTES,
-    DOCUMENT_KEY,
-    broadcast_if_small,
-    ids_and_texts,
-    join_on,
-    text_hash,
-)
+from pricewright.llm.frames import DOCUMENT_KEY, ids_and_texts, join_on, text_hash
+from pricewright.operators.skew import broadcast_if_small
 from pricewright.workspace import Scratch, stored
 
 # Everything but ASCII punctuation, controls and spaces. Java matches this form of the class several
@@ -43,34 +37,26 @@ class PositionalIndex:
 
     As in a search engine, the index is sharded by document: each file has the posting lists of
     the documents that one task read. Building it takes no shuffle, and no term is a hot key.
-    Tables of terms and phrases are broadcast if they measure at most `broadcast_bytes`.
     """
 
     postings: DataFrame
-    broadcast_bytes: int = BROADCAST_BYTES
 
     @classmethod
     def build(
-        cls,
-        docs: DataFrame,
-        path: str,
-        vocabulary: DataFrame | None = None,
-        broadcast_bytes: int = BROADCAST_BYTES,
+        cls, docs: DataFrame, path: str, vocabulary: DataFrame | None = None
     ) -> "PositionalIndex":
         """Index all terms, or those in the column `term` of `vocabulary`, into a new folder."""
         keyed = ids_and_texts(docs).select("doc_id", text_hash(), "text")
         postings = keyed.select(*DOCUMENT_KEY, F.posexplode(terms()).alias("position", "term"))
         if vocabulary is not None:
-            wanted = broadcast_if_small(vocabulary.select("term").distinct(), broadcast_bytes)
+            wanted = broadcast_if_small(vocabulary.select("term").distinct())
             postings = postings.join(wanted, "term", "left_semi")
         postings.sortWithinPartitions(F.hash("term")).write.parquet(path)
-        return cls.open(docs.sparkSession, path, broadcast_bytes)
+        return cls.open(docs.sparkSession, path)
 
     @classmethod
-    def open(
-        cls, spark: SparkSession, path: str, broadcast_bytes: int = BROADCAST_BYTES
-    ) -> "PositionalIndex":
-        return cls(spark.read.schema(_POSTINGS).parquet(path), broadcast_bytes)
+    def open(cls, spark: SparkSession, path: str) -> "PositionalIndex":
+        return cls(spark.read.schema(_POSTINGS).parquet(path))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Where each `phrase`, an array of terms, occurs: the document key, `phrase` and `start`.
@@ -105,9 +91,10 @@ class PositionalIndex:
             first["offset"].alias("offset"),
             F.coalesce(F.get("steps", 1), first).alias("step"),
         )
-        starts = self.postings.join(self._small(openings), "term")
+        starts = self.postings.join(broadcast_if_small(openings), "term")
         starts = starts.withColumn("start", F.col("position") - F.col("offset"))
-        seconds = self.postings.join(self._small(openings.select("step.term").distinct()), "term")
+        second_terms = broadcast_if_small(openings.select("step.term").distinct())
+        seconds = self.postings.join(second_terms, "term")
         return _intersected(starts, seconds, slop).select(*_CANDIDATE).distinct()
 
     def _with_all_terms(self, candidates: DataFrame, plans: DataFrame, slop: int) -> DataFrame:
@@ -124,9 +111,6 @@ class PositionalIndex:
         )
         return found.where("n_found = n_terms")
 
-    def _small(self, rows: DataFrame) -> DataFrame:
-        return broadcast_if_small(rows, self.broadcast_bytes)
-
 
 def _intersected(candidates: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """The candidates whose `step` has a posting at its offset from `start`, moved by `shift`."""

@@ -26,7 +26,7 @@ def train_classifier(
     max_train_rows: int = 10_000,
     max_train_bytes: int = 48 << 20,
 ) -> nbsvm.Nbsvm:
-    """Learn `labels` (`doc_id`, and `label`: 1 for good, 0 for bad) from the documents' texts alone.
+    """Learn `labels` (`doc_id`, and `label`: 1 for good, 0 for bad) from the texts alone.
 
     Labelled documents are taken whole, in order of a hash, until there are `max_train_rows` or they
     have `max_train_bytes` of text. Only their feature numbers are collected. Null ids and null or
@@ -35,7 +35,9 @@ def train_classifier(
     """
     rows = ids_and_texts(docs).select("*", text_hash())
     keys = rows.select(*DOCUMENT_KEY, F.octet_length("text").alias("n_bytes")).distinct()
-    ranked = keys.join(agreed_labels(labels), "doc_id").withColumn("rank", F.xxhash64(*DOCUMENT_KEY))
+    ranked = keys.join(agreed_labels(labels), "doc_id").withColumn(
+        "rank", F.xxhash64(*DOCUMENT_KEY)
+    )
     bytes_before = F.sum("n_bytes").over(Window.orderBy("rank")) - F.col("n_bytes")
     first = ranked.orderBy("rank").limit(max_train_rows).withColumn("bytes_before", bytes_before)
     chosen = F.broadcast(first.where(F.col("bytes_before") < max_train_bytes))
@@ -60,13 +62,15 @@ def train_classifier(
 def with_quality_score(docs: DataFrame, model: nbsvm.Nbsvm) -> DataFrame:
     """Add `score`, the probability that each whole `text` is good, replacing a column of that name.
 
-    A null text scores as an empty one. Rows are scored one by one without a shuffle, so other columns
-    and repeated rows pass through, and an empty table gives an empty result.
+    A null text scores as an empty one. Rows are scored one by one without a shuffle, so other
+    columns and repeated rows pass through, and an empty table gives an empty result.
     """
     return docs.withColumn("score", _score(docs, model))
 
 
-def drop_low_quality(docs: DataFrame, model: nbsvm.Nbsvm, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: nbsvm.Nbsvm, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that `with_quality_score` scores at least `threshold`, with all their columns."""
     return docs.where(_score(docs, model) >= threshold)
 

@@ -146,7 +146,9 @@ def _repeated_words(words: Words) -> np.ndarray:
     windows = words.window_ids(starts, _REPEAT_WINDOW)
     classes = row_classes(np.column_stack([owners.astype(windows.dtype), windows]))
     twice = np.bincount(classes)[classes] > 1
-    owners, starts, ends = merged_spans(owners[twice], starts[twice], starts[twice] + _REPEAT_WINDOW)
+    owners, starts, ends = merged_spans(
+        owners[twice], starts[twice], starts[twice] + _REPEAT_WINDOW
+    )
     return np.bincount(owners, ends - starts, len(words.counts)).astype(np.int64)
 
 
@@ -163,7 +165,7 @@ def _matrix(points: pa.Array) -> np.ndarray:
 
 
 def _calibrated_threshold(labelled: DataFrame) -> float:
-    """The middle one of the cuts with the fewest errors, from a histogram of all labelled scores."""
+    """The middle of the cuts with the fewest errors, from a histogram of all labelled scores."""
     bins = labelled.groupBy("label", F.floor(F.col("score") * _SCORE_BINS).alias("bin")).count()
     counts = np.zeros((2, _SCORE_BINS + 2), np.int64)
     for label, number, count in bins.collect():

@@ -41,7 +41,7 @@ _SETTINGS_PATHS = r"(?i)\.env|config|setting|secret|credential|deploy|\.(?:ya?ml
 
 
 def features(finding: Column, dictionary: Sequence[str]) -> dict[str, Column]:
-    """Numbers that describe a struct of `candidate`, the text `before` and `after` it, and `path`."""
+    """Numbers for a struct of `candidate`, the text `before` and `after` it, and `path`."""
     candidate, before, after, path = (
         F.coalesce(finding[name], F.lit("")) for name in ("candidate", "before", "after", "path")
     )

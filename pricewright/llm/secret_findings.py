@@ -45,7 +45,9 @@ _RANDOM = (
     "{base64:43}=",
     "{hex:8}-{digits:4}-4{hex:3}-a{digits:3}-{hex:12}",
 )
-_PASSWORDS = ("{mixed:8}", "{mixed:10}!", "{mixed:5}#{digits:3}", "{lower:7}{digits:3}", "{mixed:14}")
+_PASSWORDS = (
+    "{mixed:8}", "{mixed:10}!", "{mixed:5}#{digits:3}", "{lower:7}{digits:3}", "{mixed:14}"
+)
 _HARMLESS = (
     "your_{word}_{other}_here",
     "<{word}-{other}>",

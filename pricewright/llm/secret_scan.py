@@ -54,9 +54,9 @@ class SecretFilter:
     ) -> "SecretFilter":
         """Learn from reviewed findings: `candidate`, `before`, `after`, `path` and `is_secret`.
 
-        At most `max_findings` of them are used, chosen by hash. Unlabelled ones are ignored, and null
-        texts are empty. Without any, no candidate is dismissed. The trees are regression trees on
-        the labels 0 and 1, which split as Gini trees do and keep a probability in each leaf.
+        At most `max_findings` of them are used, chosen by hash. Unlabelled ones are ignored, and
+        null texts are empty. Without any, no candidate is dismissed. The trees are regression trees
+        on the labels 0 and 1, which split as Gini trees do and keep a probability in each leaf.
         """
         finding = F.struct("candidate", "before", "after", "path").alias("finding")
         labelled = findings.select(finding, F.col("is_secret").cast("double").alias("label"))
@@ -68,7 +68,9 @@ class SecretFilter:
                 return cls("1D", dictionary)
             vectors = VectorAssembler(inputCols=list(described), outputCol="features")
             forest = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, seed=seed)
-            trees = _trees_as_sql(forest.fit(vectors.transform(table)).toDebugString, list(described))
+            trees = _trees_as_sql(
+                forest.fit(vectors.transform(table)).toDebugString, list(described)
+            )
         return cls(f"({' + '.join(trees)}) / {len(trees)}", dictionary)
 
 
@@ -77,12 +79,14 @@ def find_secrets(
 ) -> DataFrame:
     """One row per candidate, in the form that `SecretFilter.train` takes back after a review.
 
-    Returns `doc_id`, `start` (in code points, from 0), `candidate`, `before`, `after`, `path`, `score`
-    and `is_secret`. `path` names the column with each document's path or origin. Null and empty
-    texts have no candidates, repeated rows give theirs once, and other columns are ignored.
+    Returns `doc_id`, `start` (in code points, from 0), `candidate`, `before`, `after`, `path`,
+    `score` and `is_secret`. `path` names the column with each document's path or origin. Null and
+    empty texts have no candidates, repeated rows give theirs once, and other columns are ignored.
     """
     keyed = docs.select("doc_id", text_hash(), "text", _path(path))
-    parts = F.arrays_zip("findings", "scores", F.transform(all_but_last("gaps"), F.length).alias("gap"))
+    parts = F.arrays_zip(
+        "findings", "scores", F.transform(all_but_last("gaps"), F.length).alias("gap")
+    )
     found = _scored(keyed, model).select(*DOCUMENT_KEY, F.posexplode(parts).alias("number", "part"))
     rows = found.select(
         *DOCUMENT_KEY, "number", "part.gap", "part.findings.*", F.col("part.scores").alias("score")
@@ -108,8 +112,8 @@ def redact_secrets(
     """Every row with the secrets in its `text` replaced by `mask`, and nothing else changed.
 
     `with_counts` adds `n_candidates` and `n_secrets`, replacing columns of those names. A null text
-    stays null and a null path is empty. Rows are judged one by one, so ids and repeats play no part,
-    and an empty table gives an empty result.
+    stays null and a null path is empty. Rows are judged one by one, so ids and repeats play no
+    part, and an empty table gives an empty result.
     """
     scored = _scored(docs.select(*set_aside(docs), "text", _path(path)), model)
     parts = F.arrays_zip("candidates", "scores", all_but_first("gaps").alias("gap"))
@@ -131,7 +135,7 @@ def _path(column: str | None) -> Column:
 
 
 def _scored(rows: DataFrame, model: SecretFilter) -> DataFrame:
-    """Cut `text` into `candidates` and the `gaps` around them; add their `findings` and `scores`."""
+    """Cut `text` into `candidates` and the `gaps` around them; add `findings` and `scores`."""
     matches = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_CANDIDATE), 0)
     gaps = F.when(F.size("candidates") > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text"))
     cut = rows.withColumn("candidates", once(matches)).withColumn("gaps", once(gaps))

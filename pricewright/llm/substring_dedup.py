@@ -1,7 +1,8 @@
 """Removing passages that an earlier document has, by relative Lempel-Ziv parsing.
 
-The corpus is its own reference. It is cut into blocks (see `pieces`) such that a stretch of text can
-have a long factor in only one of them, so parsing it against that block is parsing it against all.
+The corpus is its own reference. It is cut into blocks (see `pieces`) such that a stretch of text
+can have a long factor in only one of them, so parsing it against that block is parsing it against
+all.
 """
 
 import math
@@ -69,8 +70,8 @@ def _parse(texts: list[bytes], pieces: np.ndarray, min_words: int) -> np.ndarray
     """Factor all pieces of a block greedily and in step, each against those of smaller ids.
 
     At its cursor a piece looks up the earliest place of its next `min_words` words and extends that
-    match as far as it goes. Without one, a word is a literal. A plain parse would go on at the end of
-    a factor and miss matches across that boundary, so this one goes on at the first window that
+    match as far as it goes. Without one, a word is a literal. A plain parse would go on at the end
+    of a factor and miss matches across that boundary, so this one goes on at the first window that
     crosses it.
     """
     words = Words(pa.array(texts, pa.binary()).view(pa.string()))
@@ -121,7 +122,8 @@ def _without_factors(shard: Shard, mail: pa.Table) -> pa.Table:
     docs, starts, ends, source_ids, source_starts = _joined(*_factors(shard, words, mail))
     covered_docs, covered_starts, covered_ends = merged_spans(docs, starts, ends)
     kept = np.ones(len(words.ids), bool)
-    kept[ranges(words.offsets[covered_docs] + covered_starts, covered_ends - covered_starts)] = False
+    origins = words.offsets[covered_docs]
+    kept[ranges(origins + covered_starts, covered_ends - covered_starts)] = False
     n_kept = np.diff(offsets_of(kept)[words.offsets])
     return shard.per_row(
         text=words.joined(np.flatnonzero(kept), n_kept),

@@ -138,8 +138,8 @@ def _promising_suffixes(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, start and preceding byte of the suffixes that are worth sorting.
 
-    Suffixes are first bucketed by a hash of their opening. A bucket with one suffix has no interval,
-    and one whose suffixes all follow the same byte has none that is maximal.
+    Suffixes are first bucketed by a hash of their opening. A bucket with one suffix has no
+    interval, and one whose suffixes all follow the same byte has none that is maximal.
     """
     counts = np.diff(offsets) - min_bytes + 1
     owners, starts = owners_of(counts), ranges(offsets[:-1], counts)

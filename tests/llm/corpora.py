@@ -69,7 +69,9 @@ def patchwork(seed, n_docs=60, vocabulary=5000):
                 start = draw.randrange(len(words))
                 parts.append(" ".join(words[start : start + draw.randrange(1, 70)]))
             elif kind < 0.55:
-                parts.append(" ".join([prose(draw, draw.randrange(1, 4), 3)] * draw.randrange(1, 50)))
+                parts.append(
+                    " ".join([prose(draw, draw.randrange(1, 4), 3)] * draw.randrange(1, 50))
+                )
             else:
                 parts.append(prose(draw, draw.randrange(1, 60), vocabulary))
         texts.append(draw.choice([" ", "\n", "  \t"]).join(parts))

@@ -80,7 +80,7 @@ def test_empty_tables(spark):
     assert judged(documents(spark, [(1, "a b")]), benchmark(spark, [])) == {(1, 2, 0, (), False): 1}
 
 
-def test_a_stored_index_finds_phrases_and_near_phrases_without_broadcasts(spark, tmp_path):
+def test_a_stored_index_finds_phrases_and_near_phrases(spark, tmp_path, no_broadcasts):
     rows = [
         (1, "so the rare fox ran"),
         (2, "so the rare red fox ran"),
@@ -88,7 +88,7 @@ def test_a_stored_index_finds_phrases_and_near_phrases_without_broadcasts(spark,
         (4, "the fox ran and the fox ran"),
     ]
     PositionalIndex.build(documents(spark, rows), f"{tmp_path}/index")
-    index = PositionalIndex.open(spark, f"{tmp_path}/index", broadcast_bytes=0)
+    index = PositionalIndex.open(spark, f"{tmp_path}/index")
     wanted = [("the rare fox ran".split(),), (["absent", "fox"],)]
     phrases = frame(spark, wanted, phrase=pa.list_(pa.string()))
     assert bag(index.search(phrases), "doc_id", "start", "shift") == {(1, 1, 0): 1}

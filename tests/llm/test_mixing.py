@@ -32,7 +32,7 @@ def brute_force_targets(rows):
             del weights[source]
 
 
-def test_targets_are_capped_and_reshared_with_odd_rows(spark):
+def test_targets_are_capped_and_reshared_with_odd_rows(spark, no_broadcasts):
     draw = random.Random(0)
     sizes = {"B": 2, "a": 900, "b": 30, "é": 100, "～": 3000, "😀": 60, "": 0}
     rows = [(draw.randrange(99), "word " * n, source) for source, n in sizes.items()]
@@ -56,7 +56,7 @@ def test_copies_are_the_whole_rate_plus_a_fair_repeatable_draw(spark):
     assert dict(counts) == pytest.approx(expected, rel=0.05)
     mixed = bag(mix(docs, rates), "doc_id", "copy")
     assert len(mixed) == sum(copies * n for (_, copies), n in counts.items())
-    assert bag(mix(docs.repartition(5), rates, broadcast_bytes=0), "doc_id", "copy") == mixed
+    assert bag(mix(docs.repartition(5), rates), "doc_id", "copy") == mixed
     assert bag(mix(docs, rates, seed=1), "doc_id", "copy") != mixed
 
 

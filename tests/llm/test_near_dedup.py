@@ -98,7 +98,8 @@ def test_equals_brute_force_with_small_tiles_and_odd_rows(spark):
     long = prose(random.Random(3), 60_000)
     rows = families(1) + ODD_ROWS + [(7001, long), (7002, f"{long} and more")]
     docs = with_clutter(documents(spark, rows), "node", "digest", "label", "class_id")
-    assert bag(near_duplicate_classes(docs, Similarity(tile_texts=12))) == Counter(brute_force(rows))
+    classes = near_duplicate_classes(docs, Similarity(tile_texts=12))
+    assert bag(classes) == Counter(brute_force(rows))
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):

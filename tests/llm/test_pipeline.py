@@ -15,7 +15,9 @@ TOKEN = "5f2c9e71b04ad8836c1e97f0a2b45d6c8e31f7a9"
 def write_tables(spark, folder, rows, labels, item):
     full = [(i, text, None, "abc"[i % 3] if i else None, len(text or "")) for i, text in rows]
     types = dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
-    docs = with_clutter(frame(spark, full, **types), "score", "digest", "n_hit", "n_secrets", "rate")
+    docs = with_clutter(
+        frame(spark, full, **types), "score", "digest", "n_hit", "n_secrets", "rate"
+    )
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, doc_id="int64", quality="int32").write.parquet(f"{folder}/labels.parquet")
     items = frame(spark, [(1, item)], item_id="int64", text="string")
@@ -30,12 +32,16 @@ def stages(spark, tmp_path_factory):
     item = prose(draw, 30, 900)
     rows = [(i, prose(draw, 100, 900)) for i in range(1, 91)]
     rows += [(i, prose(draw, 100, 900).replace(" ", "### ")) for i in range(100, 120)]
-    rows += [(200, rows[0][1]), (201, rows[1][1] + " more"), (300, f"{prose(draw, 80, 900)} {item}")]
+    rows += [
+        (200, rows[0][1]), (201, rows[1][1] + " more"), (300, f"{prose(draw, 80, 900)} {item}")
+    ]
     rows += [(400, f'{prose(draw, 100, 900)} token = "{TOKEN}"'), *ODD_ROWS]
     labels = [(i, 1) for i in range(1, 60)] + [(i, 0) for i in range(100, 115)]
     columns = write_tables(spark, folder, rows, labels, item)
     corpus_pipeline.run(spark, str(folder), output_dir=f"{folder}/out")
-    return columns, [spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    return columns, [
+        spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES
+    ]
 
 
 def test_each_filter_removes_its_own_faults_and_nothing_else(stages):

@@ -27,7 +27,9 @@ from tests.llm.corpora import (
     words_of,
 )
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = (
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+)
 ODD_LABELS = [(None, 1), (9001, None), (9002, 7), (9004, 0), (9004, 1), (123_456, 0)]
 
 

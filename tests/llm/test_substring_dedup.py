@@ -75,7 +75,9 @@ def test_crowded_anchors_give_the_same_result(spark):
 
 def test_very_long_texts(spark):
     text = prose(random.Random(2), 120_000)
-    check(spark, [(1, text), (2, f"new {text[1000:]} end"), (3, "ha " * 80_000), (4, "ha " * 13)], 13)
+    check(
+        spark, [(1, text), (2, f"new {text[1000:]} end"), (3, "ha " * 80_000), (4, "ha " * 13)], 13
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short"), (2, "too short")]])
@@ -85,7 +87,9 @@ def test_tables_without_windows(spark, rows):
 
 def test_job_digests_what_is_kept(spark, tiny_dir):
     expected = brute_force(table_rows(tiny_dir, "documents", "doc_id", "text"), 13)
-    found = bag(jobs.substring_dedup(spark, tiny_dir), "doc_id", "kept_sha256", "n_words", "n_removed")
+    found = bag(
+        jobs.substring_dedup(spark, tiny_dir), "doc_id", "kept_sha256", "n_words", "n_removed"
+    )
     assert found == Counter(
         (i, hashlib.sha256(kept.encode()).hexdigest(), *counts) for i, kept, *counts in expected
     )

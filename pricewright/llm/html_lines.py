@@ -181,15 +181,15 @@ def _names_furniture(name: str) -> bool:
 
 
 def _uncover(element: Element) -> None:
-    """Show an article's own headline, and an article that a page wraps in a form or the like."""
-    cover = element.cover
+    """Show an article's own headline, and an article whose wrapper only looks like furniture."""
+    cover, article = element.cover, element.article
     if not cover or cover.parent.cover:
         return
     is_header = cover.tag == "header" or "header" in cover.kind
-    if element.tag in _HEADINGS and is_header and cover.parent.article:
-        element.cover = None
-    elif element.tag == "main" or element.tag == "article" and cover.tag == "form":
+    if element.tag == "main" or element.tag in _HEADINGS and is_header and cover.parent.article:
         element.cover = None
+    elif element.tag == "h1" and element.parent is article and cover.tag in ("div", "form"):
+        element.cover = article.cover = None
 
 
 def _decoded(raw: str) -> str:

@@ -128,10 +128,11 @@ def _nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         return by_chunks(sign, texts)
 
     bags = rows.select("doc_id", "digest", signed("text").alias("bag"))
-    nodes = bags.groupBy("digest", "bag.size", "bag.buckets").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows")
+    nodes = bags.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"), F.first("bag").alias("bag")
     )
-    return nodes.withColumn("node", F.monotonically_increasing_id())
+    node = F.monotonically_increasing_id().alias("node")
+    return nodes.select(node, "digest", "doc_id", "n_rows", "bag.*")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

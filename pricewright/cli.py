@@ -10,24 +10,25 @@ from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import UnionType
 
-from pricewright.catalog import jobs, summary
+from pricewright.catalog import Job, jobs, summary
 from pricewright.session import build_session
 from pricewright.sources.tables import replace_table
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
+    available = available or jobs()
+    arguments = vars(build_parser(available).parse_args(argv))
     job, master, save_to, show = map(arguments.pop, ("job", "master", "save_to", "show"))
-    result = jobs()[job](build_session(master), **arguments)
+    result = available[job](build_session(master), **arguments)
     if save_to:
         result = replace_table(result, save_to)
     result.show(show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="pricewright", description="Run a market data job.")
+def build_parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="pricewright", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in available.items():
         command = commands.add_parser(name, help=summary(job), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--master", help="where Spark runs, unless spark-submit says so")

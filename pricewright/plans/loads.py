@@ -120,7 +120,7 @@ def stock_daily_load(
     payloads = read_table(spark, data_dir, PRICE_PAYLOADS).where(F.col("source") == "bars")
     stocks = with_first_wanted(payloads.withColumn("asset", F.col("asset_id")), held, history_start)
     with cached(responses.unloaded_bars(stocks)) as triaged:
-        valid, rejected = check_rows(responses.daily_bars(triaged), STOCK_DAILY)
+        valid, rejected = check_rows(responses.daily_bars(triaged).drop("pos"), STOCK_DAILY)
         Quarantine(spark, folder, "stock_responses").add(responses.failures(triaged), rejected)
         fresh = keep_first(valid, STOCK_DAILY.key, ARRIVAL)
         if export_csv:

@@ -13,7 +13,7 @@ from tests.support.tables import day, instant, series, write_tables
 
 def test_options_take_the_types_of_the_job():
     options = "--assets A B --listing-days A=2024-01-03 --as-of 2024-05-01T02:00 --last-year 2024"
-    parsed = cli.build_parser().parse_args(["stock_annual_returns", "in", *options.split()])
+    parsed = cli.build_parser(jobs()).parse_args(["stock_annual_returns", "in", *options.split()])
     assert parsed.assets == ["A", "B"]
     assert parsed.listing_days == {"A": date(2024, 1, 3)}
     assert parsed.as_of == instant("2024-05-01 02:00")

@@ -33,7 +33,9 @@ def plan_of(capsys):
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "files").mkdir()
+    return write_tables(folder)
 
 
 @pytest.mark.parametrize("name", jobs())

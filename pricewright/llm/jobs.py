@@ -99,6 +99,25 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read(spark, data_dir, "documents"))
 
 
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training windows of 2,048 tokens, each with its loss mask."""
+    return chat_windows(read(spark, data_dir, "conversations"))
+
+
+JOBS = (
+    html_extraction,
+    quality_rules,
+    quality_classifier,
+    near_dedup,
+    substring_dedup,
+    suffix_array_dedup,
+    benchmark_decontamination,
+    secret_scan,
+    source_mix,
+    chat_formatting,
+)
+
+
 def chat_audit(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """Format conversations, then digest the turns and the loss text as read back from the windows.
 

@@ -1,8 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import atexit
 from collections.abc import Sequence
+from contextlib import suppress
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 
@@ -57,6 +60,16 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     system.delete(path, True)
 
 
+def remove_own_folder_at_exit(spark: SparkSession, folder: str) -> None:
+    """Like `remove_own_folder` when the process ends, if the file system is still within reach."""
+    system, path = _locate(spark, folder)
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, OSError):
+            system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

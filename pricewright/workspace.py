@@ -47,16 +47,16 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+        self.folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_) -> None:
-        self.release()
+        files.remove_own_folder(self._spark, self.folder)
 
     def new_path(self) -> str:
-        return f"{self._folder}/{uuid.uuid4().hex}"
+        return f"{self.folder}/{uuid.uuid4().hex}"
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, free the shuffles that made them, and read them back."""
@@ -65,13 +65,12 @@ class Scratch:
             rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def release(self) -> None:
-        files.remove_own_folder(self._spark, self._folder)
-
 
 def stored(rows: DataFrame) -> DataFrame:
-    """The rows as a table that a lazy result may go on reading. It stays in the shared folder."""
-    return Scratch(rows.sparkSession).store(rows)
+    """The rows as an intermediate table that a lazy result may read until the process ends."""
+    scratch = Scratch(rows.sparkSession)
+    files.remove_own_folder_at_exit(rows.sparkSession, scratch.folder)
+    return scratch.store(rows)
 
 
 @contextmanager

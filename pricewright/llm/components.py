@@ -10,7 +10,7 @@ from pricewright.workspace import Scratch
 def roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For links between `node` and `other`: each `node` that is not its component's least, `root`.
 
-    A chain takes a logarithmic number of rounds and a star takes one. Neighbours are only ever
+    A chain takes a logarithmic number of passes and a star takes one. Neighbours are only ever
     aggregated or joined, never gathered, so one node may have any share of the links.
     """
     ends = ("node", "other")

@@ -10,13 +10,13 @@ but never changes a result.
 
 Texts are shuffled once, into shards of bounded size. Only pieces whose anchor occurs twice leave
 their shard, and equal pieces leave it once, so a passage in a third of all documents reaches its
-block once per shard. An anchor with very many different pieces is *crowded*: its windows are routed
-one by one, by their own hash. Each step depends only on the content of its group, so a task that is
+block once per shard. An anchor with very many different pieces, as in a huge family of near copies,
+is *crowded*. Each of its windows becomes its own anchor and is tallied again, so that again only
+those that occur twice travel. Each step depends only on the content of its group, so a task that is
 run again gives the same output.
 """
 
 import math
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -150,9 +150,14 @@ class ShardedCorpus:
         loads = self._shards.applyInArrow(
             lambda rows: _send_loads(Shard(rows), windows, n_shards), _MAIL
         )
-        shared = loads.groupBy("to").applyInArrow(lambda mail: _tally(mail, limit), _MAIL)
+        shared = _tallied(loads, limit)
+        window_loads = self.visit(
+            shared, lambda shard, mail: _send_window_loads(shard, mail, windows, n_shards), _MAIL
+        )
         pieces = self.visit(
-            shared, lambda shard, mail: _send_pieces(shard, mail, windows, n_shards), _MAIL
+            shared.union(_tallied(window_loads, math.inf)),
+            lambda shard, mail: _send_pieces(shard, mail, windows, n_shards),
+            _MAIL,
         )
         return pieces.groupBy("to").applyInArrow(lambda mail: _search_block(mail, search), _MAIL)
 
@@ -207,7 +212,7 @@ class _Pieces:
     """A shard's pieces in order: document, start, number of windows and anchor of each."""
 
     def __init__(self, shard: Shard, windows: Windows):
-        self.units = windows.units(shard.texts)
+        self.units, self._size = windows.units(shard.texts), windows.size
         offsets = self.units.offsets
         firsts, anchors, twice = _anchor_runs(self.units.tokens, windows)
         limits = np.maximum(offsets[1:] - windows.size + 1, offsets[:-1])
@@ -226,6 +231,18 @@ class _Pieces:
         self.anchors = anchors[run]
         self.anchor_recurs = twice[run] | (shard.copies[self.docs] > 1)
 
+    def single_windows(self, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Document, start, end and hash of every window that has one of these anchors."""
+        counts = np.where(np.isin(self.anchors, anchors), self.n_windows, 0)
+        starts = ranges(self.starts, counts)
+        hashes = np.empty(len(starts), np.uint64)
+        for first, count in zip(*runs(starts // _TILE)):
+            near = starts[first : first + count]
+            tile = self.units.tokens[near[0] : near[-1] + self._size]
+            hashes[first : first + count] = gram_hashes(tile, self._size)[near - near[0]]
+        # Mixed twice more, so that a window as short as its anchor still gets another hash.
+        return self.docs[owners_of(counts)], starts, starts + self._size, mixed(mixed(hashes))
+
 
 def _anchor_runs(tokens: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
     """For each run of windows with one anchor: its start, the anchor, and if that occurs twice."""
@@ -255,27 +272,44 @@ def _send_loads(shard: Shard, windows: Windows, n_tallies: int) -> pa.Table:
     return _post(shard.number, anchors % n_tallies, np.rec.fromarrays([anchors, loads], _LOAD))
 
 
-def _tally(mail: pa.Table, limit: int) -> pa.Table:
-    loads, senders = _receive(mail, _LOAD)
-    _, which = np.unique(loads["anchor"], return_inverse=True)
-    totals = np.bincount(which, loads["load"])[which]
-    replies = np.rec.fromarrays([loads["anchor"], totals > limit], _SHARED)
-    return _post(mail["to"][0].as_py(), senders[totals > 1], replies[totals > 1])
+def _send_window_loads(shard: Shard, mail: pa.Table, windows: Windows, n_tallies: int) -> pa.Table:
+    shared, _ = _receive(mail, _SHARED)
+    hashes, copies = np.empty(0, np.uint64), np.empty(0)
+    if shared["crowded"].any():
+        pieces = _Pieces(shard, windows)
+        docs, _, _, hashes = pieces.single_windows(shared["anchor"][shared["crowded"]])
+        copies = shard.copies[docs]
+    hashes, which = np.unique(hashes, return_inverse=True)
+    loads = np.rec.fromarrays([hashes, np.minimum(np.bincount(which, copies), 2)], _LOAD)
+    return _post(shard.number, hashes % n_tallies, loads)
+
+
+def _tallied(loads: DataFrame, limit: float) -> DataFrame:
+    """Tell each shard which of its anchors occur twice, and which have a load above the limit."""
+
+    def tally(mail: pa.Table) -> pa.Table:
+        records, senders = _receive(mail, _LOAD)
+        _, which = np.unique(records["anchor"], return_inverse=True)
+        totals = np.bincount(which, records["load"])[which]
+        replies = np.rec.fromarrays([records["anchor"], totals > limit], _SHARED)
+        return _post(mail["to"][0].as_py(), senders[totals > 1], replies[totals > 1])
+
+    return loads.groupBy("to").applyInArrow(tally, _MAIL)
 
 
 def _send_pieces(shard: Shard, mail: pa.Table, windows: Windows, n_blocks: int) -> pa.Table:
     """Each different shared piece, and a note of where they lie that returns with the matches."""
     shared, _ = _receive(mail, _SHARED)
     pieces = _Pieces(shard, windows)
-    crowded = np.isin(pieces.anchors, shared["anchor"][shared["crowded"]])
-    n_parts = np.where(crowded, pieces.n_windows, np.isin(pieces.anchors, shared["anchor"]))
-    whole, starts = owners_of(n_parts), ranges(pieces.starts, n_parts)
-    ends = np.where(crowded[whole], starts + windows.size, pieces.ends[whole])
+    whole = (pieces.docs, pieces.starts, pieces.ends, pieces.anchors)
+    single = pieces.single_windows(shared["anchor"][shared["crowded"]])
+    docs, starts, ends, routes = map(np.concatenate, zip(whole, single))
+    sent = np.flatnonzero(np.isin(routes, shared["anchor"][~shared["crowded"]]))
+    sent = sent[np.argsort(starts[sent], kind="stable")]
+    starts, ends = starts[sent], ends[sent]
     texts, numbers, firsts = _distinct(pieces.units.cut(starts, ends))
 
-    routes, docs = pieces.anchors[whole[firsts]], pieces.docs[whole[firsts]]
-    single = np.flatnonzero(crowded[whole[firsts]])
-    routes[single] = mixed(np.array([zlib.crc32(texts[i]) for i in single], np.uint64))
+    routes, docs = routes[sent[firsts]], docs[sent[firsts]]
     records = np.empty(len(texts), _PIECE)
     records["part"] = routes >> 48
     records["piece"] = np.arange(len(texts))

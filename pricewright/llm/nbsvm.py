@@ -65,11 +65,13 @@ def log_count_ratios(
 
     Smoothing follows the sizes of the classes, so that being rare does not speak for the smaller.
     """
-    counts = np.zeros((2, n_features), np.float32)
+    rates = np.zeros((2, n_features), np.float32)
     for features, label in zip(examples, labels):
-        counts[label, features] += 1
-    rates = counts / np.bincount(labels)[:, None] + 2 / len(labels)
-    return np.log(rates[1] / rates[0]).astype(np.float32)
+        rates[label, features] += 1
+    rates /= np.bincount(labels)[:, None]
+    rates += 2 / len(labels)
+    np.log(rates, out=rates)
+    return rates[1] - rates[0]
 
 
 def _scaled(ratios: np.ndarray, rows: np.ndarray | int, features: np.ndarray) -> np.ndarray:

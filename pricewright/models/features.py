@@ -63,24 +63,29 @@ def examples(
 
     `is_test` marks the asset's last `holdout_rows` prices.
     """
+    opens = spread(prices.select("asset", "price_date", as_double("open_price")), "asset")
+    is_test = F.isnull(F.lead("price_date", holdout_rows).over(by_date()))
+    rows = with_features(opens, fractal, is_test=is_test).where("has_window")
+    return rows.select("asset", "price_date", "label", "is_test", "last_price", "features")
+
+
+def with_features(opens: DataFrame, fractal: Fractal, **windowed: Column) -> DataFrame:
+    """Add `label`, `last_price` and `features`, which are only of use if the row `has_window`.
+
+    Further `windowed` columns over the series are computed in the same pass.
+    """
     series = by_date()
     oldest_first = range(fractal.window_size, 0, -1)
     lags = {f"lag_{n}": F.lag("label", n, 0.0).over(series) for n in oldest_first}
+    has_window = F.row_number().over(series) > fractal.window_size
     return (
-        spread(prices.select("asset", "price_date", as_double("open_price")), "asset")
         # Declared never null, the price needs no checks in the long formulas below.
-        .withColumn("label", F.zeroifnull("open_price"))
-        .withColumns(
-            {
-                "earlier_rows": F.row_number().over(series) - 1,
-                "is_test": F.isnull(F.lead("price_date", holdout_rows).over(series)),
-                **lags,
-            }
-        )
-        .where(F.col("earlier_rows") >= fractal.window_size)
+        opens.withColumn("label", F.zeroifnull("open_price"))
+        .withColumns({"has_window": has_window, **windowed, **lags})
         .withColumn("mean_square", F.expr(fractal.mean_square_sql(list(lags))))
         .withColumn("features", once(F.expr(fractal.features_sql(list(lags), "mean_square"))))
-        .selectExpr("asset", "price_date", "label", "is_test", "lag_1 AS last_price", "features")
+        .withColumn("last_price", F.col("lag_1"))
+        .drop("mean_square", *lags)
     )
 
 

@@ -8,15 +8,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pricewright.functions.columns import as_double
-from pricewright.models.features import FRACTAL, HOLDOUT_ROWS, Fractal, examples, has_features
+from pricewright.models.features import FRACTAL, HOLDOUT_ROWS, Fractal, has_features, with_features
 from pricewright.models.least_squares import LeastSquares, example_matrix, rmse
 from pricewright.operators.series import by_date
 
 MIN_TRAINING_ROWS = 30
 
 _MODEL = "asset string, n_train bigint, intercept double, slopes array<double>, train_rmse double"
+_HOLDOUT_SCORE = pa.schema(
+    {"asset": "string", "n_train": "int64", "n_test": "int64"}
+    | dict.fromkeys(("rmse", "mae", "naive_rmse"), "double")
+)
 _MONTHLY_SCORE = (
     "asset string, month date, n_train bigint, n_test bigint, rmse double, naive_rmse double"
 )
@@ -61,6 +66,32 @@ def holdout_errors(rows: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def fitted_holdout_errors(rows: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
+    """`holdout_errors` of models fitted to the other examples, in the same pass over each asset."""
+
+    def fit_and_score(group: pa.Table) -> pa.Table:
+        group = group.sort_by("price_date")
+        matrix, is_test = example_matrix(group), group["is_test"].to_numpy()
+        training, tests = matrix[~is_test], matrix[is_test]
+        if len(training) < min_rows or not len(tests):
+            return _HOLDOUT_SCORE.empty_table()
+        intercept, slopes = LeastSquares(training[0]).add(training).solve()
+        errors = intercept + tests[:, :-1] @ slopes - tests[:, -1]
+        naive_errors = group["last_price"].to_numpy()[is_test] - tests[:, -1]
+        score = {
+            "asset": group["asset"][0].as_py(),
+            "n_train": len(training),
+            "n_test": len(tests),
+            "rmse": np.sqrt(np.mean(errors**2)),
+            "mae": np.mean(np.abs(errors)),
+            "naive_rmse": np.sqrt(np.mean(naive_errors**2)),
+        }
+        return pa.Table.from_pylist([score], _HOLDOUT_SCORE)
+
+    per_asset = rows.where(has_features()).groupBy("asset")
+    return per_asset.applyInArrow(fit_and_score, from_arrow_schema(_HOLDOUT_SCORE))
+
+
 def monthly_backtest(rows: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """Each month's error of a model fitted to all earlier examples.
 
@@ -110,14 +141,16 @@ def anchored_forecast(
     anchor = F.nth_value("actual", anchor_row + 1).over(whole_series)
     forecast = F.try_divide(F.lag("prediction", 2).over(series), first_prediction) * anchor
 
-    test_prices = _last_rows(prices, holdout_rows)
     extra_days = F.sequence(F.lit(0), (F.col("age") == 1).cast("int"))
-    days = test_prices.withColumn("extra", F.explode(extra_days)).select(
+    days = _last_rows(prices, holdout_rows).withColumn("extra", F.explode(extra_days))
+    opens = days.select(
         "asset",
         F.date_add("price_date", "extra").alias("price_date"),
-        F.when(F.col("extra") == 0, F.col("open_price")).alias("actual"),
+        F.when(F.col("extra") == 0, F.col("open_price")).alias("open_price"),
+    )
+    rows = with_features(opens, fractal).selectExpr(
+        "asset", "price_date", "open_price AS actual", "IF(has_window, features, NULL) AS features"
     )
-    rows = days.join(examples(test_prices, fractal), ["asset", "price_date"], "left")
     return predict(rows, models).select("asset", "price_date", "actual", forecast.alias("forecast"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import once
 from pricewright.session import shuffle_partitions
+from pricewright.workspace import fetched
 
 # Session setting: the number of rows below which a range is not worth a task of its own.
 MIN_RANGE_ROWS = "spark.pricewright.minRangeRows"
@@ -87,9 +88,8 @@ def with_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     wanted = min(total // min_rows, _RANGES_PER_PARTITION * shuffle_partitions(spark))
 
     placed = rows.withColumns({"position": F.struct(*key, *order), "range_no": F.lit(0)})
-    drawn = placed.select("position").sample(wanted / max(total, 1), seed=0).toArrow()
-    fixed = spark.createDataFrame(drawn, placed.select("position").schema)
-    cuts = fixed.coalesce(1).agg(F.sort_array(F.collect_set("position"))).scalar()
+    drawn = fetched(placed.select("position").sample(wanted / max(total, 1), seed=0))
+    cuts = drawn.coalesce(1).agg(F.sort_array(F.collect_set("position"))).scalar()
 
     # A binary search for the number of cuts that lie before the row.
     passed = F.col("range_no")

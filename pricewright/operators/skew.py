@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.session import shuffle_partitions
+from pricewright.workspace import fetched
 
 # Session setting: the most bytes that a measured table may have to be broadcast.
 BROADCAST_BYTES = "spark.pricewright.broadcastBytes"
@@ -49,8 +50,8 @@ def balanced_join(
     salt is derived from the row rather than drawn at random, so that a retried task repeats it.
     """
     share = rows.agg(F.count("*")).scalar() / shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(*key).count()
-    hot = sizes.select(*key, F.ceil(F.col("count") / share).alias("salts")).where("salts > 1")
+    shares = rows.groupBy(*key).count().select(*key, F.ceil(F.col("count") / share).alias("salts"))
+    hot = fetched(shares.where("salts > 1"))
     salts = F.coalesce("salts", F.lit(1)).cast("int")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -58,7 +58,9 @@ def fractal_holdout_errors(
     The models are fitted afresh unless `models_path` names a table of stored ones.
     """
     rows = examples(_prices(spark, data_dir, assets))
-    return price_model.holdout_errors(rows, _holdout_models(rows, models_path)).drop("n_train")
+    if models_path:
+        return price_model.holdout_errors(rows, read_stored(spark, models_path)).drop("n_train")
+    return price_model.fitted_holdout_errors(rows).drop("n_train")
 
 
 def fractal_window_comparison(
@@ -68,7 +70,7 @@ def fractal_window_comparison(
 
     def errors(size: int) -> DataFrame:
         rows = examples(_prices(spark, data_dir), Fractal(size))
-        return price_model.holdout_errors(rows, _holdout_models(rows)).select(
+        return price_model.fitted_holdout_errors(rows).select(
             "asset", F.lit(size).alias("window_size"), "n_train", "n_test", "rmse"
         )
 

@@ -73,6 +73,11 @@ def stored(rows: DataFrame) -> DataFrame:
     return scratch.store(rows)
 
 
+def fetched(rows: DataFrame) -> DataFrame:
+    """A table of a few rows per partition at most, computed once and then part of the plan."""
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions of a block read. Lost partitions are recomputed."""

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
@@ -32,7 +33,7 @@ def statements():
 
 
 @pytest.mark.parametrize("name", statements())
-def test_job_matches_sql(spark, data_dir, name):
+def test_job_matches_sql_without_pairing_all_rows(spark, data_dir, written_plans, name):
     expected = run_sql(data_dir, statements()[name])
     assert expected
     assert_same_rows(
@@ -41,6 +42,7 @@ def test_job_matches_sql(spark, data_dir, name):
         absolute=ABSOLUTE_TOLERANCES.get(name, 1e-12),
         ordered=name in ORDERED_REPORTS,
     )
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(written_plans))
 
 
 @pytest.mark.parametrize(

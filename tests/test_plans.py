@@ -3,14 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from pricewright.catalog import jobs
-from pricewright.plans import ledger, loads, prices, returns
+from pricewright.plans import ledger, loads, prices
 from tests.support.tables import write_tables
 
 # The jobs that fit a model or follow a recurrence. All others stay inside the JVM.
 USES_PYTHON = {
+    "coin_report_run",
     "fractal_holdout_errors",
     "fractal_model_fit",
     "fractal_price_forecast",
@@ -39,9 +39,11 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_a_job_handles_empty_tables_without_pairing_all_rows(spark, empty_dir, plan_of, name):
+def test_a_job_handles_empty_tables_without_pairing_all_rows(
+    spark, empty_dir, plan_of, written_plans, name
+):
     result = jobs()[name](spark, empty_dir)
-    plan = plan_of(result)
+    plan = "".join([*written_plans, plan_of(result)])
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert name in USES_PYTHON or not re.search("InArrow|InPandas|ArrowEvalPython", plan)
     assert result.isEmpty()
@@ -78,20 +80,6 @@ def test_date_bounds_and_column_choices_reach_the_scan(spark, tiny_dir, plan_of)
     assert "In(asset, [A,B])" in plan
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of everything that is written as Parquet during a test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def explain_and_write(writer, *arguments, **options):
-        execution = writer._df._jdf.queryExecution()
-        plans.append(writer._df._sc._jvm.PythonSQLUtils.explainString(execution, "formatted"))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
-    return plans
-
-
 def shuffled_columns(plan):
     return [
         set(re.findall(r"(\w+)#", line)) for line in re.findall(r"\) Exchange\nInput(.*)", plan)
@@ -118,11 +106,3 @@ def test_the_page_load_shuffles_and_parses_only_chosen_pages(spark, tiny_dir, wr
     assert re.search(r"Exchange \(\d+\)\n[ +:-]*BroadcastHashJoin LeftSemi", parsing)
     cuts = re.findall(r"regexp_extract_all\(markup#\d+, <\(\?i:table\)", "".join(written_plans))
     assert len(cuts) == 1
-
-
-def test_stored_reports_never_pair_all_rows(spark, tiny_dir, written_plans):
-    for job in (
-        returns.stock_annual_returns, returns.stock_monthly_returns, ledger.ledger_sale_lots
-    ):
-        assert not job(spark, tiny_dir).isEmpty()
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Arrow", "".join(written_plans))

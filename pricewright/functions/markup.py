@@ -56,7 +56,9 @@ def elements(html: ColumnOrName, tag: str, *classes: str) -> Column:
     """The inner HTML of each `tag` element that has all the classes; the next such one ends it."""
     start = _start_tag(tag, classes)
     if tag in _NESTABLE:
-        return F.transform(all_but_first(F.split(html, start)), lambda rest: _content(rest, tag))
+        return F.transform(
+            all_but_first(F.split(html, start)), lambda rest: _up_to_end(rest, tag, 1)
+        )
     return F.regexp_extract_all(html, F.lit(f"{start}({_other_content(tag)})"), 1)
 
 
@@ -64,8 +66,9 @@ def first_element(html: ColumnOrName, tag: str, *classes: str) -> Column:
     """The start tag and content of the first `tag` element with all the classes; null if none."""
     start = _start_tag(tag, classes)
     if tag in _NESTABLE:
-        rest = F.get(F.split(html, start, 2), 1)
-        return F.concat(F.regexp_extract(html, start, 0), _content(rest, tag))
+        # Most elements hold none of their own name, and the rest of the page need not be read.
+        enough = f"(?s){start}(?:{_other_content(tag)}(?!{_opening(tag)})|.*)"
+        return _up_to_end(F.regexp_substr(html, F.lit(enough)), tag, 0)
     return F.regexp_substr(html, F.lit(start + _other_content(tag)))
 
 
@@ -119,8 +122,8 @@ def _other_content(tag: str) -> str:
     return rf"(?:[^<]++|<(?!/?(?i:{tag})[\s/>]))*+"
 
 
-def _content(rest: Column, tag: str) -> Column:
-    """Of the HTML after a start tag, the part before its own end tag, found by counting depth."""
+def _up_to_end(html: Column, tag: str, n_open: int) -> Column:
+    """The HTML before the end tag that leaves no `tag` open, if `n_open` are at its start."""
 
     def step(now: Column, part: Column) -> Column:
         opens, closes = (
@@ -128,16 +131,16 @@ def _content(rest: Column, tag: str) -> Column:
         )
         depth = now["depth"] + opens - closes
         after = F.struct(depth.alias("depth"), (now["parts"] + 1).alias("parts"))
-        return F.when(now["depth"] > 0, after).otherwise(now)
+        return F.when((now["depth"] > 0) | (now["parts"] == 0), after).otherwise(now)
 
     def inside(parts: Column) -> Column:
-        start = F.struct(F.lit(1).alias("depth"), F.lit(0).alias("parts"))
+        start = F.struct(F.lit(n_open).alias("depth"), F.lit(0).alias("parts"))
         size = F.aggregate(
             parts, start, step, lambda end: end["parts"] - (end["depth"] == 0).cast("int")
         )
         return F.array_join(F.slice(parts, 1, size), "")
 
-    return bound(F.regexp_extract_all(rest, F.lit(f"(?s).{_other_content(tag)}"), 0), inside)
+    return bound(F.regexp_extract_all(html, F.lit(f"(?s).{_other_content(tag)}"), 0), inside)
 
 
 def _without_tags(html: Column) -> Column:

@@ -63,20 +63,26 @@ def with_blog_cells(
     }
     if "widget" in parts:
         pages = _with_widget(pages)
-    pages = pages.withColumn("tables", once(elements("markup", "table")))
-    for name in sorted(tabled.keys() & parts):
-        pages = pages.withColumn(name, once(_table_rows(*tabled[name])))
-    return pages.drop("tables")
+    wanted = {name: table for name, table in tabled.items() if name in parts}
+    numbers = [number for places, _ in wanted.values() for number in places]
+    grids = F.transform(
+        elements("markup", "table"), lambda table, at: F.when(at.isin(numbers), table_grid(table))
+    )
+    rows = {
+        name: _body_rows(F.slice("grids", places.start + 1, len(places)), headers)
+        for name, (places, headers) in wanted.items()
+    }
+    return pages.withColumn("grids", once(grids)).withColumns(rows).drop("grids")
 
 
 def daily_forecasts(cells: DataFrame) -> DataFrame:
     """The forecast in a blog's `days`. Later dates are often misprinted; only the first counts."""
-    return _one_row_each(cells, F.col("days")).select(
-        *_ROW,
+    typed = _computed_once(
         F.date_add(utc_date(parse_date_text("first_label")), "pos").alias("target_date"),
         parse_money(F.get("cells", 1)).alias("close_price"),
         parse_percent(F.get("cells", 2)).alias("change_pct"),
     )
+    return _one_row_each(cells, F.col("days")).select(*_ROW, typed)
 
 
 def active_year_bands(cells: DataFrame) -> DataFrame:
@@ -148,11 +154,6 @@ def hourly_forecasts(charts: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _table_rows(places: range, headers: Sequence[str]) -> Column:
-    tables = F.slice("tables", places.start + 1, len(places))
-    return _body_rows(F.transform(tables, table_grid), headers)
-
-
 def _body_rows(grids: Column, headers: Sequence[str]) -> Column:
     return F.flatten(F.transform(grids, lambda grid: columns_by_header(grid, headers)))
 
@@ -187,4 +188,9 @@ def _one_row_each(pages: DataFrame, rows: Column) -> DataFrame:
 
 def _bands(rows: DataFrame, target_date: Column, *kept: str) -> DataFrame:
     prices = (parse_money(F.get("cells", at)).alias(name) for at, name in enumerate(BAND_PRICES, 1))
-    return rows.select(*_ROW, *kept, target_date.alias("target_date"), *prices)
+    return rows.select(*_ROW, *kept, _computed_once(target_date.alias("target_date"), *prices))
+
+
+def _computed_once(*columns: Column) -> Column:
+    """Like `once` for several columns, which every later check would otherwise parse again."""
+    return F.inline(F.array(F.struct(*columns)))

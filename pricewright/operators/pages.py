@@ -89,13 +89,13 @@ def first_fetches(pages: DataFrame) -> DataFrame:
     return keep_first(pages, PUBLICATION, ARRIVAL)
 
 
-def chosen_payloads(payloads: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The payloads with a chosen id, once each and spread over all tasks.
+def chosen_pages(payloads: DataFrame, chosen: DataFrame, site: str) -> DataFrame:
+    """The `site_pages` of the chosen dated pages, once each and spread over all tasks.
 
     New pages lie together in a few files, so without that only a few tasks would parse them.
     """
-    ids = broadcast_if_small(chosen.select("payload_id"))
-    return spread(payloads.join(ids, "payload_id", "left_semi"), "payload_id").distinct()
+    dates = broadcast_if_small(chosen.select("payload_id", "issued_at"))
+    return site_pages(spread(payloads.join(dates, "payload_id"), "payload_id").distinct(), site)
 
 
 def page_tables(pages: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pricewright.schemas import (
     STOCK,
     Market,
 )
-from pricewright.session import side_by_side
+from pricewright.session import side_by_side, together
 from pricewright.sources.inputs import read_table, read_table_or_empty
 from pricewright.sources.lake import Lake, read_inventory
 from pricewright.sources.quarantine import Quarantine
@@ -177,14 +177,16 @@ def _for_each_market(spark: SparkSession, job: Callable[[Market], DataFrame]) ->
 
 def _merge(spark: SparkSession, data_dir: str, folder: str, market: Market) -> DataFrame:
     """Merge each key's last arrival, store a report per year and flag the rows that were added."""
-    lake = Lake(spark, folder, market)
-    if not lake.exists():
-        lake.rebuild(read_inventory(spark, data_dir, market))
+    lake, merge_id = Lake(spark, folder, market), uuid.uuid4().hex
+    quarantine = Quarantine(spark, folder, f"{market.name}_responses")
+
+    def start_lake() -> None:
+        if not lake.exists():
+            lake.rebuild(read_inventory(spark, data_dir, market))
 
-    merge_id = uuid.uuid4().hex
     payloads = read_table(spark, data_dir, PRICE_PAYLOADS)
     with cached(responses.market_responses(payloads, market)) as parsed:
-        Quarantine(spark, folder, f"{market.name}_responses").add(responses.failures(parsed))
+        together(spark, start_lake, lambda: quarantine.add(responses.failures(parsed)))
         prices = responses.market_prices(parsed, market, read_table(spark, data_dir, COIN_SYMBOLS))
         complete = lake_rows.complete_rows(prices, market)
         latest = keep_last(complete, lake_rows.KEY, [*ARRIVAL, "pos"])

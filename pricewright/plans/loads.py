@@ -43,7 +43,7 @@ from pricewright.schemas import (
     STOCK_DAILY,
     TableSpec,
 )
-from pricewright.session import side_by_side
+from pricewright.session import side_by_side, together
 from pricewright.sources.inputs import read_table, read_table_or_empty
 from pricewright.sources.quarantine import Quarantine
 from pricewright.sources.saved_files import as_input_tables
@@ -145,28 +145,28 @@ def forecast_page_load(
     yearly forecast that repeats the one before is not stored again.
     """
     folder = output_folder(spark, output_dir)
-    tables = side_by_side(spark, partial(working_copy, spark, data_dir, folder), _BLOG_TABLES)
-    daily_table, band_table, snapshot_table = tables
     payloads = read_table(spark, data_dir, FORECAST_PAYLOADS)
     with Scratch(spark) as scratch:
-        dates = scratch.store(pages.dated_pages(payloads, "blog").drop("body", "markup"))
-        flagged = flag_new_publications(pages.usable(dates), snapshot_table.read())
-        chosen = pages.chosen_payloads(payloads, pages.first_fetches(flagged.where("is_new")))
-        parsed = pages.with_metrics(
-            page_forecasts.with_blog_cells(pages.dated_pages(chosen, "blog"))
+        dates, daily_table, band_table, snapshot_table = together(
+            spark,
+            lambda: scratch.store(pages.dated_pages(payloads, "blog").drop("body", "markup")),
+            *(partial(working_copy, spark, data_dir, folder, spec) for spec in _BLOG_TABLES),
         )
+        flagged = flag_new_publications(pages.usable(dates), snapshot_table.read())
+        chosen = pages.chosen_pages(payloads, pages.first_fetches(flagged.where("is_new")), "blog")
+        parsed = pages.with_metrics(page_forecasts.with_blog_cells(chosen))
         cells = scratch.store(parsed.drop("body", "markup"))
 
         checks = side_by_side(spark, partial(_blog_rows, cells), _BLOG_TABLES)
         (daily, bands, snapshots), rejected = zip(*checks)
         if skip_unchanged_years:
             bands = vintages.without_repeated_years(bands, band_table.read())
-        writes = (
+        daily, bands, _ = together(
+            spark,
             partial(daily_table.load_missing, daily, load_time),
             partial(band_table.load_missing, bands, load_time),
             partial(Quarantine(spark, folder, "blog_pages").add, pages.failures(dates), *rejected),
         )
-        daily, bands, _ = side_by_side(spark, lambda write: write(), writes)
         snapshots = snapshot_table.load(snapshots, load_time)
 
     as_forecasts = snapshots.withColumns(
@@ -198,7 +198,7 @@ def rating_page_load(
         dates = scratch.store(pages.dated_pages(payloads, "rating").drop("body", "markup"))
         firsts = pages.first_fetches(pages.usable(dates))
         unloaded = new_rows(firsts, snapshot_table.read(), pages.PUBLICATION)
-        chosen = pages.dated_pages(pages.chosen_payloads(payloads, unloaded), "rating")
+        chosen = pages.chosen_pages(payloads, unloaded, "rating")
         parsed = page_forecasts.with_chart(pages.with_metrics(chosen))
         fresh = scratch.store(parsed.drop("body", "markup"))
 

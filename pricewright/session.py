@@ -53,3 +53,8 @@ def side_by_side(
     with ThreadPoolExecutor(len(items)) as threads:
         runs = [threads.submit(inheritable_thread_target(spark)(step), item) for item in items]
     return [run.result() for run in runs]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Like `side_by_side` for steps that have nothing in common."""
+    return side_by_side(spark, lambda step: step(), steps)

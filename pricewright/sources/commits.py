@@ -124,8 +124,10 @@ class CommitLog:
         staged, incoming = self.staging(commit), self._incoming(commit)
         if files.exists(self.spark, staged):
             older = [c for c in self._markers() if commit.since <= c.number < commit.number]
-            replaced = {*self._entries(staged), *(c.entry for c in older)}
-            entries = [name for name in self._entries(self.path) if commit.full or name in replaced]
+            entries = self._entries(self.path)
+            if not commit.full:
+                replaced = {*self._entries(staged), *(c.entry for c in older)}
+                entries = [name for name in entries if name in replaced]
             retired = f"{self.path}/_superseded/{commit.name}"
             files.move_into(self.spark, self.path, entries, retired)
             files.move_into(self.spark, f"{self.path}/_commits", [c.name for c in older], retired)

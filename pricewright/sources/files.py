@@ -4,7 +4,7 @@ import atexit
 from collections.abc import Sequence
 from contextlib import suppress
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
@@ -48,10 +48,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def move_into(spark: SparkSession, folder: str, names: Sequence[str], target: str) -> None:
     """Move some of a folder's children into another folder, which is made if it is needed."""
-    if names:
-        make_folder(spark, target)
+    if not names:
+        return
+    (system, destination), path = _locate(spark, target), _path_class(spark)
+    system.mkdirs(destination)
     for name in names:
-        move(spark, f"{folder}/{name}", f"{target}/{name}")
+        if not system.rename(path(f"{folder}/{name}"), path(f"{target}/{name}")):
+            raise OSError(f"Could not move {folder}/{name} to {target}")
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
@@ -71,5 +74,9 @@ def remove_own_folder_at_exit(spark: SparkSession, folder: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _path_class(spark)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

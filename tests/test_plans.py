@@ -103,6 +103,6 @@ def test_the_page_load_shuffles_and_parses_only_chosen_pages(spark, tiny_dir, wr
             {"body", "markup"} & c for c in shuffled_columns(plan)
         )
     )
-    assert re.search(r"Exchange \(\d+\)\n[ +:-]*BroadcastHashJoin LeftSemi", parsing)
+    assert re.search(r"Exchange \(\d+\)\n.*Project.*\n[ +:-]*BroadcastHashJoin Inner", parsing)
     cuts = re.findall(r"regexp_extract_all\(markup#\d+, <\(\?i:table\)", "".join(written_plans))
     assert len(cuts) == 1

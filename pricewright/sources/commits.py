@@ -66,12 +66,16 @@ class CommitLog:
 
     def locations(self) -> list[str]:
         """The entries of the present content, also if a stop has left them half published."""
-        last = self.current()[-1:]
-        staged = [place for commit in last for place in self._places(self.staging(commit))]
-        incoming = [place for commit in last for place in self._places(self._incoming(commit))]
-        is_replaced = last and last[0].full and files.exists(self.spark, self.staging(last[0]))
-        visible = [] if is_replaced else self._places(self.path)
-        return sorted({_split(place)[1]: place for place in visible + staged + incoming}.values())
+        current, folders = self.current(), [self.path]
+        if current:
+            last = current[-1]
+            if last.full and files.exists(self.spark, self.staging(last)):
+                folders = []
+            folders += [self.staging(last), self._incoming(last)]
+        parents = {name: folder for folder in folders for name in self._entries(folder)}
+        own = {commit.entry for commit in current}
+        names = (name for name in parents if name in own or not name.startswith("commit="))
+        return sorted(f"{parents[name]}/{name}" for name in names)
 
     def read(
         self, scan: Callable[[str, list[str]], DataFrame], only: Collection[str] | None = None
@@ -143,9 +147,6 @@ class CommitLog:
     def _entries(self, folder: str) -> list[str]:
         return list(filter(_ENTRY.match, files.children(self.spark, folder)))
 
-    def _places(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self._entries(folder)]
-
 
 def foldable(current: Sequence[Commit], fan_in: int) -> Sequence[Commit]:
     """The last `fan_in` commits, if the oldest of them stands for no more writes than the newest.

@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,14 +11,14 @@ import pytest
 
 from pricewright import workspace
 from pricewright.plans import exports, lake, lake_sql, loads, prices
-from pricewright.schemas import CRYPTO, MARKET_SNAPSHOT, MARKETS, STOCK_DAILY
+from pricewright.schemas import CRYPTO, MARKET_SNAPSHOT, MARKETS, STOCK_DAILY, TableSpec
 from pricewright.sources import files
 from pricewright.sources.commits import Commit, CommitLog, foldable
 from pricewright.sources.database import Database
 from pricewright.sources.inputs import read_table
 from pricewright.sources.lake import Lake
 from pricewright.sources.quarantine import Quarantine
-from pricewright.sources.tables import read_stored
+from pricewright.sources.tables import StoredTable, read_stored
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.documents import chart_body, payload
 from tests.support.stops import run_with_stops
@@ -93,10 +94,16 @@ def test_a_replacement_stopped_at_any_move_is_read_whole_and_completed(
             raise InterruptedError
         move(*arguments)
 
+    def one_by_one(session, folder, names, target):
+        for name in names:
+            files.make_folder(session, target)
+            stopping(session, f"{folder}/{name}", f"{target}/{name}")
+
     log, move, moves = CommitLog(spark, str(tmp_path)), files.move, iter(range(99))
     (tmp_path / "notes.txt").write_text("the caller's own")
     publish(2020, 2021)
     monkeypatch.setattr(files, "move", stopping)
+    monkeypatch.setattr(files, "move_into", one_by_one)
     with pytest.raises(InterruptedError):
         publish(2021, 2022)
     read = [path.name for place in log.locations() for path in Path(place).iterdir()]
@@ -107,6 +114,20 @@ def test_a_replacement_stopped_at_any_move_is_read_whole_and_completed(
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_fold_stopped_after_its_marker_repeats_no_row(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), TableSpec("numbers", {"id": "bigint"}, key=("id",)))
+    for number in range(2):
+        table.append(spark.range(number, number + 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "fan_in", 2)
+        patch.setattr(CommitLog, "recover", CommitLog.current)
+        patch.setattr(CommitLog, "_publish", Mock(side_effect=InterruptedError))
+        table.fold()
+    assert tuples(table.read()) == [(0,), (1,)]
+    table.append(spark.range(2, 3))
+    assert tuples(spark.read.parquet(table.log.path), "id") == [(0,), (1,), (2,)]
+
+
 def test_thousands_of_commits_leave_few_to_list():
     current, longest = [], 0
     for _ in range(5_000):

@@ -30,8 +30,9 @@ _SHAPES = (
     # a long token with a digit or an inner capital, anywhere
     r"(?<![_+/-])(?=[\w+/-]{16})(?=[\w+/-]+?[A-Z0-9])[\w+/-]++(?:\.[\w+/-]{8,}+)*+={0,2}",
 )
-# The first test rules out most positions at once: no candidate starts inside a word.
-_CANDIDATE = rf"(?<!\p{{Alnum}})(?=\S{{6}})(?:{'|'.join(_SHAPES)})"
+# No candidate starts inside a word, which rules out most positions at once. Nor is a whole URL one,
+# since that would hide the password or token inside it.
+_CANDIDATE = rf"(?<!\p{{Alnum}})(?=\S{{6}})(?![a-z]{{2,12}}+://)(?:{'|'.join(_SHAPES)})"
 _CONTEXT_CHARS = 48
 
 
@@ -68,9 +69,8 @@ class SecretFilter:
                 return cls("1D", dictionary)
             vectors = VectorAssembler(inputCols=list(described), outputCol="features")
             forest = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, seed=seed)
-            trees = _trees_as_sql(
-                forest.fit(vectors.transform(table)).toDebugString, list(described)
-            )
+            fitted = forest.fit(vectors.transform(table))
+        trees = _trees_as_sql(fitted.toDebugString, list(described))
         return cls(f"({' + '.join(trees)}) / {len(trees)}", dictionary)
 
 

@@ -68,9 +68,9 @@ def test_statistics_equal_brute_force_with_odd_rows_and_no_usable_labels(spark):
     docs = with_clutter(documents(spark, rows), "n", "n_words", "label", "kept")
     judged = judge_quality(docs, labelled(spark, ODD_LABELS))
     assert bag(judged, *BASE) == Counter(brute_force(*row) for row in rows)
-    verdicts = set(bag(judged, "base_failed", "kept", "threshold"))
-    assert {(True, False, DEFAULT_THRESHOLD), (False, True, DEFAULT_THRESHOLD)} <= verdicts
-    assert (True, True, DEFAULT_THRESHOLD) not in verdicts
+    outcomes = set(bag(judged, "base_failed", "kept", "threshold"))
+    assert {(True, False, DEFAULT_THRESHOLD), (False, True, DEFAULT_THRESHOLD)} <= outcomes
+    assert (True, True, DEFAULT_THRESHOLD) not in outcomes
 
 
 def test_the_forest_isolates_outliers_first():

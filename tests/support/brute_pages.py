@@ -51,7 +51,7 @@ def _at(items, place):
     return items[place] if place < len(items) else None
 
 
-def _instant(text, forms=_DATES):
+def read_instant(text, forms=_DATES):
     for form in forms:
         try:
             parsed = datetime.strptime(text or "", form)
@@ -62,7 +62,7 @@ def _instant(text, forms=_DATES):
 
 
 def _date(text, forms=_DATES):
-    parsed = _instant(text, forms)
+    parsed = read_instant(text, forms)
     return parsed and parsed.date()
 
 
@@ -102,11 +102,11 @@ class Page:
         faults = {
             "http_error": payload["http_status"] != 200,
             "no_date": posted is None,
-            "bad_date": _instant(posted) is None,
+            "bad_date": read_instant(posted) is None,
             "no_tables": not self.tables,
         }
         self.error = _at([name for name, found in faults.items() if found], 0)
-        self.issued_at = None if self.error else _instant(posted)
+        self.issued_at = None if self.error else read_instant(posted)
         self.asset, self.source = payload["asset"], payload["source"]
         self.id = {"payload_id": payload["payload_id"]}
         self.publication = {"asset": self.asset, "issued_at": self.issued_at}
@@ -252,23 +252,24 @@ def loaded_rows(data_dir):
     for target, (extract, spec) in targets.items():
         taken = {tuple(map(row.get, spec.key)) for row in read_rows(data_dir, spec.name)}
         for found in (found for page in fresh for found in extract(page)):
-            row = _as_stored({**found, "horizon": target}, spec)
+            row = as_stored({**found, "horizon": target}, spec)
             if row and tuple(map(row.get, spec.key)) not in taken:
                 taken.add(tuple(map(row.get, spec.key)))
                 inserted[target].append(row)
     return inserted
 
 
-def _as_stored(row, spec):
+def as_stored(row, spec):
     stored = {}
     for name, kind in spec.business_columns.items():
         value = row[name]
         if value is None and name not in spec.optional or kind == "string" and len(value) > 50:
             return None
         if value is not None and kind.startswith("decimal"):
-            precision = int(re.search(r"\d+", kind)[0])
-            value = Decimal(repr(value)).quantize(Decimal("0.01"), ROUND_HALF_UP, Context(prec=400))
-            if abs(value) >= 10 ** (precision - 2):
+            precision, scale = map(int, re.findall(r"\d+", kind))
+            step = Decimal(1).scaleb(-scale)
+            value = Decimal(repr(value)).quantize(step, ROUND_HALF_UP, Context(prec=400))
+            if abs(value) >= 10 ** (precision - scale):
                 return None
         stored[name] = value
     return stored

@@ -5,9 +5,11 @@ import io
 import json
 import math
 import re
+from collections import Counter
 
 from pricewright.plans import ledger, loads
 from pricewright.sources.quarantine import Quarantine
+from tests.support.brute_pages import read_instant
 from tests.support.compare import assert_same_rows, records, tuples
 from tests.support.tables import instant, read_rows, write_tables
 
@@ -33,24 +35,62 @@ def number(text):
     return float(text) if readable and math.isfinite(float(text)) else None
 
 
+def readable_files(data_dir):
+    """Each readable file once, in order of arrival, as its id, its asset and its rows."""
+    files = {(f["fetched_at"], f["file_id"]): f for f in read_rows(data_dir, "ledger_files")}
+    for (_, file_id), file in sorted(files.items()):
+        if found := csv_records(file["body"]):
+            rows = [sheet_row(found[0], *numbered) for numbered in enumerate(found[1:], 2)]
+            yield file_id, file["asset"], rows
+
+
+def sheet_row(header, row_no, record):
+    def cell(name):
+        place = header.index(name) if name in header else len(record)
+        return "".join(record[place : place + 1]) or None
+
+    texts = {"date_text": cell("Date"), "txn_type": cell("type"), "note": cell("note")}
+    numbers = {name: number(cell(name)) for name in ("amount", "price", "fee")}
+    return {"row_no": row_no} | texts | numbers
+
+
+def trades_of(rows):
+    for row in rows:
+        figures = (row[name] for name in ("txn_type", "amount", "price", "fee"))
+        trade = (read_instant(row["date_text"] or ""), *figures)
+        if None not in trade and len(row["txn_type"]) <= 50:
+            yield trade
+
+
 def test_import_equals_a_plain_reader(spark, sample_dir):
-    files = sorted(
-        read_rows(sample_dir, "ledger_files"), key=lambda f: (f["fetched_at"], f["file_id"])
-    )
-    newest = {file["asset"]: file for file in files if csv_records(file["body"])}
-    expected = []
-    for asset, file in newest.items():
-        header, *rows = csv_records(file["body"])
-        for row_no, row in enumerate(rows, 2):
-            cells = dict(reversed(list(zip(header, [cell or None for cell in row] + [None] * 99))))
-            texts = {
-                "date_text": cells["Date"], "txn_type": cells["type"], "note": cells.get("note")
-            }
-            numbers = {name: number(cells[name]) for name in ("amount", "price", "fee")}
+    newest = {
+        asset: [{"asset": asset, "file_id": file_id} | row for row in rows]
+        for file_id, asset, rows in readable_files(sample_dir)
+    }
+    expected = [row for rows in newest.values() for row in rows]
+    assert_same_rows(loads.ledger_file_import(spark, sample_dir), expected, rel=0, absolute=0)
+
+
+def test_changes_equal_a_comparison_of_lists(spark, sample_dir):
+    latest, expected = {}, []
+    for file_id, asset, rows in readable_files(sample_dir):
+        new = list(trades_of(rows if len(asset) <= 50 else []))
+        if asset in latest:
+            prev_file_id, old = latest[asset]
+            changed = (pos for pos, trade in enumerate(old) if new[pos : pos + 1] != [trade])
             expected.append(
-                {"asset": asset, "row_no": row_no, "file_id": file["file_id"]} | texts | numbers
+                {
+                    "file_id": file_id,
+                    "asset": asset,
+                    "prev_file_id": prev_file_id,
+                    "n_trades": len(new),
+                    "n_added": (Counter(new) - Counter(old)).total(),
+                    "n_removed": (Counter(old) - Counter(new)).total(),
+                    "first_changed_pos": next(changed, None),
+                }
             )
-    assert_same_rows(loads.ledger_file_import(spark, sample_dir), expected, rel=0, absolute=0)
+        latest[asset] = file_id, new
+    assert_same_rows(ledger.ledger_file_changes(spark, sample_dir), expected)
 
 
 def test_the_newest_readable_file_feeds_the_ledger(spark, tmp_path):

@@ -1,6 +1,8 @@
 """The files that lakes, exports and result tables consist of, and the database sink."""
 
 import json
+import math
+import re
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -19,10 +21,11 @@ from pricewright.sources.inputs import read_table
 from pricewright.sources.lake import Lake
 from pricewright.sources.quarantine import Quarantine
 from pricewright.sources.tables import StoredTable, read_stored
+from tests.support.brute_pages import as_stored, read_instant
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
 from tests.support.documents import chart_body, payload
 from tests.support.stops import run_with_stops
-from tests.support.tables import day, instant, series, write_tables
+from tests.support.tables import day, instant, read_rows, series, write_tables
 
 CRYPTO_ROW = {"asset": "A", "open_price": 1.0, "volume": 1.0, "market_cap": 1.0}
 STOCK_PRICES = replace(STOCK_DAILY, columns=STOCK_DAILY.business_columns)
@@ -229,6 +232,28 @@ def test_a_backfill_adds_the_lakes_missing_dates_and_leaves_it_alone(spark, fore
     assert set(foreign_lake.rglob("*")) == before
 
 
+@pytest.mark.parametrize("market", MARKETS, ids=lambda market: market.name)
+def test_a_backfill_equals_a_plain_loop(spark, sample_dir, market):
+    offered, rows = {}, read_rows(sample_dir, "lake_rows")
+    for row in sorted(rows, key=lambda row: (row["file_id"], row["row_no"])):
+        text = row["date_text"]
+        is_iso = re.fullmatch(r"\d{4}-\d\d-\d\d", text or "")
+        time = row["legacy_ts"] if text is None else is_iso and read_instant(text)
+        finite = all(row[name] is not None and math.isfinite(row[name]) for name in market.measures)
+        if row["market"] == market.name and time and finite:
+            if stored := as_stored({**row, "price_date": time.date()}, market.table):
+                offered[row["asset"], time.date()] = stored
+    held = {(row["asset"], row["price_date"]) for row in read_rows(sample_dir, market.table.name)}
+    expected = [
+        (*key, *(float(row[name]) for name in market.measures), len(sides) == 2)
+        for key, row in sorted(offered.items())
+        if key not in held
+        for sides in [{other < key for other in held if other[0] == key[0]}]
+    ]
+    added = lake.lake_table_backfill(spark, sample_dir).where(f"market = '{market.name}'")
+    assert tuples(added, "asset", "price_date", *market.measures, "fills_gap") == expected
+
+
 def test_a_merge_ignores_the_leftovers_of_a_killed_write(spark, merge_input, tmp_path):
     root = tmp_path / "out/lake/crypto"
     write_file(root / "year=2023/stored.parquet", {"price_date": day(0)})

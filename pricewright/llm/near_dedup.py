@@ -170,10 +170,12 @@ def _leader_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
 def _in_mixed_buckets(members: DataFrame, least_nodes: int) -> DataFrame:
     """The members of buckets that span classes, with the class of the most central as `main`."""
     buckets = members.groupBy("bucket").agg(
-        ((F.count("*") >= least_nodes) & (F.min("label") != F.max("label"))).alias("mixed"),
+        F.count("*").alias("n_nodes"),
+        (F.min("label") != F.max("label")).alias("mixed"),
         F.max(F.struct("centrality", "label"))["label"].alias("main"),
     )
-    return join_on(members.drop("main"), buckets.where("mixed").drop("mixed"), ["bucket"])
+    mixed = buckets.where(F.col("mixed") & (F.col("n_nodes") >= least_nodes)).drop("mixed")
+    return join_on(members.drop("main", "n_nodes"), mixed, ["bucket"])
 
 
 def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -209,16 +211,21 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Send each node to the pairs of tiles in which it meets the bucket's other classes.
 
     Tiles of the main class have negative numbers and never meet each other, so a huge family of
-    near copies is only read against the few texts that lie beside it.
+    near copies is only read against the few texts that lie beside it. Such a family fills a bucket
+    in every band; those are taken together, so that it is read once.
     """
+    merged = F.when(F.col("n_nodes") > similarity.tile_texts, F.col("main"))
+    members = members.select(
+        F.coalesce(merged, "bucket").alias("bucket"), "node", "size", "label", "main"
+    ).distinct()
     in_main = F.col("label") == F.col("main")
     load = F.ceil(F.col("size") / 1000)
-
-    def n_tiles(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, load)) / similarity.tile_texts)
-
+    main_load, rest_load = (F.sum(F.when(side, load)) for side in (in_main, ~in_main))
+    n_rest = F.ceil(rest_load / similarity.tile_texts)
+    # Against few other texts, a main tile can be small without repeating them much.
+    main_tile = F.greatest(rest_load / n_rest, F.lit(similarity.tile_texts / 10))
     counts = members.groupBy("bucket").agg(
-        n_tiles(in_main).alias("n_main"), n_tiles(~in_main).alias("n_rest")
+        F.ceil(main_load / main_tile).alias("n_main"), n_rest.alias("n_rest")
     )
     spread = F.xxhash64("node")
     tile = F.when(in_main, -1 - F.pmod(spread, "n_main")).otherwise(F.pmod(spread, "n_rest"))

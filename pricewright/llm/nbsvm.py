@@ -74,11 +74,15 @@ def log_count_ratios(
     return rates[1] - rates[0]
 
 
-def _scaled(ratios: np.ndarray, rows: np.ndarray | int, features: np.ndarray) -> np.ndarray:
-    values = ratios[features].astype(np.float64)
+def _scaled(ratios: np.ndarray, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+    values = ratios[features]
     families = rows * ((len(ratios) >> FAMILY_BITS) + 1) + (features >> FAMILY_BITS)
+    return values / _lengths(values, families)[families]
+
+
+def _lengths(values: np.ndarray, families: np.ndarray) -> np.ndarray:
     lengths = np.sqrt(np.bincount(families, values * values))
-    return values / np.where(lengths > 0, lengths, 1)[families]
+    return np.where(lengths > 0, lengths, 1).astype(np.float32)
 
 
 def _fit_margins(
@@ -90,8 +94,7 @@ def _fit_margins(
     the others have converged, and then checked again.
     """
     ratios = log_count_ratios(examples, labels, n_features)
-    vectors = [_scaled(ratios, 0, features).astype(np.float32) for features in examples]
-    curvatures = [float(values @ values) + 1 for values in vectors]
+    lengths = [_lengths(ratios[features], features >> FAMILY_BITS) for features in examples]
     limits = (cost * len(labels) / 2 / np.bincount(labels)).tolist()
     weights, bias, alphas = np.zeros(n_features, np.float32), 0.0, [0.0] * len(labels)
     random, everything = np.random.default_rng(0), list(range(len(labels)))
@@ -100,11 +103,12 @@ def _fit_margins(
         worst, still_active = 0.0, []
         for i in random.permutation(active).tolist():
             features, label, alpha = examples[i], int(labels[i]), alphas[i]
-            values, sign = vectors[i], 2 * label - 1
+            values, sign = ratios[features] / lengths[i][features >> FAMILY_BITS], 2 * label - 1
             gradient = sign * (float(weights[features] @ values) + bias) - 1
             if alpha or gradient < 0:
                 still_active.append(i)
-            alphas[i] = min(max(alpha - gradient / curvatures[i], 0.0), limits[label])
+            curvature = float(values @ values) + 1
+            alphas[i] = min(max(alpha - gradient / curvature, 0.0), limits[label])
             if step := sign * (alphas[i] - alpha):
                 weights[features] += step * values
                 bias += step

@@ -28,13 +28,20 @@ DICTIONARY = tuple(
 # How the credentials of well-known services, web tokens and private keys begin.
 _ISSUER_PREFIX = (
     r"^(?:A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k[-_]|hf_|npm_|pypi-|SG\.|eyJ"
-    r"|-----BEGIN)"
+    r"|-----BEGIN )"
 )
 # Words that announce a credential, and words that announce a public value of a similar shape.
-_CREDENTIAL_WORDS = r"secret|token|passw(?:or)?d|passphrase|pwd|key|bearer|credential|auth"
+_CREDENTIAL_WORDS = r"secret|token|passw(?:or)?d|passphrase|_pass|pwd|key|bearer|credential|auth"
 _PUBLIC_WORDS = (
     r"sha\d*|md5|hash|checksum|digest|commit|revision|etag|fingerprint|uuid|id|version|public|order"
+    r"|ssh-\w+"
 )
+# Last words of a name that leave no doubt, unlike the `key` of `keyCode` or of `sort_key`.
+_CREDENTIAL_ENDINGS = (
+    r"secret|token|passw(?:or)?d|passphrase|_pass|pwd|bearer|(?:api|access|private|secret).?key"
+)
+# What may stand between a name and its value: a linking word, a few marks and any white space.
+_UP_TO_VALUE = r"(?:\W++(?:is|value|str|string|basic))?(?:\s*+[^\w\s]){0,6}\s*+\z"
 # Parts of a path that suggest made-up values, and parts that suggest real settings.
 _SAMPLE_PATHS = r"(?i)test|spec|fixture|mock|example|sample|docs?/|readme|\.md$|lock|\.sum$"
 _SETTINGS_PATHS = r"(?i)\.env|config|setting|secret|credential|deploy|\.(?:ya?ml|ini|toml|tf|pem)$"
@@ -66,8 +73,9 @@ def features(finding: Column, dictionary: Sequence[str]) -> dict[str, Column]:
         "template": candidate.rlike(r"^[$<{%\[]|[>}\])]$"),
         "sample_path": path.rlike(_SAMPLE_PATHS),
         "settings_path": path.rlike(_SETTINGS_PATHS),
-        "credential_name": before.rlike(rf"(?i)(?:{_CREDENTIAL_WORDS})\w*(?: is)?\W{{0,6}}\z"),
-        "public_name": before.rlike(rf"(?i)(?<![a-z])(?:{_PUBLIC_WORDS})(?:.?key)?\W{{0,6}}\z"),
+        "credential_name": before.rlike(rf"(?i)(?:{_CREDENTIAL_WORDS})\w*{_UP_TO_VALUE}"),
+        "credential_ending": before.rlike(rf"(?i)(?:{_CREDENTIAL_ENDINGS})\d*{_UP_TO_VALUE}"),
+        "public_name": before.rlike(rf"(?i)(?<![a-z])(?:{_PUBLIC_WORDS})(?:.?key)?{_UP_TO_VALUE}"),
         "assigned": before.rlike(r"""[=:]\s*["']?\z"""),
         "url_password": before.rlike(r"://[^\s:/]*:\z") & after.startswith("@"),
         "called_an_example": after.rlike(r"(?i)^[^\n]*(?:example|dummy|fake|placeholder)"),

@@ -43,11 +43,20 @@ _RANDOM = (
     "{upper:24}",
     "{base64:40}",
     "{base64:43}=",
+    "{base64:86}==",
     "{hex:8}-{digits:4}-4{hex:3}-a{digits:3}-{hex:12}",
 )
 _PASSWORDS = (
     "{mixed:8}", "{mixed:10}!", "{mixed:5}#{digits:3}", "{lower:7}{digits:3}", "{mixed:14}"
 )
+_IDENTIFIERS = (
+    "{lower:4}{digits:1}_{word}_{lower:2}",
+    "{lower:5}{digits:1}_{lower:3}{digits:3}",
+    "{upper:1}{lower:5}{digits:4}",
+    "{upper:2}{lower:5}{WORD:1}{other}",
+    "{WORD:1}{lower:4}{OTHER:1}{lower:3}",
+    "{digits:4}-{hex:4}",
+)
 _HARMLESS = (
     "your_{word}_{other}_here",
     "<{word}-{other}>",
@@ -60,6 +69,8 @@ _HARMLESS = (
     "********",
     "{word}{other}",
     "{word}.{other}",
+    "{word}.{other}({lower:5})",
+    "os.{lower:7}[",
     "{word}_{other}_v{digits:1}_{word}",
     "{WORD}_{OTHER}_{digits:4}",
     "/{word}/{other}/{digits:4}/{word}",
@@ -82,9 +93,20 @@ _AS_CREDENTIAL = (
     "{word}Password = '@@';",
     "Authorization: Bearer @@\n",
     "?{word}=1&access_token=@@&{other}=2",
-    "the {word} key is @@ and",
+    "the {word} password is @@ and",
+    "<{word}Secret>@@</{word}Secret>",
+    "{word} --{other}-token @@ --{lower:5}",
+    "{word}('{OTHER}_PASSWORD', '@@')",
     "postgres://{word}:@@@{other}.example.com",
 )
+_AS_EITHER = (
+    'key = "@@"\n',
+    "<key>@@</key>",
+    "the {word} key is @@ and",
+    'key_{word} = "@@"',
+    "password_{word}_{lower:4}: @@\n",
+    "auth{lower:3}: @@\n",
+)
 _AS_PUBLIC = (
     "commit @@\n",
     'sha256 = "@@"\n',
@@ -108,9 +130,10 @@ _PATHS = (
 _CASES = (
     (_ISSUED, _AS_CREDENTIAL + _AS_PUBLIC + _IN_PROSE * 3, _PATHS, True),
     (_ISSUED + _PRIVATE_KEYS, _AS_CREDENTIAL + _IN_PROSE * 3, _PATHS, True),
-    (_RANDOM, _AS_CREDENTIAL, _PATHS, True),
+    (_RANDOM, _AS_CREDENTIAL + _AS_EITHER * 2, _PATHS, True),
     (_RANDOM + _PASSWORDS * 3, _AS_CREDENTIAL, _PATHS, True),
     (_RANDOM + _PASSWORDS, _AS_PUBLIC + _IN_PROSE, _PATHS + ("{word}.lock",), False),
+    (_IDENTIFIERS * 3 + _HARMLESS, _AS_EITHER, _PATHS, False),
     (_HARMLESS, _AS_CREDENTIAL, _PATHS + ("tests/{word}.py",), False),
     (_HARMLESS, _AS_CREDENTIAL + _AS_PUBLIC + _IN_PROSE * 2, _PATHS, False),
     (_RANDOM + _PASSWORDS, ('token = "@@"  # dummy',), ("tests/fixtures/{word}.py",), False),

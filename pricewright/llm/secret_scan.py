@@ -18,15 +18,21 @@ from pricewright.llm.frames import DOCUMENT_KEY, restored, set_aside, text_hash
 from pricewright.llm.secret_features import DICTIONARY, features
 from pricewright.workspace import cached
 
+_KEY_KIND = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADERS = r"(?:\r?\n[\w-]++: (?:(?!-----).)*+)*+"
+_HAS_DIGIT = r"(?=[^\s\d]{0,64}+\d)"
 _SHAPES = (
     # a private key block
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----",
+    rf"-----BEGIN {_KEY_KIND}{_KEY_HEADERS}[\w+/=\s\\]*+-----END {_KEY_KIND}",
     # an assigned value in quotes
-    r"""(?<=["'])(?<=[=:]\s{0,2}.)[^\s"']{6,}+(?=["'])""",
+    r"""(?<=["'`])(?<=(?:[=:]|=>)\s{0,12}.)[^\s"'`]{6,}+(?=["'`])""",
+    # any other value with a digit, in quotes or between tags
+    rf"""(?<=["'`>]){_HAS_DIGIT}[^\s"'`<>=:\\]{{8,}}+(?=["'`]|</)""",
     # the password of a URL
     r"(?<=:)[^\s:@/]{6,}+(?=@)",
-    # a bare value that is assigned, or that has a digit and is announced in words
-    r"""(?:(?<=[=:] |=)|(?=[^\s\d]{0,64}+\d)(?<=Bearer | is ))[^\s"'=,;&]{8,}+={0,2}""",
+    # a bare value that is assigned, or that has a digit and is aligned or announced in words
+    rf"(?:(?<=[=:] |=)|{_HAS_DIGIT}(?<=[=:][ \t]{{1,24}}|(?:Bearer|password|secret|token| is) ))"
+    r"""[^\s"'`=,;&]{8,}+={0,2}""",
     # a long token with a digit or an inner capital, anywhere
     r"(?<![_+/-])(?=[\w+/-]{16})(?=[\w+/-]+?[A-Z0-9])[\w+/-]++(?:\.[\w+/-]{8,}+)*+={0,2}",
 )
@@ -139,12 +145,18 @@ def _scored(rows: DataFrame, model: SecretFilter) -> DataFrame:
     matches = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_CANDIDATE), 0)
     gaps = F.when(F.size("candidates") > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text"))
     cut = rows.withColumn("candidates", once(matches)).withColumn("gaps", once(gaps))
-    sides = all_but_last("gaps").alias("left"), all_but_first("gaps").alias("right")
+    sides = (
+        # A long name is a candidate itself, and still has to announce the value after it.
+        all_but_last(F.array_prepend("candidates", "")).alias("previous"),
+        all_but_last("gaps").alias("left"),
+        all_but_first("gaps").alias("right"),
+    )
 
     def finding(part: Column) -> Column:
+        before = F.concat(part["previous"], part["left"])
         return F.struct(
             part["candidates"].alias("candidate"),
-            F.right(part["left"], F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
             F.left(part["right"], F.lit(_CONTEXT_CHARS)).alias("after"),
             F.col("path"),
         )

@@ -166,7 +166,8 @@ def secret_filter(spark: SparkSession) -> SecretFilter:
 
 
 def mixing_rates(docs: DataFrame) -> DataFrame:
-    return mixing.source_rates(mixing.source_sizes(docs), mixing.weights_in_turn(SOURCE_WEIGHTS))
+    sources = mixing.with_weights_in_turn(mixing.source_sizes(docs), SOURCE_WEIGHTS)
+    return mixing.source_rates(sources, F.col("weight"))
 
 
 def _quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewright.llm.frames import restored, set_aside, word_count
+from pricewright.operators.ordered import running_sums
 from pricewright.operators.skew import lookup
 from pricewright.workspace import stored
 
@@ -13,13 +14,16 @@ from pricewright.workspace import stored
 def source_sizes(docs: DataFrame, tokens: Column | None = None) -> DataFrame:
     """`source` and `source_size`, the sum of `tokens` (by default words). Null is a source too."""
     size = F.coalesce(F.sum(word_count() if tokens is None else tokens), F.lit(0))
-    return docs.groupBy("source").agg(size.alias("source_size"))
+    return stored(docs.groupBy("source").agg(size.alias("source_size")))
 
 
-def weights_in_turn(weights: Sequence[float]) -> Column:
-    """A weight for `source_rates` that cycles through the sources by code point, null last."""
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-    return F.lit(list(map(float, weights)))[(rank - 1) % len(weights)]
+def with_weights_in_turn(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """Add a `weight` that cycles through the sources by code point, null last."""
+    rows = sizes.withColumn("unnamed", F.isnull("source"))
+    ranked = running_sums(rows, ["unnamed"], ["source"], {"rank": F.lit(1)})
+    rank = F.when(F.col("unnamed"), sizes.agg(F.count("*")).scalar()).otherwise(F.col("rank"))
+    weight = F.lit(list(map(float, weights)))[((rank - 1) % len(weights)).cast("int")]
+    return ranked.select(*sizes.columns, weight.alias("weight"))
 
 
 def source_rates(
@@ -30,22 +34,14 @@ def source_rates(
     The sources share `budget` times their total size by weight. No target exceeds `max_repeats`
     times its source; the excess goes to the others by weight, or is left over if all are full. A
     source without tokens, or whose weight is null or not positive, gets a target and rate of 0.
-    The windows here run over one row per source.
+    Sources are only ever aggregated, so there may be as many as the web has hosts.
     """
     weighted = sizes.withColumn("weight", F.greatest(F.nanvl(weight, F.lit(0.0)), F.lit(0.0)))
     cap = F.when(F.col("weight") > 0, F.col("source_size") * float(max_repeats)).otherwise(0.0)
-    # Sources fill up in this order. If those before one are full, the rest share what is left at
-    # some level per unit of weight; the true level is the greatest of these.
-    filling = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source")
-    so_far = filling.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = F.sum("source_size").over(everything) * float(budget) - (F.sum(cap).over(so_far) - cap)
-    sharing = F.sum("weight").over(everything) - F.sum("weight").over(so_far) + F.col("weight")
-    levels = weighted.withColumn("level", F.when(F.col("weight") > 0, left / sharing))
-    share = F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight")
-    targets = levels.withColumn("target", F.least(cap, share)).drop("level")
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    return stored(targets.withColumn("rate", F.least(rate, F.lit(float(max_repeats)))))
+    sources = stored(weighted.withColumn("cap", cap))
+    target = F.least("cap", F.col("weight") * _tokens_per_weight(sources, budget))
+    rate = F.least(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)), F.lit(max_repeats))
+    return sources.withColumns({"target": target, "rate": rate}).drop("cap")
 
 
 def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
@@ -66,6 +62,21 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     return restored(taken, docs, copy=F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
+def _tokens_per_weight(sources: DataFrame, budget: float) -> float:
+    """Share what the full sources leave among the others, until no further one fills up.
+
+    Every pass at least halves either the excess or the weight that shares it, so there are few.
+    """
+    level = 0.0
+    while True:
+        full = F.col("cap") <= F.col("weight") * level
+        left = F.sum("source_size") * float(budget) - F.sum(F.when(full, F.col("cap")).otherwise(0))
+        (raised,) = sources.agg(left / F.sum(F.when(~full, F.col("weight")))).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
+
+
 def _rated(docs: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
     # Inside an array, a null source equals a null source.

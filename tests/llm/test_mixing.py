@@ -45,6 +45,14 @@ def test_targets_are_capped_and_reshared_with_odd_rows(spark, no_broadcasts):
     assert [row.copies for row in found if row.source == "B"] == [3]
 
 
+def test_many_sources_are_ranked_and_filled_across_tasks(spark, small_ranges):
+    draw = random.Random(1)
+    rows = [(i, "word " * int(draw.paretovariate(1)), f"host{i}") for i in range(3000)]
+    rows.append((3000, "two words", None))
+    rates = jobs.mixing_rates(sourced(spark, rows)).collect()
+    assert {row.source: row.target for row in rates} == pytest.approx(brute_force_targets(rows))
+
+
 def test_copies_are_the_whole_rate_plus_a_fair_repeatable_draw(spark):
     docs = spark.range(30_000).selectExpr(
         "id doc_id", "'two words' text", "IF(id < 6000, 'a', 'b') source"

@@ -14,8 +14,10 @@ from pricewright.workspace import Scratch, stored
 # times faster than a negated list of ranges.
 _TERM = r"[\p{Alnum}\P{ASCII}]+"
 
-# The documents that still have a candidate are broadcast as a set of at most this many hash slots.
-_DOCUMENT_SLOTS = 1 << 21
+# The documents that still have a candidate are broadcast as a Bloom filter of at most this many
+# 64-bit words. With ten million of them in it, it lets through one in twenty of the others.
+_FILTER_WORDS = 1 << 20
+_BITS_PER_DOCUMENT = 3
 
 _POSTINGS = "term string, doc_id long, text_hash long, position int"
 _CANDIDATE = (*DOCUMENT_KEY, "phrase_id", "start")
@@ -98,9 +100,7 @@ class PositionalIndex:
         return _intersected(starts, seconds, slop).select(*_CANDIDATE).distinct()
 
     def _with_all_terms(self, candidates: DataFrame, plans: DataFrame, slop: int) -> DataFrame:
-        slot = F.pmod(F.xxhash64(*DOCUMENT_KEY), _DOCUMENT_SLOTS).alias("slot")
-        slots = F.broadcast(candidates.select(slot).distinct())
-        nearby = self.postings.select("*", slot).join(slots, "slot", "left_semi")
+        nearby = _maybe_of_documents(self.postings, candidates)
         steps = join_on(candidates, plans, ["phrase_id"]).select(
             *_CANDIDATE, F.size("steps").alias("n_terms"), F.explode("steps").alias("step")
         )
@@ -112,6 +112,17 @@ class PositionalIndex:
         return found.where("n_found = n_terms")
 
 
+def _maybe_of_documents(postings: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The postings of the wanted documents and of a few others, chosen without shuffling them."""
+    hashed = f"xxhash64({', '.join(DOCUMENT_KEY)})"
+    word = F.expr(f"pmod({hashed} >> 32, {_FILTER_WORDS})").alias("word")
+    places = (f"int(({hashed} >> {6 * n}) & 63)" for n in range(_BITS_PER_DOCUMENT))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+    probed = postings.select("*", word).join(words, "word")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).select(*postings.columns)
+
+
 def _intersected(candidates: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """The candidates whose `step` has a posting at its offset from `start`, moved by `shift`."""
     shifted = candidates.withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 
-from pricewright.llm import jobs
+from pricewright.llm import jobs, positional_index
 from pricewright.llm.decontamination import contamination, drop_contaminated
 from pricewright.llm.positional_index import PositionalIndex
 from tests.llm.corpora import (
@@ -96,6 +96,15 @@ def test_a_stored_index_finds_phrases_and_near_phrases(spark, tmp_path, no_broad
     assert near == {(1, 1, 0): 1, (2, 1, 1): 1}
 
 
+def test_a_crowded_document_filter_loses_none_and_lets_few_others_through(spark, monkeypatch):
+    monkeypatch.setattr(positional_index, "_FILTER_WORDS", 100)
+    postings = spark.range(20_000).selectExpr("nullif(id, 0) doc_id", "xxhash64(id) text_hash")
+    wanted = "doc_id IS NULL OR doc_id < 1000"
+    found = positional_index._maybe_of_documents(postings, postings.where(wanted))
+    counts = bag(found.selectExpr(wanted))
+    assert counts[(True,)] == 1000 and counts[(False,)] < 0.07 * 19_000
+
+
 def test_job_digests_the_items(spark, sample_dir):
     rows = table_rows(sample_dir, "documents", "doc_id", "text")
     expected = list(brute_force(rows, table_rows(sample_dir, "benchmark", "item_id", "text")))

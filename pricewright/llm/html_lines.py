@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 # A comment, a declaration or a tag. Each runs to the end of the page if it is never closed.
@@ -68,6 +69,7 @@ class Element:
     article: "Element | None" = None
     in_link: bool = False
     has_blocks: bool = False
+    number: int = 0
 
 
 @dataclass(slots=True)
@@ -79,12 +81,14 @@ class Line:
     block: Element
 
 
-def text_lines(page: str) -> list[Line]:
+def text_lines(page: str, wrappers: Collection[int] = ()) -> tuple[list[Line], set[int]]:
     """The page's visible blocks in order, without scripts, styles and marked furniture.
 
-    The work is linear in the length of the page, however deep or broken its markup is.
+    Also returns the numbers of the elements that hid a headline. Given back as `wrappers`, they no
+    longer count as furniture for their names alone. The work is linear in the length of the page,
+    however deep or broken its markup is.
     """
-    reader, position = _Reader(), 0
+    reader, position = _Reader(wrappers), 0
     while tag := _MARKUP.search(page, position):
         reader.text(page[position : tag.start()])
         position = tag.end()
@@ -100,15 +104,18 @@ def text_lines(page: str) -> list[Line]:
             reader.open(name, attributes)
     reader.text(page[position:])
     reader.end_line()
-    return reader.lines
+    return reader.lines, reader.headline_covers
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int]):
         root = Element("")
         root.block = root.container = root
         self.top = root
         self.lines: list[Line] = []
+        self.headline_covers: set[int] = set()
+        self._wrappers = wrappers
+        self._n_opened = 0
         self._open_tags: dict[str, int] = {}
         self._parts: list[str] = []
         self._link_chars = 0
@@ -138,16 +145,21 @@ class _Reader:
         values = {
             name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)
         }
-        element = Element(tag, values.get("class", ""), parent, parent.cover)
+        self._n_opened += 1
+        element = Element(tag, values.get("class", ""), parent, parent.cover, number=self._n_opened)
         element.block = element if tag in _BLOCKS else parent.block
         element.container = element if tag in _CONTAINERS else parent.container
         is_article = tag in ("article", "main") or values.get("role") in ("article", "main")
         element.article = element if is_article else parent.article
         element.in_link = parent.in_link and tag != "p" or tag == "a" and "href" in values
-        if _hides_text(tag, values):
+        if _hides_text(tag, values, element.number in self._wrappers):
             element.cover = element
         else:
             _uncover(element)
+        cover = element.cover if tag == "h1" else None
+        while cover and cover.number not in self.headline_covers:
+            self.headline_covers.add(cover.number)
+            cover = cover.parent.cover
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
         self.top = element
 
@@ -164,15 +176,15 @@ class _Reader:
                 return
 
 
-def _hides_text(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _FURNITURE or tag in _WIDGETS or tag == "form":
+def _hides_text(tag: str, attributes: dict[str, str], is_wrapper: bool) -> bool:
+    if tag in _FURNITURE or tag in _WIDGETS or tag == "form" and not is_wrapper:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
     if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
         return True
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    return tag not in _HEADINGS and any(map(_names_furniture, names))
+    return not is_wrapper and tag not in _HEADINGS and any(map(_names_furniture, names))
 
 
 def _names_furniture(name: str) -> bool:

@@ -45,16 +45,29 @@ def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     A stretch surges if `window` of its lines hold `surge` characters. The article is the surging
     stretch with the most text, preferring one that the page marks as an article or gives a
     headline, together with the stretches that continue it or are set into it. Where nothing surges,
-    any stretch will do.
+    any stretch will do. If that leaves nothing like an article, the page is read again in case an
+    element around its headline only has the name of furniture, as in `class="sidebar-right"`.
     """
-    stretches = list(_stretches(_spaced(text_lines(page), window), window))
+    lines, wrappers = text_lines(page)
+    text, convincing = _article(lines, window, surge)
+    if convincing or not wrappers:
+        return text
+    unwrapped, _ = _article(text_lines(page, wrappers)[0], window, surge)
+    # Anything shorter may as well be the site's name and motto.
+    return unwrapped if len(unwrapped) >= 2 * surge else text
+
+
+def _article(lines: list[Line], window: int, surge: int) -> tuple[str, bool]:
+    """The text of the best stretch and its parts, and if it surges, is marked or has a title."""
+    stretches = list(_stretches(_spaced(lines, window), window))
     if not stretches:
-        return ""
+        return "", False
     main = max(stretches, key=lambda stretch: stretch.rank(surge))
     parts = {part.number for part in stretches if part is main or part.continues(main, surge)}
     own = [part.number for part in stretches if part.box is main.box and part.number in parts]
     parts.update(range(own[0], own[-1]))
-    return " ".join(line.text for number in sorted(parts) for line in stretches[number].lines)
+    text = " ".join(line.text for number in sorted(parts) for line in stretches[number].lines)
+    return text, main.peak >= surge or main.article is not None or main.is_titled
 
 
 @dataclass

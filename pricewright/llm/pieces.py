@@ -39,10 +39,12 @@ from pricewright.llm.frames import ids_and_texts
 from pricewright.llm.words import Words, byte_lengths, chunks, raw_bytes
 from pricewright.session import shuffle_partitions
 
-SHARD_BYTES = 4 << 20
 CROWD = 20_000
 
 _LEAST_SHARD_BYTES = 256 << 10
+_USUAL_SHARD_BYTES = 4 << 20
+# About what a block receives for one piece from one shard.
+_PIECE_BYTES = 400
 _SEARCH_BYTES = 1 << 20
 _TILE = 1 << 15
 _PLACE_BITS = np.uint64((1 << 20) - 1)
@@ -130,13 +132,22 @@ class Shard:
 Search = Callable[[list[bytes], np.ndarray], np.ndarray]
 
 
+def balanced_shard_bytes(corpus_bytes: int) -> int:
+    """A shard size at which a piece that every shard sends weighs no more than one shard.
+
+    That is 4 MB up to a corpus of about 40 GB, and then grows with the square root: 20 MB at 1 TB.
+    """
+    return max(_USUAL_SHARD_BYTES, math.isqrt(corpus_bytes * _PIECE_BYTES))
+
+
 class ShardedCorpus:
     """Documents dealt into shards of about `shard_bytes` of text; copies of a text spread out."""
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
+    def __init__(self, docs: DataFrame, shard_bytes: int | None = None):
         rows = ids_and_texts(docs)
         n_bytes = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
         busy = min(shuffle_partitions(docs.sparkSession), math.ceil(n_bytes / _LEAST_SHARD_BYTES))
+        shard_bytes = shard_bytes or balanced_shard_bytes(n_bytes)
         self.n_shards = max(math.ceil(n_bytes / shard_bytes), busy)
         shard = F.pmod(F.xxhash64("doc_id", "text"), self.n_shards).cast("int")
         counted = rows.mapInArrow(_count_identical_rows, "doc_id long, text string, copies long")

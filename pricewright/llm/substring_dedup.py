@@ -21,15 +21,7 @@ from pricewright.llm.arrays import (
     runs,
     struct_lists,
 )
-from pricewright.llm.pieces import (
-    CROWD,
-    SHARD_BYTES,
-    Shard,
-    ShardedCorpus,
-    Windows,
-    WordUnits,
-    placed_matches,
-)
+from pricewright.llm.pieces import CROWD, Shard, ShardedCorpus, Windows, WordUnits, placed_matches
 from pricewright.llm.words import Words
 
 _FACTOR = np.dtype(
@@ -48,7 +40,7 @@ _RESULT = (
 
 
 def remove_copied_passages(
-    docs: DataFrame, min_words: int = 13, *, shard_bytes: int = SHARD_BYTES, crowd: int = CROWD
+    docs: DataFrame, min_words: int = 13, *, shard_bytes: int | None = None, crowd: int = CROWD
 ) -> DataFrame:
     """Remove every word inside `min_words` consecutive words that a smaller `doc_id` also has.
 

@@ -25,15 +25,7 @@ from pricewright.llm.arrays import (
     struct_lists,
 )
 from pricewright.llm.frames import join_on
-from pricewright.llm.pieces import (
-    CROWD,
-    SHARD_BYTES,
-    ByteUnits,
-    Shard,
-    ShardedCorpus,
-    Windows,
-    placed_matches,
-)
+from pricewright.llm.pieces import CROWD, ByteUnits, Shard, ShardedCorpus, Windows, placed_matches
 from pricewright.llm.suffix_array import DIVERSE, EnhancedSuffixArray
 from pricewright.llm.words import raw_bytes
 from pricewright.workspace import Scratch, stored
@@ -43,7 +35,7 @@ _RESULT = "kept binary, n_bytes long, n_removed long, spans array<struct<start:
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, *, shard_bytes: int = SHARD_BYTES, crowd: int = CROWD
+    docs: DataFrame, min_bytes: int = 200, *, shard_bytes: int | None = None, crowd: int = CROWD
 ) -> DataFrame:
     """Remove all occurrences, the first too, of every repeat of at least `min_bytes` UTF-8 bytes.
 
@@ -61,7 +53,7 @@ def remove_repeats(
 
 
 def maximal_repeats(
-    docs: DataFrame, min_bytes: int = 200, *, shard_bytes: int = SHARD_BYTES, crowd: int = CROWD
+    docs: DataFrame, min_bytes: int = 200, *, shard_bytes: int | None = None, crowd: int = CROWD
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of at least `min_bytes` bytes.
 

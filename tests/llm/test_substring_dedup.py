@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from pricewright.llm import jobs
+from pricewright.llm.pieces import balanced_shard_bytes
 from pricewright.llm.substring_dedup import remove_copied_passages
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -93,3 +94,8 @@ def test_job_digests_what_is_kept(spark, tiny_dir):
     assert found == Counter(
         (i, hashlib.sha256(kept.encode()).hexdigest(), *counts) for i, kept, *counts in expected
     )
+
+
+def test_shards_grow_with_the_square_root_of_a_large_corpus():
+    assert balanced_shard_bytes(1) == balanced_shard_bytes(30 * 10**9) == 4 << 20
+    assert [balanced_shard_bytes(10**n) for n in (12, 14)] == [20 * 10**6, 200 * 10**6]

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.frames import restored, set_aside, word_count
-from pricewright.operators.ordered import running_sums
 from pricewright.operators.skew import lookup
 from pricewright.workspace import stored
 
@@ -18,11 +17,18 @@ def source_sizes(docs: DataFrame, tokens: Column | None = None) -> DataFrame:
 
 
 def with_weights_in_turn(sizes: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Add a `weight` that cycles through the sources by code point, null last."""
-    rows = sizes.withColumn("unnamed", F.isnull("source"))
-    ranked = running_sums(rows, ["unnamed"], ["source"], {"rank": F.lit(1)})
-    rank = F.when(F.col("unnamed"), sizes.agg(F.count("*")).scalar()).otherwise(F.col("rank"))
-    weight = F.lit(list(map(float, weights)))[((rank - 1) % len(weights)).cast("int")]
+    """Add a `weight` that cycles through the sources by code point, null last.
+
+    Each sorted partition numbers its own sources. Only the shifts that make those numbers
+    consecutive, one per partition, pass through a single task and are broadcast.
+    """
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    numbered = stored(sizes.orderBy(F.col("source").asc_nulls_last()).withColumns(places))
+    parts = numbered.groupBy("part").agg(F.count("*").alias("n"), F.max("place").alias("last"))
+    shift = F.sum("n").over(Window.orderBy("part")) - 1 - F.col("last")
+    ranked = numbered.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
+    turn = (F.col("place") + F.col("shift")) % len(weights)
+    weight = F.lit(list(map(float, weights)))[turn.cast("int")]
     return ranked.select(*sizes.columns, weight.alias("weight"))
 
 

@@ -45,7 +45,15 @@ def test_targets_are_capped_and_reshared_with_odd_rows(spark, no_broadcasts):
     assert [row.copies for row in found if row.source == "B"] == [3]
 
 
-def test_many_sources_are_ranked_and_filled_across_tasks(spark, small_ranges):
+@pytest.fixture
+def many_partitions(spark):
+    """Keep the partitions of a small shuffle apart."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_many_sources_are_ranked_and_filled_across_tasks(spark, many_partitions):
     draw = random.Random(1)
     rows = [(i, "word " * int(draw.paretovariate(1)), f"host{i}") for i in range(3000)]
     rows.append((3000, "two words", None))

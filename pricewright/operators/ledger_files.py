@@ -128,7 +128,7 @@ def file_changes(files: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def _text() -> Column:
-    return F.regexp_replace("body", "^﻿", "")
+    return F.regexp_replace("body", "^\ufeff", "")
 
 
 def _header() -> Column:

@@ -22,7 +22,7 @@ def saved(file_id, asset, *lines):
 
 def csv_records(body):
     """The records of a readable worksheet, else None."""
-    text = (body or "").removeprefix("﻿")
+    text = (body or "").removeprefix("\ufeff")
     outline = re.sub(r'(?:^|(?<=[,\n]))(?:"[^"]*")+(?=,|\r?\n|\Z)', "", text)
     if '"' in outline or "\r" in outline.replace("\r\n", ""):
         return None
@@ -94,7 +94,8 @@ def test_changes_equal_a_comparison_of_lists(spark, sample_dir):
 
 
 def test_the_newest_readable_file_feeds_the_ledger(spark, tmp_path):
-    lines = ['﻿fee,"Date",type,amount,price,note,fee\r', "", ' 1e-1 ,1/2/2024,buy,2,3,"a,""b""\n"']
+    header = '\ufefffee,"Date",type,amount,price,note,fee\r'
+    lines = [header, "", ' 1e-1 ,1/2/2024,buy,2,3,"a,""b""\n"']
     # Files 1, 3 and 4 are deliberately corrupted for the test.
     files = [
         saved(1, "A", HEADER, 'a"b'),

@@ -6,7 +6,7 @@ from tests.support.compare import tuples
 from tests.support.documents import bars_body, chart_body
 from tests.support.tables import day, instant, write_tables
 
-FORECAST = "﻿Date_Pred,Date,Close_Price_USD\r\n1/1/2024,1/2/2024,{}\r\n"
+FORECAST = "\ufeffDate_Pred,Date,Close_Price_USD\r\n1/1/2024,1/2/2024,{}\r\n"
 SHEET = "Date,type,amount,price,fee\n"
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from pricewright.llm import mixing
 from pricewright.llm.chat_template import masked_texts, parsed_turns
 from pricewright.llm.chat_windows import Budget, chat_windows
+from pricewright.llm.conversation_repair import repair_conversations
 from pricewright.llm.decontamination import contamination
 from pricewright.llm.frames import word_count
+from pricewright.llm.line_dedup import drop_repeated_lines
 from pricewright.llm.main_text import extract_main_text
 from pricewright.llm.nbsvm import Nbsvm
 from pricewright.llm.near_dedup import near_duplicate_classes
@@ -17,6 +19,9 @@ from pricewright.llm.secret_findings import starter_findings
 from pricewright.llm.secret_scan import SecretFilter, redact_secrets
 from pricewright.llm.substring_dedup import remove_copied_passages
 from pricewright.llm.suffix_dedup import remove_repeats
+from pricewright.llm.vector_codes import compress_vectors, train_codebooks
+from pricewright.operators.skew import lookup
+from pricewright.workspace import stored
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -104,17 +109,51 @@ def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat_windows(read(spark, data_dir, "conversations"))
 
 
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation after the cheapest edits that make its roles alternate properly."""
+    return repair_conversations(read(spark, data_dir, "conversations"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the longer lines that an earlier one has too."""
+    docs = drop_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding as a code of 16 bytes, with its squared error and that of its label.
+
+    Rows without a label count as one label. A total that overflows 64 bits is null.
+    """
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(vectors)
+    # Inside a struct, a null label matches itself.
+    label = F.struct("label").alias("label")
+    codes = stored(compress_vectors(vectors, codebooks).select("vec_id", label, "code", "error"))
+    totals = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup(codes, totals, ["label"], ["vec_id"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
 JOBS = (
     html_extraction,
     quality_rules,
     quality_classifier,
     near_dedup,
+    line_dedup,
     substring_dedup,
     suffix_array_dedup,
     benchmark_decontamination,
     secret_scan,
     source_mix,
+    conversation_repair,
     chat_formatting,
+    vector_compression,
 )
 
 

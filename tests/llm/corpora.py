@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -42,6 +43,13 @@ def table_rows(data_dir, table, *columns):
     return list(zip(*(found[name].to_pylist() for name in columns)))
 
 
+def sql_rows(data_dir, table, sql):
+    """The rows that DuckDB gives for a statement over one table, as a multiset of tuples."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return Counter(connection.execute(sql).fetchall())
+
+
 def bag(rows, *columns):
     """A DataFrame's rows as a multiset of tuples."""
     return Counter(map(tuple, rows.select(*columns or ["*"]).collect()))

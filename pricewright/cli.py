@@ -6,22 +6,27 @@ Each job's options are its keyword arguments.
 import argparse
 import inspect
 import typing
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 from types import UnionType
 
 from pricewright.catalog import Job, jobs, summary
 from pricewright.session import build_session
+from pricewright.sources.named_tables import NamedTables
 from pricewright.sources.tables import replace_table
 
 
 def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
     available = available or jobs()
     arguments = vars(build_parser(available).parse_args(argv))
-    job, master, save_to, show = map(arguments.pop, ("job", "master", "save_to", "show"))
+    job, master, show = map(arguments.pop, ("job", "master", "show"))
+    save_to, publish_in = map(arguments.pop, ("save_to", "publish_in"))
     result = available[job](build_session(master), **arguments)
     if save_to:
         result = replace_table(result, save_to)
+    if publish_in:
+        result = NamedTables(result.sparkSession, publish_in).publish(job, result)
     result.show(show, truncate=False)
 
 
@@ -33,12 +38,15 @@ def build_parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--master", help="where Spark runs, unless spark-submit says so")
         command.add_argument("--save-to", help="a table to replace by the job's result")
+        command.add_argument("--publish-in", help="a folder to publish it in, under the job's name")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=parameter.default,
-                help=f"default: {parameter.default}",
+                required=required,
+                help=None if required else f"default: {parameter.default}",
                 **_option_form(parameter.annotation),
             )
     return parser
@@ -57,15 +65,16 @@ def _option_form(annotation: object) -> dict:
     if origin is Sequence:
         return {"nargs": "*", **_option_form(parts[0])}
     if origin is Mapping:
-        return {"nargs": "*", "type": _dated_name, "action": _StorePairs, "metavar": "NAME=DATE"}
+        pair = partial(_named_value, _option_form(parts[1])["type"])
+        return {"nargs": "*", "type": pair, "action": _StorePairs, "metavar": "NAME=VALUE"}
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
     return {"type": {date: date.fromisoformat, datetime: _instant}.get(annotation, annotation)}
 
 
-def _dated_name(text: str) -> tuple[str, date]:
-    name, _, day = text.rpartition("=")
-    return name, date.fromisoformat(day)
+def _named_value(read: Callable[[str], object], text: str) -> tuple[str, object]:
+    name, _, value = text.rpartition("=")
+    return name, read(value)
 
 
 def _instant(text: str) -> datetime:

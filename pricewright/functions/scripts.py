@@ -10,6 +10,15 @@ from pricewright.functions.markup import scripts
 
 _STRING = r"""'(?:[^'\\\n]++|\\.)*+'|"(?:[^"\\\n]++|\\.)*+"|`(?:[^`\\]++|\\.)*+`"""
 _COMMENT = r"(?<!\\)/(?:/[^\n]*+|\*.*?(?:\*/|\z))"
+_PATTERN = r"/(?![/*])(?:[^/\\\[\n]++|\\.|\[(?:[^\]\\\n]++|\\.)*+\])++/"
+# A slash divides after a value. It starts a regular expression where a value is due, which is after
+# an operator or a keyword, and wherever a method of regular expressions follows.
+_VALUE_IS_DUE = (
+    r"(?:\A|[(\[{},;:?=!&|^~<>*%]|(?<![-+])[-+]"
+    r"|(?<![\w$.])(?:return|typeof|case|in|of|else|do|void|yield|await)\b)"
+    rf"(?:\s++|{_COMMENT})*+"
+)
+_BEFORE_ITS_METHOD = r"(?=[a-z]*+\.(?:test|exec)\()"
 _LIST_OF_LISTS = r"\[(?:[^\[\]{}]++|\[[^\[\]{}]*+\])*+\]"
 
 # The object whose own members are being searched.
@@ -19,15 +28,14 @@ _IN_OPTIONS, _IN_FIRST_SERIES, _NOWHERE = range(3)
 def chart_data(html: ColumnOrName, chart_id: str) -> Column:
     """The `data` of the first series in the first `.chart('<id>', {...})` call, as JSON text.
 
-    Calls in comments and strings do not count. The result is null if the page has no such call, or
-    if that series has no literal list. Objects may nest to any depth.
+    Comments, strings and regular expressions may hold anything. The result is null if the page has
+    no such call, or if that series has no literal list. Objects may nest to any depth.
     """
     call = rf"""\.chart\(\s*+['"]{re.escape(chart_id)}['"]"""
     arguments = rf"""(?s)\A(?:[^.'"`]++|{_STRING}|(?!{call}).)*+{call}(.*)"""
 
     def after_call(script: Column) -> Column:
-        code = F.regexp_replace(script, rf"(?s)({_STRING})|{_COMMENT}", "$1")
-        return F.regexp_extract(code, arguments, 1)
+        return F.regexp_extract(_plain_code(script), arguments, 1)
 
     naming_it = F.filter(scripts(html), lambda script: script.contains(chart_id))
     rest = F.get(F.array_remove(F.transform(naming_it, after_call), ""), 0)
@@ -35,6 +43,13 @@ def chart_data(html: ColumnOrName, chart_id: str) -> Column:
     return F.regexp_replace(_first_series_data(options), r"\A[^\[]++|,(?=\s*+\])", "")
 
 
+def _plain_code(script: Column) -> Column:
+    """A script without its regular expressions and comments, whose quotes and braces are not code."""
+    pattern = rf"({_VALUE_IS_DUE}){_PATTERN}|{_PATTERN}{_BEFORE_ITS_METHOD}"
+    code = F.regexp_replace(script, rf"(?s){pattern}|({_STRING}|{_COMMENT})", "$1$2")
+    return F.regexp_replace(code, rf"(?s)({_STRING})|{_COMMENT}", "$1")
+
+
 def _first_series_data(options: Column) -> Column:
     """Walk over the braces and the two labels of interest, counting how deep each lies."""
     series, data = rf"{_label('series')}\[\s*+\{{", _label("data") + _LIST_OF_LISTS

@@ -22,21 +22,21 @@ def marks(stored: DataFrame, column: str, name: str = "mark") -> DataFrame:
 
 
 def with_first_wanted(
-    payloads: DataFrame, stored: DataFrame, history_start: date | None = None
+    payloads: DataFrame, last_days: DataFrame, history_start: date | None = None
 ) -> DataFrame:
-    """Give each payload `first_wanted`, the day after its asset's last stored one.
+    """Give each payload `first_wanted`, the day after its asset's `mark` in `last_days`.
 
     For an asset without stored rows that is `history_start`; null wants every day. Gaps before the
     mark stay unfilled.
     """
-    marked = lookup(payloads, marks(stored, "price_date"), ["asset"], ["payload_id"])
+    marked = lookup(payloads, last_days.select("asset", "mark"), ["asset"], ["payload_id"])
     first_wanted = F.coalesce(F.date_add("mark", 1), F.lit(history_start))
     return marked.withColumn("first_wanted", first_wanted).drop("mark")
 
 
-def flag_new_publications(pages: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add `is_new`: whether the page was issued after its asset's latest stored snapshot."""
-    marked = lookup(pages, marks(snapshots, "issued_at"), ["asset"], ["payload_id"])
+def flag_new_publications(pages: DataFrame, last_issues: DataFrame) -> DataFrame:
+    """Add `is_new`: whether the page was issued after its asset's `mark` in `last_issues`."""
+    marked = lookup(pages, last_issues.select("asset", "mark"), ["asset"], ["payload_id"])
     is_new = F.coalesce(F.col("issued_at") > F.col("mark"), F.isnotnull("issued_at"))
     return marked.select(*pages.columns, is_new.alias("is_new"))
 

@@ -110,15 +110,14 @@ def sheet_entries(sheets: DataFrame) -> DataFrame:
     return sheets.drop("note").withColumn("ts", parse_date_text("date_text"))
 
 
-def unrecorded_trades(sheet_trades: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The trades at the end of each worksheet, beyond the number that the ledger already holds.
+def unrecorded_trades(sheet_trades: DataFrame, counts: DataFrame) -> DataFrame:
+    """The trades at the end of each worksheet, beyond the number `held` for its asset.
 
     Trades have no natural key, so their position `pos` in the sheet is all that identifies them.
     """
     numbered = running_sums(sheet_trades, ["asset"], ["row_no"], {"number": F.lit(1)})
-    held = ledger.groupBy("asset").agg(F.count("*").alias("held"))
     return (
-        lookup(numbered, held, ["asset"], ["row_no"])
+        lookup(numbered, counts.select("asset", "held"), ["asset"], ["row_no"])
         .where(F.col("number") > F.coalesce("held", F.lit(0)))
         .select(*sheet_trades.columns, (F.col("number") - 1).alias("pos"))
     )

@@ -50,15 +50,17 @@ def newest_readable(checks: DataFrame) -> DataFrame:
     return checks.where(F.isnull("error")).groupBy("asset").agg(newest)
 
 
-def unsuperseded_failures(checks: DataFrame) -> DataFrame:
-    """The unreadable files that no readable one of their asset follows, with `reasons`."""
+def failures(checks: DataFrame) -> DataFrame:
+    """The unreadable files, with `reasons`."""
     failed = checks.where(F.isnotnull("error"))
+    return failed.select("asset", *FILE_ORDER, F.array("error").alias("reasons"))
+
+
+def unsuperseded_failures(checks: DataFrame) -> DataFrame:
+    """The `failures` that no readable file of their asset follows."""
     superseded = F.struct(*FILE_ORDER) < F.col("newest")
-    return (
-        lookup(failed, newest_readable(checks), ["asset"], ["file_id"])
-        .where(F.isnull("newest") | ~superseded)
-        .select("asset", *FILE_ORDER, F.array("error").alias("reasons"))
-    )
+    failed = lookup(failures(checks), newest_readable(checks), ["asset"], ["file_id"])
+    return failed.where(F.isnull("newest") | ~superseded).drop("newest")
 
 
 def sheet_rows(files: DataFrame, chosen: DataFrame) -> DataFrame:

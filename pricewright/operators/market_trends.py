@@ -50,13 +50,16 @@ def cap_weighted_index(prices: DataFrame, base: float = 100.0) -> DataFrame:
     weight = F.when(follows, F.col("before.market_cap"))
     ratio = F.col("open_price") / F.col("before.open_price")
     cap = F.col("market_cap").cast("double")
+    # Negating a decimal of 38 digits would round it; mirroring each digit reverses the order exactly.
+    digits = F.to_char("market_cap", F.lit(f"{'0' * 20}.{'0' * 18}"))
+    largest_first = F.translate(digits, "0123456789", "9876543210")
     days = (
         quoted.withColumn("before", F.lag(quote).over(by_date()))
         .groupBy("price_date")
         .agg(
             F.count("*").alias("n_coins"),
             F.sum(cap).alias("total_cap"),
-            F.min(F.struct(-F.col("market_cap"), "asset"))["asset"].alias("top_asset"),
+            F.min(F.struct(largest_first, "asset"))["asset"].alias("top_asset"),
             (F.max(cap) / F.sum(cap) * 100).alias("top_share_pct"),
             F.count(weight).alias("n_members"),
             (F.sum(ratio * weight) / F.sum(weight)).alias("growth"),

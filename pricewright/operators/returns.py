@@ -89,6 +89,27 @@ def filter_report(
     return returns
 
 
+def return_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Line up two versions of a report by `year` or by `month`, and give each return a `status`."""
+
+    def version(report: DataFrame, name: str) -> DataFrame:
+        start = "month" if "month" in report.columns else "make_date(year, 1, 1)"
+        prices = F.struct(*(column for column in report.columns if column.endswith("_price")))
+        figures = F.struct(prices.alias("prices"), "return_pct")
+        return report.select("asset", F.expr(start).alias("period_start"), figures.alias(name))
+
+    status = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(F.col("old.prices") != F.col("new.prices"), "restated")
+        .otherwise("same")
+    )
+    key = ["asset", "period_start"]
+    both = version(old, "old").join(version(new, "new"), key, "full")
+    figures = (F.col(f"{name}.return_pct").alias(f"{name}_pct") for name in ("old", "new"))
+    return both.select(*key, status.alias("status"), *figures)
+
+
 def relative_performance(
     assets: DataFrame, asset_returns: DataFrame, index_returns: DataFrame
 ) -> DataFrame:

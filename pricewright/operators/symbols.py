@@ -1,6 +1,8 @@
 """Watchlists and the mapping from a provider's coin ids to tickers."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.json_text import parse_document, string_value
@@ -9,8 +11,7 @@ from pricewright.schemas import CRYPTO, Market
 
 def watchlist_entries(watchlists: DataFrame) -> DataFrame:
     """One row per list and distinct trimmed entry. Unreadable lists have none."""
-    stocks = parse_document("content", "struct<stocks: array<variant>>")["stocks"]
-    entries = F.when(F.col("layout") == "json", F.transform(stocks, string_value)).when(
+    entries = F.when(F.col("layout") == "json", F.transform(_stocks(), string_value)).when(
         F.col("layout") == "text", F.split("content", ",")
     )
     symbols = F.array_distinct(F.transform(entries, lambda entry: F.trim(entry)))
@@ -18,6 +19,18 @@ def watchlist_entries(watchlists: DataFrame) -> DataFrame:
     return named.where(F.col("symbol") != "")
 
 
+def unreadable_lists(watchlists: DataFrame) -> DataFrame:
+    """The JSON watchlists that have no list `stocks`, with `reasons`."""
+    failed = watchlists.where((F.col("layout") == "json") & F.isnull(_stocks()))
+    return failed.select("list_id", F.lit(["no_stock_list"]).alias("reasons"))
+
+
+def named_assets(spark: SparkSession, assets: Sequence[str]) -> DataFrame:
+    """A watchlist of the given names."""
+    names = F.lit(sorted(set(assets))).cast("array<string>")
+    return spark.range(1).select(F.explode(names).alias("asset"))
+
+
 def watched_symbols(watchlists: DataFrame, market: Market) -> DataFrame:
     """The distinct entries of one market's lists."""
     entries = watchlist_entries(watchlists.where(F.col("market") == market.name))
@@ -42,3 +55,7 @@ def watched_coins(watchlists: DataFrame, coin_symbols: DataFrame) -> DataFrame:
     """The distinct watched `coin_id` values, each with its `asset`."""
     coins = watched_symbols(watchlists, CRYPTO).withColumnRenamed("asset", "coin_id")
     return with_ticker(coins, coin_symbols, id_column="coin_id")
+
+
+def _stocks() -> Column:
+    return parse_document("content", "struct<stocks: array<variant>>")["stocks"]

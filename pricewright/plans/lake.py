@@ -2,10 +2,11 @@
 
 The input is the lake in `data_dir` or, if there is none, the table `lake_rows`, which lists a
 lake file by file. A job that changes the lake builds its own from that in `output_dir` first.
+Where a job takes `columns`, that maps the names in another loader's files to the lake's own.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,11 @@ from pricewright.schemas import (
     Market,
 )
 from pricewright.session import side_by_side, together
+from pricewright.sources import files
+from pricewright.sources.commits import CommitLog
 from pricewright.sources.inputs import read_table, read_table_or_empty
-from pricewright.sources.lake import Lake, read_inventory
+from pricewright.sources.lake import MAX_BAD_SHARE, OWN_NAMES, Lake, read_inventory
+from pricewright.sources.lake_files import LakeFiles, read_lake_files
 from pricewright.sources.quarantine import Quarantine
 from pricewright.sources.tables import replace_table, working_copy
 from pricewright.workspace import cached, output_folder, stored
@@ -51,6 +55,53 @@ def stock_lake_merge(
     return _merge(spark, data_dir, output_folder(spark, output_dir), STOCK)
 
 
+def foreign_lake_takeover(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    lake_dir: str | None = None,
+    columns: Mapping[str, str] = OWN_NAMES,
+    max_bad_share: float = MAX_BAD_SHARE,
+) -> DataFrame:
+    """Take over a lake that has its own column names, and account for every one of its rows.
+
+    The old lake has the folders `crypto` and `stock` in `lake_dir`, by default `<data_dir>/lake`.
+    The new one, which the merges go on with, lies in `output_dir` and may take the old one's place.
+    Neither is touched unless `columns` fits every file. Returns each old row with its `outcome`, as
+    read back from the new lake or the quarantine. A later run only returns that again.
+    """
+    folder, lake_dir = output_folder(spark, output_dir), lake_dir or f"{data_dir}/lake"
+    if not files.exists(spark, lake_dir):
+        raise FileNotFoundError(f"There is no lake in {lake_dir}")
+    lakes = [Lake(spark, folder, market) for market in MARKETS]
+
+    def unread_files(lake: Lake) -> LakeFiles | None:
+        lake.recover()
+        source = CommitLog(spark, f"{lake_dir}/{lake.market.name}")
+        in_place = files.address(spark, source.path) == files.address(spark, lake.log.path)
+        if lake.is_clean() if in_place else lake.is_taken_over():
+            return None
+        if lake.exists() and not in_place:
+            raise FileExistsError(f"{lake.log.path} already holds another lake")
+        return read_lake_files(source, lake.market, columns) if source.locations() else None
+
+    found = side_by_side(spark, unread_files, lakes)
+
+    def take_over(market: Market) -> DataFrame:
+        lake, unread = next(pair for pair in zip(lakes, found) if pair[0].market == market)
+        if unread:
+            lake.rewrite(unread, max_bad_share)
+        origin = {name: F.col(f"source_{name}") for name in lake_rows.WRITE_ORDER}
+        kept = lake.inventory().withColumns({**origin, "outcome": F.lit("kept")})
+        return union_batches(kept.where(F.isnotnull("file_id")), lake.dropped.read())
+
+    return _for_each_market(spark, take_over).select(
+        *(*lake_rows.WRITE_ORDER, "market", "outcome", *lake_rows.KEY),
+        *(F.nanvl(name, F.lit(None)).alias(name) for name in LAKE_MEASURES),
+    )
+
+
 def lake_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per year how many rows the merges would add, without writing anything."""
     payloads = read_table(spark, data_dir, PRICE_PAYLOADS)
@@ -70,6 +121,7 @@ def lake_year_read(
     output_dir: str | None = None,
     *,
     years: Sequence[int] = (2024, 2025, 2026),
+    columns: Mapping[str, str] = OWN_NAMES,
 ) -> DataFrame:
     """Read some year folders of a lake whose files differ in layout into one clean table.
 
@@ -77,7 +129,7 @@ def lake_year_read(
     """
     folder = output_folder(spark, output_dir)
     rows = _for_each_market(
-        spark, lambda market: _as_files(spark, data_dir, folder, market).read(years)
+        spark, lambda market: _as_files(spark, data_dir, folder, market, columns).read(years)
     )
     return rows.select("market", *lake_rows.KEY, *LAKE_MEASURES)
 
@@ -88,6 +140,7 @@ def lake_table_backfill(
     output_dir: str | None = None,
     *,
     load_time: datetime | None = None,
+    columns: Mapping[str, str] = OWN_NAMES,
 ) -> DataFrame:
     """Append the dates that the stored price tables lack from the lake, however old they are.
 
@@ -97,7 +150,7 @@ def lake_table_backfill(
 
     def backfill(market: Market) -> DataFrame:
         table = working_copy(spark, data_dir, folder, market.table)
-        inventory = _as_files(spark, data_dir, folder, market).inventory()
+        inventory = _as_files(spark, data_dir, folder, market, columns).inventory()
         offered = inventory.select(*lake_rows.WRITE_ORDER, *market.table.business_columns)
         valid, rejected = check_rows(offered, market.table)
         Quarantine(spark, folder, f"{market.name}_backfill", "file_id").add(rejected)
@@ -117,16 +170,26 @@ def lake_table_backfill(
     )
 
 
-def lake_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    columns: Mapping[str, str] = OWN_NAMES,
+) -> DataFrame:
     """Rewrite the lake's overlapping files into clean year folders, and report each folder."""
     folder = output_folder(spark, output_dir)
 
     def compact(market: Market) -> DataFrame:
-        lake = Lake(spark, folder, market)
-        lake.log.recover()
-        before = lake.inventory() if lake.exists() else read_inventory(spark, data_dir, market)
+        lake = Lake(spark, folder, market, columns)
+        lake.recover()
+        own = lake.files() if lake.exists() else None
+        before = own.rows if own else read_inventory(spark, data_dir, market, columns)
         report = stored(lake_rows.compaction_report(before, market))
-        lake.rebuild(before)
+        if own:
+            lake.rewrite(own)
+        else:
+            lake.rebuild(before)
         return report
 
     return _for_each_market(spark, compact)
@@ -160,8 +223,10 @@ def lake_table_reconciliation(
     return lake_rows.reconcile(read_inventory(spark, data_dir, CRYPTO), table, CRYPTO, tolerance)
 
 
-def _as_files(spark: SparkSession, data_dir: str, folder: str, market: Market) -> Lake:
-    lake = Lake(spark, data_dir, market)
+def _as_files(
+    spark: SparkSession, data_dir: str, folder: str, market: Market, columns: Mapping[str, str]
+) -> Lake:
+    lake = Lake(spark, data_dir, market, columns)
     if not lake.exists():
         lake = Lake(spark, f"{folder}/as_listed", market)
         lake.restore(read_inventory(spark, data_dir, market))

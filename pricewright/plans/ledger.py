@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import normal_label
 from pricewright.operators import cost_basis, ledger, ledger_files
+from pricewright.operators.money_weighted import money_weighted_returns
 from pricewright.operators.quantiles import estimate_quantiles
 from pricewright.operators.sale_lots import sale_lots
 from pricewright.schemas import CRYPTO_DAILY, LEDGER_FILES, LEDGER_TRADES, MARKET_SNAPSHOT
@@ -66,6 +67,15 @@ def ledger_daily_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.daily_valuations(_trades(spark, data_dir), prices)
 
 
+def ledger_money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the yearly rate that each asset's trades have earned, given when money went in and out.
+
+    A rate of 0.1 is 10% a year. It is null if none between -0.99 and 100 is sure to fit.
+    """
+    prices = read_table(spark, data_dir, CRYPTO_DAILY)
+    return money_weighted_returns(_trades(spark, data_dir), prices)
+
+
 def ledger_trade_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every trade's price with the market's, which shows up mistyped prices."""
     prices = read_table(spark, data_dir, CRYPTO_DAILY)

@@ -5,8 +5,7 @@ quarantines bad input instead of failing, returns the rows that it appended, and
 after a stop or a success without adding a row twice.
 """
 
-from contextlib import nullcontext
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,44 +13,26 @@ from pyspark.sql import functions as F
 
 from pricewright import settings
 from pricewright.functions.dates import utc_date
-from pricewright.operators import ledger, ledger_files, page_forecasts, pages, responses, vintages
-from pricewright.operators.constraints import Checked, check_rows
-from pricewright.operators.dedupe import keep_first
-from pricewright.operators.forecast_files import forecast_lines
-from pricewright.operators.increments import (
-    flag_new_publications,
-    new_rows,
-    stamp_rows,
-    union_batches,
-    with_first_wanted,
-)
-from pricewright.operators.symbols import with_ticker
+from pricewright.loading import loaders
+from pricewright.loading.intake import Intake
+from pricewright.operators import ledger_files, pages, vintages
+from pricewright.operators.increments import union_batches
 from pricewright.schemas import (
-    ARRIVAL,
-    COIN_SYMBOLS,
     CRYPTO_DAILY,
-    FORECAST_BANDS,
     FORECAST_DAILY,
     FORECAST_HOURLY,
     FORECAST_PAYLOADS,
     LEDGER_FILES,
     LEDGER_SHEETS,
-    LEDGER_TRADES,
-    MARKET_SNAPSHOT,
     PRICE_PAYLOADS,
-    RATING_SNAPSHOT,
     STOCK_DAILY,
-    TableSpec,
 )
 from pricewright.session import side_by_side, together
 from pricewright.sources.inputs import read_table, read_table_or_empty
 from pricewright.sources.quarantine import Quarantine
-from pricewright.sources.saved_files import as_input_tables
-from pricewright.sources.symbol_files import SymbolFiles
-from pricewright.sources.tables import StoredTable, replace_table, working_copy
-from pricewright.workspace import Scratch, cached, output_folder, stored
-
-_BLOG_TABLES = (FORECAST_DAILY, FORECAST_BANDS, MARKET_SNAPSHOT)
+from pricewright.sources.tables import StoredTable, replace_table
+from pricewright.sources.warehouse import Warehouse
+from pricewright.workspace import Scratch, output_folder
 
 
 def daily_load_run(
@@ -65,19 +46,24 @@ def daily_load_run(
 ) -> DataFrame:
     """Run the stock, crypto and forecast page loads, and report each table's state per asset.
 
-    With `files_dir`, the responses and pages are the files saved there; see `sources.saved_files`.
+    With `files_dir`, the input is not the payload tables but what is new in that landing folder.
     """
-    folder = output_folder(spark, output_dir)
-    load_time = load_time or datetime.now(timezone.utc)
-    specs = (STOCK_DAILY, CRYPTO_DAILY, *_BLOG_TABLES)
-    tables = side_by_side(spark, partial(working_copy, spark, data_dir, folder), specs)
-    before = [read_table_or_empty(spark, data_dir, spec) for spec in specs]
-    stock_load = partial(stock_daily_load, export_csv=export_csv)
-    loads = (stock_load, crypto_daily_load, forecast_page_load)
-    with as_input_tables(spark, files_dir, folder) if files_dir else nullcontext(data_dir) as raw:
+    specs = (STOCK_DAILY, CRYPTO_DAILY, *loaders.BLOG_TABLES)
+    start = partial(Intake, export_csv=export_csv) if files_dir else Warehouse
+    with start(spark, data_dir, output_dir, load_time) as warehouse:
+        tables = side_by_side(spark, warehouse.table, specs)
+        before = [read_table_or_empty(spark, data_dir, spec) for spec in specs]
         if files_dir:
-            working_copy(spark, data_dir, raw, COIN_SYMBOLS)
-        side_by_side(spark, lambda load: load(spark, raw, folder, load_time=load_time), loads)
+            warehouse.take_in(files_dir)
+        else:
+            prices = read_table(spark, data_dir, PRICE_PAYLOADS)
+            forecasts = read_table(spark, data_dir, FORECAST_PAYLOADS)
+            together(
+                spark,
+                partial(loaders.load_bars, warehouse, prices, export_csv=export_csv),
+                partial(loaders.load_charts, warehouse, prices),
+                partial(loaders.load_blog_pages, warehouse, forecasts),
+            )
     return union_batches(*map(_table_state, tables, before))
 
 
@@ -89,15 +75,8 @@ def crypto_daily_load(
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Append the daily opens that are newer than each coin's stored ones."""
-    folder = output_folder(spark, output_dir)
-    table = working_copy(spark, data_dir, folder, CRYPTO_DAILY)
-    payloads = read_table(spark, data_dir, PRICE_PAYLOADS).where(F.col("source") == "chart")
-    coins = with_ticker(payloads, read_table(spark, data_dir, COIN_SYMBOLS))
-    with cached(responses.unloaded_charts(with_first_wanted(coins, table.read()))) as charts:
-        points = charts.select(*ARRIVAL, "asset", F.inline("points"))
-        valid, rejected = check_rows(points, CRYPTO_DAILY)
-        Quarantine(spark, folder, "crypto_responses").add(responses.failures(charts), rejected)
-        appended = table.load(keep_first(valid, CRYPTO_DAILY.key, [*ARRIVAL, "pos"]), load_time)
+    with Warehouse(spark, data_dir, output_dir, load_time) as warehouse:
+        appended = loaders.load_charts(warehouse, read_table(spark, data_dir, PRICE_PAYLOADS))
     return appended.select(*CRYPTO_DAILY.business_columns, "id")
 
 
@@ -114,19 +93,9 @@ def stock_daily_load(
 
     With `export_csv`, the CSV file of every stock that got rows is rewritten.
     """
-    folder = output_folder(spark, output_dir)
-    table = working_copy(spark, data_dir, folder, STOCK_DAILY)
-    held = table.read()
-    payloads = read_table(spark, data_dir, PRICE_PAYLOADS).where(F.col("source") == "bars")
-    stocks = with_first_wanted(payloads.withColumn("asset", F.col("asset_id")), held, history_start)
-    with cached(responses.unloaded_bars(stocks)) as triaged:
-        valid, rejected = check_rows(responses.daily_bars(triaged).drop("pos"), STOCK_DAILY)
-        Quarantine(spark, folder, "stock_responses").add(responses.failures(triaged), rejected)
-        fresh = keep_first(valid, STOCK_DAILY.key, ARRIVAL)
-        if export_csv:
-            # Before the append, after which a restarted load would find nothing left to refresh.
-            SymbolFiles(spark, f"{folder}/stock_csv").refresh(union_batches(held, fresh), fresh)
-        appended = table.load(fresh, load_time)
+    payloads = read_table(spark, data_dir, PRICE_PAYLOADS)
+    with Warehouse(spark, data_dir, output_dir, load_time) as warehouse:
+        appended = loaders.load_bars(warehouse, payloads, history_start, export_csv)
     return appended.select(*STOCK_DAILY.business_columns, "id")
 
 
@@ -140,35 +109,11 @@ def forecast_page_load(
 ) -> DataFrame:
     """Load the snapshot and the daily, monthly and yearly forecasts of newly published blog pages.
 
-    Pages are chosen by their post dates alone, and only the chosen ones are parsed. The snapshots
-    mark how far each coin is loaded, so they are written last. With `skip_unchanged_years`, a
-    yearly forecast that repeats the one before is not stored again.
+    With `skip_unchanged_years`, a yearly forecast that repeats the one before is not stored again.
     """
-    folder = output_folder(spark, output_dir)
     payloads = read_table(spark, data_dir, FORECAST_PAYLOADS)
-    with Scratch(spark) as scratch:
-        dates, daily_table, band_table, snapshot_table = together(
-            spark,
-            lambda: scratch.store(pages.dated_pages(payloads, "blog").drop("body", "markup")),
-            *(partial(working_copy, spark, data_dir, folder, spec) for spec in _BLOG_TABLES),
-        )
-        flagged = flag_new_publications(pages.usable(dates), snapshot_table.read())
-        chosen = pages.chosen_pages(payloads, pages.first_fetches(flagged.where("is_new")), "blog")
-        parsed = pages.with_metrics(page_forecasts.with_blog_cells(chosen))
-        cells = scratch.store(parsed.drop("body", "markup"))
-
-        checks = side_by_side(spark, partial(_blog_rows, cells), _BLOG_TABLES)
-        (daily, bands, snapshots), rejected = zip(*checks)
-        if skip_unchanged_years:
-            bands = vintages.without_repeated_years(bands, band_table.read())
-        daily, bands, _ = together(
-            spark,
-            partial(daily_table.load_missing, daily, load_time),
-            partial(band_table.load_missing, bands, load_time),
-            partial(Quarantine(spark, folder, "blog_pages").add, pages.failures(dates), *rejected),
-        )
-        snapshots = snapshot_table.load(snapshots, load_time)
-
+    with Warehouse(spark, data_dir, output_dir, load_time) as warehouse:
+        daily, bands, snapshots = loaders.load_blog_pages(warehouse, payloads, skip_unchanged_years)
     as_forecasts = snapshots.withColumns(
         {"horizon": F.lit("snapshot"), "target_date": utc_date("issued_at")}
     )
@@ -188,26 +133,9 @@ def rating_page_load(
 
     A page whose chart is missing or unreadable still gives its metrics, and is quarantined too.
     """
-    folder = output_folder(spark, output_dir)
-    hourly_table = StoredTable(spark, folder, FORECAST_HOURLY)
-    snapshot_table = StoredTable(spark, folder, RATING_SNAPSHOT)
-    hourly_table.fold()
-    snapshot_table.fold()
     payloads = read_table(spark, data_dir, FORECAST_PAYLOADS)
-    with Scratch(spark) as scratch:
-        dates = scratch.store(pages.dated_pages(payloads, "rating").drop("body", "markup"))
-        firsts = pages.first_fetches(pages.usable(dates))
-        unloaded = new_rows(firsts, snapshot_table.read(), pages.PUBLICATION)
-        chosen = pages.chosen_pages(payloads, unloaded, "rating")
-        parsed = page_forecasts.with_chart(pages.with_metrics(chosen))
-        fresh = scratch.store(parsed.drop("body", "markup"))
-
-        chartless = fresh.withColumn("error", F.when(F.isnull("chart"), "unreadable_chart"))
-        Quarantine(spark, folder, "rating_pages").add(*map(pages.failures, (dates, chartless)))
-        priced = fresh.withColumnRenamed("price", "page_price")
-        hours = page_forecasts.hourly_forecasts(priced, "page_price")
-        appended = hourly_table.load_missing(hours, load_time)
-        snapshot_table.load(fresh, load_time)
+    with Warehouse(spark, data_dir, output_dir, load_time) as warehouse:
+        appended = loaders.load_rating_pages(warehouse, payloads)
     return appended.select(*FORECAST_HOURLY.business_columns)
 
 
@@ -219,13 +147,9 @@ def forecast_csv_backfill(
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Backfill old 30-day forecast vintages from CSV files."""
-    folder = output_folder(spark, output_dir)
-    table = working_copy(spark, data_dir, folder, FORECAST_DAILY)
-    with cached(forecast_lines(read_table(spark, data_dir, FORECAST_PAYLOADS))) as lines:
-        valid, rejected = check_rows(lines, FORECAST_DAILY)
-        Quarantine(spark, folder, "forecast_files").add(rejected)
-        firsts = keep_first(valid.drop("line"), FORECAST_DAILY.key, [*ARRIVAL, "line_no"])
-        appended = table.load_missing(firsts, load_time)
+    payloads = read_table(spark, data_dir, FORECAST_PAYLOADS)
+    with Warehouse(spark, data_dir, output_dir, load_time) as warehouse:
+        appended = loaders.load_forecast_files(warehouse, payloads)
     return appended.select(*FORECAST_DAILY.business_columns)
 
 
@@ -256,15 +180,8 @@ def ledger_sheet_load(
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Append the trades at the end of each asset's worksheet that the ledger does not hold yet."""
-    folder = output_folder(spark, output_dir)
-    table = working_copy(spark, data_dir, folder, LEDGER_TRADES)
-    sheets = read_table(spark, data_dir, LEDGER_SHEETS)
-    with cached(ledger.sheet_entries(sheets)) as entries:
-        valid, rejected = check_rows(entries, LEDGER_TRADES)
-        Quarantine(spark, folder, "ledger_sheets", "row_no").add(rejected)
-        fresh = ledger.unrecorded_trades(valid, table.read()).orderBy("asset", "pos")
-        appended = stored(stamp_rows(fresh, table.read(), load_time))
-    table.append(appended)
+    with Warehouse(spark, data_dir, output_dir, load_time) as warehouse:
+        appended = loaders.load_sheets(warehouse, read_table(spark, data_dir, LEDGER_SHEETS))
     return appended.select("asset", "pos", "ts", "txn_type", "amount", "price", "fee", "id")
 
 
@@ -279,13 +196,3 @@ def _table_state(table: StoredTable, before: DataFrame) -> DataFrame:
             F.max("day").alias("latest_date"),
         )
     )
-
-
-def _blog_rows(cells: DataFrame, spec: TableSpec) -> Checked:
-    """What parsed pages hold for one table. Of valid rows with the same key, the first counts."""
-    if spec == MARKET_SNAPSHOT:
-        return check_rows(cells.select("payload_id", *spec.business_columns), spec)
-    is_daily = spec == FORECAST_DAILY
-    extract = page_forecasts.daily_forecasts if is_daily else page_forecasts.blog_bands
-    valid, rejected = check_rows(extract(cells), spec)
-    return Checked(keep_first(valid, spec.key, ["pos"]), rejected)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.operators import page_forecasts, pages
-from pricewright.operators.increments import flag_new_publications
+from pricewright.operators.increments import flag_new_publications, marks
 from pricewright.schemas import FORECAST_PAYLOADS, MARKET_SNAPSHOT
 from pricewright.sources.inputs import read_table
 
@@ -12,7 +12,8 @@ def page_issue_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each page's post date, name what is wrong with bad pages and mark the unloaded ones."""
     dated = pages.dated_pages(_payloads(spark, data_dir), *pages.SITES)
     dates = dated.select("payload_id", "asset", "issued_at", "error").distinct()
-    return flag_new_publications(dates, read_table(spark, data_dir, MARKET_SNAPSHOT))
+    snapshots = read_table(spark, data_dir, MARKET_SNAPSHOT)
+    return flag_new_publications(dates, marks(snapshots, "issued_at"))
 
 
 def page_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:

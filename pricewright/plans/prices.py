@@ -13,6 +13,7 @@ from pricewright import settings
 from pricewright.functions.prices import BUCKET_EDGES
 from pricewright.operators import candles, changes, market_trends, series, sideways, trading_days
 from pricewright.operators.quantiles import estimate_quantiles
+from pricewright.operators.splits import split_adjusted
 from pricewright.schemas import CRYPTO, CRYPTO_DAILY, STOCK, STOCK_DAILY
 from pricewright.sources.inputs import read_assets, read_table
 from pricewright.sources.tables import replace_table
@@ -194,5 +195,12 @@ def crypto_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_trends.cap_weighted_index(read_table(spark, data_dir, CRYPTO_DAILY))
 
 
+def split_adjusted_prices(
+    spark: SparkSession, data_dir: str, *, tolerance_pct: int = 3
+) -> DataFrame:
+    """Detect share splits in the stored stock prices and restate each history in today's shares."""
+    return split_adjusted(read_table(spark, data_dir, STOCK_DAILY), tolerance_pct)
+
+
 def _coins(spark: SparkSession, data_dir: str, assets: Sequence[str] | None) -> DataFrame:
     return read_assets(spark, data_dir, CRYPTO_DAILY, assets)

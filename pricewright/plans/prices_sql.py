@@ -152,3 +152,25 @@ WITH quoted AS (
 )
 SELECT *, 100 * product(coalesce(growth, 1)) OVER (ORDER BY price_date) AS index_level FROM days
 """
+
+SPLIT_ADJUSTED_PRICES = """
+WITH nights AS (
+    SELECT *, (open_price::DECIMAL(24, 2) * 100)::HUGEINT AS opened,
+        (lag(close_price) OVER series::DECIMAL(24, 2) * 100)::HUGEINT AS closed
+    FROM stock_daily WINDOW series AS (PARTITION BY asset ORDER BY price_date)
+), ratios AS (
+    SELECT *, greatest(opened, closed) AS hi, least(opened, closed) AS lo,
+        CASE WHEN lo > 0 THEN (2 * hi + lo) // (2 * lo) END AS n,
+        CASE WHEN asset NOT LIKE '^%' AND hi >= 100 AND n >= 2 AND 100 * abs(hi - n * lo) <= 3 * n * lo
+            THEN if(opened < closed, n::DOUBLE, 1 / n::DOUBLE) ELSE 1 END AS split_ratio
+    FROM nights
+), factors AS (
+    SELECT *, coalesce(product(split_ratio) OVER (
+        PARTITION BY asset ORDER BY price_date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
+    ), 1) AS factor
+    FROM ratios
+)
+SELECT asset, price_date, split_ratio, factor,
+    COLUMNS('^(open|high|low|close)_price$')::DOUBLE / factor, volume::DOUBLE * factor AS volume
+FROM factors
+"""

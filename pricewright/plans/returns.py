@@ -14,10 +14,18 @@ from pricewright.operators.increments import union_batches
 from pricewright.operators.symbols import watched_symbols
 from pricewright.operators.trading_days import PERIOD_MONTHS, benchmark_rows, calendar
 from pricewright.schemas import CRYPTO_DAILY, MARKETS, STOCK, STOCK_DAILY, WATCHLISTS
+from pricewright.session import side_by_side
 from pricewright.sources.inputs import read_assets, read_table
+from pricewright.sources.named_tables import NamedTables
 from pricewright.sources.tables import replace_table
 from pricewright.workspace import output_folder
 
+# The periods that the reports cover unless they are told otherwise.
+_FIRST_YEAR, _LAST_YEAR = 2020, 2026
+_MONTHS_FROM, _MONTHS_TO = date(2013, 5, 1), date(2023, 11, 30)
+_REPORT_MONTHS = ("2023-04", "2023-05", "2023-10", "2023-11")
+_FIRST_INDEX_YEAR = 2014
+
 
 def trading_calendar(
     spark: SparkSession,
@@ -70,8 +78,8 @@ def stock_annual_returns(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    first_year: int = 2020,
-    last_year: int = 2026,
+    first_year: int = _FIRST_YEAR,
+    last_year: int = _LAST_YEAR,
     assets: Sequence[str] | None = None,
     benchmark: str = settings.BENCHMARK,
     listing_days: Mapping[str, date] = settings.LISTING_DAYS,
@@ -81,12 +89,8 @@ def stock_annual_returns(
 
     All years are stored; the report shows the chosen years and assets.
     """
-    stocks = read_table(spark, data_dir, STOCK_DAILY)
-    years = calendar(benchmark_rows(stocks, benchmark), "year", as_of)
-    boundaries = returns.boundary_prices(
-        stocks, _watched(spark, data_dir), years, "year", listing_days
-    )
-    result = _by_year(returns.open_to_close_returns(boundaries))
+    stocks, watched = read_table(spark, data_dir, STOCK_DAILY), _watched(spark, data_dir)
+    result = _by_year(_stock_returns(stocks, watched, "year", benchmark, listing_days, as_of))
     stored = replace_table(result, f"{output_folder(spark, output_dir)}/stock_annual_returns")
     return returns.filter_report(stored, assets, (first_year, last_year)).orderBy("asset", "year")
 
@@ -96,9 +100,9 @@ def stock_monthly_returns(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    start: date = date(2013, 5, 1),
-    end: date = date(2023, 11, 30),
-    report_months: Sequence[str] = ("2023-04", "2023-05", "2023-10", "2023-11"),
+    start: date = _MONTHS_FROM,
+    end: date = _MONTHS_TO,
+    report_months: Sequence[str] = _REPORT_MONTHS,
     assets: Sequence[str] | None = None,
     benchmark: str = settings.BENCHMARK,
     listing_days: Mapping[str, date] = settings.LISTING_DAYS,
@@ -109,17 +113,10 @@ def stock_monthly_returns(
     `in_report` marks the months of special interest.
     """
     stocks = read_table(spark, data_dir, STOCK_DAILY).where(F.col("price_date").between(start, end))
-    months = calendar(benchmark_rows(stocks, benchmark), "month", as_of)
-    boundaries = returns.boundary_prices(
-        stocks, _watched(spark, data_dir), months, "month", listing_days
-    )
-    result = _by_month(returns.open_to_close_returns(boundaries))
+    watched = _watched(spark, data_dir)
+    result = _by_month(_stock_returns(stocks, watched, "month", benchmark, listing_days, as_of))
     stored = replace_table(result, f"{output_folder(spark, output_dir)}/stock_monthly_returns")
-    return (
-        returns.filter_report(stored, assets)
-        .withColumn("in_report", year_month("month").isin(list(report_months)))
-        .orderBy("asset", "month")
-    )
+    return _marked(returns.filter_report(stored, assets), report_months).orderBy("asset", "month")
 
 
 def index_annual_returns(
@@ -127,17 +124,12 @@ def index_annual_returns(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    first_year: int = 2014,
+    first_year: int = _FIRST_INDEX_YEAR,
     benchmark: str = settings.BENCHMARK,
     as_of: datetime = settings.AS_OF,
 ) -> DataFrame:
     """Store the benchmark index's yearly open, close and return."""
-    stocks = read_table(spark, data_dir, STOCK_DAILY)
-    index = benchmark_rows(stocks, benchmark).where(F.col("price_date") >= date(first_year, 1, 1))
-    boundaries = returns.boundary_prices(
-        index, index.select("asset").distinct(), calendar(index, "year", as_of), "year", {}
-    )
-    result = _by_year(returns.open_to_close_returns(boundaries))
+    result = _index_years(read_table(spark, data_dir, STOCK_DAILY), first_year, benchmark, as_of)
     return replace_table(result, f"{output_folder(spark, output_dir)}/index_annual_returns")
 
 
@@ -146,7 +138,7 @@ def crypto_vs_index_returns(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    first_year: int = 2014,
+    first_year: int = _FIRST_INDEX_YEAR,
     benchmark: str = settings.BENCHMARK,
     as_of: datetime = settings.AS_OF,
 ) -> DataFrame:
@@ -159,6 +151,57 @@ def crypto_vs_index_returns(
     return returns.relative_performance(coins, coin_returns, index)
 
 
+def return_tables_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    loaded_before: datetime | None = None,
+    first_year: int = _FIRST_YEAR,
+    last_year: int = _LAST_YEAR,
+    start: date = _MONTHS_FROM,
+    end: date = _MONTHS_TO,
+    report_months: Sequence[str] = _REPORT_MONTHS,
+    benchmark: str = settings.BENCHMARK,
+    listing_days: Mapping[str, date] = settings.LISTING_DAYS,
+    as_of: datetime = settings.AS_OF,
+) -> DataFrame:
+    """Publish the return reports as tables that SQL can query by name, and show what changed.
+
+    The tables bear the names of the crypto, stock and index jobs, whose options these are. With
+    `loaded_before`, only the prices stored by then count. Every coin's and stock's return is listed
+    against the version before as added, removed, restated (one of its prices differs) or same.
+    """
+    coins, stocks = (read_table(spark, data_dir, market.table) for market in MARKETS)
+    if loaded_before:
+        coins, stocks = (rows.where(rows["modified_at"] < loaded_before) for rows in (coins, stocks))
+
+    def of_stocks(prices: DataFrame, period: str) -> DataFrame:
+        watched = _watched(spark, data_dir)
+        return _stock_returns(prices, watched, period, benchmark, listing_days, as_of)
+
+    stock_months = of_stocks(stocks.where(F.col("price_date").between(start, end)), "month")
+    reports = {
+        "crypto_annual_returns": _by_year(returns.open_to_open_returns(coins, "year")),
+        "crypto_monthly_returns": _by_month(returns.open_to_open_returns(coins, "month")),
+        "stock_annual_returns": _by_year(of_stocks(stocks, "year")),
+        "stock_monthly_returns": _marked(_by_month(stock_months), report_months),
+        "index_annual_returns": _index_years(stocks, _FIRST_INDEX_YEAR, benchmark, as_of),
+    }
+    tables = NamedTables(spark, output_folder(spark, output_dir))
+
+    def refresh(name: str) -> DataFrame:
+        old = tables.attach(name)
+        new = tables.publish(name, reports[name].drop("end_date"))
+        changes = returns.return_changes(new.limit(0) if old is None else old, new)
+        if name == "stock_annual_returns":
+            changes = changes.where(F.year("period_start").between(first_year, last_year))
+        return changes.select(F.lit(name).alias("report"), "*")
+
+    *changes, _of_index = side_by_side(spark, refresh, list(reports))
+    return union_batches(*changes)
+
+
 def index_sensitivity(
     spark: SparkSession, data_dir: str, *, benchmark: str = settings.BENCHMARK
 ) -> DataFrame:
@@ -181,6 +224,29 @@ def _crypto_returns(
     return returns.open_to_open_returns(read_assets(spark, data_dir, CRYPTO_DAILY, assets), period)
 
 
+def _stock_returns(
+    stocks: DataFrame,
+    watched: DataFrame,
+    period: str,
+    benchmark: str,
+    listing_days: Mapping[str, date],
+    as_of: datetime,
+) -> DataFrame:
+    periods = calendar(benchmark_rows(stocks, benchmark), period, as_of)
+    boundaries = returns.boundary_prices(stocks, watched, periods, period, listing_days)
+    return returns.open_to_close_returns(boundaries)
+
+
+def _index_years(stocks: DataFrame, first_year: int, benchmark: str, as_of: datetime) -> DataFrame:
+    index = benchmark_rows(stocks, benchmark).where(F.col("price_date") >= date(first_year, 1, 1))
+    itself = index.select("asset").distinct()
+    return _by_year(_stock_returns(index, itself, "year", benchmark, {}, as_of))
+
+
+def _marked(months: DataFrame, report_months: Sequence[str]) -> DataFrame:
+    return months.withColumn("in_report", year_month("month").isin(list(report_months)))
+
+
 def _watched(spark: SparkSession, data_dir: str) -> DataFrame:
     return watched_symbols(read_table(spark, data_dir, WATCHLISTS), STOCK)
 

@@ -1,30 +1,33 @@
 """Entry points that run several jobs together."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricewright.loading.intake import Intake
 from pricewright.operators import symbols
 from pricewright.operators.increments import union_batches
-from pricewright.plans import loads, modelling, prices, returns
+from pricewright.plans import modelling, prices, returns
 from pricewright.schemas import (
     COIN_SYMBOLS,
     CRYPTO_DAILY,
     FORECAST_DAILY,
     LEDGER_TRADES,
-    STOCK,
-    WATCHED_STOCKS,
     WATCHLISTS,
 )
 from pricewright.session import side_by_side
-from pricewright.sources.inputs import read_assets, read_table
-from pricewright.sources.saved_files import as_input_tables
-from pricewright.sources.tables import replace_table, working_copy
+from pricewright.sources.inputs import no_rows, read_assets, read_table
+from pricewright.sources.tables import replace_table
 from pricewright.workspace import Scratch, output_folder
 
+_GAIN = {"target": "string", "asset": "string", "time": "timestamp", "price": "double"}
+_GAIN_FIGURES = {
+    FORECAST_DAILY.name: ("issued_at AS time", "double(close_price) AS price"),
+    LEDGER_TRADES.name: ("ts AS time", "price"),
+}
+
 
 def coin_report_run(
     spark: SparkSession,
@@ -79,42 +82,51 @@ def coin_report_run(
     )
 
 
+def landing_folder_intake(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_dir: str | None = None,
+    receipts: str | None = None,
+    load_time: datetime | None = None,
+) -> DataFrame:
+    """Load the files that are new in a landing folder, and return the manifest of all its files.
+
+    The folder is `files_dir`, by default `<data_dir>/files`; `sources.landing` describes its layout
+    and the Parquet table at `receipts`. A file that an earlier run has settled is not opened again.
+
+    Each file has the `run_no` that took it in, its `rows_added` and the first `status` that applies:
+    empty, misplaced, unreadable (with a `reason`), superseded (a worksheet that was saved again
+    before that run) or loaded. Files of the first three are quarantined too.
+    """
+    with Intake(spark, data_dir, output_dir, load_time) as intake:
+        intake.take_in(files_dir or f"{data_dir}/files", receipts)
+    return intake.manifest.read()
+
+
 def saved_files_load(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     files_dir: str | None = None,
+    receipts: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
     """Load a folder of forecast CSVs, trade worksheets and watchlists into the stored tables.
 
-    The files lie in `files_dir`, by default `<data_dir>/files`; see `sources.saved_files` for the
-    layout. Returns what each table gained per asset. A later run picks up the files added since.
+    This is `landing_folder_intake`, but returns what each table gained per asset in this run.
     """
-    folder = output_folder(spark, output_dir)
-    load_time = load_time or datetime.now(timezone.utc)
-    specs = (FORECAST_DAILY, LEDGER_TRADES, WATCHED_STOCKS)
-    *_, watched = side_by_side(spark, partial(working_copy, spark, data_dir, folder), specs)
-
-    def forecasts(tables: str) -> DataFrame:
-        added = loads.forecast_csv_backfill(spark, tables, folder, load_time=load_time)
-        return added.selectExpr("asset", "issued_at AS time", "double(close_price) AS price")
-
-    def trades(tables: str) -> DataFrame:
-        loads.ledger_file_import(spark, tables, folder)
-        added = loads.ledger_sheet_load(spark, folder, folder, load_time=load_time)
-        return added.selectExpr("asset", "ts AS time", "price")
-
-    def stocks(tables: str) -> DataFrame:
-        named = symbols.watched_symbols(read_table(spark, tables, WATCHLISTS), STOCK)
-        return watched.load_missing(named, load_time).select("asset")
-
-    with as_input_tables(spark, files_dir or f"{data_dir}/files", folder) as tables:
-        gains = side_by_side(spark, lambda load: load(tables), (forecasts, trades, stocks))
-    labelled = (rows.withColumn("target", F.lit(spec.name)) for rows, spec in zip(gains, specs))
+    with Intake(spark, data_dir, output_dir, load_time) as intake:
+        intake.take_in(files_dir or f"{data_dir}/files", receipts)
+    gains = (
+        rows.selectExpr(f"'{table}' AS target", "asset", *_GAIN_FIGURES.get(table, ()))
+        for table, appends in intake.appended.items()
+        for rows in appends
+    )
     return (
-        union_batches(*labelled)
+        union_batches(no_rows(spark, _GAIN), *gains)
         .groupBy("target", "asset")
         .agg(
             F.count("*").alias("rows_added"),
@@ -125,11 +137,8 @@ def saved_files_load(
 
 
 def _chosen_coins(spark: SparkSession, data_dir: str, assets: Sequence[str] | None) -> DataFrame:
-    if assets is None:
-        watchlists = read_table(spark, data_dir, WATCHLISTS)
-        named = symbols.watched_coins(watchlists, read_table(spark, data_dir, COIN_SYMBOLS))
-    else:
-        named = spark.range(1).withColumn(
-            "asset", F.explode(F.lit(list(assets)).cast("array<string>"))
-        )
-    return named.select("asset").distinct()
+    if assets is not None:
+        return symbols.named_assets(spark, assets)
+    watchlists = read_table(spark, data_dir, WATCHLISTS)
+    watched = symbols.watched_coins(watchlists, read_table(spark, data_dir, COIN_SYMBOLS))
+    return watched.select("asset").distinct()

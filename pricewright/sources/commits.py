@@ -2,9 +2,12 @@
 
 A write is staged under `_staged`, decided by a marker in `_commits`, and then published by moving
 its entries into the folder itself. What it replaces moves to `_superseded`, which a retention
-policy may empty between runs. Readers skip names with an underscore, so they see one version at a
-stable path. A job that stops before the marker changes nothing; after it, the next writer completes
-the moves. A folder has one writer at a time.
+policy may empty between runs. A job that stops before the marker changes nothing; after it, the
+next writer completes the moves. A folder has one writer at a time.
+
+Other tools skip names with an underscore, and so find one version at a stable path. During the
+moves, or after a stop among them, they find only part of one, whereas `locations` names all of the
+new. Readers that cannot wait for a writer should use `sources.named_tables`.
 """
 
 import re
@@ -17,10 +20,14 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from pricewright.sources import files
+from pricewright.sources import files, task_files
 
 # Data files and partition folders. Nothing else in a folder is ever read or moved.
-_ENTRY = re.compile(r"part-|(commit|delivery|file_key|year)=")
+_PREFIXES = ("part-", "commit=", "delivery=", "file_key=", "year=")
+_ENTRY = re.compile("|".join(_PREFIXES))
+
+# The driver moves up to this many entries itself, which takes less than starting a job.
+_FEW_ENTRIES = 32
 
 
 @dataclass(frozen=True)
@@ -89,6 +96,13 @@ class CommitLog:
         parts = [scan(parent, list(places)) for parent, places in by_parent]
         return reduce(lambda rows, more: rows.union(more), parts) if parts else None
 
+    def is_settled(self) -> bool:
+        """Whether something has been committed, and all of it lies in the folder itself."""
+        return any(
+            not files.exists(self.spark, self.staging(last)) and not self._count(self._incoming(last))
+            for last in self.current()[-1:]
+        )
+
     def recover(self) -> list[Commit]:
         """Complete a publication that was stopped, and return the current commits. For writers."""
         current = self.current()
@@ -117,7 +131,7 @@ class CommitLog:
         """
         folder = self.staging(commit)
         yield folder
-        if commit.full or self._entries(folder):
+        if commit.full or self._count(folder):
             files.make_folder(self.spark, folder)
             self.finish(commit)
         else:
@@ -128,15 +142,31 @@ class CommitLog:
         staged, incoming = self.staging(commit), self._incoming(commit)
         if files.exists(self.spark, staged):
             older = [c for c in self._markers() if commit.since <= c.number < commit.number]
-            entries = self._entries(self.path)
-            if not commit.full:
-                replaced = {*self._entries(staged), *(c.entry for c in older)}
-                entries = [name for name in entries if name in replaced]
             retired = f"{self.path}/_superseded/{commit.name}"
-            files.move_into(self.spark, self.path, entries, retired)
+            self._move(self.path, retired, named_in=self.path if commit.full else staged)
+            folded = self._present(self.path, [c.entry for c in older])
+            files.move_into(self.spark, self.path, folded, retired)
             files.move_into(self.spark, f"{self.path}/_commits", [c.name for c in older], retired)
             files.move(self.spark, staged, incoming)
-        files.move_into(self.spark, incoming, self._entries(incoming), self.path)
+        self._move(incoming, self.path, named_in=incoming)
+
+    def _move(self, folder: str, target: str, named_in: str) -> None:
+        """Move the entries of a folder that have a namesake in `named_in`; many, from executors."""
+        n_entries = self._count(named_in)
+        if not n_entries or not self._count(folder):
+            return
+        if n_entries > _FEW_ENTRIES and task_files.can_open(self.spark, folder):
+            task_files.move_children(self.spark, folder, target, named_in, _ENTRY.match)
+        else:
+            names = self._entries(named_in)
+            present = names if folder == named_in else self._present(folder, names)
+            files.move_into(self.spark, folder, present, target)
+
+    def _present(self, folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if files.exists(self.spark, f"{folder}/{name}")]
+
+    def _count(self, folder: str) -> int:
+        return files.count(self.spark, folder, f"{{{','.join(_PREFIXES)}}}*")
 
     def _incoming(self, commit: Commit) -> str:
         return f"{self.staging(commit)}-incoming"

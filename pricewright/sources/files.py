@@ -23,10 +23,22 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def depth(spark: SparkSession, location: str) -> int:
-    """The number of names in the absolute path of a location."""
+def count(spark: SparkSession, folder: str, pattern: str) -> int:
+    """How many of a folder's children match a glob pattern, without fetching their names."""
+    return len(_matching(spark, folder, pattern))
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str, below: int) -> dict[str, int]:
+    """The bytes of each matching file in a folder that has fewer than `below`, by name."""
+    found = ((status, status.getLen()) for status in _matching(spark, folder, pattern))
+    return {status.getPath().getName(): size for status, size in found if size < below}
+
+
+def address(spark: SparkSession, location: str) -> tuple[str, str, str]:
+    """The scheme, the authority and the absolute path of a location."""
     system, path = _locate(spark, location)
-    return system.makeQualified(path).depth()
+    uri = system.makeQualified(path).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -73,6 +85,13 @@ def remove_own_folder_at_exit(spark: SparkSession, folder: str) -> None:
             system.delete(path, True)
 
 
+def _matching(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    system, path = _locate(spark, folder)
+    if not system.exists(path):
+        return []
+    return system.listStatus(path, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = _path_class(spark)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

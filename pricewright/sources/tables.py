@@ -76,6 +76,21 @@ class StoredTable:
         return versions.drop("commit")
 
 
+class LabelledTable(StoredTable):
+    """A table whose appends bear labels, so that repeating the last one changes nothing."""
+
+    def last_label(self) -> str:
+        return "".join(commit.label for commit in self.log.recover()[-1:])
+
+    def holds(self, label: str) -> bool:
+        return any(commit.label == label for commit in self.log.recover())
+
+    def write(self, rows: DataFrame, label: str) -> None:
+        if not self.holds(label):
+            self._commit(rows, self.log.begin(label=label))
+        self.fold()
+
+
 def working_copy(spark: SparkSession, data_dir: str, folder: str, spec: TableSpec) -> StoredTable:
     """The table in the output folder. The first run copies it from the input, or starts empty."""
     table = StoredTable(spark, folder, spec)
@@ -87,7 +102,8 @@ def working_copy(spark: SparkSession, data_dir: str, folder: str, spec: TableSpe
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the table's whole content and return them as written.
 
-    Readers keep getting the previous content until the new one is complete.
+    The previous content stays until the new one is written. See `sources.commits` for what readers
+    see while the two change places.
     """
     log = CommitLog(rows.sparkSession, path)
     with log.committing(log.begin(full=True)) as folder:

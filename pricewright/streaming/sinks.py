@@ -8,20 +8,12 @@ which keeps the cost of a batch flat however long the stream has run.
 from pyspark.sql import Column, DataFrame
 
 from pricewright.operators.dedupe import keep_last
-from pricewright.sources.tables import StoredTable
+from pricewright.sources.tables import LabelledTable
 
 
-class AppendSink(StoredTable):
+class AppendSink(LabelledTable):
     """A table in `<folder>/<table name>` to which each batch adds rows."""
 
-    def holds(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.log.recover())
-
-    def write(self, rows: DataFrame, label: str) -> None:
-        if not self.holds(label):
-            self._commit(rows, self.log.begin(label=label))
-        self.fold()
-
 
 class UpsertSink(AppendSink):
     """A table in which each batch replaces the rows of the keys that it changes.

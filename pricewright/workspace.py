@@ -5,16 +5,18 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricewright.session import is_local
+from pricewright.session import RELEASE_SHUFFLES, is_local
 from pricewright.sources import files
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
+# How many blocks are running in each session on a setting that one of them turned on.
+_borrowers: Counter[SparkSession] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -90,16 +92,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete a block's shuffle files at once, not at some later garbage collection."""
+    """Turn on `RELEASE_SHUFFLES` until the last such block ends, unless the session has it on.
+
+    Sessions from `build_session` do, and so are never changed.
+    """
     with _SETTING_LOCK:
-        was_on = spark.conf.get(_RELEASE_SHUFFLES) == "true"
-        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        borrows = spark in _borrowers or spark.conf.get(RELEASE_SHUFFLES) != "true"
+        if borrows:
+            _borrowers[spark] += 1
+            spark.conf.set(RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        if not was_on:
-            with _SETTING_LOCK:
-                spark.conf.set(_RELEASE_SHUFFLES, "false")
+        with _SETTING_LOCK:
+            if borrows and _borrowers[spark] > 1:
+                _borrowers[spark] -= 1
+            elif borrows:
+                del _borrowers[spark]
+                spark.conf.set(RELEASE_SHUFFLES, "false")
 
 
 def _temporary_folder() -> str:

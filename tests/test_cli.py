@@ -20,6 +20,11 @@ def test_options_take_the_types_of_the_job():
     assert (parsed.first_year, parsed.last_year) == (2020, 2024)
 
 
+def test_a_column_mapping_is_given_as_pairs():
+    options = ["foreign_lake_takeover", "in", "--columns", "Coin=asset", "Note="]
+    assert cli.build_parser(jobs()).parse_args(options).columns == {"Coin": "asset", "Note": ""}
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

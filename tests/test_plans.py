@@ -6,9 +6,11 @@ import pytest
 
 from pricewright.catalog import jobs
 from pricewright.plans import ledger, loads, prices
+from pricewright.schemas import MARKETS
+from pricewright.sources.database import Database
 from tests.support.tables import write_tables
 
-# The jobs that fit a model or follow a recurrence. All others stay inside the JVM.
+# The jobs that fit a model, follow a recurrence or inspect files. All others stay inside the JVM.
 USES_PYTHON = {
     "coin_report_run",
     "fractal_holdout_errors",
@@ -16,8 +18,12 @@ USES_PYTHON = {
     "fractal_price_forecast",
     "fractal_rolling_backtest",
     "fractal_window_comparison",
+    "lake_table_backfill",
+    "lake_year_read",
+    "landing_folder_intake",
     "ledger_average_cost",
     "recursive_price_forecast",
+    "saved_files_load",
     "snapshot_rsi_audit",
 }
 
@@ -35,14 +41,23 @@ def plan_of(capsys):
 def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     (folder / "files").mkdir()
+    (folder / "lake").mkdir()
     return write_tables(folder)
 
 
+def empty_database(spark):
+    database = Database.in_process(spark)
+    for market in MARKETS:
+        database.create_table(market.table)
+    return database.url
+
+
 @pytest.mark.parametrize("name", jobs())
 def test_a_job_handles_empty_tables_without_pairing_all_rows(
     spark, empty_dir, plan_of, written_plans, name
 ):
-    result = jobs()[name](spark, empty_dir)
+    options = {"url": empty_database(spark)} if name == "database_export_run" else {}
+    result = jobs()[name](spark, empty_dir, **options)
     plan = "".join([*written_plans, plan_of(result)])
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert name in USES_PYTHON or not re.search("InArrow|InPandas|ArrowEvalPython", plan)

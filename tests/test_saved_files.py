@@ -1,5 +1,8 @@
 """Loads from folders of plain files."""
 
+import os
+import time
+
 from pricewright.plans import loads, runs
 from pricewright.sources.tables import read_stored
 from tests.support.compare import tuples
@@ -14,6 +17,7 @@ def save(folder, texts):
     for name, text in texts.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(text.encode())
+        os.utime(folder / name, ns=(0, time.time_ns()))
 
 
 def test_files_load_in_order_of_arrival_across_runs(spark, tmp_path):

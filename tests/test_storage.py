@@ -14,6 +14,7 @@ import pytest
 from pricewright import workspace
 from pricewright.plans import exports, lake, lake_sql, loads, prices
 from pricewright.schemas import CRYPTO, MARKET_SNAPSHOT, MARKETS, STOCK_DAILY, TableSpec
+from pricewright.session import RELEASE_SHUFFLES
 from pricewright.sources import files
 from pricewright.sources.commits import Commit, CommitLog, foldable
 from pricewright.sources.database import Database
@@ -351,6 +352,23 @@ def test_a_sync_appends_missing_ids_once_and_keeps_every_digit(spark, tmp_path):
     assert again == [(*row[:-1], False) for row in synced]
 
 
+def test_a_sync_takes_a_forecast_that_was_reloaded_under_a_new_id(spark, tmp_path):
+    forecasts = [{"id": 1}, {"id": 2, "modified_at": instant("2024-12-01")}]
+    synced = exports.database_sync(spark, write_tables(tmp_path, forecast_daily=forecasts))
+    assert tuples(synced, "id", "added") == [(1, False), (2, True)]
+
+
+def test_a_foreign_session_gets_its_setting_back_after_the_last_of_several_writes(spark):
+    session = spark.newSession()
+    session.conf.set(RELEASE_SHUFFLES, "false")
+    first, second = (workspace._releasing_shuffles(session) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(RELEASE_SHUFFLES) == "true"
+    assert session.conf.get(RELEASE_SHUFFLES) == "false"
+
+
 def test_a_load_releases_its_intermediate_tables(spark, tiny_dir, tmp_path):
     shared = Path(workspace.shared_folder(spark))
     before = set(shared.iterdir())

@@ -282,3 +282,9 @@ def test_the_report_run_stores_nine_reports_for_the_watched_coins(spark, run, tm
     assert [row[::2] for row in summary if row[0] != "A"] == [("NEW", 0, None)] * 9
     assert {path.name for path in (tmp_path / "out").iterdir()} == {row[1] for row in summary}
     assert tuples(read_stored(spark, f"{tmp_path}/out/daily_change_stats"), "asset") == [("A",)]
+
+
+def test_the_largest_coin_is_told_by_the_last_digit_of_its_cap(run):
+    caps = {"A": "9" * 20 + "." + "9" * 17 + "8", "B": "9" * 20 + "." + "9" * 18, "D": "0.5"}
+    coins = [{"asset": asset, "market_cap": cap} for asset, cap in (caps | {"C": caps["B"]}).items()]
+    assert "B" in run(prices.crypto_market_index, crypto_daily=coins)[0]

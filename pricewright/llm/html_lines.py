@@ -2,7 +2,6 @@
 
 import html
 import re
-from collections.abc import Collection
 from dataclasses import dataclass
 
 # A comment, a declaration or a tag. Each runs to the end of the page if it is never closed.
@@ -12,7 +11,6 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Elements whose content is not markup and is never shown as text.
 _RAW = {
@@ -20,15 +18,15 @@ _RAW = {
     for name in "script style title textarea noscript iframe".split()
 }
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that lay a page out, elements that divide running text, and page furniture.
-_CONTAINERS = frozenset("article body center div form html main section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = frozenset("aside dialog footer header menu nav".split())
+# Elements that lay a page out, elements that show no text, and elements that end a line.
+_CONTAINERS = frozenset(
+    "article aside body center dialog div footer form header html main menu nav section td".split()
+)
 _WIDGETS = frozenset("audio button canvas object select svg template video".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = (
     _CONTAINERS
-    | _HEADINGS
-    | _FURNITURE
+    | HEADINGS
     | frozenset(
         """address blockquote br caption dd details dl dt fieldset figcaption figure hr li ol p pre
         summary table tbody tfoot th thead tr ul""".split()
@@ -44,51 +42,58 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Words in a class, id or role that name furniture, and words that turn such a name into a mere
-# description of the page, as in `has-sidebar`.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply respond share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An open element. `cover` is the innermost one around it, itself included, that hides text."""
+    """An element, with the innermost `block`, `container` and `article` around it or itself.
+
+    It holds the elements numbered from its own `number` to `last`, and lies in `depth` containers.
+    """
 
     tag: str
-    kind: str = ""
+    attributes: dict[str, str]
+    number: int = 0
+    last: float = float("inf")
     parent: "Element | None" = None
-    cover: "Element | None" = None
     block: "Element | None" = None
     container: "Element | None" = None
     article: "Element | None" = None
+    depth: int = 0
+    hidden: bool = False
     in_link: bool = False
     has_blocks: bool = False
-    number: int = 0
+
+    def holds(self, other: "Element") -> bool:
+        return self.number <= other.number <= self.last
 
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, how many of its characters are in links, and its element."""
+    """The text of one block and how many of its characters are in links.
+
+    `shared_depth` counts the containers that it has in common with the line before.
+    """
 
     text: str
     link_chars: int
     block: Element
+    shared_depth: int
 
+    @property
+    def box(self) -> Element:
+        """Its container, unless that holds only text and so is a paragraph of the next one."""
+        box = self.block.container
+        is_paragraph = box.tag in ("div", "td", "center") and not box.has_blocks
+        return box.parent.container if is_paragraph and box.article is not box else box
 
-def text_lines(page: str, wrappers: Collection[int] = ()) -> tuple[list[Line], set[int]]:
-    """The page's visible blocks in order, without scripts, styles and marked furniture.
 
-    Also returns the numbers of the elements that hid a headline. Given back as `wrappers`, they no
-    longer count as furniture for their names alone. The work is linear in the length of the page,
-    however deep or broken its markup is.
+def text_lines(page: str) -> tuple[list[Line], list[Element]]:
+    """All visible blocks of a page in order, and its elements by their numbers.
+
+    The work is linear in the length of the page, however deep or broken its markup is.
     """
-    reader, position = _Reader(wrappers), 0
+    reader, position = _Reader(), 0
     while tag := _MARKUP.search(page, position):
         reader.text(page[position : tag.start()])
         position = tag.end()
@@ -104,31 +109,30 @@ def text_lines(page: str, wrappers: Collection[int] = ()) -> tuple[list[Line], s
             reader.open(name, attributes)
     reader.text(page[position:])
     reader.end_line()
-    return reader.lines, reader.headline_covers
+    return reader.lines, reader.elements
 
 
 class _Reader:
-    def __init__(self, wrappers: Collection[int]):
-        root = Element("")
-        root.block = root.container = root
-        self.top = root
+    def __init__(self):
+        self.top = Element("", {})
+        self.top.block = self.top.container = self.top
+        self.elements = [self.top]
         self.lines: list[Line] = []
-        self.headline_covers: set[int] = set()
-        self._wrappers = wrappers
-        self._n_opened = 0
         self._open_tags: dict[str, int] = {}
         self._parts: list[str] = []
         self._link_chars = 0
+        self._shared_depth = 0
 
     def text(self, raw: str) -> None:
-        if raw and not self.top.cover:
+        if raw and not self.top.hidden:
             self._parts.append(text := _decoded(raw))
             if self.top.in_link:
                 self._link_chars += len(" ".join(text.split()))
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.lines.append(Line(text, self._link_chars, self.top.block))
+            self.lines.append(Line(text, self._link_chars, self.top.block, self._shared_depth))
+            self._shared_depth = self.top.depth
         self._parts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -145,21 +149,15 @@ class _Reader:
         values = {
             name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)
         }
-        self._n_opened += 1
-        element = Element(tag, values.get("class", ""), parent, parent.cover, number=self._n_opened)
+        element = Element(tag, values, len(self.elements), parent=parent)
+        element.depth = parent.depth + (tag in _CONTAINERS)
         element.block = element if tag in _BLOCKS else parent.block
         element.container = element if tag in _CONTAINERS else parent.container
         is_article = tag in ("article", "main") or values.get("role") in ("article", "main")
         element.article = element if is_article else parent.article
         element.in_link = parent.in_link and tag != "p" or tag == "a" and "href" in values
-        if _hides_text(tag, values, element.number in self._wrappers):
-            element.cover = element
-        else:
-            _uncover(element)
-        cover = element.cover if tag == "h1" else None
-        while cover and cover.number not in self.headline_covers:
-            self.headline_covers.add(cover.number)
-            cover = cover.parent.cover
+        element.hidden = parent.hidden or _is_hidden(tag, values)
+        self.elements.append(element)
         self._open_tags[tag] = self._open_tags.get(tag, 0) + 1
         self.top = element
 
@@ -171,37 +169,16 @@ class _Reader:
             if closed.block is closed:
                 self.end_line()
             self._open_tags[closed.tag] -= 1
-            self.top = closed.parent
+            closed.last, self.top = len(self.elements) - 1, closed.parent
+            self._shared_depth = min(self._shared_depth, self.top.depth)
             if closed.tag == tag:
                 return
 
 
-def _hides_text(tag: str, attributes: dict[str, str], is_wrapper: bool) -> bool:
-    if tag in _FURNITURE or tag in _WIDGETS or tag == "form" and not is_wrapper:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    if "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    return not is_wrapper and tag not in _HEADINGS and any(map(_names_furniture, names))
-
-
-def _names_furniture(name: str) -> bool:
-    words = {word.lower() for word in _NAME_WORD.findall(name)}
-    return bool(words & _FURNITURE_WORDS) and not words & _DESCRIBING_WORDS
-
-
-def _uncover(element: Element) -> None:
-    """Show an article's own headline, and an article whose wrapper only looks like furniture."""
-    cover, article = element.cover, element.article
-    if not cover or cover.parent.cover:
-        return
-    is_header = cover.tag == "header" or "header" in cover.kind
-    if element.tag == "main" or element.tag in _HEADINGS and is_header and cover.parent.article:
-        element.cover = None
-    elif element.tag == "h1" and element.parent is article and cover.tag in ("div", "form"):
-        element.cover = article.cover = None
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "")
+    unshown = "hidden" in attributes or "display:none" in style
+    return tag in _WIDGETS or unshown and tag not in ("html", "body", "main")
 
 
 def _decoded(raw: str) -> str:

@@ -1,24 +1,36 @@
 """Extracting the main text of web pages by their line-block distribution.
 
-With the markup stripped, a page is a list of lines, blank where one part of the layout ends and
-another begins. The text lengths are summed over a sliding window of lines. That sum surges where
-running text starts and dives to zero where it ends, and the text between the two is kept.
+With the markup stripped, a page is a list of lines, of which the tags that lay it out leave blank
+ones. The text lengths are summed over a sliding window of lines. That sum surges where running text
+starts and dives to zero where it ends, and the text between the two is kept. Links add nothing to a
+line's length, and `html_hints` may lower it.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewright.llm.html_lines import Element, Line, text_lines
+from pricewright.llm.html_hints import FULL, NONE, element_weights, reads_as_prose
+from pricewright.llm.html_lines import HEADINGS, Element, Line, text_lines
 from pricewright.llm.words import by_chunks
 
-# A line with more than this share of its characters in links counts as blank.
+# A line with more than this share of its characters in links has no length.
 _LINK_SHARE = 0.7
 _WHOLE_PAGE = ("", "html", "body")
+_PLAIN_BLOCKS = (*_WHOLE_PAGE, "div", "p")
+
+
+class Stretch(NamedTuple):
+    """The lines from a rise of the distribution to its dive, and those over which it surges."""
+
+    lines: range
+    dense: range
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -42,106 +54,174 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """A page's article: its blocks in order, decoded, with single spaces within and between them.
 
-    A stretch surges if `window` of its lines hold `surge` characters. The article is the surging
-    stretch with the most text, preferring one that the page marks as an article or gives a
-    headline, together with the stretches that continue it or are set into it. Where nothing surges,
-    any stretch will do. If that leaves nothing like an article, the page is read again in case an
-    element around its headline only has the name of furniture, as in `class="sidebar-right"`.
+    A stretch surges where `window` of its lines hold `surge` characters. The article is the surging
+    stretch with the most text, preferring one that has a headline or is marked as an article,
+    together with the surging ones that continue it beyond a gap and the text between them. It also
+    keeps the sparse text inside its own box, and where nothing surges the best stretch will do.
     """
-    lines, wrappers = text_lines(page)
-    text, convincing = _article(lines, window, surge)
-    if convincing or not wrappers:
-        return text
-    unwrapped, _ = _article(text_lines(page, wrappers)[0], window, surge)
-    # Anything shorter may as well be the site's name and motto.
-    return unwrapped if len(unwrapped) >= 2 * surge else text
-
-
-def _article(lines: list[Line], window: int, surge: int) -> tuple[str, bool]:
-    """The text of the best stretch and its parts, and if it surges, is marked or has a title."""
-    stretches = list(_stretches(_spaced(lines, window), window))
-    if not stretches:
-        return "", False
-    main = max(stretches, key=lambda stretch: stretch.rank(surge))
-    parts = {part.number for part in stretches if part is main or part.continues(main, surge)}
-    own = [part.number for part in stretches if part.box is main.box and part.number in parts]
-    parts.update(range(own[0], own[-1]))
-    text = " ".join(line.text for number in sorted(parts) for line in stretches[number].lines)
-    return text, main.peak >= surge or main.article is not None or main.is_titled
-
-
-@dataclass
-class _Stretch:
-    """The lines from a rise of the distribution to its next dive, and its highest value there."""
-
-    number: int
-    lines: list[Line]
-    peak: int
-
-    def __post_init__(self):
-        self.article = self.lines[0].block.article
-        self.box = _box(self.lines[0])
-        self.has_headline = any(line.block.tag == "h1" for line in self.lines)
-        self.is_titled = self.has_headline and len(self.lines) > 1
-
-    def rank(self, surge: int) -> tuple:
-        marked, surges = self.article is not None, self.peak >= surge
-        is_article = marked and self.article.tag == "article"
-        size = sum(map(_length, self.lines))
-        return marked and self.is_titled, surges, marked, self.is_titled, is_article, size
-
-    def continues(self, main: "_Stretch", surge: int) -> bool:
-        """Whether this is the article's headline, or more of it beyond a gap in the layout."""
-        if self.article is not main.article:
-            return False
-        if main.article and main.article.tag == "article":
-            return True
-        if self.has_headline and self.number == main.number - 1:
-            return True
-        ours, theirs, surges = self.box, main.box, self.peak >= surge
-        if theirs.tag in _WHOLE_PAGE or ours.tag in _WHOLE_PAGE:
-            return ours is theirs and surges
-        is_inside = ours.parent.container is theirs
-        is_alike = (ours.parent, ours.tag, ours.kind) == (theirs.parent, theirs.tag, theirs.kind)
-        is_named = bool(ours.kind) or ours.tag == "section"
-        return ours is theirs or surges and (is_inside or is_alike and is_named)
-
-
-def _spaced(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines with a window of blank ones wherever the layout's box changes."""
-    spaced: list[Line | None] = []
-    box = None
-    for line in lines:
-        if _box(line) is not box:
-            spaced += [None] * window
-            box = _box(line)
-        spaced.append(line)
-    return spaced + [None] * window
-
-
-def _stretches(lines: list[Line | None], window: int) -> Iterator[_Stretch]:
-    lengths = list(map(_length, lines))
-    totals = [0, *accumulate(lengths)]
+    layout = _Layout(page, window, surge)
+    found = [s for s in stretches(layout.lengths, window, surge) if s.dense or layout.is_trusted(s)]
+    if not found:
+        return ""
+    main = max(found, key=layout.rank)
+    box = layout.main_box(main)
+    parts = [layout.extent(part) for part in found if part is main or layout.continues(part, box)]
+    ends = [parts[0][0], parts[-1][-1], *layout.inside(box)]
+    article = range(min(ends), max(ends) + 1)
+    kept = [place for stretch in found for place in stretch.lines if place in article]
+    places = (*layout.headline_before(kept[0]), *kept)
+    return " ".join(layout.lines[place].text for place in places if layout.weights[place])
+
+
+def stretches(lengths: Sequence[float], window: int, surge: int) -> Iterator[Stretch]:
+    """Cut the lines at every dive of the sum of `window` lengths to zero."""
+
+    def end_of_surge(start: int) -> int:
+        return bisect_left(totals, totals[start] + surge, start + 1)
+
+    totals = list(accumulate([0, *lengths, *[0] * window]))
     blocks = [after - before for before, after in zip(totals, totals[window:])]
-    number, rise = 0, None
-    for position, block in enumerate(blocks):
-        if rise is None and lengths[position]:
-            rise = position
+    rise = None
+    for place, block in enumerate(blocks):
+        if rise is None and block and lengths[place]:
+            rise = place
         elif rise is not None and not block:
-            yield _Stretch(number, lines[rise:position], max(blocks[rise:position]))
-            number, rise = number + 1, None
+            surging = [start for start in range(rise, place) if blocks[start] >= surge]
+            dense = range(0)
+            if surging:
+                # Leave out the lines that the first and the last window can do without.
+                first_end = end_of_surge(surging[0])
+                first = max(at for at in surging[:window] if end_of_surge(at) == first_end)
+                dense = range(first, end_of_surge(surging[-1]))
+            yield Stretch(range(rise, place), dense)
+            rise = None
+
+
+class _Layout:
+    """A page's `lines`, None where blank, with their hints' `weights` and their `lengths`."""
+
+    def __init__(self, page: str, window: int, surge: int):
+        lines, elements = text_lines(page)
+        by_element = element_weights(elements, lines)
+        self._window, self._paths = window, _path_numbers(elements)
+        self.lines: list[Line | None] = []
+        for before, line in zip([*lines[:1], *lines], lines):
+            same_standing = by_element[before.block.number] == by_element[line.block.number]
+            blanks = _blanks_between(before, line, window) if same_standing else window
+            self.lines += [*[None] * blanks, line]
+        self.weights = [
+            by_element[line.block.number] if line and not _is_byline(line, surge) else NONE
+            for line in self.lines
+        ]
+        self.lengths = [w and w * _own_length(line) for w, line in zip(self.weights, self.lines)]
+
+    def is_trusted(self, stretch: Stretch) -> bool:
+        return any(self.weights[place] == FULL for place in stretch.lines)
+
+    def rank(self, stretch: Stretch) -> tuple:
+        places, article = self.extent(stretch), self.main_box(stretch).article
+        is_titled = len(places) > 1 and any(map(self._is_headline, places))
+        marked, is_article = bool(article), bool(article) and article.tag == "article"
+        size = sum(self.lengths[places.start : places.stop])
+        surges, trusted = bool(stretch.dense), self.is_trusted(stretch)
+        return marked and is_titled, surges, marked, trusted, is_titled, is_article, size
+
+    def main_box(self, stretch: Stretch) -> Element:
+        """The box that has most of a stretch's text."""
+        return self._sizes(stretch).most_common(1)[0][0]
+
+    def continues(self, stretch: Stretch, main: Element) -> bool:
+        """Whether a stretch surges in the main box's article, or else in or like that box."""
+        box = self.main_box(stretch)
+        is_related = box.article is main.article and (main.article or self._is_akin(box, main))
+        return bool(stretch.dense and is_related)
+
+    def extent(self, stretch: Stretch) -> range:
+        """The dense lines, and the short ones next to them in their box.
+
+        What lies before the headline's box, or in a minor box of another kind at either end, is
+        left out.
+        """
+        if not stretch.dense:
+            return stretch.lines
+        sizes, main = self._sizes(stretch), self.main_box(stretch)
+        titled = {self.lines[place].box for place in stretch.lines if self._is_headline(place)}
+        own = titled | {b for b in sizes if 2 * sizes[b] >= sizes[main] or self._is_akin(b, main)}
+        places = [at for at in stretch.dense if self.lines[at] and self.lines[at].box in own]
+        start, end = places[0], places[-1] + 1
+        while start > stretch.lines.start and _adjoins(self.lines[start - 1]):
+            start -= 1
+        while end < stretch.lines.stop and _adjoins(self.lines[end]):
+            end += 1
+        headline = next(filter(self._is_headline, range(start, end)), start)
+        opens_box = not self.lines[headline - 1]
+        comes_early = sum(self.lengths[start:headline]) < sum(self.lengths[headline:end])
+        return range(headline if opens_box and comes_early else start, end)
+
+    def inside(self, main: Element) -> list[int]:
+        """The undoubted lines of the article, or of a main box that is only a part of the page."""
+        box = main.article if main.article and main.article.tag == "article" else main
+        held = [bool(line) and box.holds(line.block) for line in self.lines]
+        if not box.article and (box.tag in _WHOLE_PAGE or held[0] and held[-1]):
+            return []
+        return [at for at, own in enumerate(held) if own and self.weights[at] == FULL]
+
+    def headline_before(self, start: int) -> list[int]:
+        """The headline that stands just before a text without a heading, in a box of its own."""
+        if self.lines[start].block.tag in HEADINGS:
+            return []
+        nearby = [place for place in range(start) if self.lines[place]][-self._window :]
+        return [at for at in nearby if self._is_headline(at) and not self._is_site_name(at)][-1:]
+
+    def _sizes(self, stretch: Stretch) -> Counter[Element]:
+        sizes = Counter()
+        for place in filter(self.lengths.__getitem__, stretch.dense or stretch.lines):
+            sizes[self.lines[place].box] += self.lengths[place]
+        return sizes
+
+    def _is_akin(self, box: Element, main: Element) -> bool:
+        is_inside = main.tag not in _WHOLE_PAGE and main.holds(box)
+        return is_inside or self._paths[box.number] == self._paths[main.number]
+
+    def _is_site_name(self, place: int) -> bool:
+        box = self.lines[place].box
+        return self.weights[place] < FULL and (box.parent or box).container.tag in _WHOLE_PAGE
+
+    def _is_headline(self, place: int) -> bool:
+        return bool(self.weights[place]) and self.lines[place].block.tag == "h1"
+
+
+def _blanks_between(before: Line, line: Line, window: int) -> int:
+    """One per box that ends or begins, and at least two; a whole window at an article's edge."""
+    if before.box is line.box:
+        return 0
+    if before.block.article is not line.block.article:
+        return window
+    depths = before.box.depth, line.box.depth
+    return min(max(sum(depths) - 2 * min(line.shared_depth, *depths), 2), window)
 
 
-def _length(line: Line | None) -> int:
-    if line is None:
-        return 0
-    if line.link_chars > _LINK_SHARE * len(line.text):
-        return int(line.block.tag == "h1" and line.block.article is not None)
-    return len(line.text) - line.link_chars
+def _own_length(line: Line) -> int:
+    """The characters outside links. A link that is a paragraph of an article still has 1."""
+    if line.link_chars <= _LINK_SHARE * len(line.text):
+        return len(line.text) - line.link_chars
+    return int(bool(line.block.article) and line.block.tag not in ("div", "li"))
+
+
+def _is_byline(line: Line, surge: int) -> bool:
+    return line.box.tag == "header" and len(line.text) < surge and not reads_as_prose(line)
+
+
+def _adjoins(line: Line | None) -> bool:
+    """Where no box bounds the text, it ends at the first loose fragment."""
+    is_loose = line and line.box.tag in _WHOLE_PAGE and line.block.tag in _PLAIN_BLOCKS
+    return bool(line) and (not is_loose or reads_as_prose(line))
 
 
-def _box(line: Line) -> Element:
-    """The container around a line. One that holds only text is a paragraph of its own container."""
-    box = line.block.container
-    is_paragraph = box.parent and not box.has_blocks and box.article is not box
-    return box.parent.container if is_paragraph else box
+def _path_numbers(elements: list[Element]) -> list[int]:
+    """Equal numbers for the elements that are reached through the same tags and classes."""
+    numbers, known = [0], {}
+    for element in elements[1:]:
+        step = numbers[element.parent.number], element.tag, element.attributes.get("class")
+        numbers.append(known.setdefault(step, len(known) + 1))
+    return numbers

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pricewright.llm.secret_candidates import CREDENTIAL_ENDINGS, PASSWORD_ENDINGS
+
 # Common words of English and of program text. Random strings contain few of them.
 DICTIONARY = tuple(
     """
@@ -36,9 +38,21 @@ _PUBLIC_WORDS = (
     r"sha\d*|md5|hash|checksum|digest|commit|revision|etag|fingerprint|uuid|id|version|public|order"
     r"|ssh-\w+"
 )
-# Last words of a name that leave no doubt, unlike the `key` of `keyCode` or of `sort_key`.
-_CREDENTIAL_ENDINGS = (
-    r"secret|token|passw(?:or)?d|passphrase|_pass|pwd|bearer|(?:api|access|private|secret).?key"
+# Values that program text and forms put after a credential's name, and the small words of prose.
+_KEYWORDS = (
+    r"(?i)^(?:any|bool|boolean|bytes|changeme|empty|false|hidden|int|nil|no|none|null|off|on"
+    r"|optional|pw|pwd|required|str|string|text|true|undefined|unset|varchar|yes)\b[^a-z]*$"
+)
+_PROSE_WORDS = (
+    r"(?i)(?<!\S)(?:a|and|are|at|be|enter|for|has|if|in|invalid|is|must|new|not|of|or|please|the|to"
+    r"|was|you|your)(?!\S)"
+)
+# How placeholders, variables and calls begin or end.
+_TEMPLATE = r"^(?:[<{\[]|\$[({]|\$[A-Za-z_]+$|%[(s]|[a-zA-Z_.]+[(\[])|[>}\])]$"
+# Commands up to the option that takes a password.
+_LOGIN_COMMAND = (
+    r"(?:(?:mysql|mariadb)[^\n]* -p|(?:sshpass|login|mongo)[^\n]* -p ?|redis-cli[^\n]* -a "
+    r"""|(?:curl|wget|http)[^\n]* (?:-u|--user)[ =]*["']?[^\s:]+:)["']?\z"""
 )
 # What may stand between a name and its value: a linking word, a few marks and any white space.
 _UP_TO_VALUE = r"(?:\W++(?:is|value|str|string|basic))?(?:\s*+[^\w\s]){0,6}\s*+\z"
@@ -68,16 +82,22 @@ def features(finding: Column, dictionary: Sequence[str]) -> dict[str, Column]:
         "digits": share("[0-9]+"),
         "capitals": share("[A-Z]+"),
         "separators": share(r"[-_./:]+"),
+        "symbols": share(r"[!#$%&*+?@^~]+"),
+        "spaces": share(" +"),
         "dictionary_coverage": share(f"(?i){words}"),
         "issuer_prefix": candidate.rlike(_ISSUER_PREFIX),
-        "template": candidate.rlike(r"^[$<{%\[]|[>}\])]$"),
+        "template": candidate.rlike(_TEMPLATE),
+        "wording": candidate.rlike(_KEYWORDS) | candidate.rlike(_PROSE_WORDS),
         "sample_path": path.rlike(_SAMPLE_PATHS),
         "settings_path": path.rlike(_SETTINGS_PATHS),
         "credential_name": before.rlike(rf"(?i)(?:{_CREDENTIAL_WORDS})\w*{_UP_TO_VALUE}"),
-        "credential_ending": before.rlike(rf"(?i)(?:{_CREDENTIAL_ENDINGS})\d*{_UP_TO_VALUE}"),
+        "credential_ending": before.rlike(rf"(?i)(?:{CREDENTIAL_ENDINGS})\d*{_UP_TO_VALUE}"),
+        "password_ending": before.rlike(rf"(?i)(?:{PASSWORD_ENDINGS})\d*{_UP_TO_VALUE}"),
         "public_name": before.rlike(rf"(?i)(?<![a-z])(?:{_PUBLIC_WORDS})(?:.?key)?{_UP_TO_VALUE}"),
         "assigned": before.rlike(r"""[=:]\s*["']?\z"""),
-        "url_password": before.rlike(r"://[^\s:/]*:\z") & after.startswith("@"),
+        "literal": before.rlike(r"""(?:["'`>]|[A-Z]=)\z"""),
+        "login": before.rlike(r"://[^\s:/]*:\z") & after.startswith("@")
+        | before.rlike(_LOGIN_COMMAND),
         "called_an_example": after.rlike(r"(?i)^[^\n]*(?:example|dummy|fake|placeholder)"),
     }
     return {name: value.cast("double") for name, value in found.items()}

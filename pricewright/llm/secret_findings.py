@@ -30,7 +30,7 @@ _PRIVATE_KEYS = tuple(
     f"-----BEGIN {kind}PRIVATE KEY-----\n{body}\n-----END {kind}PRIVATE KEY-----"
     for kind in ("", "RSA ", "EC ", "OPENSSH ")
     for body in ("{base64:22}==", "{base64:64}", "{base64:64}\n{mixed:64}\n" * 6)
-)
+) + ("-----BEGIN RSA PRIVATE KEY-----\n{base64:64}\n{mixed:30}",)
 _RANDOM = (
     "{hex:16}",
     "{hex:32}",
@@ -49,6 +49,21 @@ _RANDOM = (
 _PASSWORDS = (
     "{mixed:8}", "{mixed:10}!", "{mixed:5}#{digits:3}", "{lower:7}{digits:3}", "{mixed:14}"
 )
+_CHOSEN_PASSWORDS = (
+    "{lower:6}{digits:1}",
+    "{lower:3}{digits:2}",
+    "{lower:2}{upper:1}{digits:1}${lower:1}",
+    "{mixed:3}!",
+    "{word}{digits:3}",
+    "{mixed:3}{word}!",
+    "{lower:7}-{lower:3}-{digits:2}",
+    "{WORD:1}{lower:5}{digits:4}!",
+    "{mixed:8}&{base64:8}",
+    "{mixed:4}/{upper:3}@{lower:4}",
+    "{mixed:5},{upper:2};{lower:3}={digits:2}",
+)
+_PASSPHRASES = ("{lower:7} {word} {mixed:5}", "{lower:6} {lower:4} {lower:7} {lower:5}")
+_PLAIN_WORDS = ("{lower:9}", "{lower:6}", "{lower:4}", "{digits:6}")
 _IDENTIFIERS = (
     "{lower:4}{digits:1}_{word}_{lower:2}",
     "{lower:5}{digits:1}_{lower:3}{digits:3}",
@@ -80,7 +95,18 @@ _HARMLESS = (
     "{digits:8}",
     "{digits:16}",
     "{digits:4}-{digits:4}-{digits:4}-{digits:4}",
-    "{lower:9}",
+    "{word}",
+    "{word}({lower:4}",
+    "${lower:4}",
+    "***",
+    "...",
+    "0",
+)
+_WORDING = (
+    *"true False null None str string required".split(),
+    "Enter your {lower:8}",
+    "{lower:5} must be at least {digits:1} {lower:9}",
+    "{lower:7} for {lower:3} {lower:5}",
 )
 
 # Shapes of the text around a value, which stands at the `@@`.
@@ -99,6 +125,20 @@ _AS_CREDENTIAL = (
     "{word}('{OTHER}_PASSWORD', '@@')",
     "postgres://{word}:@@@{other}.example.com",
 )
+_AS_PASSWORD_LITERAL = (
+    'password: "@@"\n',
+    "{word}_passphrase = '@@'\n",
+    "{WORD}_PASSWORD=@@\n",
+    '"pwd": "@@",',
+)
+_AS_PASSWORD = ("password=@@\n", "{word}.passwd = @@\n", "password: @@\n", "{word} --password @@ ")
+_AS_LOGIN = (
+    "curl -u {word}:@@ https://",
+    "mysql -u {word} -p@@ {other}",
+    "sshpass -p '@@' ssh",
+    "amqp://{word}:@@@{other}.example.com",
+)
+_AS_OPTION = ("{word} -p@@ {other}", "{word} -p @@\n", "{word} run -u {digits:4}:@@ ", "ls -a@@\n")
 _AS_EITHER = (
     'key = "@@"\n',
     "<key>@@</key>",
@@ -132,6 +172,13 @@ _CASES = (
     (_ISSUED + _PRIVATE_KEYS, _AS_CREDENTIAL + _IN_PROSE * 3, _PATHS, True),
     (_RANDOM, _AS_CREDENTIAL + _AS_EITHER * 2, _PATHS, True),
     (_RANDOM + _PASSWORDS * 3, _AS_CREDENTIAL, _PATHS, True),
+    (_CHOSEN_PASSWORDS, _AS_CREDENTIAL + _AS_PASSWORD * 3, _PATHS, True),
+    (_CHOSEN_PASSWORDS + _PASSPHRASES * 4, _AS_PASSWORD_LITERAL + _AS_PASSWORD, _PATHS, True),
+    (_CHOSEN_PASSWORDS + _PLAIN_WORDS * 2, _AS_PASSWORD_LITERAL + _AS_LOGIN, _PATHS, True),
+    (_RANDOM + _PASSWORDS * 2, _AS_LOGIN, _PATHS, True),
+    (_WORDING + _HARMLESS[:6], _AS_PASSWORD_LITERAL + _AS_PASSWORD + _AS_LOGIN, _PATHS, False),
+    (_PLAIN_WORDS * 2 + _WORDING, _AS_PASSWORD + _AS_EITHER + _AS_CREDENTIAL[:2], _PATHS, False),
+    (_CHOSEN_PASSWORDS + _PLAIN_WORDS + _IDENTIFIERS, _AS_OPTION + _IN_PROSE, _PATHS, False),
     (_RANDOM + _PASSWORDS, _AS_PUBLIC + _IN_PROSE, _PATHS + ("{word}.lock",), False),
     (_IDENTIFIERS * 3 + _HARMLESS, _AS_EITHER, _PATHS, False),
     (_HARMLESS, _AS_CREDENTIAL, _PATHS + ("tests/{word}.py",), False),

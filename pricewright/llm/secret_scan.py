@@ -1,6 +1,6 @@
 """Finding and redacting credentials, with a random forest that removes false positives.
 
-A generous pattern proposes candidates. The forest is trained by Spark ML on labelled findings and
+Generous patterns propose candidates. The forest is trained by Spark ML on labelled findings and
 then compiled into one SQL expression, so a scan runs in the JVM and redaction needs no shuffle.
 """
 
@@ -15,31 +15,11 @@ from pyspark.sql import functions as F
 
 from pricewright.functions.columns import all_but_first, all_but_last, once
 from pricewright.llm.frames import DOCUMENT_KEY, restored, set_aside, text_hash
+from pricewright.llm.secret_candidates import with_candidates
 from pricewright.llm.secret_features import DICTIONARY, features
 from pricewright.workspace import cached
 
-_KEY_KIND = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
-_KEY_HEADERS = r"(?:\r?\n[\w-]++: (?:(?!-----).)*+)*+"
-_HAS_DIGIT = r"(?=[^\s\d]{0,64}+\d)"
-_SHAPES = (
-    # a private key block
-    rf"-----BEGIN {_KEY_KIND}{_KEY_HEADERS}[\w+/=\s\\]*+-----END {_KEY_KIND}",
-    # an assigned value in quotes
-    r"""(?<=["'`])(?<=(?:[=:]|=>)\s{0,12}.)[^\s"'`]{6,}+(?=["'`])""",
-    # any other value with a digit, in quotes or between tags
-    rf"""(?<=["'`>]){_HAS_DIGIT}[^\s"'`<>=:\\]{{8,}}+(?=["'`]|</)""",
-    # the password of a URL
-    r"(?<=:)[^\s:@/]{6,}+(?=@)",
-    # a bare value that is assigned, or that has a digit and is aligned or announced in words
-    rf"(?:(?<=[=:] |=)|{_HAS_DIGIT}(?<=[=:][ \t]{{1,24}}|(?:Bearer|password|secret|token| is) ))"
-    r"""[^\s"'`=,;&]{8,}+={0,2}""",
-    # a long token with a digit or an inner capital, anywhere
-    r"(?<![_+/-])(?=[\w+/-]{16})(?=[\w+/-]+?[A-Z0-9])[\w+/-]++(?:\.[\w+/-]{8,}+)*+={0,2}",
-)
-# No candidate starts inside a word, which rules out most positions at once. Nor is a whole URL one,
-# since that would hide the password or token inside it.
-_CANDIDATE = rf"(?<!\p{{Alnum}})(?=\S{{6}})(?![a-z]{{2,12}}+://)(?:{'|'.join(_SHAPES)})"
-_CONTEXT_CHARS = 48
+_CONTEXT_CHARS = 128
 
 
 @dataclass(frozen=True)
@@ -55,7 +35,7 @@ class SecretFilter:
         findings: DataFrame,
         dictionary: Sequence[str] = DICTIONARY,
         n_trees: int = 24,
-        max_depth: int = 8,
+        max_depth: int = 11,
         max_findings: int = 50_000,
         seed: int = 0,
     ) -> "SecretFilter":
@@ -142,9 +122,6 @@ def _path(column: str | None) -> Column:
 
 def _scored(rows: DataFrame, model: SecretFilter) -> DataFrame:
     """Cut `text` into `candidates` and the `gaps` around them; add `findings` and `scores`."""
-    matches = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_CANDIDATE), 0)
-    gaps = F.when(F.size("candidates") > 0, F.split("text", _CANDIDATE)).otherwise(F.array("text"))
-    cut = rows.withColumn("candidates", once(matches)).withColumn("gaps", once(gaps))
     sides = (
         # A long name is a candidate itself, and still has to announce the value after it.
         all_but_last(F.array_prepend("candidates", "")).alias("previous"),
@@ -153,7 +130,7 @@ def _scored(rows: DataFrame, model: SecretFilter) -> DataFrame:
     )
 
     def finding(part: Column) -> Column:
-        before = F.concat(part["previous"], part["left"])
+        before = F.regexp_replace(F.concat(part["previous"], part["left"]), r"[ \t]{2,}", " ")
         return F.struct(
             part["candidates"].alias("candidate"),
             F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
@@ -165,7 +142,8 @@ def _scored(rows: DataFrame, model: SecretFilter) -> DataFrame:
         return F.struct(*(v.alias(name) for name, v in features(found, model.dictionary).items()))
 
     return (
-        cut.withColumn("findings", F.transform(F.arrays_zip("candidates", *sides), finding))
+        with_candidates(rows)
+        .withColumn("findings", F.transform(F.arrays_zip("candidates", *sides), finding))
         .withColumn("features", F.transform("findings", described))
         .withColumn("scores", once(F.expr(f"transform(features, f -> {model.sql})")))
     )

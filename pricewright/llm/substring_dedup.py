@@ -31,6 +31,7 @@ _FACTOR = np.dtype(
         ("length", "u2"),
         ("source_id", "i8"),
         ("source_start", "i4"),
+        ("of_copy", "?"),
     ]
 )
 _RESULT = (
@@ -46,7 +47,9 @@ def remove_copied_passages(
 
     Returns one row per input row: `doc_id`, `text` (the kept words, joined by a space), `n_words`,
     `n_removed`, and `factors`, the duplicate spans: `length` words from word `start` (counted from
-    0) equal those of document `source_id` from word `source_start`. Factors may overlap.
+    0) equal those of document `source_id` from word `source_start`. Factors may overlap, and each
+    begins at the corpus's earliest place of its first words. `shard_bytes` and `crowd` only steer
+    the work, except that text under a crowded anchor may be cut into more factors.
 
     Words lie between ASCII white space and are compared exactly, on the input. A null text has
     none. A null id counts as the largest. Rows with one id, repeated rows among them, take nothing
@@ -64,24 +67,26 @@ def _parse(texts: list[bytes], pieces: np.ndarray, min_words: int) -> np.ndarray
     At its cursor a piece looks up the earliest place of its next `min_words` words and extends that
     match as far as it goes. Without one, a word is a literal. A plain parse would go on at the end
     of a factor and miss matches across that boundary, so this one goes on at the first window that
-    crosses it.
+    crosses it. A piece that its shard has several times is also parsed as a later copy of itself.
     """
     words = Words(pa.array(texts, pa.binary()).view(pa.string()))
     earliest = _index(words, min_words)
     piece_of, ends = owners_of(words.counts), words.offsets[1:]
-    cursor = words.offsets[:-1]
+    cursor = np.concatenate([words.offsets[:-1], words.offsets[:-1][pieces["repeated"]]])
+    of_copy = np.arange(len(cursor)) >= len(pieces)
     factors = [np.empty(0, _FACTOR)]
     while len(cursor):
         source = earliest[cursor]
         piece, origin = piece_of[cursor], piece_of[source]
-        found = pieces["doc_id"][origin] < pieces["doc_id"][piece]
+        found = of_copy | (pieces["doc_id"][origin] < pieces["doc_id"][piece])
         room = np.where(found, np.minimum(ends[piece] - cursor, ends[origin] - source), 0)
         length = _extended(words.ids, cursor, source, min_words, room)
         source_start = pieces["start"][origin] + source - words.offsets[origin]
         fields = [piece, cursor - words.offsets[piece], length, pieces["doc_id"][origin]]
-        factors.append(np.rec.fromarrays([*fields, source_start], _FACTOR)[found])
+        factors.append(np.rec.fromarrays([*fields, source_start, of_copy], _FACTOR)[found])
         cursor = cursor + length - min_words + 1
-        cursor = cursor[cursor + min_words <= ends[piece]]
+        going = cursor + min_words <= ends[piece]
+        cursor, of_copy = cursor[going], of_copy[going]
     return np.concatenate(factors)
 
 
@@ -135,20 +140,17 @@ def _without_factors(shard: Shard, mail: pa.Table) -> pa.Table:
 def _factors(shard: Shard, words: Words, mail: pa.Table) -> list[np.ndarray]:
     """Document, start, end, source id and source start of every factor in a shard.
 
-    Of equal pieces only the earliest was parsed. Those of later documents are one factor of it.
+    Of equal pieces only the earliest was sent. Those of later documents take its copy's factors.
     """
     placed, parsed = placed_matches(mail, _FACTOR, words.offsets)
     first = runs(np.maximum.accumulate(placed.pieces))[0][placed.pieces]
     ids = shard.ranks[placed.docs]
-    later = ids > ids[first]
-    copied = [placed.docs, placed.starts, placed.ends, ids[first], placed.starts[first]]
-
-    place, match = matching_rows(placed.pieces[~later], parsed["piece"])
-    place, parsed = np.flatnonzero(~later)[place], parsed[match]
+    place, match = matching_rows(placed.pieces, parsed["piece"])
+    applies = parsed["of_copy"][match] == (ids > ids[first])[place]
+    place, parsed = place[applies], parsed[match[applies]]
     starts = placed.starts[place] + parsed["start"]
     ends = starts + parsed["length"]
-    own = [placed.docs[place], starts, ends, parsed["source_id"], parsed["source_start"]]
-    return [np.concatenate([a[later], b]) for a, b in zip(copied, own)]
+    return [placed.docs[place], starts, ends, parsed["source_id"], parsed["source_start"]]
 
 
 def _joined(

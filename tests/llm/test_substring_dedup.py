@@ -61,6 +61,12 @@ def test_factors_point_at_equal_words_of_earlier_documents(spark):
         assert words[doc_id][start:][:length] == words[source_id][source_start:][:length]
 
 
+def test_factors_do_not_depend_on_the_number_of_shards(spark):
+    rows = patchwork(8, n_docs=150)
+    one, many = (sorted(check(spark, rows, 13, shard_bytes=size)) for size in (10**9, 1000))
+    assert one == many
+
+
 def test_finds_a_match_that_begins_inside_the_previous_factor(spark):
     words = [f"w{i}" for i in range(16)]
     rows = [(1, " ".join(words[:14])), (2, " ".join(words[3:])), (3, " ".join(words + ["own"]))]

@@ -4,6 +4,7 @@ It is fitted by dual coordinate descent (Hsieh et al., 2008) on a bounded sample
 become probabilities by Platt scaling.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -116,6 +117,9 @@ def _fit_margins(
         if worst < _TOLERANCE and active is everything:
             break
         active = everything if worst < _TOLERANCE else still_active
+    else:
+        message = f"The classifier has not converged in {_MAX_PASSES} passes; try a lower cost"
+        warnings.warn(message, RuntimeWarning, stacklevel=2)
     return Nbsvm(ratios, weights, bias)
 
 

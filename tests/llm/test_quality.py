@@ -134,3 +134,51 @@ def test_classifier_job_is_accurate_on_held_out_labels(spark, sample_dir):
     labels = dict(table_rows(sample_dir, "labels", "doc_id", "quality"))
     held_out = [row for row in found if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in held_out]) > 0.97
+
+
+def test_anomaly_scores_equal_a_plain_walk_through_the_trees():
+    def usual(n):
+        return 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else n - 1
+
+    def path_length(tree, point):
+        node, alike = 1, points
+        while node < 64 and np.isfinite(cut := forest.cuts[tree, node]):
+            feature = forest.features[tree, node]
+            alike = alike[(alike[:, feature] > cut) == (point[feature] > cut)]
+            node = 2 * node + int(point[feature] > cut)
+        return node.bit_length() - 1 + usual(len(alike))
+
+    points, others = np.random.default_rng(1).normal(size=(2, 64, 3)).round(1)
+    forest = IsolationForest.fit(points, n_trees=10, tree_rows=64, seed=0)
+    means = [np.mean([path_length(tree, point) for tree in range(10)]) for point in others]
+    assert forest.scores(others) == pytest.approx([2 ** (-mean / usual(64)) for mean in means])
+
+
+def noisy_examples():
+    draw = np.random.default_rng(2)
+    labels = (draw.random(60) < 0.35).astype(int)
+    present = draw.random((60, 12)) < np.where(labels[:, None] == np.arange(12) % 2, 0.6, 0.3)
+    return present, [np.flatnonzero(row) for row in present], labels
+
+
+def test_coordinate_descent_reaches_the_optimum_of_a_plain_solver():
+    present, examples, labels = noisy_examples()
+    low, high = (present[labels == label].mean(axis=0) + 2 / 60 for label in (0, 1))
+    scaled = present * np.log(high / low)
+    rows = np.c_[scaled / np.linalg.norm(scaled, axis=1, keepdims=True).clip(1e-9), np.ones(60)]
+    signed, limits = rows * (2 * labels - 1)[:, None], (30 / np.bincount(labels))[labels]
+    alphas = np.zeros(60)
+    for _ in range(20_000):
+        alphas = np.clip(alphas + (1 - signed @ (alphas @ signed)) / 120, 0, limits)
+
+    def loss(weights):
+        return weights @ weights / 2 + limits @ np.maximum(1 - signed @ weights, 0)
+
+    model = nbsvm.fit(examples, labels, 12, cost=1)
+    assert loss(np.r_[model.weights, model.bias]) == pytest.approx(loss(alphas @ signed), rel=0.005)
+
+
+def test_a_fit_that_has_not_converged_says_so(monkeypatch):
+    monkeypatch.setattr(nbsvm, "_MAX_PASSES", 1)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        nbsvm.fit(*noisy_examples()[1:], 12, cost=1)

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from pricewright.llm.chat_template import BEGIN, END, FINISH, escaped, turn_header
 from pricewright.llm.frames import join_on
+from pricewright.operators.dedupe import keep_last
+from pricewright.operators.ordered import with_ranges
 from pricewright.operators.skew import broadcast_if_small
 from pricewright.workspace import stored
 
 _WINDOW_MARKERS = 2
 _TURN_MARKERS = 3
-_SECTION = ("conv_id", "section")
+_SECTION = ("conv_id", "range_no", "is_split")
+_ORDER = ("unnumbered", "turn", "role", "text")
 _TURN = ("number", "text", "tokens", "char_end", "target_chars")
 
 
@@ -24,16 +27,11 @@ def estimated_tokens(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Budget:
-    """A window's `tokens`, and how many earlier turns and tokens it may repeat as history.
-
-    A conversation of more than `section_turns` turns is cut into sections of about that many, which
-    are formatted by different tasks. A section starts a new window and changes nothing else.
-    """
+    """A window's `tokens`, and how many earlier turns and tokens it may repeat as history."""
 
     tokens: int = 2048
     history_turns: int = 2
     history_tokens: int = 512
-    section_turns: int = 256
     count_tokens: Callable[[Column], Column] = estimated_tokens
 
 
@@ -41,73 +39,32 @@ def chat_windows(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """Format rows of `conv_id`, `turn` (an integer), `role` and `text` as windows of whole turns.
 
     Every turn is new in exactly one window. A later window first repeats the conversation's opening
-    system turn and as much history as fits. Returns `conv_id`, `section` and `window` (which order
-    the windows), `text`, `n_tokens`, `n_turns`, `n_repeated` (the leading turns that are repeats),
-    `loss_spans` (`start` from 0 and `length`, in code points, of each new assistant text) and
-    `over_budget`. Turns are never cut: one too long for the budget gets a window with that flag.
+    system turn and as much history as fits. Returns `conv_id`, `first_turn` (the rank, from 1, of
+    its first new turn), `text`, `n_tokens`, `n_turns`, `n_repeated` (the leading turns that are
+    repeats), `loss_spans` (`start` from 0 and `length`, in code points, of each new assistant text)
+    and `over_budget`. Turns are never cut: one that is too long gets a window with that flag.
 
     Null roles and texts are empty. A null `conv_id` is a conversation like any other. Null turn
-    numbers come last, ties go by role and text within a section, and repeated rows are all turns.
-    Other columns are ignored, and an empty table gives an empty result.
+    numbers come last, ties go by role and text, and repeated rows are all turns. Other columns are
+    ignored, and an empty table gives an empty result. A long conversation is summed up in sections
+    by different tasks, which does not change its windows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), role, text)
-    numbered = _with_prefix_sums(_rendered(_in_sections(rows, budget), budget), budget)
-    return _formatted(_grouped(numbered, budget), budget)
-
-
-def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
-    """Put each turn into its `home` section, and into any later `section` that may repeat it."""
-    system_text = F.when(F.col("role") == "system", F.col("text")).alias("system")
-    order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", system_text)
-    extents = rows.groupBy("conv_id").agg(
-        F.ceil(F.count("*") / budget.section_turns).alias("n_sections"),
-        F.count("*").alias("n_rows"),
-        F.count("turn").alias("n_numbered"),
-        F.max("turn").alias("last"),
-        F.min(order).alias("first"),
-    )
-    long = stored(extents.where("n_sections > 1"))
-
-    def since_first(turn: str) -> Column:
-        return (F.col(turn).cast("decimal(20)") - F.col("first.turn")).cast("double")
-
-    # An estimate of a turn's rank that never falls as its number rises. Ties spread out by hash.
-    scatter = F.pmod(F.xxhash64("role", "text"), 1 << 20) / (1 << 20)
-    rank = F.coalesce(
-        (since_first("turn") + scatter) * F.col("n_numbered") / (since_first("last") + 1),
-        F.col("n_numbered") + scatter * (F.col("n_rows") - F.col("n_numbered")),
-    )
-
-    def section_at(place: Column) -> Column:
-        stays_first = F.isnull("first") | (system_text.isNotNull() & (order == F.col("first")))
-        section = F.least(F.floor(place / budget.section_turns), F.col("n_sections") - 1)
-        return F.when(stays_first, 0).otherwise(section)
-
-    sections = F.sequence(section_at(rank), section_at(rank + budget.history_turns + 1))
-    placed = join_on(rows, broadcast_if_small(long), ["conv_id"], "left").select(
-        *rows.columns, section_at(rank).alias("home"), F.explode(sections).alias("section")
-    )
-    later = F.explode(F.sequence(F.lit(1), F.col("n_sections") - 1))
-    systems = long.where(F.col("first.system").isNotNull()).select(
-        "conv_id", "first.turn", "first.role", "first.system", F.lit(-1), later
-    )
-    return placed.union(systems)
+    turn = F.col("turn").cast("long").alias("turn")
+    rows = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), turn, role, text)
+    rendered = _rendered(with_ranges(rows, ["conv_id"], _ORDER), budget)
+    return _formatted(_grouped(_with_prefix_sums(rendered, budget), budget), budget)
 
 
 def _rendered(rows: DataFrame, budget: Budget) -> DataFrame:
     """Number each section's turns, and give each its template `text` and its `tokens`."""
-    in_order = Window.partitionBy(*_SECTION).orderBy(
-        "home", F.col("turn").asc_nulls_last(), "role", "text"
-    )
-    numbered = rows.withColumn("number", F.row_number().over(in_order))
-    opens = (F.col("number") == 1) & ((F.col("section") == 0) | (F.col("home") < 0))
+    number = F.row_number().over(Window.partitionBy(*_SECTION).orderBy(*_ORDER))
     tokens = budget.count_tokens(escaped(F.col("role"))) + budget.count_tokens(F.col("body"))
+    numbered = rows.withColumn("place", number)
     return numbered.withColumn("body", escaped(F.col("text"))).select(
         *_SECTION,
-        "number",
-        (F.col("home") == F.col("section")).alias("is_new"),
-        (opens & (F.col("role") == "system")).alias("is_system"),
+        "place",
+        (F.col("role") == "system").alias("by_system"),
         F.when(F.col("role") == "assistant", F.length("body")).alias("target_chars"),
         F.concat(turn_header(F.col("role")), "body", F.lit(END)).alias("text"),
         (tokens + _TURN_MARKERS).cast("long").alias("tokens"),
@@ -115,20 +72,36 @@ def _rendered(rows: DataFrame, budget: Budget) -> DataFrame:
 
 
 def _with_prefix_sums(rows: DataFrame, budget: Budget) -> DataFrame:
-    """The new turns with the tokens and characters up to them, and the turns they may repeat."""
-    in_order = Window.partitionBy(*_SECTION).orderBy("number")
+    """Give each turn its conversation's sums up to it, its `system` turn and the `recent` ones."""
+    sums = {"number": F.lit(1), "token_end": F.col("tokens"), "char_end": F.length("text")}
+    in_order = Window.partitionBy(*_SECTION).orderBy("place")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    recent = in_order.rowsBetween(-max(budget.history_turns, 1), -1)
-    turn, is_system = F.struct(*_TURN), F.col("is_system")
-    repeatable = ~is_system & F.lit(budget.history_turns > 0)
-    columns = {
-        "token_end": F.sum(F.expr("IF(is_new AND NOT is_system, tokens, 0)")).over(so_far),
-        "system": F.first(F.when(is_system, turn)).over(so_far),
-        "history": F.collect_list(F.when(repeatable, turn)).over(recent),
-        "next_tokens": F.lead("tokens", 1, 0).over(in_order),
-    }
-    measured = rows.withColumn("char_end", F.sum(F.length("text")).over(so_far))
-    return measured.withColumns(columns).where("is_new")
+    n_recent, turn = budget.history_turns, F.struct(*_TURN)
+    local = rows.withColumns({name: F.sum(v).over(so_far) for name, v in sums.items()}).withColumns(
+        {
+            "system": F.first(F.when(F.col("by_system"), turn)).over(so_far),
+            "recent": F.collect_list(turn).over(in_order.rowsBetween(-n_recent, 0)),
+        }
+    )
+
+    sections = Window.partitionBy("conv_id").orderBy("range_no")
+    earlier = sections.rowsBetween(Window.unboundedPreceding, -1)
+    last_few = F.collect_list("recent").over(sections.rowsBetween(-max(n_recent, 1), -1))
+    carried = F.struct(
+        *(F.sum(name).over(earlier).alias(name) for name in sums),
+        F.first("system").over(earlier).alias("system"),
+        F.flatten(last_few).alias("recent"),
+    )
+    ends = keep_last(local.where("is_split"), _SECTION, ["place"])
+    carries = stored(ends.select(*_SECTION, carried.alias("before")).where("before.number > 0"))
+
+    recent = F.coalesce(F.concat("before.recent", "recent"), "recent")
+    system = F.expr("IF(before IS NULL, system, before.system)")
+    return (
+        join_on(local, broadcast_if_small(carries), _SECTION, "left")
+        .withColumns({n: F.col(n) + F.coalesce(f"before.{n}", F.lit(0)) for n in sums})
+        .withColumns({"recent": recent, "system": system})
+    )
 
 
 def _grouped(rows: DataFrame, budget: Budget) -> DataFrame:
@@ -139,19 +112,37 @@ def _grouped(rows: DataFrame, budget: Budget) -> DataFrame:
     far. One that reaches back further gets a window of its own. A system turn goes with its
     successor.
     """
-    room = budget.tokens - _WINDOW_MARKERS - F.coalesce("system.tokens", F.lit(0))
+    system_tokens = F.coalesce("system.tokens", F.lit(0))
+    room = budget.tokens - _WINDOW_MARKERS - system_tokens
     allowance = F.greatest(F.least(F.lit(budget.history_tokens), F.floor(room / 2)), F.lit(0))
     step = F.greatest(room - allowance, F.lit(1))
-    start = F.expr("IF(is_system, 0, token_end - tokens)")
-    end = F.expr("IF(is_system, next_tokens, token_end)")
+    end = F.col("token_end") - system_tokens
+    start = end - F.col("tokens")
     stride = F.greatest(F.ceil((end - allowance) / step) - 1, F.lit(0))
-    span = (2 * stride - (start < stride * step).cast("int")).alias("span")
-    spare = F.first(room) - F.sum(F.expr("IF(is_system, 0, tokens)"))
-    return rows.groupBy(*_SECTION, span).agg(
-        F.sort_array(F.collect_list(F.struct(*_TURN))).alias("new"),
-        F.when(~F.bool_or("is_system"), F.first("system")).alias("system"),
-        F.min_by("history", "number").alias("history"),
-        F.least(F.first(allowance), spare).alias("spare"),
+    span = F.when(start > 0, 2 * stride - (start < stride * step).cast("int")).otherwise(0)
+
+    n_earlier = F.col("number") - 1 - F.isnotnull("system").cast("int")
+    n_history = F.greatest(F.least(n_earlier, F.lit(budget.history_turns)), F.lit(0)).cast("int")
+    is_repeat = F.col("number") > 1
+    opening = F.struct(
+        F.when(is_repeat, F.col("system")).alias("system"),
+        F.slice("recent", F.size("recent") - n_history, n_history).alias("history"),
+        allowance.alias("allowance"),
+        room.alias("room"),
+    )
+    # Only a turn that may open its window takes the turns to repeat along into the shuffle.
+    previous_span = F.lag("span").over(Window.partitionBy(*_SECTION).orderBy("place"))
+    spare = F.least("opening.allowance", F.col("opening.room") - F.col("tokens"))
+    return (
+        rows.withColumn("span", span)
+        .withColumn("opening", F.when(~previous_span.eqNullSafe(F.col("span")), opening))
+        .groupBy("conv_id", "span")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*_TURN))).alias("new"),
+            F.min_by("opening", "number").alias("opening"),
+            F.sum("tokens").alias("tokens"),
+        )
+        .select("conv_id", "new", "opening.system", "opening.history", spare.alias("spare"))
     )
 
 
@@ -169,15 +160,14 @@ def _formatted(windows: DataFrame, budget: Budget) -> DataFrame:
     repeated = F.concat(F.array_compact(F.array("system")), F.filter("history", fits))
     text = F.concat(F.lit(BEGIN), F.array_join("turns.text", ""), F.lit(FINISH))
     shift = F.length("text") - len(FINISH) - F.element_at("new", -1)["char_end"]
-    number = F.row_number().over(Window.partitionBy(*_SECTION).orderBy("span")) - 1
     n_tokens = tokens_of(F.col("turns")) + _WINDOW_MARKERS
     return (
         windows.withColumn("turns", F.concat(repeated, "new"))
         .withColumn("text", text)
         .withColumn("shift", shift)
         .select(
-            *_SECTION,
-            number.alias("window"),
+            "conv_id",
+            F.col("new")[0]["number"].alias("first_turn"),
             "text",
             n_tokens.alias("n_tokens"),
             F.size("turns").alias("n_turns"),

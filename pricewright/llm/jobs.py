@@ -12,13 +12,13 @@ from pricewright.llm.frames import word_count
 from pricewright.llm.line_dedup import drop_repeated_lines
 from pricewright.llm.main_text import extract_main_text
 from pricewright.llm.nbsvm import Nbsvm
-from pricewright.llm.near_dedup import near_duplicate_classes
+from pricewright.llm.near_dedup import near_duplicates
 from pricewright.llm.quality_classifier import THRESHOLD, train_classifier, with_quality_score
 from pricewright.llm.quality_rules import judge_quality
 from pricewright.llm.secret_findings import starter_findings
 from pricewright.llm.secret_scan import SecretFilter, redact_secrets
 from pricewright.llm.substring_dedup import remove_copied_passages
-from pricewright.llm.suffix_dedup import remove_repeats
+from pricewright.llm.suffix_dedup import maximal_repeats, remove_repeats
 from pricewright.llm.vector_codes import compress_vectors, train_codebooks
 from pricewright.operators.skew import lookup
 from pricewright.workspace import stored
@@ -78,6 +78,11 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal repeat of at least 200 bytes in the corpus, with all of its occurrences."""
+    return maximal_repeats(read(spark, data_dir, "documents"))
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = extract_main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
@@ -100,8 +105,11 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates: five-word shingles, similarity 0.8 or more."""
-    return near_duplicate_classes(read(spark, data_dir, "documents"))
+    """Each document's class of near duplicates: five-word shingles, similarity 0.8 or more.
+
+    `linked_to` and `similarity` name a verified link that puts its text into that class.
+    """
+    return near_duplicates(read(spark, data_dir, "documents")).members
 
 
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +156,7 @@ JOBS = (
     line_dedup,
     substring_dedup,
     suffix_array_dedup,
+    maximal_repeat_groups,
     benchmark_decontamination,
     secret_scan,
     source_mix,
@@ -167,8 +176,7 @@ def chat_audit(turns: DataFrame, budget: Budget = Budget()) -> DataFrame:
     new = F.slice(parsed_turns(text), F.col("n_repeated") + 1, F.col("n_turns"))
     lines = F.transform("new", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     read_back = F.struct(
-        "section",
-        "window",
+        "first_turn",
         F.array_join(lines, "").alias("turns"),
         F.array_join(masked_texts(text, F.col("loss_spans")), "").alias("loss"),
     )

@@ -10,15 +10,19 @@ of any bucket:
 3. In the other buckets, nodes with too many shingles of their own are proven to have no link.
 4. What remains is compared across classes in tiles of bounded size, which return only enough
    links to connect them.
+
+The links that were verified on the way are kept, with their similarity, as the classes' evidence.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewright.functions.columns import once
 from pricewright.llm.arrays import offsets_of, owners_of, runs
 from pricewright.llm.bag_minhash import Bags, band_keys, signatures
 from pricewright.llm.components import roots, with_roots
@@ -45,6 +49,37 @@ class Similarity:
     tile_texts: int = 500
 
 
+class NearDuplicates(NamedTuple):
+    """The `members` of `near_duplicate_classes`, and `links` that hold each class together.
+
+    A link has the least `doc_id` and `other_id` of two different texts, and their `similarity`.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+
+def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> NearDuplicates:
+    """The classes with their evidence. Odd rows count as in `near_duplicate_classes`.
+
+    Each member also has its text's number of `copies` (rows) and, unless the class has no other
+    text, the id that its strongest link is `linked_to` and that link's `similarity`.
+    """
+    texts, links = _classes(docs, similarity)
+    ids = texts.select("node", F.col("first_id").alias("doc_id"))
+    ends = join_on(join_on(links, ids, ["node"]), ids.toDF("other", "other_id"), ["other"])
+    both_ways = ends.selectExpr(
+        "similarity", "stack(2, node, other_id, other, doc_id) AS (node, linked_to)"
+    )
+    best = F.max(F.struct("similarity", "linked_to")).alias("best")
+    strongest = both_ways.groupBy("node").agg(best)
+    rows = ids_and_texts(docs).select("doc_id", _digest())
+    members = join_on(rows, texts.join(strongest, "node", "left"), ["digest"]).select(
+        "doc_id", "class_id", "class_size", "copies", "best.linked_to", "best.similarity"
+    )
+    return NearDuplicates(members, ends.select("doc_id", "other_id", "similarity"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: `doc_id`, `class_id` (its class's least id) and `class_size` (rows).
 
@@ -54,9 +89,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     `class_id`, which is null if all ids are. Other columns are ignored, and an empty table gives an
     empty result.
     """
-    rows = ids_and_texts(docs).select("doc_id", _digest())
-    found = join_on(rows, _classes(docs, similarity), ["digest"])
-    return found.select("doc_id", "class_id", "class_size")
+    return near_duplicates(docs, similarity).members.select("doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -64,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     The least id stays, null last. Ties go by a hash of the text and then of the whole row.
     """
-    first = _classes(docs, similarity).where("represents")
+    first = _classes(docs, similarity)[0].where("represents")
     keepers = first.select(F.col("class_id").alias("doc_id"), "digest")
     rows = docs.select(doc_id(), _digest(), F.struct("*").alias("row"))
     repeats = rows.groupBy("doc_id", "digest").agg((F.count("*") > 1).alias("repeats"))
@@ -82,34 +115,34 @@ def _digest() -> Column:
     return F.substring(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), 1, 16).alias("digest")
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per different text: `digest`, `class_id`, `class_size`, and if it `represents` its class."""
+def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each different text with its class and whether it `represents` it, and the verified links."""
     rows = ids_and_texts(docs).select("*", _digest())
     with Scratch(docs.sparkSession) as scratch:
         nodes = scratch.store(_nodes(rows, similarity))
         members = scratch.store(_bucket_members(nodes))
         texts = scratch.store(_texts_of(members, nodes, rows))
-        starred = roots(_leader_links(members, texts, similarity), scratch)
+        leader_links = stored(_leader_links(members, texts, similarity))
+        starred = roots(leader_links, scratch)
         labelled = with_roots(members.withColumn("label", F.col("node")), starred, "label")
         unsettled = scratch.store(_in_mixed_buckets(labelled, least_nodes=3))
         close = scratch.store(_within_reach(unsettled, texts, similarity))
         tiles = scratch.store(_tiles(_in_mixed_buckets(close, least_nodes=2), similarity))
-        tiled = roots(_tile_links(tiles, texts, similarity), scratch)
+        tile_links = stored(_tile_links(tiles, texts, similarity))
+        between_classes = tile_links.selectExpr("label AS node", "other_label AS other")
+        tiled = roots(between_classes.distinct(), scratch)
 
-        labels = nodes.select("digest", "doc_id", "n_rows", F.col("node").alias("label"))
+        labels = nodes.select("node", "digest", "doc_id", "n_rows", F.col("node").alias("label"))
         labels = scratch.store(with_roots(with_roots(labels, starred, "label"), tiled, "label"))
         classes = labels.groupBy("label").agg(
             F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first"),
             F.sum("n_rows").alias("class_size"),
         )
-        return stored(
-            join_on(labels, classes, ["label"]).select(
-                "digest",
-                F.col("first.doc_id").alias("class_id"),
-                "class_size",
-                (F.col("first.digest") == F.col("digest")).alias("represents"),
-            )
+        classified = join_on(labels, classes, ["label"]).selectExpr(
+            *("node", "digest", "doc_id AS first_id", "n_rows AS copies"),
+            *("first.doc_id AS class_id", "class_size", "first.digest = digest AS represents"),
         )
+        return stored(classified), leader_links.union(tile_links.select(leader_links.columns))
 
 
 def _nodes(rows: DataFrame, similarity: Similarity) -> DataFrame:
@@ -164,7 +197,8 @@ def _leader_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
     pairs = join_on(members, leaders, ["bucket"]).where("node != other").select("node", "other")
     with_leader = join_on(pairs.distinct(), texts.toDF("other", "leader_text"), ["other"])
     both = join_on(with_leader, texts, ["node"])
-    return both.where(jaccard("text", "leader_text") >= similarity.threshold)
+    measure = once(jaccard("text", "leader_text")).alias("similarity")
+    return both.select("node", "other", measure).where(F.col("similarity") >= similarity.threshold)
 
 
 def _in_mixed_buckets(members: DataFrame, least_nodes: int) -> DataFrame:
@@ -237,19 +271,28 @@ def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _tile_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def connect(tile: pa.Table) -> pa.Table:
-        labels = tile["label"].to_numpy()
+        nodes, labels = tile["node"].to_numpy(), tile["label"].to_numpy()
         bags = Bags(tile["text"].combine_chunks(), similarity.shingle_words)
         shared = _overlaps_across_classes(bags, labels)
-        linked = shared / (bags.sizes[:, None] + bags.sizes - shared) >= similarity.threshold
-        linked |= labels[:, None] == labels
-        least, before = labels, None
-        while not np.array_equal(least, before):
-            least, before = np.where(linked, least, least[:, None]).min(axis=1), least
-        nodes, others = np.unique(np.stack([labels, least])[:, labels != least], axis=1)
-        return pa.table({"node": nodes, "other": others})
+        scores = shared / (bags.sizes[:, None] + bags.sizes - shared)
+        ours, theirs = _spanning_pairs(np.where(scores >= similarity.threshold, scores, 0), labels)
+        ends = {"node": nodes[ours], "other": nodes[theirs], "similarity": scores[ours, theirs]}
+        return pa.table({**ends, "label": labels[ours], "other_label": labels[theirs]})
 
     groups = join_on(tiles, texts, ["node"]).groupBy("bucket", "low", "high")
-    return groups.applyInArrow(connect, "node long, other long").distinct()
+    link = "node long, other long, similarity double, label long, other_label long"
+    return groups.applyInArrow(connect, link).distinct()
+
+
+def _spanning_pairs(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Just enough pairs with a positive score to connect all labels that such pairs connect."""
+    classes, pairs = labels.copy(), []
+    for ours in np.flatnonzero(scores.any(axis=1)):
+        while (open_scores := scores[ours] * (classes != classes[ours])).any():
+            theirs = open_scores.argmax()
+            classes[classes == classes[theirs]] = classes[ours]
+            pairs.append(sorted((ours, theirs), key=labels.__getitem__))
+    return np.array(pairs, np.int64).reshape(-1, 2).T
 
 
 def _overlaps_across_classes(bags: Bags, labels: np.ndarray) -> np.ndarray:

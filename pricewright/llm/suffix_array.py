@@ -7,13 +7,33 @@ from collections.abc import Iterator, Sequence
 DIVERSE = -1
 
 
+class Suffix:
+    """The bytes of a text from `start` on, copied only for the moment in which they are used."""
+
+    __slots__ = ("text", "start")
+
+    def __init__(self, text: bytes, start: int):
+        self.text, self.start = text, start
+
+    def __len__(self) -> int:
+        return len(self.text) - self.start
+
+    def __getitem__(self, prefix: slice) -> bytes:
+        return self.text[self.start : self.start + prefix.stop]
+
+    def __lt__(self, other: "Suffix") -> bool:
+        return self[: len(other)] < other[: len(self) + 1]
+
+
 class EnhancedSuffixArray:
     """Suffixes in sorted order, with the byte before each and the prefix it shares with the next.
 
     `repeated` marks a suffix that stands for several equal ones.
     """
 
-    def __init__(self, suffixes: Sequence[bytes], before: Sequence[int], repeated: Sequence[bool]):
+    def __init__(
+        self, suffixes: Sequence[bytes | Suffix], before: Sequence[int], repeated: Sequence[bool]
+    ):
         self.order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
         self.suffixes = [suffixes[i] for i in self.order]
         self.before = [before[i] for i in self.order]
@@ -42,7 +62,8 @@ class EnhancedSuffixArray:
                 stack[-1][2] = DIVERSE
 
 
-def _common_prefix(first: bytes, second: bytes) -> int:
+def _common_prefix(first: bytes | Suffix, second: bytes | Suffix) -> int:
     size = min(len(first), len(second))
-    difference = int.from_bytes(first[:size]) ^ int.from_bytes(second[:size])
+    ours, theirs = first[:size], second[:size]
+    difference = 0 if ours == theirs else int.from_bytes(ours) ^ int.from_bytes(theirs)
     return size - (difference.bit_length() + 7) // 8

@@ -2,15 +2,17 @@
 
 No task can hold the corpus's suffix array, so it is built in blocks (see `pieces`) that each have
 all suffixes with a given opening, cut off at the end of their piece. A long repeat is found as a
-chain of overlapping groups, which cover exactly its bytes. `maximal_repeats` then scans once more
+chain of overlapping groups, which cover exactly its bytes. `repeat_tree` then scans once more
 over the few suffixes at which such chains begin, this time at full length.
 """
 
 import hashlib
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,21 @@ from pricewright.llm.arrays import (
 )
 from pricewright.llm.frames import join_on
 from pricewright.llm.pieces import CROWD, ByteUnits, Shard, ShardedCorpus, Windows, placed_matches
-from pricewright.llm.suffix_array import DIVERSE, EnhancedSuffixArray
+from pricewright.llm.suffix_array import DIVERSE, EnhancedSuffixArray, Suffix
 from pricewright.llm.words import raw_bytes
+from pricewright.operators.skew import spread
 from pricewright.workspace import Scratch, stored
 
 _OCCURRENCE = np.dtype([("piece", "i4"), ("start", "u2"), ("length", "u2")])
 _RESULT = "kept binary, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>"
+_TAIL = (
+    "doc_id long, copies long, block long, start long, offsets array<long>, before array<int>, "
+    "text binary"
+)
+_NODE = (
+    "group_id string, length long, n_occurrences long, first long, end long, tail_id binary, "
+    "offset long, block long"
+)
 
 
 def remove_repeats(
@@ -52,15 +63,39 @@ def remove_repeats(
     return results.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
 
 
+class RepeatTree(NamedTuple):
+    """Maximal repeats as intervals of the blocks' suffix arrays, which nest as a tree does.
+
+    A row of `groups` has a `group_id` (the SHA-256 of its bytes), `length` and `n_occurrences`. It
+    occurs at the `doc_id` and `start` of all `places` of its `block` whose `rank` is at least its
+    `first` and below its `end`. There are no more groups than places, and no place is listed twice.
+    """
+
+    groups: DataFrame
+    places: DataFrame
+
+
 def maximal_repeats(
     docs: DataFrame, min_bytes: int = 200, *, shard_bytes: int | None = None, crowd: int = CROWD
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of at least `min_bytes` bytes.
 
-    A repeat is maximal if it would lose an occurrence by growing in either direction. Returns
-    `group_id` (the SHA-256 of its bytes), `length`, `n_occurrences`, `doc_id` and `start`. Odd rows
-    count as in `remove_repeats`. Repeats nest, so this list can be far larger than the spans that
-    they cover; different repeats with the same first `min_bytes` bytes meet in one task.
+    Returns `group_id`, `length`, `n_occurrences`, `doc_id` and `start`. Repeats nest, so for
+    periodic text this list is far longer than the `repeat_tree` that it spells out.
+    """
+    groups, places = repeat_tree(docs, min_bytes, shard_bytes=shard_bytes, crowd=crowd)
+    rank = F.explode(F.sequence("first", F.col("end") - 1))
+    found = spread(groups, "group_id").withColumn("rank", rank).join(places, ["block", "rank"])
+    return found.select("group_id", "length", "n_occurrences", "doc_id", "start")
+
+
+def repeat_tree(
+    docs: DataFrame, min_bytes: int = 200, *, shard_bytes: int | None = None, crowd: int = CROWD
+) -> RepeatTree:
+    """The repeats of at least `min_bytes` that would lose an occurrence by growing to either side.
+
+    Odd rows count as in `remove_repeats`. A run of repeated bytes travels to a block once, with the
+    offsets of its suffixes; different runs with a suffix of the same opening meet in one task.
     """
     corpus = ShardedCorpus(docs, shard_bytes)
     with Scratch(docs.sparkSession) as scratch:
@@ -75,25 +110,21 @@ def maximal_repeats(
             F.min("before").alias("least"), F.max("before").alias("most")
         )
         diverse = sides.where((F.col("least") == DIVERSE) | (F.col("least") != F.col("most")))
-        whole = corpus.visit(
-            join_on(starts, diverse, ["opening"], "left_semi"),
-            _suffixes,
-            "doc_id long, start long, copies long, opening binary, before int, suffix binary",
+        tails = scratch.store(_tails(corpus, join_on(starts, diverse, ["opening"], "left_semi")))
+        different = tails.groupBy("block", "tail_id", "text", "offsets", "before").agg(
+            F.sum("copies").alias("copies")
         )
-        suffixes = stored(whole.withColumn("suffix_id", F.unhex(F.sha2("suffix", 256))))
-    alike = F.min("before") == F.max("before")
-    different = suffixes.groupBy("opening", "suffix_id", "suffix").agg(
-        F.when(alike, F.min("before")).otherwise(DIVERSE).alias("before"),
-        F.sum("copies").alias("copies"),
-    )
-    blocks = different.withColumn("block", F.pmod(F.xxhash64("opening"), corpus.n_shards))
-    groups = blocks.groupBy("block").applyInArrow(
-        lambda block: _groups(block, min_bytes),
-        "suffix_id binary, group_id string, length long, n_occurrences long",
-    )
-    rows = suffixes.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-    found = join_on(rows, groups, ["suffix_id"])
-    return found.select("group_id", "length", "n_occurrences", "doc_id", "start")
+        nodes = stored(
+            different.groupBy("block").applyInArrow(lambda block: _tree(block, min_bytes), _NODE)
+        )
+        leaves = nodes.where(F.isnull("group_id")).select("tail_id", "offset", "first")
+        places = (
+            join_on(tails, leaves, ["tail_id"])
+            .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+            .selectExpr("block", "first AS rank", "doc_id", "start + offset AS start")
+        )
+        groups = nodes.where(F.isnotnull("group_id")).drop("tail_id", "offset")
+        return RepeatTree(groups, stored(places))
 
 
 def _occurrences(corpus: ShardedCorpus, min_bytes: int, crowd: int) -> DataFrame:
@@ -206,39 +237,54 @@ def _starts(shard: Shard, mail: pa.Table, min_bytes: int) -> pa.Table:
     )
 
 
-def _suffixes(shard: Shard, starts: pa.Table) -> pa.Table:
-    units = ByteUnits(shard.texts)
-    docs = starts["doc"].to_numpy()
-    first, end = (units.offsets[docs] + starts[name].to_numpy() for name in ("start", "end"))
-    return pa.table(
-        {
-            "doc_id": shard.ids.take(docs),
-            "start": starts["start"],
-            "copies": shard.copies[docs],
-            "opening": starts["opening"],
-            "before": starts["before"],
-            "suffix": pa.array(units.cut(first, end), pa.binary()),
-        }
+def _tails(corpus: ShardedCorpus, starts: DataFrame) -> DataFrame:
+    """For each run and block, the `text` from the first of its suffixes on, and their `offsets`."""
+
+    def with_text(shard: Shard, wanted: pa.Table) -> pa.Table:
+        units, docs = ByteUnits(shard.texts), wanted["doc"].to_numpy()
+        first, end = (units.offsets[docs] + wanted[name].to_numpy() for name in ("start", "end"))
+        found = {"doc_id": shard.ids.take(docs), "copies": shard.copies[docs]}
+        given = {name: wanted[name] for name in ("block", "start", "offsets", "before")}
+        return pa.table({**found, **given, "text": pa.array(units.cut(first, end), pa.binary())})
+
+    block = F.pmod(F.xxhash64("opening"), corpus.n_shards).alias("block")
+    suffixes = F.sort_array(F.collect_list(F.struct("start", "before"))).alias("suffixes")
+    wanted = (
+        starts.groupBy("to", "doc", "end", block)
+        .agg(suffixes)
+        .selectExpr("*", "suffixes[0].start AS start", "suffixes.before")
+        .withColumn("offsets", F.expr("transform(suffixes.start, own -> own - start)"))
+        .drop("suffixes")
     )
+    tails = corpus.visit(wanted, with_text, _TAIL)
+    identity = F.to_json(F.struct("block", "offsets", "before", F.sha2("text", 256)))
+    return tails.withColumn("tail_id", F.unhex(F.sha2(identity, 256)))
 
 
-def _groups(block: pa.Table, min_bytes: int) -> pa.Table:
-    """One row for each maximal repeat of a block and each different suffix that starts with it."""
-    copies = block["copies"].to_numpy()
-    array = EnhancedSuffixArray(
-        block["suffix"].to_pylist(), block["before"].to_pylist(), copies > 1
-    )
+def _tree(block: pa.Table, min_bytes: int) -> pa.Table:
+    """One row for each maximal repeat of a block, and one with the rank of each suffix."""
+    tails = owners_of(pc.list_value_length(block["offsets"]).to_numpy())
+    offsets, before = (pc.list_flatten(block[name]).to_numpy() for name in ("offsets", "before"))
+    texts, copies = block["text"].to_pylist(), block["copies"].to_numpy()[tails]
+    suffixes = [Suffix(texts[tail], offset) for tail, offset in zip(tails, offsets.tolist())]
+    array = EnhancedSuffixArray(suffixes, before.tolist(), copies > 1)
+
     intervals = list(array.maximal_intervals(min_bytes))
     ids = [hashlib.sha256(array.suffixes[first][:n]).hexdigest() for n, first, _ in intervals]
     lengths, firsts, ends = np.array(intervals, np.int64).reshape(-1, 3).T
     order = np.array(array.order)
     totals = offsets_of(copies[order])
-    group = owners_of(ends - firsts)
-    return pa.table(
-        {
-            "suffix_id": block["suffix_id"].take(order[ranges(firsts, ends - firsts)]),
-            "group_id": pa.array(ids, pa.string()).take(group),
-            "length": lengths[group],
-            "n_occurrences": (totals[ends] - totals[firsts])[group],
-        }
-    )
+    groups = {
+        "group_id": pa.array(ids, pa.string()),
+        "length": lengths,
+        "n_occurrences": totals[ends] - totals[firsts],
+        "first": firsts,
+        "end": ends,
+    }
+    leaves = {
+        "first": np.arange(len(order)),
+        "tail_id": block["tail_id"].take(tails[order]),
+        "offset": offsets[order],
+    }
+    nodes = pa.concat_tables([pa.table(groups), pa.table(leaves)], promote_options="default")
+    return nodes.append_column("block", pa.repeat(block["block"][0], len(nodes)))

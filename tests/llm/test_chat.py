@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricewright.llm import jobs
 from pricewright.llm.chat_template import masked_texts, parsed_turns
 from pricewright.llm.chat_windows import Budget, chat_windows
+from pricewright.operators.ordered import with_ranges
 from tests.llm.corpora import bag, frame, prose, table_rows, with_clutter
 
 # All chat turns in this module are made up. These try to break out of the template.
@@ -51,14 +52,16 @@ def test_a_short_conversation_is_one_window(spark):
     assert [window.text[start:][:length] for start, length in window.loss_spans] == ["a <\\/s> b"]
 
 
-@pytest.mark.parametrize("section_turns", [1000, 25])
-def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, section_turns):
+@pytest.mark.parametrize("in_sections", [False, True])
+def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, request, in_sections):
+    if in_sections:
+        request.getfixturevalue("small_ranges")
     draw = random.Random(0)
     sizes = [draw.choice([1, 3, 5, 20, 45]) for _ in range(150)] + [200, 2, 2]
     turns = [("system", "Answer in rhyme")]
     turns += [(("user", "assistant")[i % 2], f"{i} {prose(draw, n)}") for i, n in enumerate(sizes)]
     rows = [(1, 10 * number, *turn) for number, turn in enumerate(turns)]
-    budget = Budget(80, 2, 30, section_turns, by_words)
+    budget = Budget(80, 2, 30, by_words)
     windows = chat_windows(conversations(spark, rows), budget).withColumns(
         {
             "turns": parsed_turns(F.col("text")),
@@ -70,7 +73,7 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark, section
         return sum(len(text.split()) + 4 for _, text in some)
 
     done = 0
-    for window in windows.orderBy("section", "window").collect():
+    for window in windows.orderBy("first_turn").collect():
         shown = list(map(tuple, window.turns))
         history, new = shown[1 : window.n_repeated], shown[window.n_repeated :]
         assert shown[0] == turns[0] and new == turns[done : done + len(new)]
@@ -97,13 +100,27 @@ def test_round_trip_with_control_strings_and_odd_rows(spark, budget):
     assert audited(turns, budget) == set(expected_audit(rows))
 
 
-def test_a_huge_conversation_of_tied_turns_is_spread_over_sections(spark):
+def test_a_huge_conversation_is_spread_over_tasks_without_changing_its_windows(
+    spark, request, monkeypatch
+):
+    def recording(*arguments):
+        ranged.append(with_ranges(*arguments))
+        return ranged[-1]
+
+    def windows(tokens):
+        return sorted(chat_windows(turns, Budget(tokens)).collect())
+
     turns = spark.range(3000).selectExpr(
-        "1 conv_id", "IF(id < 2000, 7, NULL) turn", "'user' role", "string(id) text"
+        "1 conv_id",
+        "CASE WHEN id = 5 THEN 1000000000 WHEN id < 2000 THEN 7 END turn",
+        "IF(id = 0, 'system', 'user') role",
+        "string(id) text",
     )
-    windows = chat_windows(turns, Budget(section_turns=100))
-    sizes = windows.groupBy("section").agg(F.sum(F.expr("n_turns - n_repeated"))).collect()
-    assert sum(size for _, size in sizes) == 3000 and max(size for _, size in sizes) < 150
+    whole, ranged = windows(100), []
+    request.getfixturevalue("small_ranges")
+    monkeypatch.setattr("pricewright.llm.chat_windows.with_ranges", recording)
+    assert windows(100) == whole and len(windows(100_000)) == 1
+    assert max(size for _, size in ranged[0].groupBy("range_no").count().collect()) < 400
 
 
 def test_empty_table(spark):

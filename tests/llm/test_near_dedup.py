@@ -11,7 +11,12 @@ import pytest
 from pricewright.llm import jobs
 from pricewright.llm.bag_minhash import Bags, signatures
 from pricewright.llm.components import roots
-from pricewright.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_classes
+from pricewright.llm.near_dedup import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    near_duplicates,
+)
 from pricewright.workspace import Scratch
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -102,6 +107,21 @@ def test_equals_brute_force_with_small_tiles_and_odd_rows(spark):
     assert bag(classes) == Counter(brute_force(rows))
 
 
+def test_true_links_hold_each_class_together(spark):
+    rows = families(4)
+    bags = {doc_id: shingles(text) for doc_id, text in rows}
+    found = near_duplicates(documents(spark, rows))
+    labels = {i: min(other for other, same in rows if same == text) for i, text in rows}
+    for doc_id, other_id, similarity in found.links.collect():
+        assert 0.8 <= similarity == jaccard(bags[doc_id], bags[other_id])
+        low, high = sorted((labels[doc_id], labels[other_id]))
+        labels = {i: low if label == high else label for i, label in labels.items()}
+    assert labels == {doc_id: class_id for doc_id, class_id, _ in brute_force(rows)}
+    for doc_id, class_id, class_size, copies, linked_to, similarity in found.members.collect():
+        assert class_id == labels[doc_id] and (linked_to is None) == (copies == class_size)
+        assert linked_to is None or similarity == jaccard(bags[doc_id], bags[linked_to])
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = families(2) + ODD_ROWS
     docs = with_clutter(documents(spark, rows), "digest", "repeats")
@@ -118,4 +138,4 @@ def test_empty_table(spark):
 
 def test_job_equals_brute_force(spark, tiny_dir):
     expected = Counter(brute_force(table_rows(tiny_dir, "documents", "doc_id", "text")))
-    assert bag(jobs.near_dedup(spark, tiny_dir)) == expected
+    assert bag(jobs.near_dedup(spark, tiny_dir), "doc_id", "class_id", "class_size") == expected

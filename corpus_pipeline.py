@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and
-returns the columns of `docs`; the last adds `copy`. What a stage does with nulls, repeated rows and
-empty tables is what its operator does.
+returns the columns of `docs`; the last adds `copy`. In every stage, texts may have any length,
+other columns pass through whatever their names, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,32 +14,52 @@ from pricewright.llm.mixing import mix
 from pricewright.llm.near_dedup import drop_near_duplicates
 from pricewright.llm.quality_classifier import drop_low_quality
 from pricewright.llm.secret_scan import redact_secrets
+from pricewright.sources.commits import CommitLog
+from pricewright.sources.tables import read_stored, replace_table
 from pricewright.workspace import output_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on `labels` scores below 0.7."""
+    """Drop the documents that a classifier trained on `labels` scores below 0.7.
+
+    A null text is scored as an empty one. Rows are judged by their text alone, so repeated rows
+    share their fate and a null id only keeps a row from being trained on.
+    """
     return drop_low_quality(docs, jobs.quality_model(spark, docs, sf_dir))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of exact and near copies."""
+    """Keep the document with the least id of each class of exact and near copies.
+
+    One row stays of repeated ones, and one of all null, empty and blank texts. A null id counts as
+    the greatest, and equal ids go by a hash of the row.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which 5% or more is passages of `benchmark`."""
+    """Drop the documents of which 5% or more is passages of `benchmark`.
+
+    Null and empty texts stay. A row is judged by its own text, also if its id is null or repeats.
+    """
     return drop_contaminated(docs, jobs.read(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in every text, and measure `n_chars` again."""
+    """Mask the credentials in every text, and measure `n_chars` again.
+
+    No row is dropped. A null text stays null, as does its length, and a null source is no path.
+    """
     masked = redact_secrets(docs, jobs.secret_filter(spark), path="source", with_counts=False)
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents so that their sources weigh 5, 2 and 1 in turn."""
+    """Repeat and thin the documents so that their sources weigh 5, 2 and 1 in turn.
+
+    Null is a source of its own, the last. Null and empty texts have no size. Draws come from a hash
+    of the id and the text, so repeated rows get as many copies each.
+    """
     return mix(docs, jobs.mixing_rates(docs))
 
 
@@ -55,12 +75,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, writing each result as Parquet and reading it back.
 
-    Each stage gets a new folder of its name in `output_dir`, by default inside the shared folder.
+    Each stage gets a folder of its name in `output_dir`, by default a new one inside the shared
+    folder. Given the same `output_dir`, a run goes on after the last stage that is finished there.
     """
     folder = output_folder(spark, output_dir)
     docs = jobs.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        if not CommitLog(spark, path).recover():
+            replace_table(stage(spark, docs, sf_dir), path)
+        docs = read_stored(spark, path)
     return docs

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.llm.corpora import ODD_ROWS, bag, frame, prose, with_clutter
 
 # Made up for the test.
 TOKEN = "5f2c9e71b04ad8836c1e97f0a2b45d6c8e31f7a9"
+NAMELESS = prose(random.Random(1), 100, 900)
 
 
 def write_tables(spark, folder, rows, labels, item):
@@ -27,7 +29,7 @@ def write_tables(spark, folder, rows, labels, item):
 
 @pytest.fixture(scope="module")
 def stages(spark, tmp_path_factory):
-    """The input's columns, and what each stage wrote."""
+    """The input's columns, and what each stage wrote in a run that was stopped in its last."""
     draw, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
     item = prose(draw, 30, 900)
     rows = [(i, prose(draw, 100, 900)) for i in range(1, 91)]
@@ -36,9 +38,17 @@ def stages(spark, tmp_path_factory):
         (200, rows[0][1]), (201, rows[1][1] + " more"), (300, f"{prose(draw, 80, 900)} {item}")
     ]
     rows += [(400, f'{prose(draw, 100, 900)} token = "{TOKEN}"'), *ODD_ROWS]
+    rows += [(None, NAMELESS), (None, rows[4][1]), rows[5]]
     labels = [(i, 1) for i in range(1, 60)] + [(i, 0) for i in range(100, 115)]
     columns = write_tables(spark, folder, rows, labels, item)
-    corpus_pipeline.run(spark, str(folder), output_dir=f"{folder}/out")
+    real = corpus_pipeline.STAGES
+    failing = [(name, Mock(side_effect=InterruptedError)) for name, _ in real]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", real[:-1] + failing[-1:])
+        with pytest.raises(InterruptedError):
+            corpus_pipeline.run(spark, str(folder), output_dir=f"{folder}/out")
+        patch.setattr(corpus_pipeline, "STAGES", failing[:-1] + real[-1:])
+        corpus_pipeline.run(spark, str(folder), output_dir=f"{folder}/out")
     return columns, [
         spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES
     ]
@@ -50,6 +60,14 @@ def test_each_filter_removes_its_own_faults_and_nothing_else(stages):
     assert ids[:4] == [clean | {(200,), (201,), (300,)}, clean | {(300,)}, clean, clean]
 
 
+def test_a_good_text_stays_without_an_id_and_once_if_its_row_repeats(stages):
+    rows = [bag(docs, "doc_id", "text") for docs in stages[1][:4]]
+    texts = dict(iter(rows[0]))
+    assert [found[None, NAMELESS] for found in rows] == [1, 1, 1, 1]
+    assert [found[None, texts[5]] for found in rows] == [1, 0, 0, 0]
+    assert [found[6, texts[6]] for found in rows] == [2, 1, 1, 1]
+
+
 def test_secrets_are_masked_and_lengths_follow(stages):
     (row,) = stages[1][3].where("doc_id = 400").collect()
     assert row.text.endswith('token = "[SECRET]"') and row.n_chars == len(row.text)

@@ -44,7 +44,7 @@ def chart_data(html: ColumnOrName, chart_id: str) -> Column:
 
 
 def _plain_code(script: Column) -> Column:
-    """A script without its regular expressions and comments, whose quotes and braces are not code."""
+    """A script without regular expressions and comments, whose quotes and braces are not code."""
     pattern = rf"({_VALUE_IS_DUE}){_PATTERN}|{_PATTERN}{_BEFORE_ITS_METHOD}"
     code = F.regexp_replace(script, rf"(?s){pattern}|({_STRING}|{_COMMENT})", "$1$2")
     return F.regexp_replace(code, rf"(?s)({_STRING})|{_COMMENT}", "$1")

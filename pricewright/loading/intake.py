@@ -85,7 +85,11 @@ class Intake(Warehouse):
         return self.appended[spec.name][-1]
 
     def reject(
-        self, name: str, *rows: DataFrame, inputs: DataFrame | None = None, source: str = "payload_id"
+        self,
+        name: str,
+        *rows: DataFrame,
+        inputs: DataFrame | None = None,
+        source: str = "payload_id",
     ) -> None:
         if inputs is not None:
             inputs = self._scratch.store(inputs)

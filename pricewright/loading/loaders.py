@@ -66,7 +66,8 @@ def load_bars(
     """Append the bars that are newer than each stock's stored ones, and maybe refresh its CSV."""
     marks = warehouse.marks(STOCK_DAILY, "price_date")
     stocks = payloads.where(F.col("source") == "bars").withColumn("asset", F.col("asset_id"))
-    with cached(responses.unloaded_bars(with_first_wanted(stocks, marks, history_start))) as triaged:
+    marked = with_first_wanted(stocks, marks, history_start)
+    with cached(responses.unloaded_bars(marked)) as triaged:
         valid, rejected = check_rows(responses.daily_bars(triaged).drop("pos"), STOCK_DAILY)
         warehouse.reject("stock_responses", rejected, inputs=responses.failures(triaged))
         fresh = keep_first(valid, STOCK_DAILY.key, ARRIVAL)
@@ -94,7 +95,7 @@ def load_blog_pages(
         parsed = pages.with_metrics(page_forecasts.with_blog_cells(chosen))
         cells = scratch.store(parsed.drop("body", "markup"))
 
-        checks = side_by_side(spark, partial(_blog_rows, cells), BLOG_TABLES)
+        checks = side_by_side(spark, partial(_blog_rows, cells, scratch), BLOG_TABLES)
         (daily, bands, snapshots), rejected = zip(*checks)
         if skip_unchanged_years:
             bands = vintages.without_repeated_years(bands, held_bands)
@@ -157,14 +158,15 @@ def load_watchlists(warehouse: Warehouse, watchlists: DataFrame) -> DataFrame:
     lists = watchlists.where(F.col("market") == STOCK.name)
     warehouse.reject("watchlists", inputs=symbols.unreadable_lists(lists), source="list_id")
     entries = symbols.watchlist_entries(lists).withColumnRenamed("symbol", "asset")
-    return warehouse.load_missing(WATCHED_STOCKS, keep_first(entries, ["asset"], ["list_id"]), "list_id")
+    firsts = keep_first(entries, WATCHED_STOCKS.key, ["list_id"])
+    return warehouse.load_missing(WATCHED_STOCKS, firsts, "list_id")
 
 
-def _blog_rows(cells: DataFrame, spec: TableSpec) -> Checked:
+def _blog_rows(cells: DataFrame, scratch: Scratch, spec: TableSpec) -> Checked:
     """What parsed pages hold for one table. Of valid rows with the same key, the first counts."""
     if spec == MARKET_SNAPSHOT:
         return check_rows(cells.select("payload_id", *spec.business_columns), spec)
     is_daily = spec == FORECAST_DAILY
     extract = page_forecasts.daily_forecasts if is_daily else page_forecasts.blog_bands
-    valid, rejected = check_rows(extract(cells), spec)
+    valid, rejected = check_rows(scratch.store(extract(cells)), spec)
     return Checked(keep_first(valid, spec.key, ["pos"]), rejected)

@@ -50,7 +50,7 @@ def cap_weighted_index(prices: DataFrame, base: float = 100.0) -> DataFrame:
     weight = F.when(follows, F.col("before.market_cap"))
     ratio = F.col("open_price") / F.col("before.open_price")
     cap = F.col("market_cap").cast("double")
-    # Negating a decimal of 38 digits would round it; mirroring each digit reverses the order exactly.
+    # Negating a decimal of 38 digits would round it; mirroring its digits reverses the order.
     digits = F.to_char("market_cap", F.lit(f"{'0' * 20}.{'0' * 18}"))
     largest_first = F.translate(digits, "0123456789", "9876543210")
     days = (

@@ -161,7 +161,8 @@ WITH nights AS (
 ), ratios AS (
     SELECT *, greatest(opened, closed) AS hi, least(opened, closed) AS lo,
         CASE WHEN lo > 0 THEN (2 * hi + lo) // (2 * lo) END AS n,
-        CASE WHEN asset NOT LIKE '^%' AND hi >= 100 AND n >= 2 AND 100 * abs(hi - n * lo) <= 3 * n * lo
+        CASE WHEN asset NOT LIKE '^%' AND hi >= 100 AND n >= 2
+            AND 100 * abs(hi - n * lo) <= 3 * n * lo
             THEN if(opened < closed, n::DOUBLE, 1 / n::DOUBLE) ELSE 1 END AS split_ratio
     FROM nights
 ), factors AS (

@@ -174,7 +174,7 @@ def return_tables_refresh(
     """
     coins, stocks = (read_table(spark, data_dir, market.table) for market in MARKETS)
     if loaded_before:
-        coins, stocks = (rows.where(rows["modified_at"] < loaded_before) for rows in (coins, stocks))
+        coins, stocks = (rows.where(rows.modified_at < loaded_before) for rows in (coins, stocks))
 
     def of_stocks(prices: DataFrame, period: str) -> DataFrame:
         watched = _watched(spark, data_dir)

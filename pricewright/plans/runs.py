@@ -96,9 +96,9 @@ def landing_folder_intake(
     The folder is `files_dir`, by default `<data_dir>/files`; `sources.landing` describes its layout
     and the Parquet table at `receipts`. A file that an earlier run has settled is not opened again.
 
-    Each file has the `run_no` that took it in, its `rows_added` and the first `status` that applies:
-    empty, misplaced, unreadable (with a `reason`), superseded (a worksheet that was saved again
-    before that run) or loaded. Files of the first three are quarantined too.
+    Each file has its `run_no`, its `rows_added` and the first `status` that applies: empty,
+    misplaced, unreadable (with a `reason`), superseded (a worksheet that was saved again before
+    that run) or loaded. Files of the first three are quarantined too.
     """
     with Intake(spark, data_dir, output_dir, load_time) as intake:
         intake.take_in(files_dir or f"{data_dir}/files", receipts)

@@ -98,10 +98,10 @@ class CommitLog:
 
     def is_settled(self) -> bool:
         """Whether something has been committed, and all of it lies in the folder itself."""
-        return any(
-            not files.exists(self.spark, self.staging(last)) and not self._count(self._incoming(last))
-            for last in self.current()[-1:]
-        )
+        current = self.current()
+        if not current or files.exists(self.spark, self.staging(current[-1])):
+            return False
+        return not self._count(self._incoming(current[-1]))
 
     def recover(self) -> list[Commit]:
         """Complete a publication that was stopped, and return the current commits. For writers."""

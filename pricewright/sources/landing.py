@@ -43,11 +43,8 @@ KINDS = {
 RECEIPTS = {"path": "string", "arrived_at": "timestamp", "source_id": "bigint", "asset": "string"}
 
 _FILE = {"path": "string", "size_bytes": "bigint", "written_at": "timestamp"}
-_CLAIMS = TableSpec(
-    "claims",
-    {"id": "bigint", "run_no": "int", "kind": "string", **_FILE, **RECEIPTS, "modified_at": "timestamp"},
-    key=tuple(_FILE),
-)
+_CLAIM = {"id": "bigint", "run_no": "int", "kind": "string", **_FILE, **RECEIPTS}
+_CLAIMS = TableSpec("claims", {**_CLAIM, "modified_at": "timestamp"}, key=tuple(_FILE))
 _GAINS = {"id": "bigint", "run_no": "int", "rows_added": "bigint"}
 MANIFEST = TableSpec(
     "landing_manifest",

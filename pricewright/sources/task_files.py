@@ -129,7 +129,8 @@ def _dealt_out(entries: DataFrame) -> DataFrame:
 def _children(spark: SparkSession, place: Folder, chosen: Callable[[str], object]) -> DataFrame:
     def top_level(_: Batches) -> Batches:
         entries = _listing(*place.open(), "", recursive=False)
-        yield entries.filter(pa.array([bool(chosen(n)) for n in entries["path"].to_pylist()], "bool"))
+        is_chosen = [bool(chosen(name)) for name in entries["path"].to_pylist()]
+        yield entries.filter(pa.array(is_chosen, pa.bool_()))
 
     return spark.range(1, numPartitions=1).mapInArrow(top_level, _ENTRY_DDL)
 

@@ -86,12 +86,18 @@ class Warehouse:
     def load(self, spec: TableSpec, rows: DataFrame, source: str = "payload_id") -> DataFrame:
         return self.append(spec, self.stamped(spec, rows), source)
 
-    def load_missing(self, spec: TableSpec, rows: DataFrame, source: str = "payload_id") -> DataFrame:
+    def load_missing(
+        self, spec: TableSpec, rows: DataFrame, source: str = "payload_id"
+    ) -> DataFrame:
         """Load those of the rows whose key is not stored yet."""
         return self.load(spec, new_rows(rows, self.read(spec), spec.key), source)
 
     def reject(
-        self, name: str, *rows: DataFrame, inputs: DataFrame | None = None, source: str = "payload_id"
+        self,
+        name: str,
+        *rows: DataFrame,
+        inputs: DataFrame | None = None,
+        source: str = "payload_id",
     ) -> None:
         """Quarantine bad rows, and the `inputs` that gave no rows at all; both have `reasons`."""
         rejected = rows if inputs is None else (inputs, *rows)

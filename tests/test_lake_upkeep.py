@@ -77,7 +77,8 @@ def test_a_stopped_takeover_keeps_or_quarantines_each_row_once(spark, old_lake,
     assert take_over(spark, tmp_path, columns=NAMES) == OUTCOMES and snapshot(tmp_path) == before
 
     charts = [payload(1, "chart", "a", chart_body((5, 9), (6, 7), (7, 0)))]
-    jobs.crypto_lake_merge(spark, write_tables(tmp_path / "in", price_payloads=charts), str(tmp_path))
+    data_dir = write_tables(tmp_path / "in", price_payloads=charts)
+    jobs.crypto_lake_merge(spark, data_dir, str(tmp_path))
     plain = tuples(spark.read.parquet(str(old_lake)), "price_date", "year", "month", "open_price")
     assert plain == [(day(0), 2023, "12", 1), (day(5), 2024, "01", 2), (day(6), 2024, "01", 7)]
 

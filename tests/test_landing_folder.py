@@ -139,7 +139,8 @@ def test_a_run_stopped_before_each_commit_loses_no_file_and_repeats_no_row(landi
 
 
 def test_files_that_change_after_a_stop_are_accounted_for(spark, landing, monkeypatch):
-    landing.save({"csv/A/gone.csv": FORECAST, "csv/B/growing.csv": FORECAST[:40], "csv/C/x": "x" * 99})
+    landing.save({"csv/A/gone.csv": FORECAST, "csv/B/growing.csv": FORECAST[:40]})
+    landing.save({"csv/C/large.csv": "x" * 99})
     Manifest(spark, landing.output).claim(str(landing.inbox), None, instant("2024-01-01"))
     (landing.inbox / "csv/A/gone.csv").unlink()
     landing.save({"csv/B/growing.csv": FORECAST})

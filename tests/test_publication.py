@@ -39,7 +39,8 @@ def test_a_stop_at_any_step_leaves_the_name_on_one_whole_version(spark, tmp_path
     tables.publish("whole", spark.range(3))
     with pytest.raises(PySparkException):
         tables.publish("whole", spark.range(50).selectExpr("1 DIV (49 - id) AS id"))
-    for owner, step, size_once_attached in ((files, "create_marker", 3), (NamedTables, "attach", 50)):
+    steps = [(files, "create_marker", 3), (NamedTables, "attach", 50)]
+    for owner, step, size_once_attached in steps:
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(owner, step, stop)
             tables.publish("whole", spark.range(50))
@@ -59,13 +60,13 @@ def test_a_refresh_shows_which_returns_were_added_removed_or_restated(spark, tmp
         return [{**row, "modified_at": instant("2024-12-01")} for row in rows]
 
     def refresh(**options):
-        changes = returns.return_tables_refresh(spark, folder, folder, **options)
-        return tuples(changes)
+        return tuples(returns.return_tables_refresh(spark, folder, folder, **options))
 
+    index = loaded_late(series("^BRDX", [4])) + series("^BRDX", [None, 1])
     folder = write_tables(
         tmp_path,
         crypto_daily=series("C", [100]) + loaded_late(series("C", [150], first_day=32)),
-        stock_daily=series("^BRDX", [None, 1]) + series("S", [None, 2]) + loaded_late(series("^BRDX", [4])),
+        stock_daily=index + series("S", [None, 2]),
         watchlists=[{"market": "stock", "layout": "text", "content": "S"}],
     )
     assert {row[3] for row in refresh(loaded_before=instant("2024-12-01"))} == {"added"}

@@ -21,12 +21,8 @@ def nights(asset, *bars):
 def test_a_history_is_restated_in_its_latest_shares(run):
     stocks = nights("S", (90, 100), (25.5, 30), (60, 64), (65, 66))
     rows = run(prices.split_adjusted_prices, stock_daily=stocks)
-    assert [(ratio, factor, opened, volume) for _, _, ratio, factor, opened, *_, volume in rows] == [
-        (1, 2, 45, 2),
-        (4, 0.5, 51, 0.5),
-        (0.5, 1, 60, 1),
-        (1, 1, 65, 1),
-    ]
+    shown = [(ratio, factor, opened, volume) for _, _, ratio, factor, opened, *_, volume in rows]
+    assert shown == [(1, 2, 45, 2), (4, 0.5, 51, 0.5), (0.5, 1, 60, 1), (1, 1, 65, 1)]
 
 
 def test_only_jumps_close_to_a_whole_multiple_are_splits(run):
@@ -52,7 +48,7 @@ def test_only_jumps_close_to_a_whole_multiple_are_splits(run):
 def test_rates_of_simple_holdings(run):
     def trade(asset, days_before, kind, amount, price, fee=0):
         ts = instant("2024-01-01 23:59") - timedelta(days_before)
-        return {"asset": asset, "ts": ts, "txn_type": kind, "amount": amount, "price": price, "fee": fee}
+        return dict(asset=asset, ts=ts, txn_type=kind, amount=amount, price=price, fee=fee)
 
     trades = [
         trade("held", 730, " Buy", 1, 99, fee=1),
@@ -88,7 +84,7 @@ def test_every_rate_balances_its_assets_payments(spark, data_dir):
         return grown - units[asset] * quotes[asset][1]
 
     rows = records(ledger.ledger_money_weighted_return(spark, data_dir))
-    assert {row["asset"]: row["n_trades"] for row in rows} == {a: len(p) for a, p in payments.items()}
+    assert {r["asset"]: r["n_trades"] for r in rows} == {a: len(p) for a, p in payments.items()}
     assert any(row["annual_rate"] for row in rows)
     for row in rows:
         asset, rate = row["asset"], row["annual_rate"]

@@ -286,5 +286,6 @@ def test_the_report_run_stores_nine_reports_for_the_watched_coins(spark, run, tm
 
 def test_the_largest_coin_is_told_by_the_last_digit_of_its_cap(run):
     caps = {"A": "9" * 20 + "." + "9" * 17 + "8", "B": "9" * 20 + "." + "9" * 18, "D": "0.5"}
-    coins = [{"asset": asset, "market_cap": cap} for asset, cap in (caps | {"C": caps["B"]}).items()]
+    caps["C"] = caps["B"]
+    coins = [{"asset": asset, "market_cap": cap} for asset, cap in caps.items()]
     assert "B" in run(prices.crypto_market_index, crypto_daily=coins)[0]

@@ -74,24 +74,24 @@ def foreign_lake_takeover(
     folder, lake_dir = output_folder(spark, output_dir), lake_dir or f"{data_dir}/lake"
     if not files.exists(spark, lake_dir):
         raise FileNotFoundError(f"There is no lake in {lake_dir}")
-    lakes = [Lake(spark, folder, market) for market in MARKETS]
 
-    def unread_files(lake: Lake) -> LakeFiles | None:
+    def unread_files(market: Market) -> LakeFiles | None:
+        lake, source = Lake(spark, folder, market), CommitLog(spark, f"{lake_dir}/{market.name}")
         lake.recover()
-        source = CommitLog(spark, f"{lake_dir}/{lake.market.name}")
         in_place = files.address(spark, source.path) == files.address(spark, lake.log.path)
         if lake.is_clean() if in_place else lake.is_taken_over():
             return None
         if lake.exists() and not in_place:
             raise FileExistsError(f"{lake.log.path} already holds another lake")
-        return read_lake_files(source, lake.market, columns) if source.locations() else None
+        has_files = files.children(spark, source.path)
+        return read_lake_files(source, market, columns) if has_files else None
 
-    found = side_by_side(spark, unread_files, lakes)
+    unread = dict(zip((m.name for m in MARKETS), side_by_side(spark, unread_files, MARKETS)))
 
     def take_over(market: Market) -> DataFrame:
-        lake, unread = next(pair for pair in zip(lakes, found) if pair[0].market == market)
-        if unread:
-            lake.rewrite(unread, max_bad_share)
+        lake = Lake(spark, folder, market)
+        if unread[market.name]:
+            lake.rewrite(unread[market.name], max_bad_share)
         origin = {name: F.col(f"source_{name}") for name in lake_rows.WRITE_ORDER}
         kept = lake.inventory().withColumns({**origin, "outcome": F.lit("kept")})
         return union_batches(kept.where(F.isnotnull("file_id")), lake.dropped.read())

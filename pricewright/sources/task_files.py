@@ -11,7 +11,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
@@ -147,13 +147,23 @@ def _descend(place: Folder, recursive: bool, batches: Batches) -> Batches:
 def _listing(system: FileSystem, root: str, path: str, recursive: bool) -> pa.RecordBatch:
     selector = FileSelector(root + path, allow_not_found=bool(path), recursive=recursive)
     entries = [
-        (entry.path[len(root) :], entry.size, (entry.mtime_ns or 0) // 1000, not entry.is_file)
+        (_path(entry)[len(root) :], entry.size, (entry.mtime_ns or 0) // 1000, not entry.is_file)
         for entry in system.get_file_info(selector)
         if entry.type in (FileType.File, FileType.Directory)
     ]
     return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
 
 
+def _path(entry: FileInfo) -> str:
+    """A file whose name is not UTF-8 cannot be opened, but is listed with escapes all the same."""
+    try:
+        return entry.path
+    except UnicodeDecodeError as error:
+        if not entry.is_file:
+            raise
+        return error.object.decode(errors="backslashreplace")
+
+
 def _content(system: FileSystem, path: str, size: int) -> bytes | None:
     try:
         with system.open_input_file(path) as file:

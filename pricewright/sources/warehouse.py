@@ -35,6 +35,7 @@ class Warehouse:
         self.folder = output_folder(spark, output_dir)
         self.load_time = load_time or datetime.now(timezone.utc)
         self._threads = ThreadPoolExecutor()
+        self._given: dict[str, DataFrame] = {}
         self._openings: dict[str, Future] = {}
         self._marks: dict[str, DataFrame] = {}
 
@@ -54,7 +55,7 @@ class Warehouse:
         if table.exists():
             return self.table(spec).read()
         self._open(table)
-        return read_table_or_empty(self.spark, self.data_dir, spec)
+        return self._given[spec.name]
 
     def table(self, spec: TableSpec) -> StoredTable:
         """A table, once it has been copied or tidied up."""
@@ -105,11 +106,12 @@ class Warehouse:
 
     def _open(self, table: StoredTable) -> Future:
         def prepare() -> None:
-            table.create(given)
+            table.create(self._given[name])
             table.fold()
 
-        if table.spec.name not in self._openings:
-            given = read_table_or_empty(self.spark, self.data_dir, table.spec)
+        name = table.spec.name
+        if name not in self._openings:
+            self._given[name] = read_table_or_empty(self.spark, self.data_dir, table.spec)
             in_background = inheritable_thread_target(self.spark)(prepare)
-            self._openings[table.spec.name] = self._threads.submit(in_background)
-        return self._openings[table.spec.name]
+            self._openings[name] = self._threads.submit(in_background)
+        return self._openings[name]

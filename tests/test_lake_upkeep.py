@@ -139,6 +139,13 @@ def test_a_lake_that_does_not_fit_stays_untouched(
     assert snapshot(tmp_path) == before
 
 
+def test_a_file_outside_the_year_folders_is_not_left_behind(spark, old_lake, tmp_path):
+    (old_lake / "README").write_text("not Parquet")
+    write_file(old_lake / "2022/prices.parquet", theirs(Date=[day(1)]))
+    with pytest.raises(UnfitLake, match=r"1 file.*2022/prices.parquet lies in no year"):
+        take_over(spark, tmp_path, columns=NAMES)
+
+
 def test_a_merge_never_empties_a_lake_whose_names_it_does_not_know(spark, old_lake, tmp_path):
     before = snapshot(old_lake)
     with pytest.raises(UnfitLake, match="column mapping"):

@@ -155,6 +155,12 @@ def test_files_that_change_after_a_stop_are_accounted_for(spark, landing, monkey
     assert sorted(json.loads(record)["asset"] for (record,) in rejects) == ["A", "B", "C"]
 
 
+def test_a_name_that_is_not_unicode_is_listed(spark, landing):
+    landing.save({os.fsdecode(b"csv/A/caf\xe9.csv"): FORECAST})
+    listed = task_files.list_files(spark, str(landing.inbox))
+    assert tuples(listed, "path") == [("csv/A/caf\\xe9.csv",)]
+
+
 def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="landing folder"):
         runs.landing_folder_intake(spark, str(tmp_path))

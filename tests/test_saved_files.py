@@ -47,7 +47,7 @@ def test_files_load_in_order_of_arrival_across_runs(spark, tmp_path):
         ("ledger_trades", "A/B", 1, instant("2024-01-06"), 8),
         ("watchlist", "Y", 1, None, None),
     ]
-    arrivals = tuples(read_stored(spark, f"{warehouse}/saved_files"), "id", "path")
+    arrivals = tuples(read_stored(spark, f"{warehouse}/landing_manifest"), "id", "path")
     assert [path.rsplit("/")[-1][0] for _, path in arrivals] == list("234516")
 
 

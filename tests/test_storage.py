@@ -352,6 +352,32 @@ def test_a_sync_appends_missing_ids_once_and_keeps_every_digit(spark, tmp_path):
     assert again == [(*row[:-1], False) for row in synced]
 
 
+def test_exports_from_a_database_replace_the_files_and_leave_it_unchanged(spark, tmp_path):
+    def export(**options):
+        return tuples(exports.database_export_run(spark, folder, folder, url=url, **options))
+
+    stocks = [row for symbol in ("^X", "x", "x ") for row in series(symbol, [2, 3])]
+    watched = [{"market": "stock", "layout": "text", "content": "^X"}]
+    coins = series("É", [5, 6], first_day=0)
+    folder = write_tables(tmp_path, crypto_daily=coins, stock_daily=stocks, watchlists=watched)
+    database = Database(spark, url := Database.in_process(spark).url)
+    for market in MARKETS:
+        database.create_table(market.table)
+        database.append(read_table(spark, folder, market.table), market.table)
+
+    stock_year = (2024, 2, day(1), day(2), 5, 2)
+    assert export() == [
+        ("crypto_lake", "É", 2023, 1, day(0), day(0), 5, 1),
+        ("crypto_lake", "É", 2024, 1, day(1), day(1), 6, 1),
+        ("stock_csv", "X", *stock_year),
+        ("stock_lake", "^X", *stock_year),
+    ]
+    again = export(symbols=["x"], connections=1)
+    assert again[2:] == [("stock_csv", "x", *stock_year), ("stock_lake", "x", *stock_year)]
+    given = read_table(spark, folder, STOCK_DAILY)
+    assert tuples(database.read_table(STOCK_DAILY)) == tuples(given)
+
+
 def test_a_sync_takes_a_forecast_that_was_reloaded_under_a_new_id(spark, tmp_path):
     forecasts = [{"id": 1}, {"id": 2, "modified_at": instant("2024-12-01")}]
     synced = exports.database_sync(spark, write_tables(tmp_path, forecast_daily=forecasts))

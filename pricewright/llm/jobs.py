@@ -8,7 +8,7 @@ from pricewright.llm.chat_template import masked_texts, parsed_turns
 from pricewright.llm.chat_windows import Budget, chat_windows
 from pricewright.llm.conversation_repair import repair_conversations
 from pricewright.llm.decontamination import contamination
-from pricewright.llm.frames import word_count
+from pricewright.llm.frames import join_on, word_count
 from pricewright.llm.line_dedup import drop_repeated_lines
 from pricewright.llm.main_text import extract_main_text
 from pricewright.llm.nbsvm import Nbsvm
@@ -18,7 +18,7 @@ from pricewright.llm.quality_rules import judge_quality
 from pricewright.llm.secret_findings import starter_findings
 from pricewright.llm.secret_scan import SecretFilter, redact_secrets
 from pricewright.llm.substring_dedup import remove_copied_passages
-from pricewright.llm.suffix_dedup import maximal_repeats, remove_repeats
+from pricewright.llm.suffix_dedup import remove_repeats, repeat_tree
 from pricewright.llm.vector_codes import compress_vectors, train_codebooks
 from pricewright.operators.skew import lookup
 from pricewright.workspace import stored
@@ -79,8 +79,15 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def maximal_repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every maximal repeat of at least 200 bytes in the corpus, with all of its occurrences."""
-    return maximal_repeats(read(spark, data_dir, "documents"))
+    """Every maximal repeat of at least 200 bytes in the corpus, with all of its occurrences.
+
+    A place is listed once, under the longest repeat that starts there, and is also an occurrence of
+    that repeat's parent and further ancestors. A repeat with only such places has a null `start`.
+    """
+    groups, places = repeat_tree(read(spark, data_dir, "documents"))
+    return join_on(groups, places.drop("block"), ["group_id"], "left").select(
+        "group_id", "length", "n_occurrences", "doc_id", "start", "parent_id"
+    )
 
 
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

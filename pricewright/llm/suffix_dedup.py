@@ -40,8 +40,8 @@ _TAIL = (
     "text binary"
 )
 _NODE = (
-    "group_id string, length long, n_occurrences long, first long, end long, tail_id binary, "
-    "offset long, block long"
+    "group_id string, length long, n_occurrences long, first long, end long, parent_id string, "
+    "tail_id binary, offset long, block long"
 )
 
 
@@ -64,11 +64,12 @@ def remove_repeats(
 
 
 class RepeatTree(NamedTuple):
-    """Maximal repeats as intervals of the blocks' suffix arrays, which nest as a tree does.
+    """Maximal repeats and their occurrences, in a size that is linear even for periodic text.
 
-    A row of `groups` has a `group_id` (the SHA-256 of its bytes), `length` and `n_occurrences`. It
-    occurs at the `doc_id` and `start` of all `places` of its `block` whose `rank` is at least its
-    `first` and below its `end`. There are no more groups than places, and no place is listed twice.
+    A row of `groups` has a `group_id` (the SHA-256 of its bytes), `length`, `n_occurrences` and the
+    `parent_id` of the longest shorter repeat that it starts with. A row of `places` has a `doc_id`,
+    a `start` and the `group_id` of the longest repeat there; all its ancestors occur there too. So
+    a group has the places of its `block` whose `rank` is at least its `first` and below its `end`.
     """
 
     groups: DataFrame
@@ -85,7 +86,8 @@ def maximal_repeats(
     """
     groups, places = repeat_tree(docs, min_bytes, shard_bytes=shard_bytes, crowd=crowd)
     rank = F.explode(F.sequence("first", F.col("end") - 1))
-    found = spread(groups, "group_id").withColumn("rank", rank).join(places, ["block", "rank"])
+    ranks = spread(groups, "group_id").withColumn("rank", rank)
+    found = ranks.join(places.drop("group_id"), ["block", "rank"])
     return found.select("group_id", "length", "n_occurrences", "doc_id", "start")
 
 
@@ -117,11 +119,13 @@ def repeat_tree(
         nodes = stored(
             different.groupBy("block").applyInArrow(lambda block: _tree(block, min_bytes), _NODE)
         )
-        leaves = nodes.where(F.isnull("group_id")).select("tail_id", "offset", "first")
+        is_leaf = F.isnull("group_id") & F.isnotnull("parent_id")
+        leaves = nodes.where(is_leaf).select("tail_id", "offset", "first", "parent_id")
         places = (
             join_on(tails, leaves, ["tail_id"])
             .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-            .selectExpr("block", "first AS rank", "doc_id", "start + offset AS start")
+            .withColumnsRenamed({"first": "rank", "parent_id": "group_id"})
+            .selectExpr("doc_id", "start + offset AS start", "group_id", "block", "rank")
         )
         groups = nodes.where(F.isnotnull("group_id")).drop("tail_id", "offset")
         return RepeatTree(groups, stored(places))
@@ -269,20 +273,25 @@ def _tree(block: pa.Table, min_bytes: int) -> pa.Table:
     suffixes = [Suffix(texts[tail], offset) for tail, offset in zip(tails, offsets.tolist())]
     array = EnhancedSuffixArray(suffixes, before.tolist(), copies > 1)
 
-    intervals = list(array.maximal_intervals(min_bytes))
+    intervals = sorted(array.maximal_intervals(min_bytes))
+    parents, deepest = np.empty(len(intervals), np.int64), np.full(len(suffixes), len(intervals))
+    for number, (_, first, end) in enumerate(intervals):
+        parents[number], deepest[first:end] = deepest[first], number
     ids = [hashlib.sha256(array.suffixes[first][:n]).hexdigest() for n, first, _ in intervals]
     lengths, firsts, ends = np.array(intervals, np.int64).reshape(-1, 3).T
-    order = np.array(array.order)
+    order, id_or_null = np.array(array.order), pa.array([*ids, None], pa.string())
     totals = offsets_of(copies[order])
     groups = {
-        "group_id": pa.array(ids, pa.string()),
+        "group_id": id_or_null[:-1],
         "length": lengths,
         "n_occurrences": totals[ends] - totals[firsts],
         "first": firsts,
         "end": ends,
+        "parent_id": id_or_null.take(parents),
     }
     leaves = {
         "first": np.arange(len(order)),
+        "parent_id": id_or_null.take(deepest),
         "tail_id": block["tail_id"].take(tails[order]),
         "offset": offsets[order],
     }

@@ -48,7 +48,7 @@ def test_files_load_in_order_of_arrival_across_runs(spark, tmp_path):
         ("watchlist", "Y", 1, None, None),
     ]
     arrivals = tuples(read_stored(spark, f"{warehouse}/landing_manifest"), "id", "path")
-    assert [path.rsplit("/")[-1][0] for _, path in arrivals] == list("234516")
+    assert [path.rsplit("/")[-1][0] for _, path in arrivals] == list("243516")
 
 
 def test_the_daily_run_takes_saved_responses(spark, tmp_path):

@@ -9,12 +9,13 @@ of any bucket:
    bucket whose nodes end up in one class.
 3. In the other buckets, nodes with too many shingles of their own are proven to have no link.
 4. What remains is compared across classes in tiles of bounded size, which return only enough
-   links to connect them.
+   links to connect them. Crowds of texts from one template are regrouped first; see `tiles`.
 
 The links that were verified on the way are kept, with their similarity, as the classes' evidence.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from pricewright.llm.arrays import offsets_of, owners_of, runs
 from pricewright.llm.bag_minhash import Bags, band_keys, signatures
 from pricewright.llm.components import roots, with_roots
 from pricewright.llm.frames import doc_id, ids_and_texts, join_on
+from pricewright.llm.tiles import Tiler, in_mixed_buckets, within_reach
 from pricewright.llm.words import by_chunks
 from pricewright.workspace import Scratch, stored
 
@@ -125,10 +127,12 @@ def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
         leader_links = stored(_leader_links(members, texts, similarity))
         starred = roots(leader_links, scratch)
         labelled = with_roots(members.withColumn("label", F.col("node")), starred, "label")
-        unsettled = scratch.store(_in_mixed_buckets(labelled, least_nodes=3))
-        close = scratch.store(_within_reach(unsettled, texts, similarity))
-        tiles = scratch.store(_tiles(_in_mixed_buckets(close, least_nodes=2), similarity))
-        tile_links = stored(_tile_links(tiles, texts, similarity))
+        unsettled = scratch.store(in_mixed_buckets(labelled, least_nodes=3))
+        units_of = partial(_units, texts=texts, similarity=similarity)
+        owning = _with_own_units(unsettled, units_of(unsettled.select("node").distinct()))
+        close = scratch.store(within_reach(owning, similarity.threshold))
+        tiler = Tiler(similarity.threshold, similarity.tile_texts, units_of, scratch)
+        tile_links = stored(_tile_links(scratch.store(tiler.tiles(close)), texts, similarity))
         between_classes = tile_links.selectExpr("label AS node", "other_label AS other")
         tiled = roots(between_classes.distinct(), scratch)
 
@@ -201,23 +205,8 @@ def _leader_links(members: DataFrame, texts: DataFrame, similarity: Similarity)
     return both.select("node", "other", measure).where(F.col("similarity") >= similarity.threshold)
 
 
-def _in_mixed_buckets(members: DataFrame, least_nodes: int) -> DataFrame:
-    """The members of buckets that span classes, with the class of the most central as `main`."""
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("n_nodes"),
-        (F.min("label") != F.max("label")).alias("mixed"),
-        F.max(F.struct("centrality", "label"))["label"].alias("main"),
-    )
-    mixed = buckets.where(F.col("mixed") & (F.col("n_nodes") >= least_nodes)).drop("mixed")
-    return join_on(members.drop("main", "n_nodes"), mixed, ["bucket"])
-
-
-def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members whose similarity to another node of their bucket could reach the threshold.
-
-    A unit that only one node has is in no overlap but in every union with it. This frees the large
-    buckets of texts that merely share boilerplate, at linear cost.
-    """
+def _units(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row of `nodes` once for every `unit` of its text."""
 
     def unit_lists(chunk: pa.Array) -> pa.Array:
         bags = Bags(chunk, similarity.shingle_words)
@@ -228,45 +217,19 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
     def units_of(chunk: pa.Array) -> pa.Array:
         return by_chunks(unit_lists, chunk)
 
-    involved = texts.join(members, "node", "left_semi")
-    units = involved.select("node", F.explode_outer(units_of("text")).alias("unit"))
-    holders = units.groupBy("unit").agg(F.min("node").alias("node"), F.count("*").alias("nodes"))
-    owned = holders.where("nodes = 1").groupBy("node").agg(F.count("*").alias("own"))
-    members = members.join(owned, "node", "left").fillna(0, ["own"])
-    best = members.groupBy("bucket").agg(
-        F.min("size").alias("least_size"), F.min("own").alias("least_own")
-    )
-    bound = F.expr("(size - own) / greatest(own + least_size, size + least_own)")
-    reachable = join_on(members, best, ["bucket"]).where(bound >= similarity.threshold)
-    return reachable.drop("own", "least_size", "least_own")
+    unit = F.explode_outer(units_of("text")).alias("unit")
+    return texts.join(nodes, "node").select(*nodes.columns, unit)
 
 
-def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each node to the pairs of tiles in which it meets the bucket's other classes.
+def _with_own_units(members: DataFrame, units: DataFrame) -> DataFrame:
+    """Add `own`, the number of a node's units that no other has.
 
-    Tiles of the main class have negative numbers and never meet each other, so a huge family of
-    near copies is only read against the few texts that lie beside it. Such a family fills a bucket
-    in every band; those are taken together, so that it is read once.
+    Those are in no overlap but in every union with it. This frees the large buckets of texts that
+    merely share boilerplate, at linear cost.
     """
-    merged = F.when(F.col("n_nodes") > similarity.tile_texts, F.col("main"))
-    members = members.select(
-        F.coalesce(merged, "bucket").alias("bucket"), "node", "size", "label", "main"
-    ).distinct()
-    in_main = F.col("label") == F.col("main")
-    load = F.ceil(F.col("size") / 1000)
-    main_load, rest_load = (F.sum(F.when(side, load)) for side in (in_main, ~in_main))
-    n_rest = F.ceil(rest_load / similarity.tile_texts)
-    # Against few other texts, a main tile can be small without repeating them much.
-    main_tile = F.greatest(rest_load / n_rest, F.lit(similarity.tile_texts / 10))
-    counts = members.groupBy("bucket").agg(
-        F.ceil(main_load / main_tile).alias("n_main"), n_rest.alias("n_rest")
-    )
-    spread = F.xxhash64("node")
-    tile = F.when(in_main, -1 - F.pmod(spread, "n_main")).otherwise(F.pmod(spread, "n_rest"))
-    partners = F.sequence(F.when(in_main, 0).otherwise(-F.col("n_main")), F.col("n_rest") - 1)
-    paired = join_on(members, counts, ["bucket"]).withColumn("partner", F.explode(partners))
-    low, high = F.least(tile, "partner").alias("low"), F.greatest(tile, "partner").alias("high")
-    return paired.select("bucket", low, high, "node", "label")
+    holders = units.groupBy("unit").agg(F.min("node").alias("node"), F.count("*").alias("nodes"))
+    owned = holders.where("nodes = 1").groupBy("node").agg(F.count("*").alias("own"))
+    return members.join(owned, "node", "left").fillna(0, ["own"])
 
 
 def _tile_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

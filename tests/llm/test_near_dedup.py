@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pricewright.llm import jobs
+from pricewright.llm import jobs, tiles
 from pricewright.llm.bag_minhash import Bags, signatures
 from pricewright.llm.components import roots
 from pricewright.llm.near_dedup import (
@@ -69,6 +69,32 @@ def families(seed):
     return list(zip(draw.sample(range(1000), len(texts)), texts))
 
 
+def templated(seed, n_texts, n_fillers):
+    """A form with 8 blanks. Fillers recur, so hardly a text has a shingle to itself."""
+    draw = random.Random(seed)
+    parts = [prose(draw, 22) for _ in range(9)]
+
+    def filled():
+        blanks = [f"filler{draw.randrange(n_fillers)}" for _ in parts[1:]]
+        return " ".join([parts[0], *itertools.chain(*zip(blanks, parts[1:]))])
+
+    return [filled() for _ in range(n_texts)]
+
+
+@pytest.fixture
+def tile_copies(monkeypatch):
+    """How many copies of texts each run deals into tiles."""
+    counts, deal = [], tiles.Tiler.tiles
+
+    def counted(tiler, members):
+        dealt = deal(tiler, members)
+        counts.append(dealt.count())
+        return dealt
+
+    monkeypatch.setattr(tiles.Tiler, "tiles", counted)
+    return counts
+
+
 @pytest.mark.parametrize(
     ("first", "second"),
     [
@@ -107,6 +133,23 @@ def test_equals_brute_force_with_small_tiles_and_odd_rows(spark):
     assert bag(classes) == Counter(brute_force(rows))
 
 
+@pytest.mark.parametrize("grouping", tiles.GROUPINGS)
+def test_no_grouping_of_crowded_buckets_loses_a_link(spark, monkeypatch, grouping):
+    monkeypatch.setattr(tiles, "GROUPINGS", (grouping,))
+    forms = templated(5, 120, n_fillers=10) + templated(6, 60, n_fillers=8)
+    rows = [*enumerate(forms, 1000), *families(7)]
+    expected = Counter(brute_force(rows))
+    assert 20 < len({class_id for doc_id, class_id, _ in expected if doc_id >= 1000}) < 160
+    classes = near_duplicate_classes(documents(spark, rows), Similarity(tile_texts=20))
+    assert bag(classes) == expected
+
+
+def test_texts_from_one_template_are_copied_once_per_blank_at_most(spark, tile_copies):
+    rows = list(enumerate(templated(8, 2000, n_fillers=50)))
+    near_duplicate_classes(documents(spark, rows), Similarity(tile_texts=100))
+    assert 0 < tile_copies[0] <= 8 * len(rows)
+
+
 def test_true_links_hold_each_class_together(spark):
     rows = families(4)
     bags = {doc_id: shingles(text) for doc_id, text in rows}

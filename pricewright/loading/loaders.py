@@ -89,11 +89,12 @@ def load_blog_pages(
     spark, marks = warehouse.spark, warehouse.marks(MARKET_SNAPSHOT, "issued_at")
     _, held_bands = map(warehouse.read, (FORECAST_DAILY, FORECAST_BANDS))
     with Scratch(spark) as scratch:
-        dates = scratch.store(pages.dated_pages(payloads, "blog").drop("body", "markup"))
+        date_pages = partial(scratch.store, pages.post_dates(payloads, "blog"))
+        dates, _ = together(spark, date_pages, marks.count)
         flagged = flag_new_publications(pages.usable(dates), marks)
         chosen = pages.chosen_pages(payloads, pages.first_fetches(flagged.where("is_new")), "blog")
         parsed = pages.with_metrics(page_forecasts.with_blog_cells(chosen))
-        cells = scratch.store(parsed.drop("body", "markup"))
+        cells = scratch.store(pages.extracts(parsed))
 
         checks = side_by_side(spark, partial(_blog_rows, cells, scratch), BLOG_TABLES)
         (daily, bands, snapshots), rejected = zip(*checks)
@@ -111,12 +112,12 @@ def load_blog_pages(
 def load_rating_pages(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Append the metrics and the hourly forecast of pages not stored yet; return the hours."""
     with Scratch(warehouse.spark) as scratch:
-        dates = scratch.store(pages.dated_pages(payloads, "rating").drop("body", "markup"))
+        dates = scratch.store(pages.post_dates(payloads, "rating"))
         firsts = pages.first_fetches(pages.usable(dates))
         unloaded = new_rows(firsts, warehouse.read(RATING_SNAPSHOT), pages.PUBLICATION)
         chosen = pages.chosen_pages(payloads, unloaded, "rating")
         parsed = page_forecasts.with_chart(pages.with_metrics(chosen))
-        fresh = scratch.store(parsed.drop("body", "markup"))
+        fresh = scratch.store(pages.extracts(parsed))
 
         chartless = fresh.withColumn("error", F.when(F.isnull("chart"), "unreadable_chart"))
         warehouse.reject("rating_pages", pages.failures(chartless), inputs=pages.failures(dates))

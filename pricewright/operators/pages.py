@@ -57,21 +57,17 @@ def site_pages(payloads: DataFrame, *sites: str) -> DataFrame:
 
 def dated_pages(payloads: DataFrame, *sites: str) -> DataFrame:
     """The sites' pages, each with either its post date `issued_at` or an `error`."""
-    post_date = element_text(first_element("markup", "span", "post-date"))
-    error = (
-        F.when(http_failed(), "http_error")
-        .when(F.isnull("post_date"), "no_date")
-        .when(F.isnull("issued_at"), "bad_date")
-        .when(~has_element("markup", "table"), "no_tables")
-    )
-    return (
-        site_pages(payloads, *sites)
-        .withColumn("post_date", once(post_date))
-        .withColumn("issued_at", parse_date_text("post_date"))
-        .withColumn("error", once(error))
-        .withColumn("issued_at", F.when(F.isnull("error"), F.col("issued_at")))
-        .drop("post_date")
-    )
+    return _dated(site_pages(payloads, *sites))
+
+
+def post_dates(payloads: DataFrame, *sites: str) -> DataFrame:
+    """`dated_pages` without their content, which is read beyond its first table only if need be."""
+    top = F.left("body", F.instr("body", "<table") + len("<table"))
+    suffices = has_element("top", "table") & ~F.endswith("top", _post_date("top"))
+    markup = F.when(suffices, F.col("top")).when(~http_failed(), visible_markup("body"))
+    pages = payloads.where(F.col("source").isin(*sites))
+    marked = pages.withColumn("top", once(visible_markup(top))).withColumn("markup", once(markup))
+    return _dated(marked).drop("body", "top", "markup")
 
 
 def usable(pages: DataFrame) -> DataFrame:
@@ -90,12 +86,17 @@ def first_fetches(pages: DataFrame) -> DataFrame:
 
 
 def chosen_pages(payloads: DataFrame, chosen: DataFrame, site: str) -> DataFrame:
-    """The `site_pages` of the chosen dated pages, once each and spread over all tasks.
+    """The `site_pages` of the chosen dated pages, spread over all tasks by `payload_id`.
 
     New pages lie together in a few files, so without that only a few tasks would parse them.
     """
     dates = broadcast_if_small(chosen.select("payload_id", "issued_at"))
-    return site_pages(spread(payloads.join(dates, "payload_id"), "payload_id").distinct(), site)
+    return site_pages(spread(payloads.join(dates, "payload_id"), "payload_id"), site)
+
+
+def extracts(parsed: DataFrame) -> DataFrame:
+    """What was parsed from `chosen_pages`, once for a page that was delivered several times."""
+    return parsed.drop("body", "markup").dropDuplicates(["payload_id"])
 
 
 def page_tables(pages: DataFrame) -> DataFrame:
@@ -153,6 +154,26 @@ def market_snapshots(pages: DataFrame) -> DataFrame:
     return with_metrics(pages).select("payload_id", *PUBLICATION, *METRICS).distinct()
 
 
+def _post_date(markup: str) -> Column:
+    return first_element(markup, "span", "post-date")
+
+
+def _dated(pages: DataFrame) -> DataFrame:
+    error = (
+        F.when(http_failed(), "http_error")
+        .when(F.isnull("post_date"), "no_date")
+        .when(F.isnull("issued_at"), "bad_date")
+        .when(~has_element("markup", "table"), "no_tables")
+    )
+    return (
+        pages.withColumn("post_date", once(element_text(_post_date("markup"))))
+        .withColumn("issued_at", parse_date_text("post_date"))
+        .withColumn("error", once(error))
+        .withColumn("issued_at", F.when(F.isnull("error"), F.col("issued_at")))
+        .drop("post_date")
+    )
+
+
 def _is_rating() -> Column:
     return F.col("source") == "rating"
 

@@ -10,7 +10,7 @@ from pricewright.sources.inputs import read_table
 
 def page_issue_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each page's post date, name what is wrong with bad pages and mark the unloaded ones."""
-    dated = pages.dated_pages(_payloads(spark, data_dir), *pages.SITES)
+    dated = pages.post_dates(_payloads(spark, data_dir), *pages.SITES)
     dates = dated.select("payload_id", "asset", "issued_at", "error").distinct()
     snapshots = read_table(spark, data_dir, MARKET_SNAPSHOT)
     return flag_new_publications(dates, marks(snapshots, "issued_at"))

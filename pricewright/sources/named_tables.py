@@ -28,7 +28,7 @@ class NamedTables:
         """
         versions = self.versions(name)
         if replace or not versions:
-            number = int(versions[-1].split("-")[0]) + 1 if versions else 1
+            number = _number(versions[-1]) + 1 if versions else 1
             version = f"{number:010d}-{secrets.token_hex(4)}"
             rows.write.parquet(f"{self._path(name)}/{version}")
             files.create_marker(self.spark, f"{self._path(name)}/_versions/{version}")
@@ -38,15 +38,24 @@ class NamedTables:
         """The folder names of a table's complete versions, oldest first."""
         return files.children(self.spark, f"{self._path(name)}/_versions")
 
+    def read(self, name: str, version: int) -> DataFrame:
+        """A table as it was published the first, second, ... time. Its name is not moved."""
+        folders = {_number(folder): folder for folder in self.versions(name)}
+        if version not in folders:
+            raise LookupError(f"{name} has no version {version}")
+        return self.spark.sql(self._query(name, folders[version]))
+
+    def restore(self, name: str, version: int) -> DataFrame:
+        """Undo a bad refresh by publishing an earlier version again. The bad one stays readable."""
+        return self.publish(name, self.read(name, version))
+
     def attach(self, name: str) -> DataFrame | None:
         """Point the name at the newest version and return that; None if there is none."""
         versions = self.versions(name)
         if not versions:
             return None
-        location = "{}://{}{}".format(*files.address(self.spark, self._path(name)))
-        source = f"{location}/{versions[-1]}".replace("`", "``")
         verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW `{name}` AS SELECT * FROM parquet.`{source}`")
+        self.spark.sql(f"{verb} VIEW `{name}` AS {self._query(name, versions[-1])}")
         return self.spark.table(name)
 
     def attach_all(self) -> list[str]:
@@ -54,7 +63,16 @@ class NamedTables:
         names = files.children(self.spark, f"{self.folder}/published")
         return [name for name in names if self.attach(name) is not None]
 
+    def _query(self, name: str, version: str) -> str:
+        location = "{}://{}{}".format(*files.address(self.spark, self._path(name)))
+        source = f"{location}/{version}".replace("`", "``")
+        return f"SELECT * FROM parquet.`{source}`"
+
     def _path(self, name: str) -> str:
         if not re.fullmatch("[a-z][a-z0-9_]*", name):
             raise ValueError(f"Name a table with small letters, digits and underscores: {name!r}")
         return f"{self.folder}/published/{name}"
+
+
+def _number(version: str) -> int:
+    return int(version.split("-")[0])

@@ -48,6 +48,20 @@ def test_a_stop_at_any_step_leaves_the_name_on_one_whole_version(spark, tmp_path
         assert tables.attach("whole").count() == size_once_attached
 
 
+def test_an_earlier_version_can_be_read_and_restored(spark, tmp_path):
+    tables = NamedTables(spark, str(tmp_path))
+    tables.publish("undone", spark.range(2))
+    tables.publish("undone", spark.sql("SELECT 'bad' AS word"))
+    assert tuples(tables.read("undone", 1)) == [(0,), (1,)]
+    with pytest.raises(LookupError):
+        tables.restore("undone", 3)
+    assert tuples(spark.table("undone")) == [("bad",)]
+
+    tables.restore("undone", 1)
+    assert tuples(spark.table("undone")) == tuples(tables.attach("undone")) == [(0,), (1,)]
+    assert tuples(tables.read("undone", 2)) == [("bad",)]
+
+
 def test_someone_elses_table_is_not_replaced(spark, tmp_path):
     spark.range(2).write.saveAsTable("theirs")
     with pytest.raises(AnalysisException):

@@ -19,7 +19,7 @@ from pricewright.schemas import (
     TableSpec,
 )
 from pricewright.session import side_by_side
-from pricewright.sources.landing import Manifest, Run
+from pricewright.sources.landing import Admission, Manifest, Run
 from pricewright.sources.task_files import with_content
 from pricewright.sources.warehouse import Warehouse
 from pricewright.workspace import Scratch, cached
@@ -71,11 +71,13 @@ class Intake(Warehouse):
         self._scratch = Scratch(spark)
         self._unloaded: list[DataFrame] = []
 
-    def take_in(self, landing_dir: str, receipts: str | None = None) -> None:
-        """Finish the run that was stopped, if any, and then load the files that no run has seen."""
+    def take_in(
+        self, landing_dir: str, receipts: str | None = None, admission: Admission = Admission()
+    ) -> None:
+        """Finish the run that was stopped, if any, and then load the admitted files."""
         if run := self.manifest.unsettled_run():
             self._settle(run, landing_dir)
-        if run := self.manifest.claim(landing_dir, receipts, self.load_time):
+        if run := self.manifest.claim(landing_dir, receipts, self.load_time, admission):
             self._settle(run, landing_dir)
 
     def append(self, spec: TableSpec, rows: DataFrame, source: str) -> DataFrame:
@@ -122,10 +124,10 @@ class Intake(Warehouse):
         listed = claimed.select("id", "path", "size_bytes", "kind", "asset", "arrived_at")
         body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
         read = with_content(listed.where(F.isnull(obstacle)), landing_dir)
-        opened = self._scratch.store(read.select(*listed.columns, body))
+        opened = self._scratch.store(read.select(*listed.columns, body, "fault"))
 
-        gone = opened.where(F.isnull("body")).select(*listed.columns, F.lit("changed_or_gone"))
-        shut = listed.withColumn("reason", obstacle).where(F.isnotnull("reason")).union(gone)
+        failed = opened.where(F.isnull("body")).select(*listed.columns, "fault")
+        shut = listed.withColumn("reason", obstacle).where(F.isnotnull("reason")).union(failed)
         reason = F.col("reason")
         status = F.when(reason.isin("empty", "misplaced"), reason).otherwise("unreadable")
         self._pass_over(shut, "id", status, reason)

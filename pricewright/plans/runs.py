@@ -19,6 +19,7 @@ from pricewright.schemas import (
 )
 from pricewright.session import side_by_side
 from pricewright.sources.inputs import no_rows, read_assets, read_table
+from pricewright.sources.landing import Admission
 from pricewright.sources.tables import replace_table
 from pricewright.workspace import Scratch, output_folder
 
@@ -90,6 +91,8 @@ def landing_folder_intake(
     files_dir: str | None = None,
     receipts: str | None = None,
     load_time: datetime | None = None,
+    quiet_seconds: float | None = None,
+    retry: Sequence[str] = (),
 ) -> DataFrame:
     """Load the files that are new in a landing folder, and return the manifest of all its files.
 
@@ -99,9 +102,12 @@ def landing_folder_intake(
     Each file has its `run_no`, its `rows_added` and the first `status` that applies: empty,
     misplaced, unreadable (with a `reason`), superseded (a worksheet that was saved again before
     that run) or loaded. Files of the first three are quarantined too.
+
+    Files written within `quiet_seconds` of the load time wait for a later run. Those that were
+    quarantined for a reason in `retry` are tried again.
     """
     with Intake(spark, data_dir, output_dir, load_time) as intake:
-        intake.take_in(files_dir or f"{data_dir}/files", receipts)
+        intake.take_in(files_dir or f"{data_dir}/files", receipts, Admission(quiet_seconds, retry))
     return intake.manifest.read()
 
 
@@ -113,13 +119,15 @@ def saved_files_load(
     files_dir: str | None = None,
     receipts: str | None = None,
     load_time: datetime | None = None,
+    quiet_seconds: float | None = None,
+    retry: Sequence[str] = (),
 ) -> DataFrame:
     """Load a folder of forecast CSVs, trade worksheets and watchlists into the stored tables.
 
     This is `landing_folder_intake`, but returns what each table gained per asset in this run.
     """
     with Intake(spark, data_dir, output_dir, load_time) as intake:
-        intake.take_in(files_dir or f"{data_dir}/files", receipts)
+        intake.take_in(files_dir or f"{data_dir}/files", receipts, Admission(quiet_seconds, retry))
     gains = (
         rows.selectExpr(f"'{table}' AS target", "asset", *_GAIN_FIGURES.get(table, ()))
         for table, appends in intake.appended.items()

@@ -14,7 +14,8 @@ inside the landing folder and any of `arrived_at`, `source_id` (the sender's num
 equal times) and `asset` (for a name that a folder cannot bear).
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,18 @@ class Run(NamedTuple):
     files: DataFrame
 
 
+class Admission(NamedTuple):
+    """Which files a run takes; by default those that no run has seen.
+
+    A file written within `quiet_seconds` before the load time, or later, may still be growing and
+    waits for another run. One that was last turned away for a reason in `retry` is taken again, and
+    gets a further entry in the manifest.
+    """
+
+    quiet_seconds: float | None = None
+    retry: Sequence[str] = ()
+
+
 class Manifest:
     """The table `<folder>/landing_manifest`, with one row per settled file.
 
@@ -83,8 +96,14 @@ class Manifest:
             return None
         return Run(number, self._claims.read().where(F.col("run_no") == number))
 
-    def claim(self, landing_dir: str, receipts: str | None, load_time: datetime) -> Run | None:
-        """Start a run with the files that no run has seen. Only the first may be without any.
+    def claim(
+        self,
+        landing_dir: str,
+        receipts: str | None,
+        load_time: datetime,
+        admission: Admission = Admission(),
+    ) -> Run | None:
+        """Start a run with the admitted files. Only the first may be without any.
 
         Executors list the folder, and no file is opened.
         """
@@ -92,8 +111,12 @@ class Manifest:
             raise FileNotFoundError(f"There is no landing folder {landing_dir}")
         number = _last_run(self._claims) + 1
         with Scratch(self.spark) as scratch:
-            listed = list_files(self.spark, landing_dir, levels=2)
-            unseen = scratch.store(new_rows(listed, self._claims.read(), _CLAIMS.key))
+            # By kind, asset and subfolder, so that tasks share the listing of a busy asset.
+            listed = list_files(self.spark, landing_dir, levels=3)
+            if admission.quiet_seconds is not None:
+                quiet_since = load_time - timedelta(seconds=admission.quiet_seconds)
+                listed = listed.where(F.col("written_at") <= quiet_since)
+            unseen = scratch.store(new_rows(listed, self._closed(admission.retry), _CLAIMS.key))
             if number > 1 and unseen.isEmpty():
                 return None
             # Of names that differ in a number, the shorter comes first: 9.csv before 10.csv.
@@ -123,6 +146,13 @@ class Manifest:
         )
         self._settled.write(entries, str(run.number))
 
+    def _closed(self, retry: Sequence[str]) -> DataFrame:
+        """The files that are not to be claimed again."""
+        if not retry:
+            return self._claims.read()
+        latest = keep_last(self.read(), _CLAIMS.key, ["id"])
+        return new_rows(self._claims.read(), latest.where(latest.reason.isin(*retry)), _CLAIMS.key)
+
     def _gains(self, table: str) -> StoredTable:
         spec = TableSpec(table, _GAINS, key=("id",))
         return StoredTable(self.spark, f"{self._journal}/gains", spec)

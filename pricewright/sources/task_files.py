@@ -84,7 +84,11 @@ def list_files(
 
 
 def with_content(listed: DataFrame, folder: str) -> DataFrame:
-    """Add each listed file's `content`; null if it is gone or no longer has its `size_bytes`."""
+    """Add each listed file's `content`, or else the `fault` that kept it from being read.
+
+    That is 'changed_or_gone' if it no longer has its `size_bytes`, or 'no_permission'. Any other
+    error fails the task, since the storage and not the file is then at fault.
+    """
     place = locate(listed.sparkSession, folder)
 
     def read(batches: Batches) -> Batches:
@@ -95,10 +99,13 @@ def with_content(listed: DataFrame, folder: str) -> DataFrame:
                 contents.append(_content(system, root + file["path"], file["size_bytes"]))
                 n_bytes += file["size_bytes"]
                 if n_bytes >= _BATCH_BYTES or end == len(batch):
-                    yield batch[start:end].append_column("content", pa.array(contents, pa.binary()))
+                    bodies, faults = zip(*contents)
+                    part = batch[start:end].append_column("content", pa.array(bodies, pa.binary()))
+                    yield part.append_column("fault", pa.array(faults, pa.string()))
                     start, contents, n_bytes = end, [], 0
 
-    return _dealt_out(listed).mapInArrow(read, f"{listed.schema.toDDL()}, content binary")
+    columns = f"{listed.schema.toDDL()}, content binary, fault string"
+    return _dealt_out(listed).mapInArrow(read, columns)
 
 
 def move_children(
@@ -164,12 +171,14 @@ def _path(entry: FileInfo) -> str:
         return error.object.decode(errors="backslashreplace")
 
 
-def _content(system: FileSystem, path: str, size: int) -> bytes | None:
+def _content(system: FileSystem, path: str, size: int) -> tuple[bytes | None, str | None]:
     try:
         with system.open_input_file(path) as file:
-            return file.read(size) if file.size() == size else None
+            return (file.read(size), None) if file.size() == size else (None, "changed_or_gone")
     except FileNotFoundError:
-        return None
+        return None, "changed_or_gone"
+    except PermissionError:
+        return None, "no_permission"
 
 
 def _move(system: FileSystem, source: str, target: str) -> None:

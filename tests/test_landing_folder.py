@@ -2,6 +2,7 @@
 
 import json
 import os
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -164,3 +165,39 @@ def test_a_name_that_is_not_unicode_is_listed(spark, landing):
 def test_a_missing_landing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="landing folder"):
         runs.landing_folder_intake(spark, str(tmp_path))
+
+
+def test_a_file_that_may_still_be_growing_waits_for_a_later_run(landing):
+    def take_in(time):
+        return landing.take_in(load_time=instant(f"1970-01-01 {time}"), quiet_seconds=60)
+
+    landing.save({"csv/AAA/whole.csv": FORECAST}, second=60)
+    landing.save({"csv/BBB/growing.csv": FORECAST[:-12]}, second=61)
+    assert take_in("00:02") == [("csv/AAA/whole.csv", "loaded", 2)]
+    landing.save({"csv/BBB/growing.csv": FORECAST}, second=125)
+    assert take_in("00:04")[1:] == [("csv/BBB/growing.csv", "loaded", 2)]
+
+
+def test_a_file_that_could_not_be_opened_is_retried_on_request(spark, landing):
+    columns = ("run_no", "status", "reason", "rows_added")
+    landing.save({"csv/AAA/1.csv": FORECAST})
+    Manifest(spark, landing.output).claim(str(landing.inbox), None, instant("2024-01-01"))
+    landing.save({"csv/AAA/1.csv": "being copied back"})
+    intake_options = {"load_time": instant("1970-01-01"), "quiet_seconds": 60}
+    failed = landing.take_in(*columns, **intake_options)
+    assert failed == [(1, "unreadable", "changed_or_gone", 0)]
+
+    landing.save({"csv/AAA/1.csv": FORECAST})
+    assert landing.take_in(*columns, retry=["too_large"]) == failed
+    for _ in range(2):
+        entries = landing.take_in(*columns, retry=["changed_or_gone"])
+        assert entries == [*failed, (2, "loaded", None, 2)]
+
+
+def test_a_forbidden_file_has_a_fault_but_broken_storage_fails_the_task():
+    def failing(error):
+        return Mock(open_input_file=Mock(side_effect=error))
+
+    assert task_files._content(failing(PermissionError), "a.csv", 1) == (None, "no_permission")
+    with pytest.raises(ConnectionError):
+        task_files._content(failing(ConnectionError), "a.csv", 1)

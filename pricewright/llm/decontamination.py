@@ -12,7 +12,7 @@ from pricewright.llm.frames import (
     text_hash,
 )
 from pricewright.llm.positional_index import PositionalIndex, term_count, terms
-from pricewright.workspace import Scratch
+from pricewright.workspace import Scratch, stored
 
 
 def benchmark_matches(
@@ -24,15 +24,8 @@ def benchmark_matches(
     without words has none. Returns `doc_id`, `text_hash`, `item_id`, `start`, `length` and `shift`;
     see `PositionalIndex.search` for `slop`. Only the benchmark's terms are indexed.
     """
-    items = benchmark.select("item_id", terms().alias("words")).where(F.size("words") > 0)
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    windows = items.withColumn("first", F.explode(firsts)).select(
-        "item_id", F.slice("words", F.col("first"), window).alias("phrase")
-    )
-    with Scratch(docs.sparkSession) as scratch:
-        vocabulary = items.select(F.explode("words").alias("term"))
-        found = PositionalIndex.build(docs, scratch.new_path(), vocabulary).search(windows, slop)
-    return join_on(found, windows.distinct(), ["phrase"]).select(
+    found = _occurrences(docs, benchmark, window, slop)
+    return join_on(found, _windows(benchmark, window).distinct(), ["phrase"]).select(
         *DOCUMENT_KEY, "item_id", "start", F.size("phrase").alias("length"), "shift"
     )
 
@@ -50,9 +43,10 @@ def contamination(
     repeated. Other columns are ignored. Without documents the result is empty; without items all
     are clean.
     """
+    found = _occurrences(docs, benchmark, window, slop)
+    hits = join_on(_hit_counts(found), _items(found, _windows(benchmark, window)), DOCUMENT_KEY)
     rows = docs.select(doc_id(), text_hash(), term_count().alias("n_words"))
-    judged = join_on(rows, _hits(docs, benchmark, window, slop), DOCUMENT_KEY, "left")
-    return judged.select(
+    return join_on(rows, hits, DOCUMENT_KEY, "left").select(
         "doc_id",
         "n_words",
         F.least(F.coalesce("n_hit", F.lit(0)), "n_words").alias("n_hit"),
@@ -66,19 +60,47 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `contamination` finds clean, with all their columns."""
     rows = docs.select(doc_id(), text_hash(), term_count().alias("n_words"), *set_aside(docs))
-    judged = join_on(rows, _hits(docs, benchmark, window, slop), DOCUMENT_KEY, "left")
+    # Spark knows the size of a stored table, and shuffles no text if it is small enough.
+    hits = stored(_hit_counts(_occurrences(docs, benchmark, window, slop)))
+    judged = join_on(rows, hits, DOCUMENT_KEY, "left")
     return restored(judged.where(~_contaminated(min_percent)), docs)
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
-    last = F.col("start") + F.col("length") - 1
-    covered = F.explode(F.sequence(F.greatest("start", F.lit(0)), last))
-    words = benchmark_matches(docs, benchmark, window, slop).withColumn("position", covered)
-    return words.groupBy(*DOCUMENT_KEY).agg(
-        F.size(F.collect_set("position")).cast("long").alias("n_hit"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+def _windows(benchmark: DataFrame, window: int) -> DataFrame:
+    items = benchmark.select("item_id", terms().alias("words")).where(F.size("words") > 0)
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
+    return items.withColumn("first", F.explode(firsts)).select(
+        "item_id", F.slice("words", F.col("first"), window).alias("phrase")
     )
 
 
+def _occurrences(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
+    """Each occurrence of a window once, however many items share that window."""
+    vocabulary = benchmark.select(F.explode(terms()).alias("term"))
+    with Scratch(docs.sparkSession) as scratch:
+        index = PositionalIndex.build(docs, scratch.new_path(), vocabulary)
+        return index.search(_windows(benchmark, window), slop)
+
+
+def _hit_counts(found: DataFrame) -> DataFrame:
+    """`n_hit` per document. Overlapping matches are united as bit masks of 64 positions each."""
+    spans = found.selectExpr(
+        *DOCUMENT_KEY, "greatest(start, 0) AS first", "start + size(phrase) - 1 AS last"
+    )
+    blocks = spans.withColumn("block", F.expr("explode(sequence(first >> 6, last >> 6))"))
+    from_first = "shiftleft(-1L, greatest(first - 64 * block, 0))"
+    up_to_last = "shiftrightunsigned(-1L, greatest(64 * block + 63 - last, 0))"
+    masks = blocks.groupBy(*DOCUMENT_KEY, "block").agg(
+        F.expr(f"bit_or({from_first} & {up_to_last})").alias("mask")
+    )
+    return masks.groupBy(*DOCUMENT_KEY).agg(F.sum(F.bit_count("mask")).alias("n_hit"))
+
+
+def _items(found: DataFrame, windows: DataFrame) -> DataFrame:
+    phrases = found.select(*DOCUMENT_KEY, "phrase").distinct()
+    owners = join_on(phrases, windows.distinct(), ["phrase"]).groupBy(*DOCUMENT_KEY)
+    return owners.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def _contaminated(min_percent: float) -> Column:
     return F.col("n_hit").isNotNull() & (F.col("n_hit") * 100 >= F.col("n_words") * min_percent)

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 
 from pricewright.llm import jobs, positional_index
-from pricewright.llm.decontamination import contamination, drop_contaminated
+from pricewright.llm.decontamination import benchmark_matches, contamination, drop_contaminated
 from pricewright.llm.positional_index import PositionalIndex
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -75,6 +75,22 @@ def test_only_documents_with_five_percent_are_dropped(spark):
     assert bag(kept, "doc_id", "text") == Counter([rows[1], *rows[3:]])
 
 
+def test_hits_are_counted_at_every_offset_and_for_windows_wider_than_a_mask(spark):
+    item = " ".join(f"w{n}" for n in range(150))
+    docs = documents(spark, [(n, f"{'pad ' * n}{item} end {item}") for n in range(130)])
+    for window in (1, 13, 64, 150):
+        found = contamination(docs, benchmark(spark, [(1, item)]), window)
+        assert bag(found, "n_hit") == {(300,): 130}
+
+
+def test_a_window_that_items_share_matches_once_for_each(spark):
+    docs = documents(spark, [(1, "a b c x a b c")])
+    items = benchmark(spark, [(7, "a b c"), (8, "A, B, C"), (8, "a b c")])
+    matches = bag(benchmark_matches(docs, items), "item_id", "start", "length")
+    assert matches == Counter((item, start, 3) for item in (7, 8) for start in (0, 4))
+    assert judged(docs, items) == {(1, 7, 6, (7, 8), True): 1}
+
+
 def test_empty_tables(spark):
     assert not judged(documents(spark, []), benchmark(spark, [(1, "a question")]))
     assert judged(documents(spark, [(1, "a b")]), benchmark(spark, [])) == {(1, 2, 0, (), False): 1}

@@ -112,6 +112,20 @@ def test_each_file_is_read_by_its_own_names_and_types(spark, tmp_path):
     ]
 
 
+def test_an_asset_or_date_that_only_folders_name_is_taken_from_them(spark, tmp_path):
+    folder = tmp_path / "lake/crypto/year=2024"
+    prices = theirs(3, Coin=["^A/B+ 5%", "007", None], Date=[day(1), day(2), day(3)])
+    pq.write_to_dataset(pa.table(prices), folder, partition_cols=["Coin", "Date"])
+    write_file(folder / "asset=B/price_date=2024-01-01/own.parquet", theirs(Date=[day(4)]))
+    rows = jobs.foreign_lake_takeover(spark, str(tmp_path), str(tmp_path), columns=NAMES)
+    assert tuples(rows, "price_date", "asset", "outcome") == [
+        (day(1), "^A/B+ 5%", "kept"),
+        (day(2), "007", "kept"),
+        (day(3), None, "no_asset"),
+        (day(4), "A", "kept"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("columns", "added", "complaint"),
     [

@@ -19,6 +19,7 @@ from pricewright.schemas import (
     TableSpec,
 )
 from pricewright.session import side_by_side
+from pricewright.sources.file_text import TextDecoder
 from pricewright.sources.landing import Admission, Manifest, Run
 from pricewright.sources.task_files import with_content
 from pricewright.sources.warehouse import Warehouse
@@ -43,7 +44,8 @@ _LANES = (["chart"], ["bars"], ["blog", "forecast"], ["rating"], ["sheet"], ["wa
 class Intake(Warehouse):
     """A warehouse that takes in files, and notes in its `manifest` what came of each.
 
-    `appended` lists the rows that it has added to each table.
+    `appended` lists the rows that it has added to each table. `encoding` is that of the files
+    which are not Unicode; without it they are quarantined.
     """
 
     def __init__(
@@ -54,7 +56,9 @@ class Intake(Warehouse):
         load_time: datetime | None = None,
         *,
         export_csv: bool = False,
+        encoding: str | None = None,
     ):
+        self._decoder = TextDecoder(MAX_FILE_BYTES, encoding)
         super().__init__(spark, data_dir, output_dir, load_time)
         self.manifest = Manifest(spark, self.folder)
         self.appended: dict[str, list[DataFrame]] = defaultdict(list)
@@ -122,8 +126,8 @@ class Intake(Warehouse):
             .when(size > MAX_FILE_BYTES, "too_large")
         )
         listed = claimed.select("id", "path", "size_bytes", "kind", "asset", "arrived_at")
-        body = F.make_valid_utf8(F.col("content").cast("string")).alias("body")
-        read = with_content(listed.where(F.isnull(obstacle)), landing_dir)
+        body = F.col("content").cast("string").alias("body")
+        read = with_content(listed.where(F.isnull(obstacle)), landing_dir, self._decoder)
         opened = self._scratch.store(read.select(*listed.columns, body, "fault"))
 
         failed = opened.where(F.isnull("body")).select(*listed.columns, "fault")

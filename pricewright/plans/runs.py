@@ -93,6 +93,7 @@ def landing_folder_intake(
     load_time: datetime | None = None,
     quiet_seconds: float | None = None,
     retry: Sequence[str] = (),
+    encoding: str | None = None,
 ) -> DataFrame:
     """Load the files that are new in a landing folder, and return the manifest of all its files.
 
@@ -104,9 +105,10 @@ def landing_folder_intake(
     that run) or loaded. Files of the first three are quarantined too.
 
     Files written within `quiet_seconds` of the load time wait for a later run. Those that were
-    quarantined for a reason in `retry` are tried again.
+    quarantined for a reason in `retry` are tried again. Files may be compressed with gzip or
+    Zstandard; those that are neither UTF-8 nor UTF-16 are read in `encoding`, if one is given.
     """
-    with Intake(spark, data_dir, output_dir, load_time) as intake:
+    with Intake(spark, data_dir, output_dir, load_time, encoding=encoding) as intake:
         intake.take_in(files_dir or f"{data_dir}/files", receipts, Admission(quiet_seconds, retry))
     return intake.manifest.read()
 
@@ -121,12 +123,13 @@ def saved_files_load(
     load_time: datetime | None = None,
     quiet_seconds: float | None = None,
     retry: Sequence[str] = (),
+    encoding: str | None = None,
 ) -> DataFrame:
     """Load a folder of forecast CSVs, trade worksheets and watchlists into the stored tables.
 
     This is `landing_folder_intake`, but returns what each table gained per asset in this run.
     """
-    with Intake(spark, data_dir, output_dir, load_time) as intake:
+    with Intake(spark, data_dir, output_dir, load_time, encoding=encoding) as intake:
         intake.take_in(files_dir or f"{data_dir}/files", receipts, Admission(quiet_seconds, retry))
     gains = (
         rows.selectExpr(f"'{table}' AS target", "asset", *_GAIN_FIGURES.get(table, ()))

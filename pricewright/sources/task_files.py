@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewright.session import shuffle_partitions
 from pricewright.sources import files
+from pricewright.sources.file_text import TextDecoder
 
 # This code travels with its tasks, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -83,11 +84,11 @@ def list_files(
     return entries.where("NOT is_folder").drop("is_folder")
 
 
-def with_content(listed: DataFrame, folder: str) -> DataFrame:
-    """Add each listed file's `content`, or else the `fault` that kept it from being read.
+def with_content(listed: DataFrame, folder: str, decode: TextDecoder) -> DataFrame:
+    """Add each listed file's `content` as UTF-8, or else the `fault` that kept it from being read.
 
-    That is 'changed_or_gone' if it no longer has its `size_bytes`, or 'no_permission'. Any other
-    error fails the task, since the storage and not the file is then at fault.
+    That is 'changed_or_gone' if it no longer has its `size_bytes`, 'no_permission', or the
+    decoder's. Any other error fails the task, since the storage and not the file is then at fault.
     """
     place = locate(listed.sparkSession, folder)
 
@@ -96,8 +97,11 @@ def with_content(listed: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             start, contents, n_bytes = 0, [], 0
             for end, file in enumerate(batch.select(["path", "size_bytes"]).to_pylist(), 1):
-                contents.append(_content(system, root + file["path"], file["size_bytes"]))
-                n_bytes += file["size_bytes"]
+                content, fault = _content(system, root + file["path"], file["size_bytes"])
+                if not fault:
+                    content, fault = decode(content)
+                contents.append((content, fault))
+                n_bytes += len(content or b"")
                 if n_bytes >= _BATCH_BYTES or end == len(batch):
                     bodies, faults = zip(*contents)
                     part = batch[start:end].append_column("content", pa.array(bodies, pa.binary()))

@@ -1,5 +1,6 @@
 """Every file of a landing folder is accounted for and read once. Their content is made up."""
 
+import gzip
 import json
 import os
 from unittest.mock import Mock
@@ -11,6 +12,7 @@ import pytest
 from pricewright.loading import intake
 from pricewright.plans import runs
 from pricewright.sources import task_files
+from pricewright.sources.file_text import TextDecoder
 from pricewright.sources.landing import Manifest
 from pricewright.sources.quarantine import Quarantine
 from pricewright.sources.tables import read_stored
@@ -36,7 +38,7 @@ class Landing:
         for name, text in texts.items():
             path = self.inbox / name
             path.parent.mkdir(parents=True, exist_ok=True)
-            path.write_bytes(text.encode())
+            path.write_bytes(text if isinstance(text, bytes) else text.encode())
             os.utime(path, (second, second))
 
     def take_in(self, *columns, **options):
@@ -109,9 +111,9 @@ def test_the_last_save_of_a_sheet_wins_whatever_its_name(landing, tmp_path):
 
 
 def test_a_later_run_opens_only_files_that_are_new_or_saved_again(landing, monkeypatch, tmp_path):
-    def recording(listed, folder):
+    def recording(listed, folder, decode):
         opened.append([path for (path,) in tuples(listed, "path")])
-        return task_files.with_content(listed, folder)
+        return task_files.with_content(listed, folder, decode)
 
     opened = []
     monkeypatch.setattr(intake, "with_content", recording)
@@ -156,6 +158,51 @@ def test_files_that_change_after_a_stop_are_accounted_for(spark, landing, monkey
     assert sorted(json.loads(record)["asset"] for (record,) in rejects) == ["A", "B", "C"]
 
 
+def test_compressed_and_legacy_files_load_with_their_accents_or_not_at_all(landing):
+    accented = sheet(1).replace("buy", "dépôt")
+    saved = {
+        "sheets/A/packed": gzip.compress(accented.encode("utf-16")),
+        "sheets/B/legacy.csv": accented.encode("cp1252"),
+        # Deliberately cut off for the test.
+        "sheets/C/cut.csv.gz": gzip.compress(sheet(9).encode())[:-9],
+    }
+    landing.save(saved)
+    columns = ("run_no", "asset", "reason", "rows_added")
+    first = [(1, "A", None, 1), (1, "B", "bad_encoding", 0), (1, "C", "bad_compression", 0)]
+    assert landing.take_in(*columns) == first
+    again = landing.take_in(*columns, retry=["bad_encoding"], encoding="cp1252")
+    assert again == [*first, (2, "B", None, 1)]
+    assert landing.stored("ledger_trades", "asset", "txn_type") == [("A", "dépôt"), ("B", "dépôt")]
+
+
+@pytest.mark.parametrize(
+    ("content", "text", "fault"),
+    [
+        ("\ufeffé".encode(), "\ufeffé", None),
+        ("\ufeffé".encode("utf-16-be"), "é", None),
+        (gzip.compress(b"one ") + gzip.compress(b"two"), "one two", None),
+        (pa.compress(b"x" * 99, "zstd", asbytes=True), "x" * 99, None),
+        (gzip.compress("€".encode() * 2_000_000), None, "too_large"),
+        ("é".encode("cp1252") * 50, None, "too_large"),
+        (gzip.compress(b""), None, "empty"),
+        # Deliberately corrupted for the test.
+        (gzip.compress(b"text")[:-8] + bytes(8), None, "bad_compression"),
+        (pa.compress(bytes(range(99)), "zstd", asbytes=True)[:-9], None, "bad_compression"),
+        ("é".encode("utf-16")[:-1], None, "bad_encoding"),
+        (b"\x81", None, "bad_encoding"),
+    ],
+    ids=range(11),
+)
+def test_a_file_gives_its_whole_text_or_a_fault(content, text, fault):
+    assert TextDecoder(99, "cp1252")(content) == (text and text.encode(), fault)
+
+
+def test_an_unknown_encoding_is_refused_before_a_file_is_claimed(landing):
+    with pytest.raises(LookupError, match="unknown encoding"):
+        landing.take_in(encoding="cp0")
+    assert not os.path.exists(landing.output)
+
+
 def test_a_name_that_is_not_unicode_is_listed(spark, landing):
     landing.save({os.fsdecode(b"csv/A/caf\xe9.csv"): FORECAST})
     listed = task_files.list_files(spark, str(landing.inbox))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.functions.columns import once
@@ -29,6 +29,7 @@ _SHARD = (
     "shard int, words array<long>, level_sizes array<int>, fingerprints array<int>, "
     "counts array<int>, keepers array<long>"
 )
+_SETTINGS = "n_shards int, shard_keys long, min_chars int"
 _LAST_ID = 2**63 - 1
 
 
@@ -45,6 +46,18 @@ class LineIndex:
     shard_keys: int
     min_chars: int
 
+    def save(self, path: str) -> None:
+        """Write it to a new folder. The settings go last, so a stopped write cannot be opened."""
+        self.shards.write.parquet(f"{path}/shards")
+        settings = [(self.n_shards, self.shard_keys, self.min_chars)]
+        spark = self.shards.sparkSession
+        spark.createDataFrame(settings, _SETTINGS).write.parquet(f"{path}/settings")
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "LineIndex":
+        settings = spark.read.schema(_SETTINGS).parquet(f"{path}/settings").first()
+        return cls(spark.read.schema(_SHARD).parquet(f"{path}/shards"), *settings)
+
 
 def index_lines(
     docs: DataFrame, min_chars: int = _MIN_CHARS, shard_keys: int = _SHARD_KEYS

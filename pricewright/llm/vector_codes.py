@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import owners_of, ranges
@@ -23,6 +23,7 @@ from pricewright.llm.frames import restored, set_aside
 # How many numbers a task works on at once, whatever the size of Spark's Arrow batches.
 _CHUNK_NUMBERS = 1 << 18
 _ENCODED = pa.struct([("code", pa.binary()), ("error", pa.int64())])
+_SAVED = "shape array<int>, entries array<long>, scale long"
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,16 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write them to a new Parquet folder. Stored codes cannot be decompressed without them."""
+        row = (list(self.entries.shape), self.entries.ravel().tolist(), self.scale)
+        spark.createDataFrame([row], _SAVED).write.parquet(path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Codebooks":
+        shape, entries, scale = spark.read.schema(_SAVED).parquet(path).first()
+        return cls(np.array(entries, np.int64).reshape(shape), scale)
+
     def sha256(self) -> str:
         """A digest of all components in order, as decimal numbers joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel())).encode()).hexdigest()

@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.llm import jobs, jobs_sql, line_dedup
-from pricewright.llm.line_dedup import drop_indexed_lines, drop_repeated_lines, index_lines
+from pricewright.llm.line_dedup import (
+    LineIndex,
+    drop_indexed_lines,
+    drop_repeated_lines,
+    index_lines,
+)
 from pricewright.llm.perfect_hash import PerfectHash
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sql_rows, with_clutter
 
@@ -111,3 +116,11 @@ def test_the_job_matches_its_sql(spark, sample_dir):
     expected = sql_rows(sample_dir, "documents", jobs_sql.LINE_DEDUP)
     assert any(n_dropped for _, _, n_dropped, _ in expected)
     assert bag(jobs.line_dedup(spark, sample_dir)) == expected
+
+
+def test_a_saved_index_cleans_later_documents(spark, tmp_path):
+    corpus = documents(spark, [(1, "Menu\nfirst story"), (2, "menu\nsecond story")])
+    index_lines(corpus, min_chars=4).save(f"{tmp_path}/index")
+    later = documents(spark, [(1, "Menu"), (3, " MENU \nthird story")])
+    cleaned = drop_indexed_lines(later, LineIndex.open(spark, f"{tmp_path}/index"))
+    assert bag(cleaned, "doc_id", "text") == {(1, "Menu"): 1, (3, "third story"): 1}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.llm import jobs, jobs_sql
-from pricewright.llm.vector_codes import compress_vectors, decompressed, train_codebooks
+from pricewright.llm.vector_codes import Codebooks, compress_vectors, decompressed, train_codebooks
 from tests.llm.corpora import bag, frame, sql_rows, with_clutter
 
 
@@ -114,3 +114,13 @@ def test_the_job_matches_its_sql(spark, sample_dir, tmp_path, request, broadcast
     pq.write_table(unlabelled.toArrow(), tmp_path / "embeddings.parquet")
     expected = sql_rows(tmp_path, "embeddings", jobs_sql.VECTOR_COMPRESSION)
     assert expected and bag(jobs.vector_compression(spark, str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize("n_rows", [0, 9])
+def test_saved_codebooks_give_the_same_codes(spark, tmp_path, n_rows):
+    vectors = vectors_of(spark, [(n, [n / 7, -n / 3, 1.0, n % 2]) for n in range(n_rows)])
+    trained = train_codebooks(vectors, n_parts=2, n_entries=3, scale=100)
+    trained.save(spark, f"{tmp_path}/codebooks")
+    opened = Codebooks.open(spark, f"{tmp_path}/codebooks")
+    assert (opened.entries.shape, opened.sha256()) == (trained.entries.shape, trained.sha256())
+    assert codes_of(vectors, opened) == codes_of(vectors, trained)

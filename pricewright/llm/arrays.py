@@ -29,6 +29,20 @@ def gram_hashes(tokens: np.ndarray, size: int) -> np.ndarray:
     return mixed(hashes)
 
 
+class SpanHashes:
+    """A 64-bit polynomial hash of any stretch of the tokens, in constant time for each."""
+
+    def __init__(self, tokens: np.ndarray):
+        self._powers = np.cumprod(np.broadcast_to(GOLDEN, len(tokens)))
+        self._scale = np.uint64(pow(int(GOLDEN), -len(tokens), 1 << 64))
+        self._sums = np.zeros(len(tokens) + 1, np.uint64)
+        np.cumsum(self._powers * tokens, out=self._sums[1:])
+
+    def at(self, starts: np.ndarray, size: int) -> np.ndarray:
+        sums = self._sums[starts + size] - self._sums[starts]
+        return mixed(sums * self._powers[-1 - starts] * self._scale + np.uint64(size))
+
+
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     for step in _doubling_steps(size):
         values = np.minimum(values[:-step], values[step:])

@@ -50,7 +50,7 @@ _TILE = 1 << 15
 _PLACE_BITS = np.uint64((1 << 20) - 1)
 
 # Records travel packed, in one row for each sender and receiver.
-_MAIL = "to int, sender int, records binary, text binary"
+MAIL = "to int, sender int, records binary, text binary"
 _PLACEMENTS = -1
 
 _LOAD = np.dtype([("anchor", "u8"), ("load", "u2")])
@@ -159,18 +159,18 @@ class ShardedCorpus:
         # Every shard may hold the same few pieces, and routing their windows would not spread them.
         limit = crowd + 4 * n_shards
         loads = self._shards.applyInArrow(
-            lambda rows: _send_loads(Shard(rows), windows, n_shards), _MAIL
+            lambda rows: _send_loads(Shard(rows), windows, n_shards), MAIL
         )
         shared = _tallied(loads, limit)
         window_loads = self.visit(
-            shared, lambda shard, mail: _send_window_loads(shard, mail, windows, n_shards), _MAIL
+            shared, lambda shard, mail: _send_window_loads(shard, mail, windows, n_shards), MAIL
         )
         pieces = self.visit(
             shared.union(_tallied(window_loads, math.inf)),
             lambda shard, mail: _send_pieces(shard, mail, windows, n_shards),
-            _MAIL,
+            MAIL,
         )
-        return pieces.groupBy("to").applyInArrow(lambda mail: _search_block(mail, search), _MAIL)
+        return pieces.groupBy("to").applyInArrow(lambda mail: _search_block(mail, search), MAIL)
 
     def visit(
         self, mail: DataFrame, step: Callable[[Shard, pa.Table], pa.Table], schema: str
@@ -203,11 +203,11 @@ def placed_matches(
 ) -> tuple[Placed, np.ndarray]:
     """Where a shard's pieces lie, given its documents' offsets, and their matches by `piece`."""
     own = _are_placements(mail)
-    placements, _ = _receive(mail.filter(own), _PLACEMENT)
+    placements, _ = receive(mail.filter(own), _PLACEMENT)
     docs = np.searchsorted(offsets, placements["position"], "right") - 1
     starts = placements["position"] - offsets[docs]
     placed = Placed(placements["piece"], docs, starts, starts + placements["length"])
-    matches, _ = _receive(mail.filter(~own), match)
+    matches, _ = receive(mail.filter(~own), match)
     return placed, matches[np.argsort(matches["piece"], kind="stable")]
 
 
@@ -280,11 +280,11 @@ def _send_loads(shard: Shard, windows: Windows, n_tallies: int) -> pa.Table:
     different = np.bincount(which[frequent[firsts]], minlength=len(anchors))
     counts[which[pieces.anchor_recurs]] = 2
     loads = np.clip(different, np.minimum(counts, 2), np.iinfo(_LOAD["load"]).max)
-    return _post(shard.number, anchors % n_tallies, np.rec.fromarrays([anchors, loads], _LOAD))
+    return post(shard.number, anchors % n_tallies, np.rec.fromarrays([anchors, loads], _LOAD))
 
 
 def _send_window_loads(shard: Shard, mail: pa.Table, windows: Windows, n_tallies: int) -> pa.Table:
-    shared, _ = _receive(mail, _SHARED)
+    shared, _ = receive(mail, _SHARED)
     hashes, copies = np.empty(0, np.uint64), np.empty(0)
     if shared["crowded"].any():
         pieces = _Pieces(shard, windows)
@@ -292,25 +292,25 @@ def _send_window_loads(shard: Shard, mail: pa.Table, windows: Windows, n_tallies
         copies = shard.copies[docs]
     hashes, which = np.unique(hashes, return_inverse=True)
     loads = np.rec.fromarrays([hashes, np.minimum(np.bincount(which, copies), 2)], _LOAD)
-    return _post(shard.number, hashes % n_tallies, loads)
+    return post(shard.number, hashes % n_tallies, loads)
 
 
 def _tallied(loads: DataFrame, limit: float) -> DataFrame:
     """Tell each shard which of its anchors occur twice, and which have a load above the limit."""
 
     def tally(mail: pa.Table) -> pa.Table:
-        records, senders = _receive(mail, _LOAD)
+        records, senders = receive(mail, _LOAD)
         _, which = np.unique(records["anchor"], return_inverse=True)
         totals = np.bincount(which, records["load"])[which]
         replies = np.rec.fromarrays([records["anchor"], totals > limit], _SHARED)
-        return _post(mail["to"][0].as_py(), senders[totals > 1], replies[totals > 1])
+        return post(mail["to"][0].as_py(), senders[totals > 1], replies[totals > 1])
 
-    return loads.groupBy("to").applyInArrow(tally, _MAIL)
+    return loads.groupBy("to").applyInArrow(tally, MAIL)
 
 
 def _send_pieces(shard: Shard, mail: pa.Table, windows: Windows, n_blocks: int) -> pa.Table:
     """Each different shared piece, and a note of where they lie that returns with the matches."""
-    shared, _ = _receive(mail, _SHARED)
+    shared, _ = receive(mail, _SHARED)
     pieces = _Pieces(shard, windows)
     whole = (pieces.docs, pieces.starts, pieces.ends, pieces.anchors)
     single = pieces.single_windows(shared["anchor"][shared["crowded"]])
@@ -330,15 +330,15 @@ def _send_pieces(shard: Shard, mail: pa.Table, windows: Windows, n_blocks: int)
     records["start"] = starts[firsts] - pieces.units.offsets[docs]
 
     placements = np.rec.fromarrays([numbers, starts, ends - starts], _PLACEMENT)
-    note = _post(_PLACEMENTS, np.full(len(placements), shard.number), placements)
-    return pa.concat_tables([note, _post(shard.number, routes % n_blocks, records, texts)])
+    note = post(_PLACEMENTS, np.full(len(placements), shard.number), placements)
+    return pa.concat_tables([note, post(shard.number, routes % n_blocks, records, texts)])
 
 
 def _search_block(mail: pa.Table, search: Search) -> pa.Table:
     """Search a block about a megabyte at a time; pieces of one anchor have the same `part`."""
     notes = _are_placements(mail)
     letters = mail.filter(~notes)
-    pieces, senders = _receive(letters, _PIECE)
+    pieces, senders = receive(letters, _PIECE)
     data, offsets = b"".join(letters["text"].to_pylist()), offsets_of(pieces["n_bytes"])
     order = np.lexsort((pieces["piece"], senders, pieces["doc_id"]))
     parts = pieces["part"][order]
@@ -352,7 +352,7 @@ def _search_block(mail: pa.Table, search: Search) -> pa.Table:
         receivers.append(senders[rows])
     if not found:
         return mail
-    replies = _post(mail["to"][0].as_py(), np.concatenate(receivers), np.concatenate(found))
+    replies = post(mail["to"][0].as_py(), np.concatenate(receivers), np.concatenate(found))
     return pa.concat_tables([mail.filter(notes).cast(replies.schema), replies])
 
 
@@ -367,9 +367,10 @@ def _slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes
     return (data[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
 
 
-def _post(
+def post(
     sender: int, receivers: np.ndarray, records: np.ndarray, texts: list[bytes] | None = None
 ) -> pa.Table:
+    """One row of `MAIL` for each receiver, with its records and their texts packed."""
     order = np.argsort(receivers, kind="stable")
     starts, lengths = runs(receivers[order])
     data, size = np.asarray(records)[order].tobytes(), records.itemsize
@@ -385,7 +386,7 @@ def _post(
     )
 
 
-def _receive(mail: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def receive(mail: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All records of the mail, and the sender of each."""
     records = np.frombuffer(b"".join(mail["records"].to_pylist()), record)
     counts = byte_lengths(mail["records"]) // record.itemsize

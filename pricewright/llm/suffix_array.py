@@ -1,39 +1,21 @@
 """An enhanced suffix array over the suffixes of one block, and the scan of its interval tree."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
 
 # Stands for the byte before a suffix that has none, and for the bytes before an interval's
 # suffixes once they differ.
 DIVERSE = -1
 
 
-class Suffix:
-    """The bytes of a text from `start` on, copied only for the moment in which they are used."""
-
-    __slots__ = ("text", "start")
-
-    def __init__(self, text: bytes, start: int):
-        self.text, self.start = text, start
-
-    def __len__(self) -> int:
-        return len(self.text) - self.start
-
-    def __getitem__(self, prefix: slice) -> bytes:
-        return self.text[self.start : self.start + prefix.stop]
-
-    def __lt__(self, other: "Suffix") -> bool:
-        return self[: len(other)] < other[: len(self) + 1]
-
-
 class EnhancedSuffixArray:
     """Suffixes in sorted order, with the byte before each and the prefix it shares with the next.
 
     `repeated` marks a suffix that stands for several equal ones.
     """
 
-    def __init__(
-        self, suffixes: Sequence[bytes | Suffix], before: Sequence[int], repeated: Sequence[bool]
-    ):
+    def __init__(self, suffixes: Sequence[bytes], before: Sequence[int], repeated: Sequence[bool]):
         self.order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
         self.suffixes = [suffixes[i] for i in self.order]
         self.before = [before[i] for i in self.order]
@@ -41,28 +23,75 @@ class EnhancedSuffixArray:
         self.common = [*map(_common_prefix, self.suffixes, self.suffixes[1:]), 0]
 
     def maximal_intervals(self, min_length: int) -> Iterator[tuple[int, int, int]]:
-        """`(length, first, end)` of each maximal repeat: `order[first:end]` start with it.
-
-        The common-prefix intervals are visited bottom-up with a stack. Each is a repeat that cannot
-        grow to the right; it cannot grow to the left either if the bytes before it differ.
-        """
-        stack = [[0, 0, DIVERSE]]
-        for rank, (suffix, depth) in enumerate(zip(self.suffixes, self.common)):
-            first, left = rank, self.before[rank]
-            if self.repeated[rank] and len(suffix) > stack[-1][0]:
-                stack.append([len(suffix), rank, left])
-            while depth < stack[-1][0]:
-                length, first, seen = stack.pop()
-                left = left if left == seen else DIVERSE
-                if left == DIVERSE and length >= min_length:
-                    yield length, first, rank + 1
-            if depth > stack[-1][0]:
-                stack.append([depth, first, left])
-            elif left != stack[-1][2]:
-                stack[-1][2] = DIVERSE
-
-
-def _common_prefix(first: bytes | Suffix, second: bytes | Suffix) -> int:
+        """`(length, first, end)` of each maximal repeat: `order[first:end]` start with it."""
+        entries = zip(map(len, self.suffixes), self.common, self.before, self.repeated)
+        return scan_intervals(entries, min_length)
+
+
+def scan_intervals(
+    entries: Iterable[tuple[int, int, int, bool]], min_length: int
+) -> Iterator[tuple[int, int, int]]:
+    """The maximal intervals of sorted suffixes, given as `(size, common, before, repeated)`.
+
+    The common-prefix intervals are visited bottom-up with a stack. Each is a repeat that cannot
+    grow to the right; it cannot grow to the left either if the bytes before it differ.
+    """
+    stack = [[0, 0, DIVERSE]]
+    for rank, (size, depth, left, repeated) in enumerate(entries):
+        first = rank
+        if repeated and size > stack[-1][0]:
+            stack.append([size, rank, left])
+        while depth < stack[-1][0]:
+            length, first, seen = stack.pop()
+            left = left if left == seen else DIVERSE
+            if left == DIVERSE and length >= min_length:
+                yield length, first, rank + 1
+        if depth > stack[-1][0]:
+            stack.append([depth, first, left])
+        elif left != stack[-1][2]:
+            stack[-1][2] = DIVERSE
+
+
+def sparse_suffix_array(
+    data: bytes, starts: np.ndarray, ends: np.ndarray, opening: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes `data[start:end]`, and the prefix that each shares with the next.
+
+    `starts` ascend, and must hold every place of a text where the first `opening` bytes of any of
+    the suffixes occur. A suffix is then a chain of links, each reaching through the next opening,
+    and only a chain's last link can be a prefix of another link. So the links alone are compared as
+    bytes, and the chains are ranked by doubling, which stays cheap however much they overlap.
+    """
+    n = len(starts)
+    last = np.append(ends[1:] != ends[:-1], True)
+    stops = np.where(last, ends, np.roll(starts, -1) + opening)
+    seen: dict[bytes, int] = {}
+    cut = (data[start:stop] for start, stop in zip(memoryview(starts), memoryview(stops)))
+    numbers = np.fromiter((seen.setdefault(link, len(seen)) for link in cut), np.int64, n)
+    links = list(seen)
+
+    # Entry `n` is the empty chain, which follows every last link and sorts first.
+    link_ranks = np.argsort(sorted(range(len(links)), key=links.__getitem__))
+    ranks = np.append(link_ranks[numbers] + 1, 0)
+    jumps = np.append(np.where(last, n, np.arange(1, n + 1)), n)
+    levels = []
+    while jumps.min() < n:
+        levels.append((ranks.astype(np.int32), jumps.astype(np.int32)))
+        _, ranks = np.unique(ranks * (n + 1) + ranks[jumps], return_inverse=True)
+        jumps = jumps[jumps]
+    order = np.argsort(ranks[:n], kind="stable")
+
+    ours, theirs = order[:-1], order[1:]
+    for ranks, jumps in reversed(levels):
+        equal = (ranks[ours] == ranks[theirs]) & (jumps[ours] < n) & (jumps[theirs] < n)
+        ours, theirs = np.where(equal, jumps[ours], ours), np.where(equal, jumps[theirs], theirs)
+    pairs, which = np.unique(numbers[ours] * n + numbers[theirs], return_inverse=True)
+    shared = (_common_prefix(links[pair // n], links[pair % n]) for pair in pairs.tolist())
+    common = starts[ours] - starts[order[:-1]] + np.fromiter(shared, np.int64)[which]
+    return order, np.append(common, 0)
+
+
+def _common_prefix(first: bytes, second: bytes) -> int:
     size = min(len(first), len(second))
     ours, theirs = first[:size], second[:size]
     difference = 0 if ours == theirs else int.from_bytes(ours) ^ int.from_bytes(theirs)

@@ -3,20 +3,22 @@
 No task can hold the corpus's suffix array, so it is built in blocks (see `pieces`) that each have
 all suffixes with a given opening, cut off at the end of their piece. A long repeat is found as a
 chain of overlapping groups, which cover exactly its bytes. `repeat_tree` then scans once more
-over the few suffixes at which such chains begin, this time at full length.
+over the few suffixes at which such chains begin, this time as far as a maximal repeat can reach.
 """
 
 import hashlib
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.arrays import (
+    SpanHashes,
     gram_hashes,
     matching_rows,
     merged_spans,
@@ -27,23 +29,41 @@ from pricewright.llm.arrays import (
     struct_lists,
 )
 from pricewright.llm.frames import join_on
-from pricewright.llm.pieces import CROWD, ByteUnits, Shard, ShardedCorpus, Windows, placed_matches
-from pricewright.llm.suffix_array import DIVERSE, EnhancedSuffixArray, Suffix
+from pricewright.llm.pieces import (
+    CROWD,
+    MAIL,
+    ByteUnits,
+    Shard,
+    ShardedCorpus,
+    Windows,
+    placed_matches,
+    post,
+    receive,
+)
+from pricewright.llm.suffix_array import (
+    DIVERSE,
+    EnhancedSuffixArray,
+    scan_intervals,
+    sparse_suffix_array,
+)
 from pricewright.llm.words import raw_bytes
 from pricewright.operators.skew import spread
 from pricewright.workspace import Scratch, stored
 
 _OCCURRENCE = np.dtype([("piece", "i4"), ("start", "u2"), ("length", "u2")])
+_SIDE = np.dtype([("prefix", "i8"), ("before", "i2")])
 _RESULT = "kept binary, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>"
-_TAIL = (
-    "doc_id long, copies long, block long, start long, offsets array<long>, before array<int>, "
-    "text binary"
-)
+_STRETCH = "doc_id long, copies long, start long, offsets array<int>, text binary"
+_RUN = f"{_STRETCH}, before int, shard int"
+_TAIL = f"{_STRETCH}, before int, block long"
 _NODE = (
-    "group_id string, length long, n_occurrences long, first long, end long, parent_id string, "
-    "tail_id binary, offset long, block long"
+    "group_id binary, length long, n_occurrences long, first long, end long, parent_id binary, "
+    "tail_id binary, offset int, block long"
 )
 
+# Suffixes are compared by prefixes whose lengths grow by this factor, to learn where to cut them.
+_GROWTH = 4
+
 
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 200, *, shard_bytes: int | None = None, crowd: int = CROWD
@@ -96,39 +116,31 @@ def repeat_tree(
 ) -> RepeatTree:
     """The repeats of at least `min_bytes` that would lose an occurrence by growing to either side.
 
-    Odd rows count as in `remove_repeats`. A run of repeated bytes travels to a block once, with the
-    offsets of its suffixes; different runs with a suffix of the same opening meet in one task.
+    Odd rows count as in `remove_repeats`. Suffixes with the same opening meet in one task. Each
+    takes along only the bytes that can decide a maximal repeat, and overlapping ones share them.
     """
     corpus = ShardedCorpus(docs, shard_bytes)
     with Scratch(docs.sparkSession) as scratch:
-        starts = scratch.store(
-            corpus.visit(
-                _occurrences(corpus, min_bytes, crowd),
-                lambda shard, mail: _starts(shard, mail, min_bytes),
-                "to int, doc long, start long, end long, opening binary, before int",
-            )
-        )
-        sides = starts.groupBy("opening").agg(
-            F.min("before").alias("least"), F.max("before").alias("most")
-        )
-        diverse = sides.where((F.col("least") == DIVERSE) | (F.col("least") != F.col("most")))
-        tails = scratch.store(_tails(corpus, join_on(starts, diverse, ["opening"], "left_semi")))
+        occurrences = _occurrences(corpus, min_bytes, crowd)
+        repeated = scratch.store(corpus.visit(occurrences, _repeated_runs, _RUN))
+        tails = scratch.store(_tails(repeated, min_bytes, corpus.n_shards))
         different = tails.groupBy("block", "tail_id", "text", "offsets", "before").agg(
             F.sum("copies").alias("copies")
         )
         nodes = stored(
             different.groupBy("block").applyInArrow(lambda block: _tree(block, min_bytes), _NODE)
         )
-        is_leaf = F.isnull("group_id") & F.isnotnull("parent_id")
-        leaves = nodes.where(is_leaf).select("tail_id", "offset", "first", "parent_id")
-        places = (
-            join_on(tails, leaves, ["tail_id"])
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-            .withColumnsRenamed({"first": "rank", "parent_id": "group_id"})
-            .selectExpr("doc_id", "start + offset AS start", "group_id", "block", "rank")
-        )
-        groups = nodes.where(F.isnotnull("group_id")).drop("tail_id", "offset")
-        return RepeatTree(groups, stored(places))
+        origins = stored(tails.select("tail_id", "doc_id", "copies", "start"))
+    nodes = nodes.withColumns({name: F.lower(F.hex(name)) for name in ("group_id", "parent_id")})
+    leaves = nodes.where(F.isnotnull("offset")).selectExpr(
+        "tail_id", "offset", "parent_id AS group_id", "block", "first AS rank"
+    )
+    places = (
+        join_on(origins, leaves, ["tail_id"])
+        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+        .selectExpr("doc_id", "start + offset AS start", "group_id", "block", "rank")
+    )
+    return RepeatTree(nodes.where(F.isnull("offset")).drop("tail_id", "offset"), places)
 
 
 def _occurrences(corpus: ShardedCorpus, min_bytes: int, crowd: int) -> DataFrame:
@@ -220,67 +232,141 @@ def _without_repeats(shard: Shard, mail: pa.Table) -> pa.Table:
     )
 
 
-def _starts(shard: Shard, mail: pa.Table, min_bytes: int) -> pa.Table:
-    """Where maximal repeats may start. None reaches past the `end` of its run of repeated bytes."""
+def _repeated_runs(shard: Shard, mail: pa.Table) -> pa.Table:
+    """Each run of repeated bytes, with the `offsets` in it at which maximal repeats may start."""
     units = ByteUnits(shard.texts)
-    docs, starts, _ = _located(mail, units.offsets)
-    run_docs, run_starts, run_ends = _covered(mail, units.offsets)
-    positions = units.offsets[docs] + starts
-    run = np.searchsorted(units.offsets[run_docs] + run_starts, positions, "right") - 1
-    openings = units.cut(positions, positions + min_bytes)
-    digests = (hashlib.blake2b(opening, digest_size=8).digest() for opening in openings)
+    docs, starts, ends = _covered(mail, units.offsets)
+    origins = units.offsets[docs]
+    firsts = origins + starts
+    owners, places, _ = _located(mail, units.offsets)
+    positions = np.sort(units.offsets[owners] + places)
     return pa.table(
         {
-            "to": np.full(len(docs), shard.number, np.int32),
-            "doc": docs,
+            "doc_id": shard.ids.take(docs),
+            "copies": shard.copies[docs],
             "start": starts,
-            "end": run_ends[run],
-            "opening": pa.array(digests, pa.binary()),
-            "before": _bytes_before(units.tokens, positions, units.offsets[docs]),
+            "offsets": _offset_lists(positions, np.searchsorted(positions, firsts)),
+            "text": pa.array(units.cut(firsts, origins + ends), pa.binary()),
+            "before": _bytes_before(units.tokens, firsts, origins),
+            "shard": np.full(len(docs), shard.number, np.int32),
         }
     )
 
 
-def _tails(corpus: ShardedCorpus, starts: DataFrame) -> DataFrame:
-    """For each run and block, the `text` from the first of its suffixes on, and their `offsets`."""
-
-    def with_text(shard: Shard, wanted: pa.Table) -> pa.Table:
-        units, docs = ByteUnits(shard.texts), wanted["doc"].to_numpy()
-        first, end = (units.offsets[docs] + wanted[name].to_numpy() for name in ("start", "end"))
-        found = {"doc_id": shard.ids.take(docs), "copies": shard.copies[docs]}
-        given = {name: wanted[name] for name in ("block", "start", "offsets", "before")}
-        return pa.table({**found, **given, "text": pa.array(units.cut(first, end), pa.binary())})
-
-    block = F.pmod(F.xxhash64("opening"), corpus.n_shards).alias("block")
-    suffixes = F.sort_array(F.collect_list(F.struct("start", "before"))).alias("suffixes")
-    wanted = (
-        starts.groupBy("to", "doc", "end", block)
-        .agg(suffixes)
-        .selectExpr("*", "suffixes[0].start AS start", "suffixes.before")
-        .withColumn("offsets", F.expr("transform(suffixes.start, own -> own - start)"))
-        .drop("suffixes")
+def _offset_lists(positions: np.ndarray, heads: np.ndarray) -> pa.Array:
+    """The positions split into lists at `heads`, each counted from the first of its list."""
+    edges = np.append(heads, len(positions))
+    offsets = positions - np.repeat(positions[heads], np.diff(edges))
+    return pa.ListArray.from_arrays(edges.astype(np.int32), offsets.astype(np.int32))
+
+
+class _Suffixes:
+    """The suffixes of runs or tails: each one's row, place in `data` and preceding byte."""
+
+    def __init__(self, rows: pa.Table):
+        self.data, edges = raw_bytes(rows["text"].cast(pa.large_binary()).combine_chunks())
+        self.offsets = pc.list_flatten(rows["offsets"]).to_numpy()
+        self.owners = owners_of(pc.list_value_length(rows["offsets"]).to_numpy())
+        self.starts, self.ends = edges[self.owners] + self.offsets, edges[self.owners + 1]
+        outside = rows["before"].to_numpy()[self.owners]
+        self.before = np.where(self.offsets > 0, self.data[self.starts - 1], outside)
+
+    def prefixes(self, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For growing sizes from this one: the suffixes that long, and their prefixes' hashes."""
+        hashes, lengths = SpanHashes(self.data), self.ends - self.starts
+        while len(chosen := np.flatnonzero(lengths >= size)):
+            yield size, chosen, hashes.at(self.starts[chosen], size).view(np.int64)
+            size *= _GROWTH
+
+
+def _tails(repeated: DataFrame, min_bytes: int, n_blocks: int) -> DataFrame:
+    """The stretches of the runs that each block needs, with the `offsets` of its suffixes.
+
+    A prefix that always follows the same byte begins no maximal repeat. So a suffix is cut after
+    its first such prefix, and left out if that is its opening. A collision only cuts later.
+    """
+    shards = repeated.groupBy("shard")
+    sides = shards.applyInArrow(lambda rows: _send_sides(rows, min_bytes, n_blocks), MAIL)
+    diverse = sides.groupBy("to").applyInArrow(_answer_diverse, MAIL)
+    tails = shards.cogroup(diverse.groupBy("to")).applyInArrow(
+        lambda rows, mail: _cut_tails(rows, mail, min_bytes, n_blocks), _TAIL
     )
-    tails = corpus.visit(wanted, with_text, _TAIL)
-    identity = F.to_json(F.struct("block", "offsets", "before", F.sha2("text", 256)))
-    return tails.withColumn("tail_id", F.unhex(F.sha2(identity, 256)))
+    heading = F.struct("block", "before", "offsets").cast("string").cast("binary")
+    return tails.withColumn("tail_id", F.unhex(F.sha2(F.concat(heading, "text"), 256)))
+
+
+def _send_sides(rows: pa.Table, min_bytes: int, n_tallies: int) -> pa.Table:
+    """Each different prefix in a shard's runs, with the byte that it follows there."""
+    suffixes = _Suffixes(rows)
+    _, chosen, hashes = zip(*suffixes.prefixes(min_bytes))
+    sides, _ = _agreed_sides(np.concatenate(hashes), suffixes.before[np.concatenate(chosen)])
+    return post(rows["shard"][0].as_py(), sides["prefix"] % n_tallies, sides)
+
+
+def _answer_diverse(mail: pa.Table) -> pa.Table:
+    """Tell each shard which of its prefixes do not always follow the same byte."""
+    records, senders = receive(mail, _SIDE)
+    sides, which = _agreed_sides(records["prefix"].copy(), records["before"])
+    diverse = sides["before"][which] == DIVERSE
+    return post(mail["to"][0].as_py(), senders[diverse], records[diverse])
+
+
+def _agreed_sides(prefixes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different prefixes with their one preceding byte or `DIVERSE`, and each one's number."""
+    encoded = pa.array(prefixes).dictionary_encode()
+    which = encoded.indices.to_numpy()
+    agreed = np.empty(len(encoded.dictionary), before.dtype)
+    agreed[which] = before
+    agreed[which[agreed[which] != before]] = DIVERSE
+    return np.rec.fromarrays([encoded.dictionary.to_numpy(), agreed], _SIDE), which
+
+
+def _cut_tails(rows: pa.Table, mail: pa.Table, min_bytes: int, n_blocks: int) -> pa.Table:
+    """A shard's tails: suffixes of one block that overlap after their cut make one tail."""
+    suffixes, (diverse, _) = _Suffixes(rows), receive(mail, _SIDE)
+    levels = list(suffixes.prefixes(min_bytes))
+    lengths = np.full(len(suffixes.starts), min_bytes)
+    for size, chosen, hashes in levels:
+        is_diverse = np.asarray(pc.is_in(hashes, pa.array(diverse["prefix"].copy())))
+        lengths[chosen[is_diverse & (lengths[chosen] == size)]] = size * _GROWTH
+    _, _, openings = levels[0]
+    kept = np.flatnonzero(lengths > min_bytes)
+    kept = kept[np.argsort(openings[kept] % n_blocks, kind="stable")]
+    blocks, starts = openings[kept] % n_blocks, suffixes.starts[kept]
+    ends = np.minimum(starts + lengths[kept], suffixes.ends[kept])
+
+    shift = blocks * len(suffixes.data)
+    reach = np.maximum.accumulate(np.append(0, shift + ends))[:-1]
+    heads = np.flatnonzero(shift + starts >= reach)
+    owners, data = suffixes.owners[kept[heads]], suffixes.data.tobytes()
+    spans = zip(starts[heads].tolist(), np.maximum.reduceat(ends, heads).tolist())
+    tails = {
+        "doc_id": rows["doc_id"].take(owners),
+        "copies": rows["copies"].take(owners),
+        "start": rows["start"].to_numpy()[owners] + suffixes.offsets[kept[heads]],
+        "offsets": _offset_lists(starts, heads),
+        "text": pa.array((data[start:end] for start, end in spans), pa.binary()),
+        "before": suffixes.before[kept[heads]],
+        "block": blocks[heads],
+    }
+    # In the order of the text, tails that overlap are neighbours and compress well.
+    return pa.table(tails).take(np.argsort(starts[heads]))
 
 
 def _tree(block: pa.Table, min_bytes: int) -> pa.Table:
-    """One row for each maximal repeat of a block, and one with the rank of each suffix."""
-    tails = owners_of(pc.list_value_length(block["offsets"]).to_numpy())
-    offsets, before = (pc.list_flatten(block[name]).to_numpy() for name in ("offsets", "before"))
-    texts, copies = block["text"].to_pylist(), block["copies"].to_numpy()[tails]
-    suffixes = [Suffix(texts[tail], offset) for tail, offset in zip(tails, offsets.tolist())]
-    array = EnhancedSuffixArray(suffixes, before.tolist(), copies > 1)
-
-    intervals = sorted(array.maximal_intervals(min_bytes))
-    parents, deepest = np.empty(len(intervals), np.int64), np.full(len(suffixes), len(intervals))
-    for number, (_, first, end) in enumerate(intervals):
-        parents[number], deepest[first:end] = deepest[first], number
-    ids = [hashlib.sha256(array.suffixes[first][:n]).hexdigest() for n, first, _ in intervals]
-    lengths, firsts, ends = np.array(intervals, np.int64).reshape(-1, 3).T
-    order, id_or_null = np.array(array.order), pa.array([*ids, None], pa.string())
-    totals = offsets_of(copies[order])
+    """One row for each maximal repeat of a block, and one for each suffix that starts with one."""
+    suffixes = _Suffixes(block)
+    data = suffixes.data.tobytes()
+    order, common = sparse_suffix_array(data, suffixes.starts, suffixes.ends, min_bytes)
+    starts, tails = suffixes.starts[order], suffixes.owners[order]
+    copies = block["copies"].to_numpy()[tails]
+    entries = (suffixes.ends[order] - starts, common, suffixes.before[order], copies > 1)
+    intervals = scan_intervals(zip(*map(memoryview, entries)), min_bytes)
+    intervals = np.fromiter(intervals, np.dtype((np.int64, 3)))
+    lengths, firsts, ends = intervals[np.lexsort(intervals.T[:2])].T
+    ids, parents, deepest = _nested(data, starts, lengths, firsts, ends)
+
+    id_or_null, totals = pa.array([*ids, None], pa.binary()), offsets_of(copies)
     groups = {
         "group_id": id_or_null[:-1],
         "length": lengths,
@@ -289,11 +375,46 @@ def _tree(block: pa.Table, min_bytes: int) -> pa.Table:
         "end": ends,
         "parent_id": id_or_null.take(parents),
     }
+    ranks = np.flatnonzero(deepest < len(ids))
     leaves = {
-        "first": np.arange(len(order)),
-        "parent_id": id_or_null.take(deepest),
-        "tail_id": block["tail_id"].take(tails[order]),
-        "offset": offsets[order],
+        "first": ranks,
+        "parent_id": id_or_null.take(deepest[ranks]),
+        "tail_id": block["tail_id"].take(tails[ranks]),
+        "offset": suffixes.offsets[order[ranks]],
     }
     nodes = pa.concat_tables([pa.table(groups), pa.table(leaves)], promote_options="default")
     return nodes.append_column("block", pa.repeat(block["block"][0], len(nodes)))
+
+
+def _nested(
+    data: bytes, starts: np.ndarray, lengths: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Each interval's digest and parent, and each suffix's innermost interval.
+
+    Intervals come by first rank, then by length; the number after the last stands for none. A
+    digest carries on from its parent's, so that nested repeats hash their common bytes once.
+    """
+    none, view = len(lengths), memoryview(data)
+    ids, parents = [], []
+    # The ranks at which the innermost interval changes, and what it changes to.
+    changes = {0: none}
+    stack = [(none, 0, math.inf, hashlib.sha256())]
+
+    def close(rank: int) -> None:
+        while stack[-1][2] <= rank:
+            _, _, end, _ = stack.pop()
+            changes[end] = stack[-1][0]
+
+    columns = map(memoryview, (starts[firsts], lengths, firsts, ends))
+    for number, (start, length, first, end) in enumerate(zip(*columns)):
+        close(first)
+        parent, hashed, _, digest = stack[-1]
+        digest = digest.copy()
+        digest.update(view[start + hashed : start + length])
+        ids.append(digest.digest())
+        parents.append(parent)
+        changes[first] = number
+        stack.append((number, length, end, digest))
+    close(len(starts))
+    deepest = np.repeat(list(changes.values()), np.diff(list(changes), append=len(starts)))
+    return ids, np.array(parents, np.int64), deepest

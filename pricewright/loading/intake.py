@@ -103,10 +103,11 @@ class Intake(Warehouse):
         super().reject(name, *rows, inputs=inputs, source=source)
 
     def _settle(self, run: Run, landing_dir: str) -> None:
-        self._run, self._unloaded = run, []
+        self._run, self._unloaded, self._input_ids = run, [], None
         with self._scratch:
             opened = self._open_files(run.files, landing_dir)
-            kinds = opened.agg(F.collect_set("kind")).first()[0]
+            kinds, low, high = opened.agg(F.collect_set("kind"), F.min("id"), F.max("id")).first()
+            self._input_ids = low, high
 
             def load(lane: Sequence[str]) -> None:
                 for kind in filter(kinds.__contains__, lane):

@@ -22,25 +22,31 @@ class Quarantine:
         self.table = StoredTable(spark, f"{folder}/quarantine", spec)
         self.id_column = id_column
 
-    def add(self, *rejected: DataFrame) -> None:
+    def add(self, *rejected: DataFrame, id_range: tuple[int, int] | None = None) -> None:
         """Keep rows of any layout with their `reasons`, each once however often it comes.
 
-        Earlier rejects are read only within the range of the new ones' ids.
+        Earlier rejects are read only within the range of the new ones' ids. A caller that knows
+        an `id_range` that holds them all saves the pass that finds it.
         """
         self.table.fold()
         records = union_batches(*map(self._as_records, rejected)).distinct()
         if not self.table.exists():
             self.table.append(records)
-            return
-        with cached(records):
-            low, high = records.agg(F.min("source_id"), F.max("source_id")).first()
-            if low is not None:
-                held = self.read().where(F.col("source_id").between(low, high))
-                self.table.append(new_rows(records, held, self.table.spec.key))
+        elif id_range:
+            self._add_missing(records, *id_range)
+        else:
+            with cached(records):
+                low, high = records.agg(F.min("source_id"), F.max("source_id")).first()
+                self._add_missing(records, low, high)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _add_missing(self, records: DataFrame, low: int | None, high: int | None) -> None:
+        if low is not None:
+            held = self.read().where(F.col("source_id").between(low, high))
+            self.table.append(new_rows(records, held, self.table.spec.key))
+
     def _as_records(self, rejected: DataFrame) -> DataFrame:
         fields = F.struct(*(name for name in rejected.columns if name != "reasons"))
         record = F.to_json(fields, {"timeZone": "UTC"})

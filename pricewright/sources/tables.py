@@ -34,6 +34,10 @@ class StoredTable:
         """The table as it is now; later appends do not show in the result."""
         return self._content(self._versions())
 
+    def read_last_commit(self) -> DataFrame:
+        """The rows of the latest write, and of any earlier ones that were folded with it."""
+        return self._content(self._versions(self.log.current()[-1:]))
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add the rows and return them as written. No rows leave no file and no commit."""
         commit = self.log.begin()

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from typing import Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.operators.increments import new_rows, stamp_rows
@@ -37,7 +37,10 @@ class Warehouse:
         self._threads = ThreadPoolExecutor()
         self._given: dict[str, DataFrame] = {}
         self._openings: dict[str, Future] = {}
+        self._copies: dict[str, Observation] = {}
         self._marks: dict[str, DataFrame] = {}
+        # The least and the greatest id of the inputs that are being loaded, if they are known.
+        self._input_ids: tuple[int, int] | None = None
 
     def __enter__(self) -> Self:
         return self
@@ -74,7 +77,7 @@ class Warehouse:
 
     def stamped(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """The rows with ids that continue the table's, and with the load time."""
-        ids = self._marks[spec.name] if spec.name in self._marks else self.read(spec)
+        ids = self._marks[spec.name] if spec.name in self._marks else self._last_ids(spec)
         return stamp_rows(rows, ids, self.load_time)
 
     def append(self, spec: TableSpec, rows: DataFrame, source: str) -> DataFrame:
@@ -102,11 +105,25 @@ class Warehouse:
     ) -> None:
         """Quarantine bad rows, and the `inputs` that gave no rows at all; both have `reasons`."""
         rejected = rows if inputs is None else (inputs, *rows)
-        Quarantine(self.spark, self.folder, name, source).add(*rejected)
+        Quarantine(self.spark, self.folder, name, source).add(*rejected, id_range=self._input_ids)
+
+    def _last_ids(self, spec: TableSpec) -> DataFrame:
+        """Some of a table's ids, the greatest among them.
+
+        Every load numbers its rows above all stored ones, so that id is in the last commit. If
+        the last commit is this run's copy, the id was noted while copying.
+        """
+        table = self.table(spec)
+        if spec.name in self._copies and table.log.current()[-1].full:
+            last_id = F.lit(self._copies[spec.name].get["id"]).cast("bigint")
+            return self.spark.range(1, numPartitions=1).select(last_id.alias("id"))
+        return table.read_last_commit()
 
     def _open(self, table: StoredTable) -> Future:
         def prepare() -> None:
-            table.create(self._given[name])
+            if not table.exists():
+                copy = self._copies[name] = Observation()
+                table.create(self._given[name].observe(copy, F.max("id").alias("id")))
             table.fold()
 
         name = table.spec.name

@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+import re
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -132,6 +133,20 @@ def test_a_later_run_opens_only_files_that_are_new_or_saved_again(landing, monke
     assert opened == [["csv/A/1.csv", "sheets/A/trades.csv"], ["sheets/A/trades.csv"]]
 
 
+def test_a_later_run_quarantines_in_one_pass_and_once_despite_a_stop(
+    landing, monkeypatch, written_plans
+):
+    landing.save({"csv/A/1.csv": FORECAST + "bad,line\n"})
+    landing.take_in()
+    landing.save({f"csv/A/{name}.csv": FORECAST + "bad,line\n" * 2 for name in (2, 3)})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Manifest, "settle", Mock(side_effect=InterruptedError))
+        landing.take_in()
+    first, *later = landing.take_in("id")
+    assert landing.stored("quarantine/forecast_files", "source_id") == sorted([first, *later * 2])
+    assert not re.search(r"InMemoryTableScan\nOutput.* reasons#", "".join(written_plans))
+
+
 def test_a_run_stopped_before_each_commit_loses_no_file_and_repeats_no_row(landing):
     landing.save({"csv/A/1.csv": FORECAST, "sheets/A/1.csv": sheet(3), "stray": "x"})
     manifest, stops = run_with_stops(lambda: landing.take_in("run_no", "status", "rows_added"))

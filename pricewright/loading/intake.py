@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.loading import loaders
@@ -103,14 +103,15 @@ class Intake(Warehouse):
         super().reject(name, *rows, inputs=inputs, source=source)
 
     def _settle(self, run: Run, landing_dir: str) -> None:
-        self._run, self._unloaded, self._input_ids = run, [], None
+        self._run, self._unloaded = run, []
         with self._scratch:
-            opened = self._open_files(run.files, landing_dir)
-            kinds, low, high = opened.agg(F.collect_set("kind"), F.min("id"), F.max("id")).first()
-            self._input_ids = low, high
+            files, summary = self._open_files(run.files, landing_dir)
+            self._input_ids = summary["first_id"], summary["last_id"]
+            self._reject_files(files.where(F.isnotnull("fault")).drop("body"))
+            opened = files.where(F.isnull("fault"))
 
             def load(lane: Sequence[str]) -> None:
-                for kind in filter(kinds.__contains__, lane):
+                for kind in filter(summary["kinds"].__contains__, lane):
                     spec, columns = _AS_ROWS[kind]
                     rows = opened.where(F.col("kind") == kind).selectExpr(*columns)
                     self._loaders[kind](self, rows.toDF(*spec.columns))
@@ -118,8 +119,11 @@ class Intake(Warehouse):
             side_by_side(self.spark, load, _LANES)
             self.manifest.settle(run, union_batches(*self._unloaded))
 
-    def _open_files(self, claimed: DataFrame, landing_dir: str) -> DataFrame:
-        """Read each file once, as `body`. Those that cannot or need not be read are quarantined."""
+    def _open_files(self, claimed: DataFrame, landing_dir: str) -> tuple[DataFrame, dict]:
+        """Read each file once, as `body`. One that cannot or need not be read has a `fault`.
+
+        The same pass finds the `kinds` of file that have a body, the `first_id` and the `last_id`.
+        """
         size = F.col("size_bytes")
         obstacle = (
             F.when(size == 0, "empty")
@@ -129,24 +133,31 @@ class Intake(Warehouse):
         listed = claimed.select("id", "path", "size_bytes", "kind", "asset", "arrived_at")
         body = F.col("content").cast("string").alias("body")
         read = with_content(listed.where(F.isnull(obstacle)), landing_dir, self._decoder)
-        opened = self._scratch.store(read.select(*listed.columns, body, "fault"))
+        shut = listed.withColumn("fault", obstacle).where(F.isnotnull("fault"))
+        summary = Observation()
+        files = union_batches(read.select(*listed.columns, body, "fault"), shut).observe(
+            summary,
+            F.collect_set(F.when(F.isnull("fault"), F.col("kind"))).alias("kinds"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
+        return self._scratch.store(files), summary.get
 
-        failed = opened.where(F.isnull("body")).select(*listed.columns, "fault")
-        shut = listed.withColumn("reason", obstacle).where(F.isnotnull("reason")).union(failed)
-        reason = F.col("reason")
+    def _reject_files(self, faulty: DataFrame) -> None:
+        reason = F.col("fault")
         status = F.when(reason.isin("empty", "misplaced"), reason).otherwise("unreadable")
-        self._pass_over(shut, "id", status, reason)
-        rejected = shut.select(*listed.columns, F.array(reason).alias("reasons"))
+        self._pass_over(faulty, "id", status, reason)
+        rejected = faulty.withColumn("reasons", F.array(reason)).drop("fault")
         self.reject("landing_files", rejected, source="id")
-        return opened.where(F.isnotnull("body"))
 
     def _load_newest_sheets(self, saved: DataFrame) -> None:
         """A worksheet holds an asset's whole history, so only its last readable save is loaded."""
         checks = self._scratch.store(ledger_files.file_checks(saved))
-        newest = ledger_files.newest_readable(checks).select("newest.file_id")
-        older = checks.where(F.isnull("error")).join(newest, "file_id", "left_anti")
-        self._pass_over(older, "file_id", F.lit("superseded"), F.lit(None).cast("string"))
-        self.reject("ledger_files", inputs=ledger_files.failures(checks), source="file_id")
+        newest = self._scratch.store(ledger_files.newest_readable(checks).select("newest.file_id"))
+        others = checks.join(newest, "file_id", "left_anti")
+        status = F.when(F.isnull("error"), "superseded").otherwise("unreadable")
+        self._pass_over(others, "file_id", status, F.col("error"))
+        self.reject("ledger_files", ledger_files.failures(checks), source="file_id")
         loaders.load_sheets(self, ledger_files.sheet_rows(saved, newest), source="file_id")
 
     def _pass_over(self, files: DataFrame, source: str, status: Column, reason: Column) -> None:

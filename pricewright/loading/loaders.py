@@ -143,13 +143,11 @@ def load_sheets(warehouse: Warehouse, sheets: DataFrame, source: str = "row_no")
     marks = warehouse.marks(LEDGER_TRADES, "id")
     with cached(ledger.sheet_entries(sheets)) as entries:
         valid, rejected = check_rows(entries, LEDGER_TRADES)
-
-        def number() -> DataFrame:
-            fresh = ledger.unrecorded_trades(valid, marks).orderBy("asset", "pos")
-            return stored(warehouse.stamped(LEDGER_TRADES, fresh))
-
+        # This job fills the cache alone: two at once would parse the same sheets on two executors.
         quarantine = partial(warehouse.reject, "ledger_sheets", rejected, source=source)
-        trades, _ = together(warehouse.spark, number, quarantine)
+        together(warehouse.spark, quarantine, marks.count)
+        fresh = ledger.unrecorded_trades(valid, marks).orderBy("asset", "pos")
+        trades = stored(warehouse.stamped(LEDGER_TRADES, fresh))
     warehouse.append(LEDGER_TRADES, trades, source)
     return trades
 

@@ -1,8 +1,10 @@
 """Loads from folders of plain files."""
 
 import os
+import re
 import time
 
+from pricewright.operators import ledger
 from pricewright.plans import loads, runs
 from pricewright.sources.tables import read_stored
 from tests.support.compare import tuples
@@ -51,6 +53,33 @@ def test_files_load_in_order_of_arrival_across_runs(spark, tmp_path):
     assert [path.rsplit("/")[-1][0] for _, path in arrivals] == list("243516")
 
 
+def test_sheets_are_chosen_and_parsed_once_among_odd_and_repeated_files(
+    spark, tmp_path, monkeypatch, written_plans
+):
+    def once_the_sheets_are_parsed(*tables):
+        assert rejects("ledger_sheets") == ["missing_value"]
+        return unrecorded_trades(*tables)
+
+    def rejects(name):
+        quarantined = read_stored(spark, f"{output}/quarantine/{name}")
+        return sorted(reason for row in quarantined.collect() for reason in row.reasons)
+
+    output, unrecorded_trades = f"{tmp_path}/out", ledger.unrecorded_trades
+    monkeypatch.setattr(ledger, "unrecorded_trades", once_the_sheets_are_parsed)
+    trades = SHEET + "2024-01-05,buy,1,7,0\n" * 2 + ",,,,\n"
+    # The broken sheets are made up for the test.
+    saves = [trades, trades, 'a "quote', "", "Date\n"]
+    save(tmp_path / "files", {f"sheets/A/{n}.csv": text for n, text in enumerate(saves)})
+    save(tmp_path / "files", {"csv/A/empty.csv": "", "stray": "x"})
+
+    gains = tuples(runs.saved_files_load(spark, str(tmp_path), output))
+    assert gains == [("ledger_trades", "A", 2, instant("2024-01-05"), 14)]
+    assert rejects("ledger_files") == ["missing_column", "not_csv"]
+    assert rejects("landing_files") == ["empty", "empty", "misplaced"]
+    assert not os.path.exists(f"{output}/forecast_daily")
+    assert sum(bool(re.search(r"max\(struct\(fetched_at", plan)) for plan in written_plans) == 1
+
+
 def test_the_daily_run_takes_saved_responses(spark, tmp_path):
     bodies = {
         "bars/^A+ É/1.json": bars_body((1, "5")), "chart/coin/1.json": chart_body((2, 1), (3, 1))

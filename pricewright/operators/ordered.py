ledger_sale_lots: cut and sort the trades by time once

Symptom: Matching sales to purchases read thirteen times as many rows as the ledger holds, shuffled all trades three times and stored three intermediate tables.
Evidence: the profiler's event log on the large input shows each of three running passes counting, sampling, totalling and shuffling its own input, although the first two use the same order.
Fix: Let the running totals and the running shortfall share one set of ranges, one shuffle and one sort, count the trades once and store only their places; carries join on the range number alone so that the shared task needs no more memory, and sale_lots no longer takes a scratch folder.
Effect: at 1 GB of input CPU 1284 -> 1046 s, shuffle 2.29 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.72 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 3910 -> 3375 s, shuffle 13.72 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 25.44 -> 16.20 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 1206 -> 1094 s, shuffle 2.29 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 2.68 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -4,6 +4,9 @@ A window sends a whole group to one task. Here the rows are first cut into conse
 about equal size, so a hot group spans many. The window runs within each range, and what a group
 carries in from its earlier ranges comes from a table of at most two rows per range. The rows
 themselves are shuffled once. Keys must not be null; results then equal those of a plain window.
+
+Rows that `with_ranges` has already cut by the same key and order keep their ranges, so a chain of
+running values over them shares one shuffle and one sort.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewright.functions.columns import once
+from pricewright.functions.columns import any_of, once
 from pricewright.session import shuffle_partitions
 from pricewright.workspace import fetched
 
@@ -75,15 +78,18 @@ def as_of_join(
     return matched.where(F.isnull("state")).select(*events.columns, "latest.*")
 
 
-def with_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_ranges(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
     """Add `range_no`, which never falls along (key, order), and `is_split`.
 
     `is_split` marks the groups that touch a cut; all others lie within one range. The cuts are
     positions drawn at random, a few per shuffle partition. They only decide where a row is
     processed, and are fetched once so that every pass and every retried task sees the same ones.
+    A caller that knows there are at most `n_rows` saves the pass that counts them.
     """
     spark = rows.sparkSession
-    total = rows.count()
+    total = rows.count() if n_rows is None else n_rows
     min_rows = int(spark.conf.get(MIN_RANGE_ROWS, str(_DEFAULT_MIN_RANGE_ROWS)))
     wanted = min(total // min_rows, _RANGES_PER_PARTITION * shuffle_partitions(spark))
 
@@ -114,10 +120,14 @@ def _accumulate(
     combine: Callable[[Column, Column], Column],
     frame_end: int,
 ) -> DataFrame:
-    ranged = with_ranges(rows, key, order)
     stretch = [*key, "range_no"]
+    if {"range_no", "is_split"} <= set(rows.columns):
+        # With `is_split` in the window's key, the chain's next totals shuffle only split groups.
+        ranged, window_key = rows, [*stretch, "is_split"]
+    else:
+        ranged, window_key = with_ranges(rows, key, order), stretch
     start = Window.unboundedPreceding
-    in_range = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(start, frame_end)
+    in_range = Window.partitionBy(*window_key).orderBy(*order).rowsBetween(start, frame_end)
     earlier_ranges = Window.partitionBy(*key).orderBy("range_no").rowsBetween(start, -1)
 
     range_totals = (
@@ -126,11 +136,19 @@ def _accumulate(
         .agg(*(aggregate(value).alias(name) for name, value in values.items()))
     )
     carried_in = F.struct(*(aggregate(name).over(earlier_ranges).alias(name) for name in values))
-    carries = range_totals.select(*stretch, carried_in.alias("carried"))
+    # Only a range's first group can have earlier ranges, so the range's number is key enough.
+    is_continued = F.count("*").over(earlier_ranges) > 0
+    carries = (
+        range_totals.withColumns({"carried": carried_in, "is_continued": is_continued})
+        .where("is_continued")
+        .select("range_no", F.struct(*key).alias("carried_by"), "carried")
+    )
+    is_other_group = any_of(F.col(name) != F.col("carried_by")[name] for name in key)
+    carried = F.when(~is_other_group, F.col("carried"))
     return (
         ranged.withColumns({name: aggregate(v).over(in_range) for name, v in values.items()})
-        .join(F.broadcast(carries), stretch, "left")
-        .withColumns({name: combine(F.col(name), F.col("carried")[name]) for name in values})
+        .join(F.broadcast(carries), "range_no", "left")
+        .withColumns({name: combine(F.col(name), carried[name]) for name in values})
         .select(*rows.columns, *values)
     )
 

@@ -12,22 +12,32 @@ from pricewright.functions.columns import normal_label
 from pricewright.functions.dates import utc_date
 from pricewright.operators.increments import union_batches
 from pricewright.operators.ledger import TRADE_ORDER
-from pricewright.operators.ordered import greatest_before, greatest_so_far, running_sums
-from pricewright.workspace import Scratch
+from pricewright.operators.ordered import (
+    greatest_before,
+    greatest_so_far,
+    running_sums,
+    with_ranges,
+)
+from pricewright.workspace import stored
 
 # Units are counted in whole multiples of their last digit: Spark rounds sums of wide fractions.
 _DIGITS = 12
 _UNITS = f"decimal(30,{_DIGITS})"
 _WHOLE = "decimal(38,0)"
 
+# Of a buy and a sell that start together, the buy comes first and overlaps nothing yet.
+_LINE_ORDER = ("start", "is_sell")
 
-def sale_lots(trades: DataFrame, scratch: Scratch) -> DataFrame:
+
+def sale_lots(trades: DataFrame) -> DataFrame:
     """One row per sell and buy that it takes units from, and one for any rest that none covers."""
-    placed = scratch.store(_placed(trades, scratch))
+    steps = _steps(trades)
+    n_steps = steps.count()
+    placed = stored(_placed(with_ranges(steps, ["asset"], TRADE_ORDER, n_steps)))
     stretch = F.struct("end", "id", "day", "unit_value")
     latest = {"buy": F.when(~F.col("is_sell"), stretch), "sell": F.when(F.col("is_sell"), stretch)}
-    # Of a buy and a sell that start together, the buy comes first and overlaps nothing yet.
-    met = greatest_so_far(placed.where("end > start"), ["asset"], ["start", "is_sell"], latest)
+    line = with_ranges(placed.where("end > start"), ["asset"], _LINE_ORDER, n_steps)
+    met = greatest_so_far(line, ["asset"], _LINE_ORDER, latest)
     overlap = F.least("buy.end", "sell.end") - F.col("start")
     lots = met.where(F.isnotnull("sell")).select("asset", "buy", "sell", overlap.alias("size"))
     rests = placed.select("asset", stretch.alias("sell"), F.col("unmatched").alias("size"))
@@ -45,14 +55,11 @@ def sale_lots(trades: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _placed(trades: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each trade's `start` and `end` on its asset's line, and the `unmatched` rest of a sell.
-
-    What has gone unmatched so far is the most by which sells have ever exceeded buys.
-    """
+def _steps(trades: DataFrame) -> DataFrame:
+    """The buys and sells that count, with the units that each brings in or takes out."""
     side, amount, is_sell = normal_label("txn_type"), F.col("amount"), F.col("is_sell")
     fee = F.when(side == "sell", -F.col("fee")).otherwise(F.col("fee"))
-    steps = (
+    return (
         trades.withColumn("amount", amount.try_cast(_UNITS))
         .where(side.isin("buy", "sell") & (amount > 0))
         .select(
@@ -62,15 +69,28 @@ def _placed(trades: DataFrame, scratch: Scratch) -> DataFrame:
             (amount * 10**_DIGITS).cast(_WHOLE).alias("size"),
             (F.col("price") + fee / amount).alias("unit_value"),
         )
+        .withColumns({"size_in": _size_if(~is_sell), "size_out": _size_if(is_sell)})
+        .drop("is_sell", "size")
     )
-    totals = {"bought": _size_if(~is_sell), "sold": _size_if(is_sell)}
-    summed = scratch.store(running_sums(steps, ["asset"], TRADE_ORDER, totals))
+
+
+def _placed(steps: DataFrame) -> DataFrame:
+    """Each trade's `start` and `end` on its asset's line, and the `unmatched` rest of a sell.
+
+    What has gone unmatched so far is the most by which sells have ever exceeded buys.
+    """
+    size_in, size_out = F.col("size_in"), F.col("size_out")
+    is_sell = size_out > 0
+    summed = running_sums(steps, ["asset"], TRADE_ORDER, {"bought": size_in, "sold": size_out})
     excess = F.col("sold") - F.col("bought")
-    before = F.greatest("excess_before", F.lit(0))
+    # Spark takes a struct's maximum straight from the sorted rows; a number gets a hash table too.
+    peak = {"peak": F.struct(excess.alias("excess"))}
+    before = F.greatest("peak.excess", F.lit(0))
     after = F.greatest(before, excess)
-    start = F.when(is_sell, F.col("sold") - before).otherwise(F.col("bought")) - F.col("size")
-    return greatest_before(summed, ["asset"], TRADE_ORDER, {"excess_before": excess}).select(
-        *("asset", "id", "is_sell", "unit_value"),
+    start = F.when(is_sell, F.col("sold") - before - size_out).otherwise(F.col("bought") - size_in)
+    return greatest_before(summed, ["asset"], TRADE_ORDER, peak).select(
+        *("asset", "id", "unit_value"),
+        is_sell.alias("is_sell"),
         utc_date("ts").alias("day"),
         start.alias("start"),
         F.when(is_sell, F.col("sold") - after).otherwise(F.col("bought")).alias("end"),

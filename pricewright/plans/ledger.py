@@ -44,8 +44,7 @@ def ledger_sale_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     Each lot has its proceeds and cost, fees included, and the days held. What no earlier purchase
     covers is a lot without a `buy_id`.
     """
-    with Scratch(spark) as scratch:
-        return stored(sale_lots(_trades(spark, data_dir), scratch))
+    return sale_lots(_trades(spark, data_dir))
 
 
 def ledger_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:

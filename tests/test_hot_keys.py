@@ -44,6 +44,17 @@ def test_running_values_equal_those_of_a_window(skewed, small_ranges):
     assert tuples(result, "id", "previous.value") == tuples(skewed, "id", lagged)
 
 
+@pytest.mark.parametrize("n_rows", [None, 20_000])
+def test_a_chain_over_shared_ranges_equals_plain_windows(skewed, small_ranges, n_rows):
+    key, order = ["key"], ["time", "id"]
+    ranged = ordered.with_ranges(skewed, key, order, n_rows)
+    summed = ordered.running_sums(ranged, key, order, {"total": F.col("value")})
+    result = ordered.greatest_so_far(summed, key, order, {"peak": F.col("total")})
+    window = Window.partitionBy(*key).orderBy(*order)
+    totals = skewed.withColumn("total", F.sum("value").over(window))
+    assert tuples(result, "id", "peak") == tuples(totals, "id", F.max("total").over(window))
+
+
 @examples
 @given(
     events=st.lists(st.tuples(keys, times), max_size=40),

@@ -83,6 +83,12 @@ def test_series_reports_shuffle_once(spark, tiny_dir, plan_of, name):
     assert plan_of(jobs()[name](spark, tiny_dir)).count(" Exchange ") == 1
 
 
+def test_sale_lots_sort_all_trades_by_time_once(spark, tiny_dir, written_plans):
+    assert not ledger.ledger_sale_lots(spark, tiny_dir).isEmpty()
+    (placing,) = written_plans
+    assert sum("unit_value" in columns for columns in shuffled_columns(placing)) == 1
+
+
 def test_date_bounds_and_column_choices_reach_the_scan(spark, tiny_dir, plan_of):
     plan = plan_of(ledger.ledger_monthly_summary(spark, tiny_dir), "formatted")
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThanOrEqual\(ts", plan)

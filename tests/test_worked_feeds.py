@@ -238,3 +238,18 @@ def test_a_sale_takes_the_oldest_units_and_never_later_ones(run):
         (4, 2, "A", 1, 40, 20, 4),
         (6, 5, "A", 1, 60, 50, 2),
     ]
+
+
+def test_sale_lots_count_repeated_trades_and_those_with_missing_values(run):
+    buy, sell = trade(2, "buy", 2, 10) | {"id": 1}, trade(5, "sell", 3, 30) | {"id": 2}
+    trades = [buy, buy, sell, sell, buy | {"amount": None}, sell | {"txn_type": None}]
+    trades += [buy | {"id": 3, "asset": None, "ts": None}]
+    trades += [sell | {"id": 4, "asset": None, "price": None}]
+    assert run(ledger.ledger_sale_lots, ledger_trades=trades) == [
+        (2, None, "A", 2, 60, None, None),
+        (2, 1, "A", 1, 30, 10, 3),
+        (2, 1, "A", 1, 30, 10, 3),
+        (2, 1, "A", 2, 60, 20, 3),
+        (4, None, None, 1, None, None, None),
+        (4, 3, None, 2, None, 20, None),
+    ]
